@@ -63,9 +63,17 @@ class Layout:
     def columns(self) -> tuple[str, ...]:
         return _columns(self.headers)
 
+    @property
+    def schema(self) -> str:
+        return self._typed(self.columns)
+
     @property
     def file_schema(self) -> str:
-        return ", ".join(f"{header} {_TYPES.get(header, 'DOUBLE')}" for header in self.headers)
+        return self._typed(self.headers)
+
+    def _typed(self, names: tuple[str, ...]) -> str:
+        types = (_TYPES.get(header, "DOUBLE") for header in self.headers)
+        return ", ".join(f"{name} {data_type}" for name, data_type in zip(names, types))
 
 
 INDICATOR_COLUMNS = _columns(_INDICATOR_HEADERS)

@@ -20,6 +20,7 @@ from marketlens.functions.timeline import Formulas, Timeline
 Indicator = Callable[[Timeline], Formulas]
 
 TRADING_DAYS_PER_YEAR = 252
+ICHIMOKU_SHIFT = 26
 
 # Columns of the daily export that stay empty unless the optional indicators are asked for.
 PLACEHOLDERS = ("adx", "di_plus", "di_minus", "obv", "cmf_20")
@@ -54,7 +55,7 @@ def bollinger_bands(line: Timeline, length: int = 20, deviations: float = 2) ->
 
 
 def ichimoku(
-    line: Timeline, short: int = 9, medium: int = 26, long: int = 52, shift: int = 26
+    line: Timeline, short: int = 9, medium: int = 26, long: int = 52, shift: int = ICHIMOKU_SHIFT
 ) -> Formulas:
     """The five Ichimoku lines. The chikou line is a later close, so no signal may use it."""
 

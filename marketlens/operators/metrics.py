@@ -25,10 +25,11 @@ from marketlens.operators.relative import (
     with_sector_close,
 )
 from marketlens.operators.signals import (
+    HISTORY_COLUMNS,
     STANDARD_RULES,
     RadarRules,
-    previous_macd,
-    usual_range,
+    macd_history,
+    range_history,
     with_signals,
 )
 from marketlens.schemas import BAR_KEY
@@ -126,26 +127,27 @@ def daily_metrics(
     bars: DataFrame,
     yardsticks: Yardsticks = Yardsticks(),
     rules: RadarRules = STANDARD_RULES,
-    helpers: Sequence[str] = (),
+    extras: Sequence[Indicator] = (),
     ordered: bool = False,
 ) -> DataFrame:
     """Append all 37 indicators, both relative strengths and all 17 signals to daily bars.
 
-    ``helpers`` names working columns to keep: ``sector``, ``sector_close``, ``bench_close``,
-    ``bar_no`` or ``is_latest``. With ``ordered``, the tickers are shuffled into ranges, so that the
-    result comes out sorted by ticker and date without a second shuffle of the wide rows.
+    They come in the order of the daily export, followed by the levels that the yardsticks attached
+    and the columns of any ``extras``. With ``ordered`` the tickers are shuffled into ranges, so the
+    result is sorted by ticker and date without a second shuffle of the wide rows.
     """
     attached = yardsticks.attach(bars)
     measured = with_indicators(
         attached.repartitionByRange("ticker") if ordered else attached,
         *STANDARD_INDICATORS,
         partial(radar_inputs, levels=yardsticks.levels, rules=rules),
-        partial(usual_range, rules=rules),
-        previous_macd,
-        indicators.position,
+        partial(range_history, rules=rules),
+        macd_history,
+        *extras,
     )
-    columns = dict.fromkeys([*bars.columns, *METRIC_COLUMNS, *helpers])
-    return with_signals(measured, rules).selectExpr(*map(identifier, columns))
+    metrics = with_signals(measured, rules).drop(*HISTORY_COLUMNS)
+    columns = dict.fromkeys([*bars.columns, *METRIC_COLUMNS, *metrics.columns])
+    return metrics.selectExpr(*map(identifier, columns))
 
 
 def snapshot(

@@ -15,6 +15,10 @@ from marketlens.operators.indicators import average_range
 # The verdicts from best to worst, and the light shown for each.
 SIGNAL_LIGHTS = {"BUY": "🟢", "WATCH": "🟡", "AVOID": "🔴"}
 
+_PREVIOUS_HIST = "previous_macd_hist"
+_USUAL_RANGE = "usual_atr14"
+HISTORY_COLUMNS = (_PREVIOUS_HIST, _USUAL_RANGE)
+
 
 @dataclass(frozen=True)
 class ScoreWeights:
@@ -84,9 +88,9 @@ class Readings:
             "benchmark_strength": "reltobenchmark20d",
             "macd_line": "macd_line",
             "macd_signal": "macd_signal",
-            "previous_macd_hist": "previous_macd_hist",
+            "previous_macd_hist": _PREVIOUS_HIST,
             "average_range": "atr14",
-            "usual_range": "usual_atr14",
+            "usual_range": _USUAL_RANGE,
         }
         present = {name.lower() for name in metrics.columns}
         # Spark sorts NaN above every number; in a stored table it means a missing value.
@@ -99,14 +103,14 @@ class Readings:
         )
 
 
-def previous_macd(_: Timeline) -> Formulas:
+def macd_history(_: Timeline) -> Formulas:
     """Computed along with MACD, this spares :func:`with_signals` a shuffle for the crossings."""
-    return {"previous_macd_hist": lambda bars: bars.previous(bars["macd_hist"])}
+    return {_PREVIOUS_HIST: lambda bars: bars.previous(bars["macd_hist"])}
 
 
-def usual_range(line: Timeline, rules: RadarRules = STANDARD_RULES) -> Formulas:
+def range_history(line: Timeline, rules: RadarRules = STANDARD_RULES) -> Formulas:
     """Computed along with the range, this spares :func:`with_signals` a shuffle for breakouts."""
-    return {"usual_atr14": line.rolling_mean(average_range(line)["atr14"], rules.range_mean_bars)}
+    return {_USUAL_RANGE: line.rolling_mean(average_range(line)["atr14"], rules.range_mean_bars)}
 
 
 def with_signals(

@@ -1,7 +1,12 @@
 """Looking at folders on whichever file system a path names, and replacing a job's own output."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 _SPARK_FILE_PREFIXES = ("part-", "_", ".")
@@ -37,6 +42,20 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     )
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return it as written."""
+    replacing(rows, path).format("parquet").save()
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_rows(spark: SparkSession, rows: Iterable[tuple], schema: str, path: str) -> DataFrame:
+    """Like :func:`write_table`, for a few rows held in Python such as a model's parameters."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row)) for row in rows]
+    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
+    return write_table(spark.createDataFrame(table, declared).coalesce(1), path)
+
+
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
     """Replace the table at ``path`` and return its number of rows, counted while writing."""
     written = Observation()
