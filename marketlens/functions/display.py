@@ -8,20 +8,23 @@ _ALL_PLACES = string("0." + "#" * 325)
 _LIMB_DIGITS = 18
 _LIMB_COUNT = 18
 _WHOLE_FROM = double(2**53)
+# Any fraction large enough to reach a cent is a whole number of these.
+_FRACTION_UNITS = 2**60
 
 
 def two_decimals(value: str) -> str:
     """Two decimals of the exact binary value, halves away from zero: 1.005 gives ``1.00``.
 
-    ``format_number`` works on the exact value but takes halves to even. Only odd eighths are exact
-    halves at two decimals, so their cents are worked out apart.
+    Spark's formatters start from a double's shortest decimal form or take halves to even, so the
+    cents are counted in whole numbers instead.
     """
     size = f"abs({value})"
+    fraction = f"CAST(floor({size} % 1 * {double(_FRACTION_UNITS)}) AS DECIMAL(19))"
+    cents = f"floor({size}) * 100 + ({fraction} * 100 + {_FRACTION_UNITS // 2}) DIV {_FRACTION_UNITS}"
     digits = f"""CASE
+        WHEN {size} < {_WHOLE_FROM} THEN string(({cents}) * 0.01)
         WHEN {finite(value)} IS NULL THEN string({size})
-        WHEN {size} >= {_WHOLE_FROM} THEN concat({_all_digits(size)}, '.00')
-        WHEN {size} * 8 % 2 = 1 THEN concat(floor({size}), '.', ceil({size} % 1 * 100))
-        ELSE format_number({size}, '0.00') END"""
+        ELSE concat({_all_digits(size)}, '.00') END"""
     return _signed(value, digits)
 
 

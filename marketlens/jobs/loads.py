@@ -12,6 +12,7 @@ from marketlens.operators import ingest
 from marketlens.operators.ingest import DEFAULT_START, Period
 from marketlens.sources.exports import write_export
 from marketlens.sources.folders import write_table
+from marketlens.sources.tables import small_table
 from marketlens.workspace import materialise
 
 logger = logging.getLogger(__name__)
@@ -78,7 +79,7 @@ def load_indexes(
         requested = parsed.select("code")
     else:
         symbols = [(aliases.get(code, code),) for code in codes]
-        requested = vendor_rows.sparkSession.createDataFrame(symbols, "code STRING")
+        requested = small_table(vendor_rows.sparkSession, symbols, "code STRING")
     requests = requested.distinct().selectExpr("code AS symbol", "code")
     outcomes = materialise(ingest.load_outcomes(requests, parsed, period))
     reasons = _count_reasons(ingest.rejected(outcomes))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from marketlens.functions.literals import double
 from marketlens.operators.tiles import return_series, to_matrix
 from marketlens.sources.folders import write_rows
+from marketlens.sources.tables import small_table
 from marketlens.workspace import materialise
 
 FACTOR_SERIES = "factor_series"
@@ -40,7 +41,7 @@ def fit_market_factor(
     days = np.sort(series.selectExpr("explode(series.day)").distinct().toArrow()[0].to_numpy())
     if not len(days):
         write_rows(spark, [], _SERIES, f"{output}/{FACTOR_SERIES}")
-        return spark.createDataFrame([], f"{_LOADINGS}, variance_share DOUBLE")
+        return small_table(spark, [], f"{_LOADINGS}, variance_share DOUBLE")
 
     variance, direction = _leading_direction(series, days, direct_days)
     loadings = materialise(_loadings(series, days, direction / np.sqrt(variance)))

@@ -55,13 +55,15 @@ def predict_outperformance(
         ),
     )
     training, held_out = split_examples(examples, list(_FEATURES), "outcome", split)
-    (share,) = training.selectExpr("coalesce(avg(outcome), 0.5D)").first()
-    if share in (0, 1):
-        scored, model_path, chance = held_out, None, F.lit(share)
-    else:
+    share, has_both_outcomes = training.selectExpr(
+        "coalesce(avg(outcome), 0.5D)", "min(outcome) < max(outcome)"
+    ).first()
+    if has_both_outcomes:
         regression = LogisticRegression(labelCol="outcome", regParam=0.01, tol=1e-4)
         scored, model_path = score_with_saved_model(regression, training, held_out, output)
         chance = vector_to_array("probability")[1]
+    else:
+        scored, model_path, chance = held_out, None, F.lit(share)
     scored = scored.withColumn("probability", chance)
     rows = scored.selectExpr(*BAR_KEY, "outcome", "probability")
     return publish(rows, _quality(scored.where("outcome IS NOT NULL"), share), model_path, output)

@@ -15,7 +15,7 @@ from marketlens.operators.metrics import (
     Yardsticks,
     confirmation_inputs,
     radar_inputs,
-    strengths,
+    with_strengths,
 )
 from marketlens.operators.ranking import with_positions
 from marketlens.operators.signals import Readings, is_confirmed, with_signals
@@ -47,6 +47,22 @@ def signal_spells(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def signal_transitions(verdicts: DataFrame) -> DataFrame:
+    """Per month, how often each verdict followed each other one, and its share of the former."""
+    line = Timeline(verdicts.selectExpr(*BAR_KEY, "buy_signal"))
+    steps = line.with_columns(
+        {"month_start": "trunc(trade_date, 'month')", "previous_signal": line.lag("buy_signal")}
+    )
+    counts = aggregate(
+        steps.where("previous_signal IS NOT NULL"),
+        ["month_start", "previous_signal", "buy_signal"],
+        bar_count="count(*)",
+    )
+    return counts.selectExpr(
+        "*", "bar_count / sum(bar_count) OVER (PARTITION BY month_start, previous_signal) AS share"
+    )
+
+
 def buy_alerts(verdicts: DataFrame) -> DataFrame:
     """The bars on which a ticker turns BUY, with the verdict of the bar before."""
     line = Timeline(verdicts.selectExpr(*BAR_KEY, "close_price", "radar_score", "buy_signal"))
@@ -115,12 +131,8 @@ def threshold_sweep(
 
     The indicators are computed once, and only bars that pass the loosest pair are tried further.
     """
-    measured = with_indicators(
-        yardsticks.attach(bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)),
-        confirmation_inputs,
-        partial(strengths, levels=yardsticks.levels),
-        forward_returns,
-    )
+    narrow = bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
+    measured = with_strengths(narrow, yardsticks, confirmation_inputs, forward_returns)
     readings = Readings.of(measured)
     loosest = is_confirmed(readings, f"{min(rsi_mins)}", f"{min(volume_pcts)} / 100")
     pairs = sorted(set(product(rsi_mins, volume_pcts)))

@@ -28,22 +28,32 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str, **measures:
     return _pick("min", rows, keys, order, measures)
 
 
+def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which no key is null, as a filter that reaches the scan."""
+    return rows.where(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with hot keys to a table of unknown size that has one row per key.
 
     Adaptive execution broadcasts the table if it measures small, and otherwise splits the hot
-    partitions. It only splits a join fed directly by two shuffles, which a table aggregated on the
-    same keys would prevent; the rebalance puts that shuffle back.
+    partitions. It only splits a join that two shuffles feed directly, so the table must not keep
+    the partitioning of the aggregate that made it.
     """
-    return rows.join(table.hint("rebalance"), list(keys), how)
+    return rows.join(_fenced(table), list(keys), how)
 
 
 def shared(rows: DataFrame) -> DataFrame:
     """Let several branches of one query read ``rows`` from the same shuffle.
 
-    Spark reuses a shuffle only if every branch asks it for the same rows and columns. Passing the
-    rows through a generator stops each branch from pushing its own pruning below that point.
+    Spark reuses a shuffle only if every branch asks it for the same rows and columns, so no branch
+    may push its own filters and pruning below this point.
     """
+    return _fenced(rows)
+
+
+def _fenced(rows: DataFrame) -> DataFrame:
+    """The same rows, passed through a generator that the optimiser does not look behind."""
     return rows.selectExpr("inline(array(struct(*)))")
 
 
@@ -57,8 +67,3 @@ def _pick(
     }
     picked[order] = f"{extreme}({identifier(order)})"
     return aggregate(with_keys(rows, keys), keys, **picked, **measures)
-
-
-def with_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows in which no key is null, as a filter that reaches the scan."""
-    return rows.where(" AND ".join(f"{identifier(key)} IS NOT NULL" for key in keys))

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.functions.literals import NULL_DOUBLE, NULL_STRING, identifier, string
 from marketlens.functions.timeline import Formulas, Timeline
@@ -18,6 +19,7 @@ from marketlens.layouts import (
 from marketlens.operators import indicators
 from marketlens.operators.indicators import STANDARD_INDICATORS, Indicator, with_indicators
 from marketlens.operators.keyed import last_per_key
+from marketlens.operators.optional_indicators import OPTIONAL_COLUMNS, with_optional_indicators
 from marketlens.operators.relative import (
     relative_strength,
     sector_members,
@@ -77,6 +79,12 @@ def strengths(line: Timeline, levels: Mapping[str, str], close: str = "close_pri
     return dict.fromkeys(STRENGTH_COLUMNS, NULL_DOUBLE) | measured
 
 
+def with_strengths(bars: DataFrame, yardsticks: Yardsticks, *extras: Indicator) -> DataFrame:
+    """Append both relative strengths, the levels they measure against, and any ``extras``."""
+    measure = partial(strengths, levels=yardsticks.levels)
+    return with_indicators(yardsticks.attach(bars), measure, *extras)
+
+
 def confirmation_inputs(
     line: Timeline,
     rules: RadarRules = STANDARD_RULES,
@@ -137,17 +145,25 @@ def daily_metrics(
     result is sorted by ticker and date without a second shuffle of the wide rows.
     """
     attached = yardsticks.attach(bars)
-    measured = with_indicators(
-        attached.repartitionByRange("ticker") if ordered else attached,
-        *STANDARD_INDICATORS,
-        partial(radar_inputs, levels=yardsticks.levels, rules=rules),
-        partial(range_history, rules=rules),
-        macd_history,
-        *extras,
+    if ordered:
+        attached = attached.repartitionByRange("ticker")
+    return _in_export_order(_all_metrics(attached, yardsticks, rules, extras), bars)
+
+
+def extended_metrics(
+    bars: DataFrame, yardsticks: Yardsticks = Yardsticks(), rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
+    """The daily metrics with the placeholder columns and the divergence flag filled in.
+
+    The optional indicators need a pass of their own, which comes first, while the rows are narrow.
+    """
+    attached = yardsticks.attach(bars)
+    packed = with_optional_indicators(attached).selectExpr(
+        *map(identifier, attached.columns), f"struct({', '.join(OPTIONAL_COLUMNS)}) AS optional"
     )
-    metrics = with_signals(measured, rules).drop(*HISTORY_COLUMNS)
-    columns = dict.fromkeys([*bars.columns, *METRIC_COLUMNS, *metrics.columns])
-    return metrics.selectExpr(*map(identifier, columns))
+    unpacked = {name: F.expr(f"optional.{name}") for name in OPTIONAL_COLUMNS}
+    metrics = _all_metrics(packed, yardsticks, rules).withColumns(unpacked).drop("optional")
+    return _in_export_order(metrics, bars)
 
 
 def snapshot(
@@ -196,3 +212,22 @@ def snapshot_scenarios(
     names = ", ".join(["scenario", *STRENGTH_COLUMNS])
     stacked = f"stack({len(scenarios)}, {', '.join(cases)}) AS ({names})"
     return with_signals(latest.selectExpr(*BAR_KEY, "close_price", *inputs, stacked))
+
+
+def _all_metrics(
+    attached: DataFrame, yardsticks: Yardsticks, rules: RadarRules, extras: Sequence[Indicator] = ()
+) -> DataFrame:
+    measured = with_indicators(
+        attached,
+        *STANDARD_INDICATORS,
+        partial(radar_inputs, levels=yardsticks.levels, rules=rules),
+        partial(range_history, rules=rules),
+        macd_history,
+        *extras,
+    )
+    return with_signals(measured, rules).drop(*HISTORY_COLUMNS)
+
+
+def _in_export_order(metrics: DataFrame, bars: DataFrame) -> DataFrame:
+    columns = dict.fromkeys([*bars.columns, *METRIC_COLUMNS, *metrics.columns])
+    return metrics.selectExpr(*map(identifier, columns))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import above, finite
-from marketlens.functions.timeline import Timeline
+from marketlens.functions.timeline import Formulas, Timeline
 from marketlens.operators.keyed import aggregate, last_per_key, lookup, shared
 
 STRENGTH_BARS = 20
@@ -90,10 +90,15 @@ def relative_strength(
     return line.let(f"{line.change(close, length)} - {line.change(other, length)}")
 
 
+def benchmark_strength(line: Timeline) -> Formulas:
+    """An indicator for bars that carry ``bench_close``."""
+    return {"reltobenchmark20d": relative_strength(line, "bench_close")}
+
+
 def with_benchmark_strength(bars: DataFrame, index_log: DataFrame, symbol: str) -> DataFrame:
     """Append ``bench_close`` and ``reltobenchmark20d``."""
     line = Timeline(with_bench_close(bars, index_log, symbol))
-    return line.with_columns({"reltobenchmark20d": relative_strength(line, "bench_close")})
+    return line.with_columns(benchmark_strength(line))
 
 
 def with_sector_strength(bars: DataFrame, members: DataFrame) -> DataFrame:

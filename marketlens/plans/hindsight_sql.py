@@ -26,6 +26,12 @@ WITH islands AS (
 SELECT *, lag(buy_signal) OVER s AS previous_signal, lead(start_date) OVER s IS NULL AS is_current
 FROM spells WINDOW s AS (PARTITION BY ticker ORDER BY start_date)"""
 
+SIGNAL_TRANSITIONS = f"""
+SELECT month_start, previous_signal, buy_signal, count(*) AS bar_count,
+       count(*) / sum(count(*)) OVER (PARTITION BY month_start, previous_signal) AS share
+FROM (SELECT *, date_trunc('month', trade_date)::DATE AS month_start FROM ({RADAR_OUTCOMES}))
+WHERE previous_signal IS NOT NULL GROUP BY month_start, previous_signal, buy_signal"""
+
 SIGNAL_FORWARD_RETURNS = f"""
 SELECT buy_signal, radar_score, horizon, count(*) AS bar_count, avg(r) AS mean_return,
        stddev_samp(r) AS std_return, avg((r > 0)::INT) AS hit_rate

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import bars, indicators, market, peers, relative, risk, similarity
+from marketlens.operators.splits import with_split_adjustment
 from marketlens.plans.inputs import BENCHMARK, CLOSE, Market
 from marketlens.plans.strength import sector_index
 from marketlens.schemas import BAR_KEY
@@ -37,6 +38,16 @@ def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.active_tickers(Market(spark, data_dir).table("prices"))
 
 
+def latest_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's last bar, however stale, and the length of its history."""
+    return bars.latest_bars(Market(spark, data_dir).bars())
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share splits that the prices suggest, and every close in today's shares."""
+    return with_split_adjustment(Market(spark, data_dir).bars(CLOSE))
+
+
 def period_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars rolled up to weekly and monthly bars."""
     return bars.period_bars(Market(spark, data_dir).bars())

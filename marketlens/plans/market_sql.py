@@ -35,6 +35,10 @@ SELECT a.*, b.sector_rank AS previous_rank
 FROM ranked a LEFT JOIN ranked b
 ON a.sector = b.sector AND a.month_start = b.month_start + INTERVAL 1 MONTH"""
 
+LATEST_PER_TICKER = f"""
+SELECT * EXCLUDE (load_id), row_number() OVER w AS bar_count FROM ({BARS}) {BY_TICKER}
+QUALIFY lead(trade_date) OVER w IS NULL"""
+
 PERIOD_BARS = " UNION ALL ".join(
     f"""
 SELECT ticker, '{grain}' AS grain, date_trunc('{grain}', trade_date)::DATE AS period_start,

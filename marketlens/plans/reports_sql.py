@@ -1,27 +1,29 @@
 """DuckDB statements for the daily metrics and the snapshots."""
 
 from marketlens.layouts import SNAPSHOT
-from marketlens.plans import signals_sql
 from marketlens.plans.indicators_sql import ALL_INDICATORS, side_by_side
 from marketlens.plans.inputs_sql import BARS, LISTINGS
-from marketlens.plans.loading_sql import INGEST_EQUITY_BARS, INGEST_INDEX_BARS
-from marketlens.plans.signals_sql import RADAR, readings_of, verdicts_of
+from marketlens.plans.loading_sql import INGEST_EQUITY_BARS, INGEST_INDEX_BARS, UPSERT_PRICE_HISTORY
+from marketlens.plans.signals_sql import COMPOSITE_SIGNALS, RADAR, readings_of, verdicts_of
+from marketlens.plans.strength_sql import RELATIVE_STRENGTH
 
 _SNAPSHOT_COLUMNS = ", ".join(SNAPSHOT.columns)
 _IS_LATEST = "QUALIFY trade_date = max(trade_date) OVER (PARTITION BY ticker)"
 
 DAILY_METRICS = side_by_side(
-    f"SELECT * EXCLUDE (load_id), 0 AS rsi_divergence_flag FROM ({ALL_INDICATORS})",
-    f"""
-SELECT ticker, trade_date, reltosector20d, reltobenchmark20d, rsi_bullrange, rsi_bearrange,
-       vol_expansion_flag, radar_pass, tech_confirm, buy_signal, signal_light, radar_score
-FROM ({RADAR})""",
-    f"SELECT * EXCLUDE (ma50, ma200) FROM ({signals_sql.MA_REGIME})",
-    f"SELECT * EXCLUDE (atr14) FROM ({signals_sql.ATR_BREAKOUT})",
-    signals_sql.BOLLINGER_BREAKS,
-    signals_sql.MACD_SIGNALS,
+    f"SELECT * EXCLUDE (load_id) FROM ({ALL_INDICATORS})",
+    f"SELECT ticker, trade_date, reltosector20d, reltobenchmark20d FROM ({RELATIVE_STRENGTH})",
+    COMPOSITE_SIGNALS,
 )
 
+UPSERT_DAILY_METRICS = f"""
+WITH merged AS MATERIALIZED ({UPSERT_PRICE_HISTORY}), renewed AS MATERIALIZED (
+  WITH prices AS (SELECT *, 0 AS load_id FROM merged)
+  SELECT * FROM ({DAILY_METRICS})
+  WHERE ticker IN (SELECT ticker FROM merged WHERE merge_action != 'kept'))
+SELECT * FROM renewed
+UNION ALL SELECT * FROM ({DAILY_METRICS}) ANTI JOIN renewed USING (ticker, trade_date)"""
+
 TICKER_SNAPSHOT = f"SELECT {_SNAPSHOT_COLUMNS} FROM ({RADAR}) {_IS_LATEST}"
 
 SNAPSHOT_TEMPLATE_EXPORT = f"""

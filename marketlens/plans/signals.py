@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.layouts import SIGNAL_COLUMNS
 from marketlens.operators import indicators
 from marketlens.operators.indicators import Indicator, with_indicators
-from marketlens.operators.metrics import RADAR_INPUTS, VERDICT_COLUMNS, confirmation_inputs
-from marketlens.operators.relative import with_benchmark_strength
+from marketlens.operators.metrics import (
+    RADAR_INPUTS,
+    VERDICT_COLUMNS,
+    confirmation_inputs,
+    with_strengths,
+)
+from marketlens.operators.relative import benchmark_strength, with_bench_close
 from marketlens.operators.signals import (
     RadarRules,
     ScoreWeights,
     average_crossings,
     macd_history,
+    range_history,
     with_signals,
 )
-from marketlens.plans.inputs import BENCHMARK, CLOSE, Market
+from marketlens.plans.inputs import BENCHMARK, CLOSE, RANGE, Market
 from marketlens.schemas import BAR_KEY
 
 # A faster radar that takes a surge in volume as a warning.
@@ -101,12 +107,27 @@ def radar_custom_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.selectExpr(*BAR_KEY, "tech_confirm", "radar_score", "buy_signal")
 
 
+def composite_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 17 signals of every bar, from only the indicators that they need."""
+    market = Market(spark, data_dir)
+    measured = with_strengths(
+        market.bars((*RANGE, "volume")),
+        market.yardsticks(),
+        *(confirmation_inputs, indicators.bollinger_bands),
+        *(indicators.average_range, range_history, indicators.macd, macd_history),
+    )
+    return with_signals(measured).selectExpr(*BAR_KEY, *SIGNAL_COLUMNS)
+
+
 def signals_with_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 17 signals from only the 50-bar average, the volume ratio and the benchmark strength."""
     market = Market(spark, data_dir)
-    bars = with_benchmark_strength(market.bars(RADAR_INPUTS), market.table("index_closes"), BENCHMARK)
-    short_mean = partial(indicators.moving_averages, lengths=[50])
-    measured = with_indicators(bars, short_mean, indicators.volume_ratio)
+    measured = with_indicators(
+        with_bench_close(market.bars(RADAR_INPUTS), market.table("index_closes"), BENCHMARK),
+        partial(indicators.moving_averages, lengths=[50]),
+        indicators.volume_ratio,
+        benchmark_strength,
+    )
     return with_signals(measured).selectExpr(*BAR_KEY, *SIGNAL_COLUMNS)
 
 

@@ -89,6 +89,17 @@ ATR_BREAKOUT = f"""
 SELECT *, {_flag(f"atr14 >= 1.5 * {rolling('avg', 'atr14', 20)} - 1e-9")} AS atr_breakout_flag
 FROM ({AVERAGE_RANGE}) {BY_TICKER}"""
 
+COMPOSITE_SIGNALS = side_by_side(
+    f"""
+SELECT ticker, trade_date, rsi_bullrange, rsi_bearrange, 0 AS rsi_divergence_flag,
+       vol_expansion_flag, radar_pass, tech_confirm, buy_signal, signal_light, radar_score
+FROM ({RADAR})""",
+    f"SELECT * EXCLUDE (ma50, ma200) FROM ({MA_REGIME})",
+    f"SELECT * EXCLUDE (atr14) FROM ({ATR_BREAKOUT})",
+    BOLLINGER_BREAKS,
+    MACD_SIGNALS,
+)
+
 _STAND_INS = f"""
 SELECT ticker, trade_date, close_price, ma50, volumeratio20, reltobenchmark20d,
        0 AS ma200, 0 AS macd_line, 0 AS reltosector20d, 50 AS rsi14

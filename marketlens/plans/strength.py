@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.layouts import STRENGTH_COLUMNS
 from marketlens.operators import relative
+from marketlens.operators.metrics import with_strengths
 from marketlens.plans.inputs import BENCHMARK, CLOSE, Market
 from marketlens.schemas import BAR_KEY
 
@@ -29,6 +31,14 @@ def rel_to_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.selectExpr(*BAR_KEY, "sector", "sector_close", "reltosector20d")
 
 
+def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both relative strengths of every bar, with the sector and index levels behind them."""
+    market = Market(spark, data_dir)
+    bars = with_strengths(market.bars(CLOSE), market.yardsticks())
+    levels = ("sector", "sector_close", "bench_close")
+    return bars.selectExpr(*BAR_KEY, *CLOSE, *levels, *STRENGTH_COLUMNS)
+
+
 def rel_to_every_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's latest relative strength against every stored index."""
     market = Market(spark, data_dir)

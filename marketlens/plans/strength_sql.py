@@ -37,6 +37,11 @@ FROM ({bars}) LEFT JOIN ({SECTORS}) USING (ticker)"""
 REL_TO_BENCHMARK = benchmark_strength_of(BARS)
 REL_TO_SECTOR = sector_strength_of(BARS)
 
+RELATIVE_STRENGTH = f"""
+SELECT * FROM (SELECT ticker, trade_date, close_price FROM ({BARS}))
+JOIN ({REL_TO_SECTOR}) USING (ticker, trade_date)
+JOIN ({REL_TO_BENCHMARK}) USING (ticker, trade_date)"""
+
 SECTOR_INDEX = f"""
 SELECT sector, trade_date, count(*) AS member_count, count(close_price) AS priced_count,
        avg(close_price) AS sector_close

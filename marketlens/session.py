@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # HotSpot interprets longer methods, so wide projections run faster when Spark splits them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One run of the daily metrics generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

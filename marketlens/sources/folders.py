@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from marketlens.sources.tables import small_table
 
 SUCCESS_MARKER = "_SUCCESS"
 _SPARK_FILE_PREFIXES = ("part-", "_", ".")
@@ -50,10 +49,7 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def write_rows(spark: SparkSession, rows: Iterable[tuple], schema: str, path: str) -> DataFrame:
     """Like :func:`write_table`, for a few rows held in Python such as a model's parameters."""
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row)) for row in rows]
-    table = pa.Table.from_pylist(records, to_arrow_schema(declared))
-    return write_table(spark.createDataFrame(table, declared).coalesce(1), path)
+    return write_table(small_table(spark, rows, schema).coalesce(1), path)
 
 
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:

@@ -14,8 +14,8 @@ def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        named = spark.conf.get(CHECKPOINT_SETTING, None)
-        context.setCheckpointDir(named or _local_folder(context.master))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 

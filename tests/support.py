@@ -3,15 +3,17 @@
 import math
 import os
 from collections.abc import Sequence
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlens.schemas import TABLE_SCHEMAS
-from marketlens.sources.tables import table_path
+from marketlens.sources.tables import small_table, table_path
 
 FIRST_DAY = date(2020, 1, 1)
 
@@ -53,22 +55,26 @@ def price_rows(ticker: str, closes: Sequence[float | None], first_load: int = 0,
     ]
 
 
-def table(spark: SparkSession, name: str, rows: Sequence) -> DataFrame:
-    """Rows of one of the input tables; columns left out of a dictionary are null."""
-    return frame(spark, rows, TABLE_SCHEMAS[name])
+def table(spark: SparkSession, name: str, rows: Sequence[dict | tuple]) -> DataFrame:
+    """Rows of one of the input tables; columns that a row leaves out are null."""
+    names = StructType.fromDDL(TABLE_SCHEMAS[name]).names
+    records = (row if isinstance(row, dict) else dict(zip(names, row)) for row in rows)
+    return small_table(spark, (tuple(map(row.get, names)) for row in records), TABLE_SCHEMAS[name])
 
 
-def frame(spark: SparkSession, rows: Sequence, schema: str) -> DataFrame:
-    """A small DataFrame that lives in the JVM, so that scanning it starts no Python tasks."""
-    empty = spark.createDataFrame([], schema).limit(0)
-    records = [row if isinstance(row, dict) else dict(zip(empty.columns, row)) for row in rows]
-    if not records:
-        return empty
-    return spark.createDataFrame(pa.Table.from_pylist(records, empty.toArrow().schema), schema)
+def bars_of(spark: SparkSession, **closes: Sequence[float | None]) -> DataFrame:
+    """Bars with the given closes for each ticker."""
+    rows = [row for ticker, series in closes.items() for row in price_rows(ticker, series)]
+    return table(spark, "prices", rows).drop("load_id", "loaded_at")
 
 
-def column(rows: DataFrame, name: str, order: str = "trade_date") -> list:
-    return [row[name] for row in sorted(rows.collect(), key=lambda row: row[order])]
+def by_ticker(rows: DataFrame) -> dict[str, dict[str, list]]:
+    """Each ticker's columns as lists in date order."""
+    series: dict[str, dict[str, list]] = {}
+    for row in rows.toArrow().sort_by("trade_date").to_pylist():
+        for name, value in row.items():
+            series.setdefault(row["ticker"], {}).setdefault(name, []).append(value)
+    return series
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
@@ -76,6 +82,19 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(x is not None, x) for x in row])
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: dict[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
@@ -100,6 +119,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
         assert got.type.id == wanted.type.id, f"{name} is {got.type} instead of {wanted.type}"
+        if got.equals(wanted):
+            continue
         if pa.types.is_floating(got.type):
             both_null = got.is_null().to_numpy() & wanted.is_null().to_numpy()
             equal = both_null | np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
