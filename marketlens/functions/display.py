@@ -20,9 +20,9 @@ def two_decimals(value: str) -> str:
     """
     size = f"abs({value})"
     fraction = f"CAST(floor({size} % 1 * {double(_FRACTION_UNITS)}) AS DECIMAL(19))"
-    cents = f"floor({size}) * 100 + ({fraction} * 100 + {_FRACTION_UNITS // 2}) DIV {_FRACTION_UNITS}"
+    cents = f"({fraction} * 100 + {_FRACTION_UNITS // 2}) DIV {_FRACTION_UNITS}"
     digits = f"""CASE
-        WHEN {size} < {_WHOLE_FROM} THEN string(({cents}) * 0.01)
+        WHEN {size} < {_WHOLE_FROM} THEN string(floor({size}) + ({cents}) * 0.01)
         WHEN {finite(value)} IS NULL THEN string({size})
         ELSE concat({_all_digits(size)}, '.00') END"""
     return _signed(value, digits)

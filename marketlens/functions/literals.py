@@ -1,6 +1,7 @@
 """Python values and column names as Spark SQL text."""
 
 import math
+from collections.abc import Collection
 from datetime import date
 
 NULL_DOUBLE = "CAST(NULL AS DOUBLE)"
@@ -21,6 +22,10 @@ def day(value: date) -> str:
     return f"DATE '{value.isoformat()}'"
 
 
+def among_days(column: str, days: Collection[date]) -> str:
+    return f"{column} IN ({', '.join(map(day, days))})" if days else "false"
+
+
 def identifier(name: str) -> str:
     """A column name that may hold spaces, dots or backticks."""
     escaped = name.replace("`", "``")

@@ -1,94 +1,141 @@
 """Exponential averages, the one kind of formula that Spark's window functions lack.
 
-Each value depends on the one before, so they are worked out in one Arrow pass over partitions that
-Spark has already sorted. A task holds one slab of rows at a time, cut between two keys.
+Each value depends on the one before, so they are worked out by one Arrow function over partitions
+that Spark has already sorted. Only the columns being averaged go to Python, and a task holds one
+slab of them at a time, cut between two keys.
+
+An average is missing before the first value and repeats itself on a row without one.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SLAB_ROWS = 50_000
 
 
-class Histories:
-    """The ordered rows of several keys, with averages that restart at each key.
+@dataclass(frozen=True)
+class Recurrence:
+    """``function(key_numbers, *inputs, *settings)`` of SQL expressions or other recurrences."""
+
+    function: Callable[..., pd.Series]
+    inputs: tuple["str | Recurrence", ...]
+    settings: tuple = ()
+
+    @property
+    def expressions(self) -> list[str]:
+        """The SQL expressions that this recurrence is ultimately made from."""
+        nested = ([each] if isinstance(each, str) else each.expressions for each in self.inputs)
+        return [expression for expressions in nested for expression in expressions]
 
-    An average is missing before the first value and repeats itself on a row without one.
-    """
 
-    def __init__(self, columns: Mapping[str, pa.Array], starts: np.ndarray):
-        self._columns = columns
-        self._key_numbers = np.cumsum(starts)
+Formula = str | Recurrence
 
-    def __getitem__(self, name: str) -> pd.Series:
-        return self._columns[name.lower()].to_pandas().astype("float64")
 
-    def previous(self, values: pd.Series) -> pd.Series:
-        return values.groupby(self._key_numbers).shift()
+def smoothing_factor(span: float) -> float:
+    """The share a of the newest value in an average over ``span`` rows."""
+    if span < 1:
+        raise ValueError(f"a span is at least 1, not {span}")
+    return 2 / (span + 1)
 
-    def adjusted_mean(self, values: pd.Series, span: float) -> pd.Series:
-        """The mean so far, the value i rows back weighing (1 - a) ** i, with a = 2 / (span + 1)."""
-        return self._smooth(values, span=span, adjust=True)
 
-    def recursive_mean(self, values: pd.Series, span: float) -> pd.Series:
-        """The first value, then (w * old + a * new) / (w + a), with a = 2 / (span + 1).
+def adjusted_mean(value: Formula, span: float) -> Recurrence:
+    """The mean so far, the value i rows back weighing (1 - a) ** i."""
+    return Recurrence(_smooth, (value,), (smoothing_factor(span), True))
 
-        w is (1 - a) to the power of the rows since the last value.
-        """
-        return self._smooth(values, span=span, adjust=False)
 
-    def wilder_mean(self, values: pd.Series, length: int) -> pd.Series:
-        """The mean of the first ``length`` values, then ((length - 1) * old + new) / length."""
-        seen = values.notna().groupby(self._key_numbers).cumsum()
-        seed = values.groupby(self._key_numbers).cumsum().where(seen == length) / length
-        return self._smooth(values.where(seen > length, seed), alpha=1 / length, adjust=False)
+def recursive_mean(value: Formula, span: float) -> Recurrence:
+    """The first value, then (w * old + a * new) / (w + a).
+
+    w is (1 - a) to the power of the rows since the last value.
+    """
+    return Recurrence(_smooth, (value,), (smoothing_factor(span), False))
+
 
-    def _smooth(self, values: pd.Series, **decay) -> pd.Series:
-        return values.groupby(self._key_numbers).ewm(**decay).mean().reset_index(drop=True)
+def wilder_mean(value: Formula, length: int) -> Recurrence:
+    """The mean of the first ``length`` values, then ((length - 1) * old + new) / length."""
+    return Recurrence(_smooth, (Recurrence(_seed, (value,), (length,)),), (1 / length, False))
 
 
-Recurrence = Callable[[Histories], pd.Series]
+def previous(value: Recurrence) -> Recurrence:
+    return Recurrence(_shift, (value,))
 
 
-def with_recurrences(
-    rows: DataFrame, starts: str, recurrences: Mapping[str, Recurrence]
-) -> DataFrame:
-    """Append one DOUBLE column per recurrence; a later one may read the earlier ones.
+def row_wise(function: Callable[..., pd.Series], one: Formula, other: Formula) -> Recurrence:
+    """Arithmetic on two series whose result is smoothed again, and so cannot be left to SQL."""
+    return Recurrence(_apply, (one, other), (function,))
 
-    Each key's rows must lie together and in order, the first marked in the column ``starts``.
+
+def recurrences_column(recurrences: Sequence[Recurrence], row_number: str) -> Column:
+    """A struct with the fields ``_0``, ``_1`` and so on, one DOUBLE per recurrence.
+
+    It must be selected directly on top of the window that computed ``row_number``. It is marked
+    non-deterministic, so that Spark moves no filter below it.
     """
-    names = [*rows.columns, *recurrences]
-    # Positional names, because Python functions cannot be given columns with dots in theirs.
-    slots = [f"_{position}" for position in range(len(names))]
-    width = len(rows.columns)
-    renamed = rows.toDF(*slots[:width])
-    added = [StructField(slot, DoubleType()) for slot in slots[width:]]
-
-    def append(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in _slabs(batches, names.index(starts)):
-            columns = dict(zip(map(str.lower, names), slab.columns))
-            histories = Histories(columns, columns[starts].to_numpy())
-            for name, recurrence in recurrences.items():
-                columns[name.lower()] = pa.Array.from_pandas(recurrence(histories))
-            yield from pa.table(list(columns.values()), names=slots).to_batches()
-
-    return renamed.mapInArrow(append, StructType([*renamed.schema, *added])).toDF(*names)
-
-
-def _slabs(batches: Iterator[pa.RecordBatch], starts: int) -> Iterator[pa.Table]:
-    """Regroup batches so that no key's rows are split."""
-    held: list[pa.RecordBatch] = []
+    expressions = list(dict.fromkeys(sql for each in recurrences for sql in each.expressions))
+    fields = [f"_{place}" for place in range(len(recurrences))]
+
+    def smooth(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for row_numbers, *columns in _slabs(batches):
+            key_numbers = _key_numbers(row_numbers)
+            known = dict(zip(expressions, map(pd.Series, columns)))
+            results = [_evaluate(each, key_numbers, known) for each in recurrences]
+            yield pa.StructArray.from_arrays(list(map(pa.Array.from_pandas, results)), fields)
+
+    function = F.arrow_udf(smooth, ", ".join(f"{field} DOUBLE" for field in fields))
+    arguments = [F.expr(f"double({expression})") for expression in [row_number, *expressions]]
+    return function.asNondeterministic()(*arguments)
+
+
+def _slabs(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[np.ndarray]:
+    """Regroup batches, whose first column numbers each key's rows, so that no key is split."""
+    held: list[np.ndarray] = []
     for batch in batches:
-        cuts = np.flatnonzero(batch.column(starts).to_numpy(zero_copy_only=False))
-        if len(cuts) and sum(map(len, held)) + cuts[-1] >= _SLAB_ROWS:
-            yield pa.Table.from_batches([*held, batch.slice(0, cuts[-1])])
-            held = [batch.slice(cuts[-1])]
+        columns = np.stack([column.to_numpy(zero_copy_only=False) for column in batch])
+        starts = np.flatnonzero(columns[0] == 1)
+        if len(starts) and sum(part.shape[1] for part in held) + starts[-1] >= _SLAB_ROWS:
+            yield np.hstack([*held, columns[:, : starts[-1]]])
+            held = [columns[:, starts[-1] :]]
         else:
-            held.append(batch)
+            held.append(columns)
     if held:
-        yield pa.Table.from_batches(held)
+        yield np.hstack(held)
+
+
+def _key_numbers(row_numbers: np.ndarray) -> np.ndarray:
+    starts = row_numbers == 1
+    if not (starts | (np.diff(row_numbers, prepend=0) == 1)).all():
+        raise RuntimeError("rows were dropped or reordered between their window and their average")
+    return np.cumsum(starts)
+
+
+def _evaluate(formula: Formula, key_numbers: np.ndarray, known: dict) -> pd.Series:
+    if formula not in known:
+        inputs = [_evaluate(each, key_numbers, known) for each in formula.inputs]
+        known[formula] = formula.function(key_numbers, *inputs, *formula.settings)
+    return known[formula]
+
+
+def _smooth(key_numbers: np.ndarray, values: pd.Series, alpha: float, adjust: bool) -> pd.Series:
+    means = values.groupby(key_numbers).ewm(alpha=alpha, adjust=adjust).mean()
+    return means.reset_index(drop=True)
+
+
+def _seed(key_numbers: np.ndarray, values: pd.Series, length: int) -> pd.Series:
+    """Replace each key's first ``length`` values by their mean, in the place of the last."""
+    seen = values.notna().groupby(key_numbers).cumsum()
+    seed = values.groupby(key_numbers).cumsum().where(seen == length) / length
+    return values.where(seen > length, seed)
+
+
+def _shift(key_numbers: np.ndarray, values: pd.Series) -> pd.Series:
+    return values.groupby(key_numbers).shift()
+
+
+def _apply(_: np.ndarray, one: pd.Series, other: pd.Series, function: Callable) -> pd.Series:
+    return function(one, other)

@@ -1,19 +1,21 @@
 """Reading dates, numbers, tickers and lists out of untrusted text."""
 
-from marketlens.functions.literals import string
-from marketlens.functions.numeric import finite
+import math
+
+from marketlens.functions.literals import double, string
 
 # Ticker suffixes of the Shanghai and Shenzhen exchanges, the only ones the vendor serves.
 EXCHANGE_SUFFIXES = (".SH", ".SZ")
 
-WHITE_SPACE = r"\p{IsWhite_Space}"
 _DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _WHOLE_DECIMAL = string(rf"^ *{_DECIMAL} *\z")
-_LEADING_DECIMAL = string(rf"^{WHITE_SPACE}*({_DECIMAL})")
+_LEADING_DECIMAL = string(rf"^\p{{IsWhite_Space}}*({_DECIMAL})")
 _WHOLE_DATE = string(r"^ *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z")
-# The look-behind tries each run of white space once, which keeps long runs linear.
-_OUTER_SPACE = string(rf"^{WHITE_SPACE}+|(?<!{WHITE_SPACE}){WHITE_SPACE}++\z")
-_LIST_MARKS = string("[]'")
+# Unicode's white space is what Python calls space, less the four ASCII separator controls.
+_SPACES = string(
+    "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in "\x1c\x1d\x1e\x1f")
+)
+_LIST_MARKS = "[]'"
 
 
 def parse_date(text: str) -> str:
@@ -26,7 +28,8 @@ def parse_number(text: str) -> str:
 
     A plain cast would also accept ``NaN``, ``inf``, ``1d`` and hexadecimal floats.
     """
-    value = finite(f"try_cast({text} AS DOUBLE)")
+    # The remainder keeps a finite value and makes NaN of an overflow, with a single cast.
+    value = f"nanvl(try_cast({text} AS DOUBLE) % {double(math.inf)}, NULL)"
     return f"CASE WHEN {text} RLIKE {_WHOLE_DECIMAL} THEN {value} END"
 
 
@@ -48,5 +51,7 @@ def compact_date(value: str) -> str:
 
 def list_items(text: str) -> str:
     """The trimmed items of a list written like ``['a', 'b']``; no text gives one empty item."""
-    pieces = f"split(translate(coalesce({text}, ''), {_LIST_MARKS}, ''), ',')"
-    return f"transform({pieces}, piece -> regexp_replace(piece, {_OUTER_SPACE}, ''))"
+    bare = f"coalesce({text}, '')"
+    for mark in _LIST_MARKS:
+        bare = f"replace({bare}, {string(mark)})"
+    return f"transform(split({bare}, ','), piece -> btrim(piece, {_SPACES}))"

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import double, identifier
-from marketlens.functions.numeric import growth
-from marketlens.functions.smoothing import Recurrence, with_recurrences
+from marketlens.functions.numeric import growth, ratio
+from marketlens.functions.smoothing import Formula, Recurrence, recurrences_column
 
-Formulas = dict[str, str | Recurrence]
+Formulas = dict[str, Formula]
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -23,7 +23,6 @@ _SHORTEST_PIECE = 10
 _PIECES_PER_WINDOW = 5
 
 _TERM = re.compile(r"\b_term\d+\b")
-_STARTS_KEY = "_starts_key"
 
 
 def trailing(length: int) -> str:
@@ -67,28 +66,30 @@ class Timeline:
         self._windowed.add(name)
         return name
 
-    def with_columns(self, formulas: Mapping[str, str | Recurrence]) -> DataFrame:
+    def with_columns(self, formulas: Mapping[str, Formula]) -> DataFrame:
         """The rows with one more column per formula; input columns of those names are replaced.
 
-        Recurrences run after the SQL formulas, on the same shuffle and sort, and may read them.
+        Recurrences run after the window functions, on the same shuffle and sort.
         """
-        expressions = {name: each for name, each in formulas.items() if isinstance(each, str)}
-        recurrences = {name: each for name, each in formulas.items() if name not in expressions}
-        if recurrences:
-            expressions[_STARTS_KEY] = f"{self.row_number()} = 1"
+        recurrences = [each for each in formulas.values() if isinstance(each, Recurrence)]
+        needed = [each for each in formulas.values() if isinstance(each, str)]
+        for recurrence in recurrences:
+            needed += [self.row_number(), *recurrence.expressions]
 
         rows = self._rows
-        for layer in self._layers(expressions.values()):
+        for layer in self._layers(needed):
             rows = rows.selectExpr("*", *layer)
+        if recurrences:
+            rows = rows.withColumn("_smoothed", recurrences_column(recurrences, self.row_number()))
+        smoothed = {each: f"_smoothed._{place}" for place, each in enumerate(recurrences)}
+
         replaced = {name.lower() for name in formulas}
         kept = [identifier(name) for name in self._rows.columns if name.lower() not in replaced]
-        added = [f"{expression} AS {identifier(name)}" for name, expression in expressions.items()]
-        rows = rows.selectExpr(*kept, *added)
-        if not recurrences:
-            return rows
-        in_order = rows.sortWithinPartitions(*self._key, self._order)
-        smoothed = with_recurrences(in_order, _STARTS_KEY, recurrences)
-        return smoothed.selectExpr(*kept, *map(identifier, formulas))
+        added = [
+            f"{smoothed.get(formula, formula)} AS {identifier(name)}"
+            for name, formula in formulas.items()
+        ]
+        return rows.selectExpr(*kept, *added)
 
     def row_number(self) -> str:
         return self.over("row_number()")
@@ -132,8 +133,12 @@ class Timeline:
 
     def rolling_std(self, value: str, length: int) -> str:
         """The sample standard deviation; exactly 0 where all values are equal."""
-        _, squares = self._moments(_nan_if_null(value), length)
-        return self._if_full(f"sqrt(try_divide({squares}, {length - 1}))", length)
+        return self.let(f"sqrt({self.rolling_covariance(value, value, length)})")
+
+    def rolling_covariance(self, one: str, other: str, length: int) -> str:
+        """The sample covariance; exactly 0 where either series is constant."""
+        products = self._products(_nan_if_null(one), _nan_if_null(other), length)
+        return self._if_full(ratio(products, f"{length - 1}"), length)
 
     def _if_full(self, statistic: str, length: int) -> str:
         return self.let(f"IF({self.row_number()} >= {length}, nanvl({statistic}, NULL), NULL)")
@@ -150,23 +155,44 @@ class Timeline:
         peaks = [self.lag(self._max(value, size), back) for back, size in _pieces(length)]
         return self.let(f"greatest({', '.join(peaks)})")
 
-    def _moments(self, value: str, length: int) -> tuple[str, str]:
-        """A window's mean and its sum of squared deviations from that mean."""
+    def _products(self, one: str, other: str, length: int) -> str:
+        """The sum of products of deviations from the means, merged from pieces (Chan et al.)."""
+        if length <= _LONGEST_FRAME:
+            call = f"var_pop({one})" if one == other else f"covar_pop({one}, {other})"
+            return self.let(f"{self.over(call, trailing(length))} * {length}")
+        pieces = _pieces(length)
+        within = [self.lag(self._products(one, other, size), back) for back, size in pieces]
+        offsets, mean_offset = self._offsets(one, length)
+        other_offsets, other_mean_offset = self._offsets(other, length)
+        between = [
+            f"{size} * {offset} * {other_offset}"
+            for (_, size), offset, other_offset in zip(pieces[1:], offsets, other_offsets)
+        ]
+        recentring = f"{length} * {mean_offset} * {other_mean_offset}"
+        return self.let(f"{' + '.join(within + between)} - {recentring}")
+
+    def _offsets(self, value: str, length: int) -> tuple[list[str], str]:
+        """How far the means of the older pieces, and of the whole window, lie from the newest's.
+
+        Measuring from there instead of from 0 keeps :meth:`_products` well conditioned.
+        """
+        (_, newest), *older = _pieces(length)
+        origin = self._mean(value, newest)
+        offsets = [
+            self.let(f"{self.lag(self._mean(value, size), back)} - {origin}")
+            for back, size in older
+        ]
+        total = " + ".join(f"{size} * {offset}" for (_, size), offset in zip(older, offsets))
+        return offsets, self.let(f"({total}) / {length}")
+
+    def _mean(self, value: str, length: int) -> str:
+        """A window's mean, which for equal values is that very value."""
         if length <= _LONGEST_FRAME:
-            variance = self.over(f"var_pop({value})", trailing(length))
-            mean = f"IF({variance} = 0, {value}, {self._sum(value, length)} / {length})"
-            return self.let(mean), self.let(f"{variance} * {length}")
-        means, squares = [], []
-        for back, size in _pieces(length):
-            piece_mean, piece_squares = self._moments(value, size)
-            means.append((self.lag(piece_mean, back), size))
-            squares.append(self.lag(piece_squares, back))
-        # Measuring from one piece's mean keeps the subtraction below well conditioned.
-        (origin, _), *others = means
-        shift = self.let(" + ".join(f"{size} * ({mean} - {origin})" for mean, size in others))
-        squares += [f"{size} * pow({mean} - {origin}, 2)" for mean, size in others]
-        total = f"{' + '.join(squares)} - pow({shift}, 2) / {length}"
-        return self.let(f"{origin} + {shift} / {length}"), self.let(total)
+            is_flat = f"{self._products(value, value, length)} = 0"
+            return self.let(f"IF({is_flat}, {value}, {self._sum(value, length)} / {length})")
+        (_, newest), *_ = _pieces(length)
+        _, mean_offset = self._offsets(value, length)
+        return self.let(f"{self._mean(value, newest)} + {mean_offset}")
 
     def _layers(self, expressions: Iterable[str]) -> list[list[str]]:
         """Group the terms that ``expressions`` need into projections, first to last.

@@ -71,7 +71,10 @@ def predict_outperformance(
 
 def _outcome(line: Timeline) -> Formulas:
     later = line.lead(relative_strength(line, "bench_close"), HORIZON)
-    return {"outcome": f"int({above(later, '0')})", "outcome_date": line.lead("trade_date", HORIZON)}
+    return {
+        "outcome": f"int({above(later, '0')})",
+        "outcome_date": line.lead("trade_date", HORIZON),
+    }
 
 
 def _quality(measured: DataFrame, share: float) -> dict[str, float | None]:
@@ -88,7 +91,7 @@ def _quality(measured: DataFrame, share: float) -> dict[str, float | None]:
 
 
 def _roc_areas(measured: DataFrame, rankings: dict[str, str]) -> dict[str, float | None]:
-    """For each ranking, the exact chance that it puts a winner above a loser, ties counting half."""
+    """Each ranking's exact chance of putting a winner above a loser, ties counting half."""
     stacked = ", ".join(f"'{name}', {column}" for name, column in rankings.items())
     cells = aggregate(
         measured.selectExpr("outcome", f"stack({len(rankings)}, {stacked}) AS (ranking, score)"),

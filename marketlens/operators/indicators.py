@@ -8,19 +8,25 @@ share one shuffle and their common terms::
 A window is null until it is full and while it holds a null. Ratios are fractions, not percentages.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import NULL_DOUBLE, double
 from marketlens.functions.numeric import positive_growth, positive_part, ratio
-from marketlens.functions.smoothing import Histories, Recurrence
+from marketlens.functions.smoothing import adjusted_mean, recursive_mean, row_wise
 from marketlens.functions.timeline import Formulas, Timeline
 
 Indicator = Callable[[Timeline], Formulas]
 
 TRADING_DAYS_PER_YEAR = 252
 ICHIMOKU_SHIFT = 26
+EMA_SPANS = (20, 50, 200)
+MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
+
+# A bar's volume valued at its typical price.
+TRADED_AMOUNT = "(high_price + low_price + close_price) / 3 * volume"
 
 # Columns of the daily export that stay empty unless the optional indicators are asked for.
 PLACEHOLDERS = ("adx", "di_plus", "di_minus", "obv", "cmf_20")
@@ -31,13 +37,9 @@ def moving_averages(line: Timeline, lengths: Sequence[int] = (20, 50, 200)) -> F
     return {f"ma{length}": line.rolling_mean("close_price", length) for length in lengths}
 
 
-def exponential_averages(_: Timeline, spans: Sequence[int] = (20, 50, 200)) -> Formulas:
+def exponential_averages(_: Timeline, spans: Sequence[int] = EMA_SPANS) -> Formulas:
     """Recursive exponential averages of the close, seeded with the first close."""
-
-    def average(span: int) -> Recurrence:
-        return lambda bars: bars.recursive_mean(bars["close_price"], span)
-
-    return {f"ema{span}": average(span) for span in spans}
+    return {f"ema{span}": recursive_mean("close_price", span) for span in spans}
 
 
 def bollinger_bands(line: Timeline, length: int = 20, deviations: float = 2) -> Formulas:
@@ -73,17 +75,19 @@ def ichimoku(
 
 
 def macd(
-    _: Timeline, fast: int = 12, slow: int = 26, signal: int = 9, close: str = "close_price"
+    _: Timeline,
+    fast: int = MACD_FAST,
+    slow: int = MACD_SLOW,
+    signal: int = MACD_SIGNAL,
+    close: str = "close_price",
 ) -> Formulas:
     """MACD from exponential means that are weighted over the whole history."""
-
-    def spread(bars: Histories):
-        return bars.adjusted_mean(bars[close], fast) - bars.adjusted_mean(bars[close], slow)
-
+    spread = row_wise(operator.sub, adjusted_mean(close, fast), adjusted_mean(close, slow))
+    trigger = adjusted_mean(spread, signal)
     return {
         "macd_line": spread,
-        "macd_signal": lambda bars: bars.adjusted_mean(bars["macd_line"], signal),
-        "macd_hist": lambda bars: bars["macd_line"] - bars["macd_signal"],
+        "macd_signal": trigger,
+        "macd_hist": row_wise(operator.sub, spread, trigger),
     }
 
 
@@ -131,7 +135,7 @@ def average_range(line: Timeline, length: int = 14) -> Formulas:
 
 def vwap(line: Timeline) -> Formulas:
     """The volume-weighted typical price since the first bar, never reset."""
-    amount = line.let("(high_price + low_price + close_price) / 3 * volume")
+    amount = line.let(TRADED_AMOUNT)
     return {"vwap": ratio(line.running_total(amount), line.running_total("volume"))}
 
 

@@ -40,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     partitions. It only splits a join that two shuffles feed directly, so the table must not keep
     the partitioning of the aggregate that made it.
     """
-    return rows.join(_fenced(table), list(keys), how)
+    return rows.join(fenced(table), list(keys), how)
 
 
 def shared(rows: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def shared(rows: DataFrame) -> DataFrame:
     Spark reuses a shuffle only if every branch asks it for the same rows and columns, so no branch
     may push its own filters and pruning below this point.
     """
-    return _fenced(rows)
+    return fenced(rows)
 
 
-def _fenced(rows: DataFrame) -> DataFrame:
+def fenced(rows: DataFrame) -> DataFrame:
     """The same rows, passed through a generator that the optimiser does not look behind."""
     return rows.selectExpr("inline(array(struct(*)))")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from marketlens.functions.numeric import at_most, growth, ratio
-from marketlens.functions.timeline import BEFORE, SO_FAR, WHOLE, Timeline, trailing
+from marketlens.functions.timeline import BEFORE, SO_FAR, WHOLE, Timeline
 from marketlens.operators.keyed import aggregate
 
 
@@ -40,12 +40,9 @@ def with_rolling_beta(bars: DataFrame, length: int = 60) -> DataFrame:
     line = Timeline(bars.where("close_price > 0 AND bench_close > 0"))
     stock = line.change("close_price", 1, fill=False)
     index = line.change("bench_close", 1, fill=False)
-    frame = trailing(length)
-    # The first bar has no return.
-    is_full = f"{line.row_number()} > {length}"
-    covariance = line.let(f"IF({is_full}, {line.over(f'covar_pop({stock}, {index})', frame)}, NULL)")
-    stock_variance = line.over(f"var_pop({stock})", frame)
-    index_variance = line.over(f"var_pop({index})", frame)
+    covariance = line.rolling_covariance(stock, index, length)
+    stock_variance = line.rolling_covariance(stock, stock, length)
+    index_variance = line.rolling_covariance(index, index, length)
     return line.with_columns(
         {
             "beta": ratio(covariance, index_variance),

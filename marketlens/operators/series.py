@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import identifier
+from marketlens.functions.smoothing import adjusted_mean, recursive_mean
 from marketlens.functions.timeline import Timeline
 
 Key = str | Sequence[str]
@@ -58,11 +59,7 @@ def with_smoothing(
     rows: DataFrame, column: str, span: float, key: Key = "ticker", order: str = "trade_date"
 ) -> DataFrame:
     """Append both forms of the exponential average: ``ewm_recursive`` and ``ewm_adjusted``."""
-    if span < 1:
-        raise ValueError(f"a span is at least 1, not {span}")
+    value = identifier(column)
     return Timeline(rows, key, order).with_columns(
-        {
-            "ewm_recursive": lambda series: series.recursive_mean(series[column], span),
-            "ewm_adjusted": lambda series: series.adjusted_mean(series[column], span),
-        }
+        {"ewm_recursive": recursive_mean(value, span), "ewm_adjusted": adjusted_mean(value, span)}
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import double
 from marketlens.functions.numeric import above, at_least, at_most, below, clip, flag
+from marketlens.functions.smoothing import previous
 from marketlens.functions.timeline import BEFORE, Formulas, Timeline
 from marketlens.layouts import SIGNAL_COLUMNS
-from marketlens.operators.indicators import average_range
+from marketlens.operators.indicators import average_range, macd
 
 # The verdicts from best to worst, and the light shown for each.
 SIGNAL_LIGHTS = {"BUY": "🟢", "WATCH": "🟡", "AVOID": "🔴"}
@@ -103,9 +104,9 @@ class Readings:
         )
 
 
-def macd_history(_: Timeline) -> Formulas:
+def macd_history(line: Timeline) -> Formulas:
     """Computed along with MACD, this spares :func:`with_signals` a shuffle for the crossings."""
-    return {_PREVIOUS_HIST: lambda bars: bars.previous(bars["macd_hist"])}
+    return {_PREVIOUS_HIST: previous(macd(line)["macd_hist"])}
 
 
 def range_history(line: Timeline, rules: RadarRules = STANDARD_RULES) -> Formulas:

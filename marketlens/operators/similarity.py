@@ -78,7 +78,8 @@ def similar_tickers(
     """Pairs whose daily returns have a cosine of at least ``threshold``; a missing return is 0."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    series = materialise(return_series(bars, min_returns).where("exists(series.value, r -> r != 0)"))
+    moves = "exists(series.value, value -> value != 0)"
+    series = materialise(return_series(bars, min_returns).where(moves))
     hashing = Hashing.cheapest(series.count(), threshold, recall, block_size)
     pairs = compare_in_tiles(
         series,

@@ -57,7 +57,10 @@ def macd(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returns over 1, 5 and 20 bars, the rate of change and the opening gap."""
     return Market(spark, data_dir).indicators(
-        ("open_price", *CLOSE), indicators.returns, indicators.rate_of_change, indicators.opening_gap
+        ("open_price", *CLOSE),
+        indicators.returns,
+        indicators.rate_of_change,
+        indicators.opening_gap,
     )
 
 

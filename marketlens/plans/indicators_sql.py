@@ -4,7 +4,8 @@ from marketlens.plans.inputs_sql import BARS, BY_TICKER, change, filled, rolling
 
 
 def _numbered(bars: str, value: str) -> str:
-    return f"SELECT ticker, trade_date, {value} AS x, row_number() OVER w AS i FROM ({bars}) {BY_TICKER}"
+    return f"""
+SELECT ticker, trade_date, {value} AS x, row_number() OVER w AS i FROM ({bars}) {BY_TICKER}"""
 
 
 def _recursive_mean(bars: str, value: str, span: int, name: str) -> str:
@@ -85,7 +86,8 @@ FROM ({_adjusted_means(macd_line_of(BARS), "macd_line", [9])})"""
 
 EWM_SMOOTHING = side_by_side(
     _recursive_mean(BARS, "volume", 10, "ewm_recursive"),
-    f"SELECT ticker, trade_date, mean10 AS ewm_adjusted FROM ({_adjusted_means(BARS, 'volume', [10])})",
+    f"""
+SELECT ticker, trade_date, mean10 AS ewm_adjusted FROM ({_adjusted_means(BARS, "volume", [10])})""",
 )
 
 BOLLINGER_BANDS = f"""

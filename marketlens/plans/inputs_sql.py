@@ -7,14 +7,10 @@ def finite(column: str) -> str:
     return f"CASE WHEN isfinite({column}) THEN {column} END"
 
 
-def last_bars(length: int) -> str:
-    """The last ``length`` rows of the window ``w``."""
-    return f"(w ROWS {length - 1} PRECEDING)"
-
-
 def rolling(function: str, value: str, length: int) -> str:
-    frame = last_bars(length)
-    return f"CASE WHEN count({value}) OVER {frame} = {length} THEN {function}({value}) OVER {frame} END"
+    """An aggregate of the last ``length`` rows of the window ``w``, if all have a value."""
+    over = f"OVER (w ROWS {length - 1} PRECEDING)"
+    return f"CASE WHEN count({value}) {over} = {length} THEN {function}({value}) {over} END"
 
 
 def rolling_std(value: str, length: int) -> str:

@@ -32,7 +32,7 @@ def cell(header: str) -> str:
 
 
 def lines_of(files: str) -> str:
-    """The data lines of a table of whole files, with their ``cells`` and their file's ``headers``."""
+    """The data lines of a table of whole files, with their ``cells`` and ``headers``."""
     return rf"""
 WITH texts AS (
   SELECT file_id, list_filter(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.layouts import STRENGTH_COLUMNS
 from marketlens.operators import relative
+from marketlens.operators.every_index import strength_by_index
 from marketlens.operators.metrics import with_strengths
 from marketlens.plans.inputs import BENCHMARK, CLOSE, Market
 from marketlens.schemas import BAR_KEY
@@ -42,4 +43,4 @@ def relative_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 def rel_to_every_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's latest relative strength against every stored index."""
     market = Market(spark, data_dir)
-    return relative.strength_by_index(market.bars(CLOSE), market.table("index_closes"))
+    return strength_by_index(market.bars(CLOSE), market.table("index_closes"))

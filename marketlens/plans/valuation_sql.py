@@ -7,7 +7,8 @@ from marketlens.schemas import SCREEN_FIGURES
 
 
 def _figure(text: str) -> str:
-    return f"coalesce(try_cast(regexp_extract({text}, '^{WHITE_SPACE}*({DECIMAL})', 1) AS DOUBLE), 0)"
+    leading = f"regexp_extract({text}, '^{WHITE_SPACE}*({DECIMAL})', 1)"
+    return f"coalesce(try_cast({leading} AS DOUBLE), 0)"
 
 
 def _items(text: str) -> str:

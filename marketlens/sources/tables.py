@@ -31,7 +31,7 @@ def if_present(read: Callable[[], DataFrame]) -> DataFrame | None:
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few Python rows as a DataFrame. Handed over as Arrow, reading them starts no Python task."""
+    """A few Python rows as a DataFrame that can be read without starting a Python task."""
     declared = StructType.fromDDL(schema)
     records = [dict(zip(declared.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)

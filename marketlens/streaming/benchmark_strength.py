@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.keyed import aggregate
 from marketlens.operators.relative import INDEX_DAY, current_closes, with_benchmark_strength
 from marketlens.schemas import BAR_KEY
-from marketlens.streaming.base import BarStore, FeedJob, earliest_changes
-from marketlens.workspace import materialise
+from marketlens.streaming.base import BarStore, FeedJob, earliest_changes, on_days_of
 
 
 def merged_feed(prices: DataFrame, index_closes: DataFrame) -> DataFrame:
@@ -41,22 +39,18 @@ class LiveBenchmarkStrength(FeedJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._index.commit(current_closes(batch.where(F.col("symbol") == self._benchmark)), batch_id)
-        changes = self._bars.add(batch, batch_id).unionByName(self._moved_by_index(batch_id))
-        changed = materialise(aggregate(changes, ["ticker"], since="min(since)"))
+        closes = current_closes(batch.where(F.col("symbol") == self._benchmark))
+        self._index.commit(closes, batch_id)
+        repriced = on_days_of(self._index.changes(batch_id), "trade_date")
+        bars = self._bars.add(batch, batch_id).unionByName(
+            self._bars.table.read(batch_id - 1, repriced).drop("load_id")
+        )
+        changed = self._stage(earliest_changes(bars))
         strength = with_benchmark_strength(
             self._bars.histories(changed, batch_id), self._index.read(batch_id), self._benchmark
         )
-        self.strength.commit(strength.join(changed, "ticker").where("trade_date >= since"), batch_id)
+        revised = strength.join(changed, "ticker").where("trade_date >= since")
+        self.strength.commit(revised, batch_id)
 
     def result(self) -> DataFrame:
         return self.strength.read()
-
-    def _moved_by_index(self, batch_id: int) -> DataFrame:
-        """The tickers that already had a bar on a day whose index close this batch brought."""
-        # One index has one row per day, so the calendar bounds this broadcast.
-        days = F.broadcast(self._index.changes(batch_id).select("trade_date"))
-        stored = self._bars.table.read(
-            batch_id - 1, lambda bars: bars.join(days, "trade_date", "left_semi")
-        )
-        return earliest_changes(stored)

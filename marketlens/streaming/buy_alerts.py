@@ -7,7 +7,7 @@ from marketlens.operators.metrics import RADAR_INPUTS, Yardsticks, radar
 from marketlens.operators.signals import STANDARD_RULES, RadarRules
 from marketlens.schemas import BAR_KEY
 from marketlens.sources.keyed_table import REMOVED, VERSION
-from marketlens.streaming.base import BarStore, FeedJob, affected_tickers, matching
+from marketlens.streaming.base import BarStore, FeedJob, affected_tickers
 
 _DETAILS = "previous_signal, close_price, radar_score"
 _SCHEMA = """
@@ -36,10 +36,12 @@ class BuyAlerts(FeedJob):
         self._alerts = self._table("alerts", _SCHEMA, BAR_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tickers = affected_tickers(self._bars.add(batch, batch_id), self._yardsticks)
-        due = buy_alerts(radar(self._bars.histories(tickers, batch_id), self._yardsticks, self._rules))
-        standing = self._alerts.read(batch_id - 1, matching(tickers, "ticker"))
-        self._alerts.commit(_differences(standing, due), batch_id)
+        tickers = self._stage(affected_tickers(self._bars.add(batch, batch_id), self._yardsticks))
+        verdicts = radar(self._bars.histories(tickers, batch_id), self._yardsticks, self._rules)
+        standing = self._alerts.read(
+            batch_id - 1, lambda alerts: alerts.join(tickers, "ticker", "left_semi")
+        )
+        self._alerts.commit(_differences(standing, buy_alerts(verdicts)), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("event")

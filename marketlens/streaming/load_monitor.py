@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.keyed import aggregate
 from marketlens.operators.quality import FAULTS
-from marketlens.streaming.base import FeedJob, matching
+from marketlens.streaming.base import FeedJob, on_days_of
 
 _HOUR = ("load_date", "load_hour")
 _LOAD = (*_HOUR, "load_id", "ticker", "is_late", "is_keyless")
@@ -44,7 +44,7 @@ class LoadMonitor(FeedJob):
         )
         delivered = aggregate(rows, _LOAD, copies="count(*)")
         self._deliveries.commit(delivered.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        touched = matching(self._deliveries.changes(batch_id), *_HOUR)
+        touched = on_days_of(self._deliveries.changes(batch_id), *_HOUR)
         self.hours.commit(_hourly(self._deliveries.read(batch_id, touched)), batch_id)
 
     def result(self) -> DataFrame:

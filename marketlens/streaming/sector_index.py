@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import current_bars
 from marketlens.operators.relative import SECTOR_DAY, sector_means, sector_members
-from marketlens.streaming.base import FeedJob, matching
+from marketlens.streaming.base import FeedJob, on_days_of
 
 
 class LiveSectorIndex(FeedJob):
@@ -32,7 +32,7 @@ class LiveSectorIndex(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = current_bars(batch, ["close_price"]).join(self._members, "ticker")
         self._closes.commit(arrived, batch_id)
-        touched = matching(self._closes.changes(batch_id), *SECTOR_DAY)
+        touched = on_days_of(self._closes.changes(batch_id), "trade_date", "sector")
         self.index.commit(sector_means(self._closes.read(batch_id, touched)), batch_id)
 
     def result(self) -> DataFrame:

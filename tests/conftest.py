@@ -1,29 +1,12 @@
 """One local Spark session for all tests."""
 
 import pytest
-from pyspark import SparkConf
 
-from marketlens.session import build_session
-from marketlens.workspace import CHECKPOINT_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import local_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    session = build_session(
-        "marketlens tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.leafNodeDefaultParallelism": "2",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not SparkConf().contains(CHECKPOINT_SETTING):
-        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+def spark():
+    session = local_session()
     yield session
     session.stop()

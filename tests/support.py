@@ -13,11 +13,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlens.schemas import TABLE_SCHEMAS
+from marketlens.session import build_session
 from marketlens.sources.tables import small_table, table_path
 
 FIRST_DAY = date(2020, 1, 1)
 
 
+def local_session() -> SparkSession:
+    session = build_session(
+        "marketlens tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
 def data_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 

@@ -18,8 +18,8 @@ from tests.support import day, settings, table, tuples
 
 HEADERS = {"a": "first", "b": "second"}
 FILES = [
-    '﻿\r\n  \r\nb,extra,"a"\r\n2,x,1\r\n\r\n"4,""5""",, 3 ,too,long\r\n6\r\n',
-    "a\n7\n7\n　\n,\n\"open,8",
+    '\ufeff\r\n  \r\nb,extra,"a"\r\n2,x,1\r\n\r\n"4,""5""",, 3 ,too,long\r\n6\r\n',
+    "a\n7\n7\n\u3000\n,\n\"open,8",
     "A,b\n",
     "",
 ]
@@ -58,7 +58,8 @@ def test_a_folder_reads_like_a_table_of_files(spark, tmp_path):
 def test_lines_keep_their_numbers_across_chunks_and_splits(spark, tmp_path):
     text = "b,a\n" + "".join(f"x,{number}\n\n" for number in range(1, 2501))
     expected = [(number, str(number)) for number in range(1, 2501)]
-    assert tuples(cells_of_texts(files_table(spark, [text]), HEADERS)["row_no", "first"]) == expected
+    cells = cells_of_texts(files_table(spark, [text]), HEADERS)
+    assert tuples(cells["row_no", "first"]) == expected
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         cells = cells_of_folder(spark, write_files(tmp_path, [text]), HEADERS)
         assert tuples(cells["row_no", "first"]) == expected
@@ -102,8 +103,8 @@ def test_layouts_have_their_widths():
 
 def test_an_export_is_sorted_and_reads_back_unchanged(spark, tmp_path):
     symbols = ["000300", " pad\t", 'a,"b"', '"', '""', "back\\slash\\", "𠮷野🟢", "#1", "Symbol", ""]
-    symbols += ["two\nlines", "cr\r\nlf", "lone\rcr", "é", "﻿mark", "NaN", None]
-    rows = [(symbol, day(number), 1e-7 / 3 * 99**number) for number, symbol in enumerate(symbols, 1)]
+    symbols += ["two\nlines", "cr\r\nlf", "lone\rcr", "e\u0301", "\ufeffmark", "NaN", None]
+    rows = [(symbol, day(n), 1e-7 / 3 * 99**n) for n, symbol in enumerate(symbols, 1)]
     closes = small_table(spark, [*rows, ("gap", None, None)], BENCHMARKS.schema)
     assert write_export(closes, str(tmp_path), BENCHMARKS) == len(rows) + 1
     assert tuples(read_export(spark, str(tmp_path), BENCHMARKS)) == tuples(closes)

@@ -47,10 +47,8 @@ def test_the_equity_load_skips_and_reports_failing_tickers(spark, tmp_path):
     tickers = universe(spark, "01.SH", "01.SH", "02.SZ", "03.SZ", "01.HK", None)
     report = loads.load_equities(tickers, vendor_rows(spark, rows), str(tmp_path), day(1), day(2))
     assert report == loads.LoadReport(2, {"unsupported": 1, "bad_date": 1, "no_data": 1})
-    assert tuples(read_export(spark, str(tmp_path), PRICES)["ticker", "trade_date", "adj_close"]) == [
-        ("01.SH", day(1), None),
-        ("01.SH", day(2), 8),
-    ]
+    written = read_export(spark, str(tmp_path), PRICES)["ticker", "trade_date", "adj_close"]
+    assert tuples(written) == [("01.SH", day(1), None), ("01.SH", day(2), 8)]
     assert tuples(spark.read.parquet(f"{tmp_path}/{loads.EQUITY_REJECTS}")) == [
         ("01.HK", "unsupported", 0),
         ("02.SZ", "bad_date", 1),
@@ -80,9 +78,11 @@ def test_the_daily_run_recovers_from_a_stop_and_survives_a_failed_index(spark, t
     (stopped / "part-00007.csv").write_text("Ticker,Da")
 
     def run():
-        report = daily.run_daily(universe(spark, "01.SH"), rows, rows, None, str(tmp_path), "9", "X")
+        listed = universe(spark, "01.SH")
+        report = daily.run_daily(listed, rows, rows, None, str(tmp_path), "9", "X")
         assert (report.index.row_count, report.metrics.row_count) == (0, 29)
-        return sorted((part.parent.name, part.read_bytes()) for part in tmp_path.glob("*.csv/part*"))
+        parts = tmp_path.glob("*.csv/part*")
+        return sorted((part.parent.name, part.read_bytes()) for part in parts)
 
     first = run()
     assert [name for name, _ in first] == sorted(
@@ -106,7 +106,8 @@ def test_fetch_requests_start_after_what_is_stored(spark):
 def test_compaction_sets_keyless_rows_aside_and_serves_lookups(spark, tmp_path):
     rows = [*price_rows("A", [1, 2, 3]) * 2, *price_rows("B", [4], 10), price_row(20, None, 1, 5)]
     output = str(tmp_path)
-    assert history.compact_prices(table(spark, "prices", rows), output) == history.CompactionReport(4, 1)
+    report = history.compact_prices(table(spark, "prices", rows), output)
+    assert report == history.CompactionReport(4, 1)
     found = history.read_compacted(spark, output, "A", Period(day(2), day(3)))
     assert tuples(found["bar_no", "close_price"]) == [(2, 2), (3, 3)]
 

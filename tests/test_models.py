@@ -82,7 +82,7 @@ def test_as_many_clusters_as_distinct_points_allow(spark, values):
 def test_the_volatility_forecast_beats_its_baseline_without_looking_ahead(spark, tmp_path, market):
     forecast = forecast_volatility(market.bars(), HOLDOUT_START, str(tmp_path))
     rows = in_pandas(forecast.rows)
-    error, baseline = ((rows[name] - rows["future_hv20"]).abs().mean() for name in ("forecast", "hv20"))
+    error, baseline = rows[["forecast", "hv20"]].sub(rows["future_hv20"], axis=0).abs().mean()
     assert rows["forecast"].between(0, 10).all()
     assert error < 0.95 * baseline
     written = spark.read.parquet(f"{tmp_path}/{holdout.QUALITY}")["metric", "value"]
@@ -121,12 +121,14 @@ def test_forecasts_fall_back_on_their_baselines_without_a_past(spark, tmp_path):
 def test_regimes_recover_planted_phases(spark, tmp_path):
     phases = {"calm": (0, 0.003), "trending": (0.008, 0.004), "stressed": (-0.008, 0.03)}
     draw = np.random.default_rng(4)
-    moves = np.concatenate([drift + swing * np.tile([1, -1], 75) for drift, swing in phases.values()])
+    up_and_down = np.tile([1, -1], 75)
+    moves = np.concatenate([drift + swing * up_and_down for drift, swing in phases.values()])
     closes = closes_from(moves[:, None] + draw.normal(0, 0.004, (len(moves), 30)))
     levels = closes_from(moves[:, None]).iloc[:, 0]
     index_log = table(spark, "index_closes", [(n, "I", day(n), x) for n, x in enumerate(levels, 1)])
     verdicts = radar(bars_from(spark, closes), Yardsticks(index_log, "I"), extras=[forward_returns])
-    found = dict(regimes.fit_regimes(verdicts, index_log, "I", str(tmp_path))[["trade_date", "regime"]].collect())
+    labelled = regimes.fit_regimes(verdicts, index_log, "I", str(tmp_path))
+    found = dict(labelled["trade_date", "regime"].collect())
     for place, phase in enumerate(phases):
         assert {found[day(150 * place + number)] for number in range(60, 151)} == {phase}
     assert spark.read.parquet(f"{tmp_path}/{regimes.REGIME_SUMMARY}").count() == 3

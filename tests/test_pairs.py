@@ -60,7 +60,7 @@ def lowest_connected(nodes, edges):
 
 
 @pytest.mark.parametrize("block_size", [1024, 2])
-def test_closest_peers_do_not_depend_on_the_tiling(spark, closes, sectors, correlations, block_size):
+def test_peers_do_not_depend_on_the_tiling(spark, closes, sectors, correlations, block_size):
     expected = []
     for ticker in sorted(sectors):
         peers = [(other, *found) for (one, other), found in correlations.items() if one == ticker]
@@ -77,7 +77,8 @@ def test_groups_do_not_depend_on_the_tiling(spark, closes, sectors, correlations
     links = [pair for pair, (_, correlation) in correlations.items() if correlation >= 0.7]
     expected = lowest_connected(closes.columns, links)
     assert max(size for _, size in expected.values()) >= 6
-    rows = comovement_groups(bars_from(spark, closes), members(spark, sectors), block_size=block_size)
+    bars = bars_from(spark, closes)
+    rows = comovement_groups(bars, members(spark, sectors), block_size=block_size)
     assert tuples(rows) == sorted((ticker, *group) for ticker, group in expected.items())
 
 
@@ -86,7 +87,8 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(300, 400)), (7, 7), (900, 900)]
     expected = lowest_connected({node for edge in edges for node in edge}, edges)
     found = component_roots(small_table(spark, edges, "a INT, b INT"))
-    assert tuples(found) == sorted((node, root) for node, (root, _) in expected.items() if node != root)
+    leaves = [(node, root) for node, (root, _) in expected.items() if node != root]
+    assert tuples(found) == sorted(leaves)
 
 
 @pytest.mark.parametrize(("block_size", "least_recall"), [(2048, 1.0), (40, 1.0), (4, 0.95)])

@@ -37,7 +37,8 @@ def test_ranks_count_the_greater_values(spark, groups):
         for name, values in groups.items()
         for value in values
     }
-    assert tuples(descending_ranks(rows_of(spark, groups), ["name"], "value", "rank")) == sorted(expected)
+    ranks = descending_ranks(rows_of(spark, groups), ["name"], "value", "rank")
+    assert tuples(ranks) == sorted(expected)
 
 
 def test_medians_are_exact(spark, groups):
@@ -74,7 +75,7 @@ def test_active_tickers_are_within_two_percent(spark):
 def test_gaps_that_reach_beyond_the_calendar(spark, sessions):
     histories = {"around": [1, 3, 30, 35], "inside": [10, 12, 13, 14, 20], "tail": [19, 21, 25]}
     prices = [price_row(0, name, number, 1) for name, days in histories.items() for number in days]
-    calendar = small_table(spark, [(number and day(number),) for number in sessions], "trade_date DATE")
+    calendar = small_table(spark, [(n and day(n),) for n in sessions], "trade_date DATE")
     expected = [
         (name, day(before), day(after), day(missing[0]), len(missing))
         for name, days in histories.items()

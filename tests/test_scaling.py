@@ -34,8 +34,8 @@ def test_an_indicator_reads_only_its_columns_and_shrinks_the_log_before_shufflin
 
 def test_all_indicators_share_one_shuffle_and_sort_by_ticker(spark, plan_of):
     plan = plan_of(indicators.all_indicators(spark, data_folder("sf0.001")))
-    steps = re.findall(r"- (Exchange|Sort|Window|MapInArrow|\w*Python)\b", plan)
-    assert steps == ["MapInArrow", *["Window"] * 3, "Sort", "Exchange", "Exchange"]
+    steps = re.findall(r"- (Exchange|Sort|Window|\w*Arrow\w*|\w*Python)\b", plan)
+    assert steps == ["ArrowEvalPython", *["Window"] * 3, "Sort", "Exchange", "Exchange"]
 
 
 def test_the_wide_daily_metrics_are_never_shuffled(spark, plan_of):
@@ -57,7 +57,7 @@ def test_the_row_wise_screen_needs_no_shuffle(spark, plan_of):
 
 def test_a_hot_sector_day_is_split_when_the_index_is_too_large_to_broadcast(spark, plan_of):
     tickers = spark.range(0, 60_000, numPartitions=4)
-    bars = tickers.selectExpr("id AS ticker", "DATE '2020-01-01' AS trade_date", "id / 7 AS close_price")
+    bars = tickers.selectExpr("id AS ticker", "date('2020') AS trade_date", "id / 7 AS close_price")
     members = tickers.selectExpr("id AS ticker", "IF(id % 3 = 0, -1, id) AS sector")
     small_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -7,21 +7,31 @@ import pytest
 
 from marketlens.layouts import SIGNAL_COLUMNS
 from marketlens.operators import metrics
+from marketlens.operators.every_index import strength_by_index
 from marketlens.operators.indicators import with_indicators
 from marketlens.operators.metrics import Yardsticks, with_strengths
-from marketlens.operators.relative import strength_by_index
 from marketlens.operators.signals import RadarRules, ScoreWeights, with_signals
 from marketlens.plans.inputs import Market
 from marketlens.schemas import BAR_KEY
 from marketlens.sources.tables import small_table
-from tests.support import assert_close, assert_same_rows, bars_of, by_ticker, data_folder, day, table
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    bars_of,
+    by_ticker,
+    data_folder,
+    day,
+    table,
+    tuples,
+)
 
 RISING = [100.0 + number for number in range(22)]
 
 
 def signals_of(spark, rules=RadarRules(), **readings):
     schema = ", ".join(["ticker STRING, trade_date DATE", *(f"{name} DOUBLE" for name in readings)])
-    return with_signals(small_table(spark, [("A", day(1), *readings.values())], schema), rules).first()
+    bar = small_table(spark, [("A", day(1), *readings.values())], schema)
+    return with_signals(bar, rules).first()
 
 
 def test_index_closes_are_filled_from_the_tickers_own_bars(spark):
@@ -41,15 +51,19 @@ def test_sector_strength_of_lone_unmapped_and_remapped_tickers(spark):
     bars = bars_of(spark, lone=RISING, up=RISING, flat=[100] * 22, dropped=RISING, unknown=RISING)
     yardsticks = Yardsticks(table(spark, "index_closes", []), None, sector_map)
     found = by_ticker(with_strengths(bars, yardsticks))
-    tickers = ["lone", "up", "flat", "dropped", "unknown"]
-    assert_close([found[name]["reltosector20d"][20] for name in tickers], [0, 0.1, -0.1, None, None])
-
-
-def test_every_index_gets_a_row_even_without_a_shared_day(spark):
-    closes = [(1, "ENDED", day(1), 50.0), (2, "LATER", day(99), 50.0), (3, "UNDATED", None, 1.0)]
-    rows = strength_by_index(bars_of(spark, A=RISING), table(spark, "index_closes", closes))
-    found = {row.symbol: (row.trade_date, row.measured_bars) for row in rows.collect()}
-    assert found == {"ENDED": (day(22), 2), "LATER": (day(22), 0), "UNDATED": (day(22), 0)}
+    expected = {"lone": 0, "up": 0.1, "flat": -0.1, "dropped": None, "unknown": None}
+    assert_close([found[name]["reltosector20d"][20] for name in expected], list(expected.values()))
+
+
+@pytest.mark.parametrize("most_columns", [3, 2], ids=["as columns", "as rows"])
+def test_every_index_gets_a_row_even_without_a_shared_day(spark, most_columns):
+    closes = [(1, "ENDED", day(1), 50.0), (2, "LATER", day(99), 50.0), (3, "it's", None, 1.0)]
+    index_log = table(spark, "index_closes", closes)
+    assert tuples(strength_by_index(bars_of(spark, A=RISING), index_log, most_columns)) == [
+        ("A", "ENDED", day(22), 121 / 101 - 1, 2, 2),
+        ("A", "LATER", day(22), None, 0, 0),
+        ("A", "it's", day(22), None, 0, 0),
+    ]
 
 
 def test_thresholds_are_inclusive_within_the_tolerance(spark):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.bars import current_bars
+from marketlens.operators.indicators import exponential_averages, macd, vwap, with_indicators
 from marketlens.operators.ingest import Period
 from marketlens.operators.metrics import Yardsticks, daily_metrics
 from marketlens.sources.keyed_table import KeyedTable
@@ -63,9 +64,10 @@ def crash_after_commits(job, feed, commits: int):
         if next(done) == commits:
             raise OSError("lost")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "commit", commit_then_crash)
-        job.catch_up(feed)
+        with pytest.raises(StreamingQueryException, match="lost"):
+            job.catch_up(feed)
 
 
 def test_a_bad_date_withdraws_a_ticker_for_good(spark, tmp_path, folder):
@@ -77,19 +79,29 @@ def test_a_bad_date_withdraws_a_ticker_for_good(spark, tmp_path, folder):
     job.catch_up(vendor.deliver((1, "1", "2020-01-01", "4"), (3, "2", "2020-01-32", "6")))
     last = job.catch_up(vendor.deliver((4, "2", "2020-01-02", "7")))
     assert tuples(last["ticker", "open_price"]) == [("1.SH", 5)]
-    assert tuples(job.rejects()) == [("2.SH", "bad_date"), ("3.SH", "no_data"), ("4.HK", "unsupported")]
+    reasons = dict(job.rejects().collect())
+    assert reasons == {"2.SH": "bad_date", "3.SH": "no_data", "4.HK": "unsupported"}
 
 
 def test_a_late_bar_revises_the_averages_of_its_ticker_only(spark, prices, folder):
     job = RunningIndicators(spark, folder)
     job.catch_up(prices.deliver(price_row(5, "A", 2, 11), price_row(6, "B", 2, 3)))
     job.catch_up(prices.deliver(price_row(7, "A", 1, 10), price_row(1, "A", 2, 99)))
-    published = job.indicators.changes(1).collect()
+    published = job.published(1).collect()
     assert [row[:4] for row in published] == [("A", day(2), 2, 11)]
     assert_close([published[0].ema20, published[0].macd_line], [10 + 2 / 21, 7 / 312])
     assert job.result().count() == 2
 
 
+def test_bars_in_order_advance_the_state_to_the_batch_result(spark, prices, folder):
+    rows = price_rows("A", [None, 10, 12, None, None, 9, 14, None])
+    job = RunningIndicators(spark, folder)
+    for part in (rows[:1], rows[1:4], rows[4:7], rows[7:]):
+        live = job.catch_up(prices.deliver(*part)).drop("bar_count")
+        whole = with_indicators(table(spark, "prices", rows), exponential_averages, macd, vwap)
+        assert_same_rows(live, whole.where(f"load_id = {part[-1]['load_id']}").select(live.columns))
+
+
 def test_a_correction_replaces_a_members_close_even_by_null(spark, prices, folder):
     job = LiveSectorIndex(spark, folder, table(spark, "sector_map", [(1, "A", "s"), (2, "B", "s")]))
     job.catch_up(prices.deliver(*price_rows("A", [10, 12]), price_row(5, "B", 1, 20)))

@@ -23,7 +23,7 @@ CASES = {
         **dict.fromkeys(["4.1e", ".", "", None]),
     },
     text.leading_number: {
-        **{"12.5%": 12.5, "3,25": 3.0, "4.1e": 4.1, "1e2x": 100.0, "\t　-.5倍": -0.5},
+        **{"12.5%": 12.5, "3,25": 3.0, "4.1e": 4.1, "1e2x": 100.0, "\t\u3000-.5倍": -0.5},
         **dict.fromkeys(["¥8.10", "nan", "Infinity", "--", "１２", "", None], 0.0),
     },
     text.ticker_code: {
@@ -32,7 +32,7 @@ CASES = {
     },
     text.list_items: {
         "['a', 'b', 'a']": ["a", "b", "a"],
-        "['1,200 万',　'甲，乙'\xa0]\t": ["1", "200 万", "甲，乙"],
+        "['1,200 万',\u3000'甲，乙'\xa0]\t": ["1", "200 万", "甲，乙"],
         "[\"it's [x]  y\", ]\r": ['"its x  y"', ""],
         **dict.fromkeys(["[]", None], [""]),
     },
