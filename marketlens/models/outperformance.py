@@ -33,6 +33,9 @@ _FEATURES = {
     "rsi_lead": ("rsi14 - 50", 40),
     "volume_lead": ("volumeratio20 - 1", 1),
 }
+# Most features measure the same faint momentum. A strong penalty averages them, where a weak one
+# would play them off against each other.
+_PENALTY = 0.5
 
 
 def predict_outperformance(
@@ -59,7 +62,7 @@ def predict_outperformance(
         "coalesce(avg(outcome), 0.5D)", "min(outcome) < max(outcome)"
     ).first()
     if has_both_outcomes:
-        regression = LogisticRegression(labelCol="outcome", regParam=0.01, tol=1e-4)
+        regression = LogisticRegression(labelCol="outcome", regParam=_PENALTY, tol=1e-4)
         scored, model_path = score_with_saved_model(regression, training, held_out, output)
         chance = vector_to_array("probability")[1]
     else:

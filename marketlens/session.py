@@ -4,8 +4,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only affect speed.
+# Results never depend on these.
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # HotSpot interprets longer methods, so wide projections run faster when Spark splits them.

@@ -1,5 +1,6 @@
 """Looking at folders on whichever file system a path names, and replacing a job's own output."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from marketlens.sources.tables import small_table
 
 SUCCESS_MARKER = "_SUCCESS"
-_SPARK_FILE_PREFIXES = ("part-", "_", ".")
+# What Spark's writers leave in a folder, finished or not, and the checksums of those.
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-|__magic)")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,7 +34,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to ``path`` before, and refuses any other content."""
     for name in entries(rows.sparkSession, path):
-        if not name.startswith(_SPARK_FILE_PREFIXES):
+        if not _WRITTEN_BY_SPARK.match(name):
             raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
     return (
         rows.write.mode("overwrite")

@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketlens.functions.literals import identifier
-from marketlens.operators.keyed import last_per_key
+from marketlens.functions.literals import among_days, identifier
+from marketlens.operators.keyed import last_per_key, lookup
 from marketlens.sources.folders import entries, is_complete, replacing
 
 VERSION = "table_version"
@@ -23,13 +23,30 @@ _COMPACTED = "compacted"
 Selection = Callable[[DataFrame], DataFrame]
 
 
+def on_days_of(changes: DataFrame, day: str, *others: str) -> Selection:
+    """Selects the rows that agree with one of ``changes`` in the date ``day`` and in ``others``.
+
+    The distinct dates, which the calendar bounds, become a filter that skips the other days' files.
+    """
+    days = [row[day] for row in changes.select(day).distinct().collect()]
+    keys = [day, *others]
+
+    def select(rows: DataFrame) -> DataFrame:
+        dated = rows.where(among_days(day, days))
+        if not others:
+            return dated
+        return lookup(dated, changes.select(*keys).distinct(), keys, "left_semi")
+
+    return select
+
+
 class KeyedTable:
     """A table with one row per non-null key.
 
     Of a key's rows the one committed last counts, or with ``newest_by`` the one with the greatest
     value in that column, whenever it came. ``newest_by=None`` says that no key is ever committed
-    twice. Every ``compact_every`` commits the resolved table is also written whole, so a read never
-    opens more folders than that.
+    twice. Every ``compact_every`` commits the resolved table is also written whole, sorted by its
+    keys, so a read never opens more folders than that.
     """
 
     def __init__(
@@ -74,7 +91,7 @@ class KeyedTable:
         )
         self._write(stamped.to(self._stored), _CHANGES, version)
         if len(self._live_folders(version)) > self._compact_every:
-            self._write(self._resolve(version, None), _COMPACTED, version)
+            self._write(self._resolve(version, None).orderBy(*self.keys), _COMPACTED, version)
         return version
 
     def replace_where(self, condition: str, rows: DataFrame) -> int:

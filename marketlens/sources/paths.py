@@ -9,15 +9,19 @@ from marketlens.sources.tables import if_present
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The input that plays the role of ``table``. Of two CSV lines, the later one is the newer."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+    is_parquet = path.rstrip("/").endswith(".parquet")
     match table:
+        case "vendor_bars" | "vendor_index_bars" if is_parquet:
+            # Not declared, since the columns may still be under the vendor's own headers.
+            return spark.read.parquet(path)
+        case _ if is_parquet:
+            return spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
+        case "vendor_bars" | "vendor_index_bars":
+            return csv_inputs.read_vendor_files(spark, path)
         case "prices":
             return csv_inputs.in_reading_order(csv_inputs.read_prices(spark, path), "load_id")
         case "index_closes":
             return csv_inputs.in_reading_order(csv_inputs.read_benchmarks(spark, path), "load_id")
-        case "vendor_bars" | "vendor_index_bars":
-            return csv_inputs.read_vendor_files(spark, path)
         case "universe" | "sector_map":
             return csv_inputs.read_ticker_list(spark, path)
     raise ValueError(f"{table} cannot be read from CSV")

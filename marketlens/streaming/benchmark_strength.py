@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.relative import INDEX_DAY, current_closes, with_benchmark_strength
 from marketlens.schemas import BAR_KEY
-from marketlens.streaming.base import BarStore, FeedJob, earliest_changes, on_days_of
+from marketlens.sources.keyed_table import on_days_of
+from marketlens.streaming.base import BarStore, FeedJob, earliest_changes
 
 
 def merged_feed(prices: DataFrame, index_closes: DataFrame) -> DataFrame:

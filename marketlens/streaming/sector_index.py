@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import current_bars
 from marketlens.operators.relative import SECTOR_DAY, sector_means, sector_members
-from marketlens.streaming.base import FeedJob, on_days_of
+from marketlens.sources.keyed_table import on_days_of
+from marketlens.streaming.base import FeedJob
 
 
 class LiveSectorIndex(FeedJob):
@@ -20,7 +21,7 @@ class LiveSectorIndex(FeedJob):
         self._closes = self._table(
             "member_closes",
             "sector STRING, trade_date DATE, ticker STRING, load_id BIGINT, close_price DOUBLE",
-            [*SECTOR_DAY, "ticker"],
+            ["trade_date", "sector", "ticker"],
             newest_by="load_id",
         )
         self.index = self._table(

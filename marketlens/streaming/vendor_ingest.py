@@ -14,13 +14,15 @@ _STAGE = "CASE WHEN reason = 'no_data' THEN 0 WHEN reason IS NULL THEN 1 ELSE 2
 class VendorIngest(FeedJob):
     """The equity load as a stream. A bad date in any batch rejects its ticker for good.
 
-    Neither table is read back while a batch is applied, so a batch costs only its own size.
+    No batch reads back what earlier ones stored. The first of a run records an outcome for every
+    listed ticker, and later ones only for the tickers they bring news of.
     """
 
     def __init__(self, spark: SparkSession, folder: str, universe: DataFrame, period: Period):
         super().__init__(spark, folder)
         self._tickers = ingest.listed_tickers(universe)
         self._period = period
+        self._has_listed_all = False
         self._bars = BarStore(spark, f"{folder}/bars", BAR_VALUES).table
         self._outcomes = self._table(
             "outcomes", "ticker STRING, reason STRING, stage INT", ["ticker"], newest_by="stage"
@@ -29,9 +31,12 @@ class VendorIngest(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_vendor_rows(batch)
         outcomes = ingest.load_outcomes(self._tickers, parsed, self._period)
+        if self._has_listed_all:
+            outcomes = outcomes.where("reason IS NULL OR reason = 'bad_date'")
         # Outcomes go first, so that no reader sees bars of a ticker that this batch rejects.
         self._outcomes.commit(outcomes.selectExpr("*", f"{_STAGE} AS stage"), batch_id)
         self._bars.commit(ingest.equity_bars(self._tickers, parsed, self._period), batch_id)
+        self._has_listed_all = True
 
     def rejects(self) -> DataFrame:
         """The listed tickers that have no bars so far, with the ``reason``."""
