@@ -12,7 +12,7 @@ from marketlens.jobs.daily import publish_metrics, run_daily
 from marketlens.jobs.loads import NothingLoadedError, load_equities, load_indexes
 from marketlens.jobs.screen import publish_screen
 from marketlens.operators.bars import current_bars
-from marketlens.operators.ingest import DEFAULT_START
+from marketlens.operators.ingest import DEFAULT_START, Period
 from marketlens.operators.metrics import Yardsticks
 from marketlens.plans import (
     audits,
@@ -30,6 +30,7 @@ from marketlens.plans import (
 from marketlens.session import build_session
 from marketlens.sources.folders import write_counted
 from marketlens.sources.paths import read_input, read_optional_input
+from marketlens.streaming.launch import STREAM_NAMES, start_stream
 
 logger = logging.getLogger(__name__)
 
@@ -50,6 +51,7 @@ _OPTIONS = {
     "--sectors": {"help": "the sector map"},
     "--start": {"type": date.fromisoformat, "default": DEFAULT_START, "help": "the first day"},
     "--end": {"type": date.fromisoformat, "help": "the last day"},
+    "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
 
 
@@ -121,6 +123,15 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_screen(spark, args.reports, args.output)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a streaming job's tables up to date with the files that have landed."""
+    period = Period(args.start, args.end)
+    query = start_stream(
+        spark, args.name, args.data, args.output, args.benchmark, period, args.interval
+    )
+    query.awaitTermination()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     path = f"{args.output}/{args.name}"
@@ -162,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
         "daily-run", _daily_run, "--tickers", "--vendor", "--vendor-indexes", "--sectors", *period
     ).add_argument("--index", required=True, help="the benchmark", **index)
     command("screen", _screen, "--reports")
+    command("stream", _stream, "--data", "--benchmark", "--interval", *period).add_argument(
+        "name", choices=STREAM_NAMES
+    )
     command("query", _query, "--data").add_argument(
         "name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s"
     )

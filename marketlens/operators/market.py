@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.literals import double
 from marketlens.functions.numeric import above, below, finite, growth
 from marketlens.functions.timeline import Timeline
-from marketlens.operators.keyed import aggregate, lookup, shared, with_keys
+from marketlens.operators.keyed import aggregate, lookup, with_keys
 from marketlens.operators.ranking import descending_ranks
 from marketlens.operators.signals import SIGNAL_LIGHTS
 from marketlens.schemas import BAR_KEY
@@ -65,7 +65,7 @@ def sector_rotation(sector_index: DataFrame) -> DataFrame:
         "sector",
         "month_start",
     )
-    months = shared(
+    months = materialise(
         levels.with_columns({"month_return": growth("level", month_before(levels, "level"))})
         .where("month_return IS NOT NULL")
         .selectExpr("sector", "month_start", "month_return", "round(month_return, 9) AS compared")

@@ -1,4 +1,4 @@
-"""The daily metrics (indicators, relative strength and signals) and their latest-bar snapshot."""
+"""The daily metrics: indicators, relative strength and signals of every bar."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -7,18 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.literals import NULL_DOUBLE, NULL_STRING, identifier, string
+from marketlens.functions.literals import NULL_DOUBLE, identifier
 from marketlens.functions.timeline import Formulas, Timeline
-from marketlens.layouts import (
-    BLANK_COLUMNS,
-    METRIC_COLUMNS,
-    SNAPSHOT,
-    SNAPSHOT_TEMPLATE,
-    STRENGTH_COLUMNS,
-)
+from marketlens.layouts import METRIC_COLUMNS, STRENGTH_COLUMNS
 from marketlens.operators import indicators
 from marketlens.operators.indicators import STANDARD_INDICATORS, Indicator, with_indicators
-from marketlens.operators.keyed import last_per_key
 from marketlens.operators.optional_indicators import OPTIONAL_COLUMNS, with_optional_indicators
 from marketlens.operators.relative import (
     relative_strength,
@@ -166,54 +159,6 @@ def extended_metrics(
     return _in_export_order(metrics, bars)
 
 
-def snapshot(
-    bars: DataFrame, yardsticks: Yardsticks = Yardsticks(), rules: RadarRules = STANDARD_RULES
-) -> DataFrame:
-    """The metrics and verdict of each ticker's last bar. Nulls are not filled from earlier bars."""
-    return snapshot_of(radar(bars, yardsticks, rules, [confirmation_inputs, indicators.position]))
-
-
-def snapshot_of(metrics: DataFrame) -> DataFrame:
-    """The snapshot, with last date and ``bar_count``, of metrics that know their bars' position."""
-    values = [name for name in SNAPSHOT.columns if name not in BAR_KEY]
-    return metrics.where("is_latest").selectExpr(*BAR_KEY, "bar_no AS bar_count", *values)
-
-
-def snapshot_template(latest: DataFrame, universe: DataFrame) -> DataFrame:
-    """A snapshot in the import layout, labelled by each ticker's last line in the ticker list."""
-    labels = last_per_key(
-        universe.select("ticker", "stock_name", "sector", "line_no"), ["ticker"], "line_no"
-    )
-    return latest.join(labels, "ticker", "left").selectExpr(
-        *(
-            f"{NULL_STRING} AS {name}" if name in BLANK_COLUMNS else name
-            for name in SNAPSHOT_TEMPLATE.columns
-        )
-    )
-
-
-def snapshot_scenarios(
-    bars: DataFrame, yardsticks: Yardsticks, scenarios: Mapping[str, Yardsticks]
-) -> DataFrame:
-    """Each ticker's latest signals under scenarios that each lack some part of ``yardsticks``.
-
-    The history is computed once; a scenario only blanks the strengths it could not measure.
-    """
-    inputs = ["ma50", "ma200", "rsi14", "volumeratio20", "macd_line"]
-    latest = radar(bars, yardsticks, extras=[indicators.position]).where("is_latest")
-    cases = [
-        cell
-        for label, remaining in scenarios.items()
-        for cell in (
-            string(label),
-            *(name if name in remaining.levels else NULL_DOUBLE for name in STRENGTH_COLUMNS),
-        )
-    ]
-    names = ", ".join(["scenario", *STRENGTH_COLUMNS])
-    stacked = f"stack({len(scenarios)}, {', '.join(cases)}) AS ({names})"
-    return with_signals(latest.selectExpr(*BAR_KEY, "close_price", *inputs, stacked))
-
-
 def _all_metrics(
     attached: DataFrame, yardsticks: Yardsticks, rules: RadarRules, extras: Sequence[Indicator] = ()
 ) -> DataFrame:

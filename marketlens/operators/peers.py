@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from marketlens.operators.components import component_roots
 from marketlens.operators.keyed import aggregate, lookup
-from marketlens.operators.tiles import BLOCK_SIZE, Tile, compare_in_tiles, return_series
+from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, with_blocks
 
 MIN_SHARED_DAYS = 60
+BLOCK_SIZE = 1024
 
 # Correlations are compared at nine decimals, so that summation order cannot reorder them.
 _DECIMALS = 9
@@ -30,12 +31,10 @@ def closest_peers(
     A correlation covers the days that both have a return, and needs ``min_days`` of them.
     """
     candidates = compare_in_tiles(
-        return_series(bars, min_days),
-        members.withColumnRenamed("sector", "group"),
+        _sector_series(bars, members, min_days, block_size),
         partial(_best_in_tile, count=count, min_days=min_days),
         "ticker STRING, peer STRING, sector STRING, shared_days BIGINT, correlation DOUBLE,"
         " compared DOUBLE",
-        block_size,
     )
     place = "row_number() OVER (PARTITION BY ticker ORDER BY compared DESC, peer)"
     return candidates.selectExpr(
@@ -55,11 +54,9 @@ def comovement_groups(
     A group is named by its lowest ticker, and an unlinked ticker is a group of one.
     """
     links = compare_in_tiles(
-        return_series(bars, min_days),
-        members.withColumnRenamed("sector", "group"),
+        _sector_series(bars, members, min_days, block_size),
         partial(_forest_of_tile, threshold=threshold, min_days=min_days),
         "ticker STRING, root STRING",
-        block_size,
     )
     roots = component_roots(links).toDF("ticker", "group_ticker")
     sizes = aggregate(roots, ["group_ticker"], group_size="count(*) + 1")
@@ -74,6 +71,13 @@ def comovement_groups(
     )
 
 
+def _sector_series(
+    bars: DataFrame, members: DataFrame, min_days: int, block_size: int
+) -> DataFrame:
+    sectors = members.withColumnRenamed("sector", "group")
+    return with_blocks(return_series(bars, min_days), sectors, block_size)
+
+
 def _correlations(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Left by right matrices of Pearson correlations, NaN where undefined, and of shared days."""
     present = ~np.isnan(tile.returns)

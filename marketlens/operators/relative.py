@@ -58,7 +58,7 @@ def with_sector_close(
     means and the result, so drop their unused columns first.
     """
     means = means or {"sector_close": "close_price"}
-    labelled = shared(bars.join(members, "ticker", "left"))
+    labelled = shared(bars.drop("sector", *means).join(members, "ticker", "left"))
     index = aggregate(
         labelled.where("sector IS NOT NULL"),
         SECTOR_DAY,
@@ -80,7 +80,7 @@ def with_bench_close(bars: DataFrame, index_log: DataFrame, symbol: str) -> Data
     closes = current_closes(index_log.where(F.col("symbol") == symbol))
     # One index has one row per day, so the calendar bounds this broadcast.
     benchmark = F.broadcast(closes.selectExpr("trade_date", "close_price AS bench_close"))
-    return bars.join(benchmark, "trade_date", "left")
+    return bars.drop("bench_close").join(benchmark, "trade_date", "left")
 
 
 def relative_strength(

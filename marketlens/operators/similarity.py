@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketlens.operators.keyed import aggregate
-from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix
+from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix, with_blocks
 from marketlens.workspace import materialise
 
+_PAIRS = "ticker_a STRING, ticker_b STRING, cosine DOUBLE"
 # A cosine takes one matrix product where a correlation takes six, so its blocks can be larger.
 _BLOCK_SIZE = 2048
 _MAX_BITS = 32
@@ -51,8 +52,6 @@ class Hashing:
 
     def buckets(self, series: DataFrame) -> DataFrame:
         """``ticker`` and ``group``, one row for the ticker's bucket in each table."""
-        if self.bits == 0:
-            return series.selectExpr("ticker", "0L AS group")
         return materialise(series.mapInArrow(self._hash, "ticker STRING, group BIGINT"))
 
     def _hash(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,16 +79,14 @@ def similar_tickers(
         raise ValueError("threshold and recall must lie between 0 and 1")
     moves = "exists(series.value, value -> value != 0)"
     series = materialise(return_series(bars, min_returns).where(moves))
-    hashing = Hashing.cheapest(series.count(), threshold, recall, block_size)
-    pairs = compare_in_tiles(
-        series,
-        hashing.buckets(series),
-        partial(_similar_in_tile, threshold=threshold),
-        "ticker_a STRING, ticker_b STRING, cosine DOUBLE",
-        block_size,
-    )
-    if hashing.tables == 1:
-        return pairs
+    tickers = series.count()
+    hashing = Hashing.cheapest(tickers, threshold, recall, block_size)
+    compare = partial(_similar_in_tile, threshold=threshold)
+    if hashing.bits == 0:
+        market = series.selectExpr("*", "0L AS group", f"ceil({tickers} / {block_size}) AS blocks")
+        return compare_in_tiles(market, compare, _PAIRS)
+    buckets = with_blocks(series, hashing.buckets(series), block_size)
+    pairs = compare_in_tiles(buckets, compare, _PAIRS)
     return aggregate(pairs, ["ticker_a", "ticker_b"], cosine="max(cosine)")
 
 

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame
 from marketlens.operators.indicators import daily_return, with_indicators
 from marketlens.operators.keyed import aggregate, lookup
 
-BLOCK_SIZE = 1024
-
 
 def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
     """One row per ticker with enough returns, holding them as ``series`` of (day, value).
@@ -60,24 +58,27 @@ class Tile:
         return np.array_equal(self.left, self.right)
 
 
-def compare_in_tiles(
-    series: DataFrame,
-    groups: DataFrame,
-    compare: Callable[[Tile], pa.Table],
-    schema: str,
-    block_size: int = BLOCK_SIZE,
-) -> DataFrame:
-    """Apply ``compare`` to tiles in which any two tickers of a group meet exactly once.
+def with_blocks(series: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
+    """Each series once per ``group`` that its ticker is in, with that group's number of ``blocks``.
 
-    ``groups`` has the columns ``ticker`` and ``group``; a ticker may be in several groups.
+    A group of one has nothing to compare and is left out.
     """
     sizes = aggregate(groups, ["group"], members="count(*)").where("members > 1")
     dealt = lookup(groups, sizes, ["group"], "inner").selectExpr(
         "ticker", "group", f"ceil(members / {block_size}) AS blocks"
     )
+    return series.join(dealt, "ticker")
+
+
+def compare_in_tiles(
+    series: DataFrame, compare: Callable[[Tile], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``compare`` to tiles in which any two tickers of a group meet exactly once.
+
+    ``series`` has the columns of :func:`with_blocks`.
+    """
     tiles = (
-        series.join(dealt, "ticker")
-        .selectExpr("*", "pmod(xxhash64(ticker), blocks) AS block")
+        series.selectExpr("*", "pmod(xxhash64(ticker), blocks) AS block")
         .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS partner")
         .selectExpr(
             "group",

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.literals import string
+from marketlens.sources.tables import small_table
 
 _BYTE_ORDER_MARK = string("^\N{ZERO WIDTH NO-BREAK SPACE}")
 _LINE_END = string(r"\r?\n")
@@ -53,15 +54,18 @@ def cells_of_texts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 def cells_of_folder(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Like :func:`cells_of_texts` for a file or folder; ``file_id`` counts the files by path.
 
-    Large files are read in splits. Only a summary of each split is numbered in one task, and Spark
-    already holds a list of the splits in one place to schedule them.
+    A large file is read in splits, whose lines are numbered apart and then offset by their counts.
     """
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    paths = enumerate(sorted(text.inputFiles()), 1)
+    files = small_table(spark, paths, "file_id BIGINT, path STRING").selectExpr(
+        "file_id", f"{_file_name('path')} AS file_name"
+    )
     split = ["file_name", "split_start"]
     lines = (
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        .where(f"value RLIKE {_NOT_BLANK}")
+        text.where(f"value RLIKE {_NOT_BLANK}")
         .selectExpr(
-            "_metadata.file_path AS file_name",
+            f"{_file_name('_metadata.file_path')} AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS place",
             f"regexp_replace(value, {_TRAILING_CR}, '') AS line",
@@ -78,9 +82,10 @@ def cells_of_folder(spark: SparkSession, path: str, headers: Mapping[str, str])
     in_file = "PARTITION BY file_name ORDER BY split_start"
     splits = (
         counted.where("place = 1")
+        .join(files, "file_name", "left")
         .selectExpr(
             *split,
-            "bigint(dense_rank() OVER (ORDER BY file_name)) AS file_id",
+            "coalesce(file_id, raise_error('unlisted file ' || file_name)) AS file_id",
             f"sum(line_count) OVER ({in_file}) - line_count AS lines_before",
             f"first(line) OVER ({in_file}) AS header",
         )
@@ -90,6 +95,11 @@ def cells_of_folder(spark: SparkSession, path: str, headers: Mapping[str, str])
     return _bind(numbered.where("row_no > 0"), headers)
 
 
+def _file_name(uri: str) -> str:
+    """Spark's file listing and its scans spell an empty authority differently."""
+    return f"replace({uri}, ':///', ':/')"
+
+
 def _cells(line: str) -> str:
     unquoted = f"""replace(regexp_replace(cell, {_QUOTED}, '$1'), '""', '"')"""
     careful = f"transform(regexp_extract_all(concat(',', {line}), {_CELL}), cell -> {unquoted})"

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from marketlens.functions.literals import among_days, identifier
 from marketlens.operators.keyed import last_per_key, lookup
 from marketlens.sources.folders import entries, is_complete, replacing
+from marketlens.sources.tables import small_table
 
 VERSION = "table_version"
 REMOVED = "is_removed"
@@ -162,8 +163,9 @@ class KeyedTable:
         return f"{self.path}/{kind}/{version:08d}"
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored).parquet(*folders)
-        return rows if folders else rows.limit(0)
+        if not folders:
+            return small_table(self._spark, [], self._stored.toDDL())
+        return self._spark.read.schema(self._stored).parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         replacing(rows, self._folder(kind, version)).format("parquet").save()

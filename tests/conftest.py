@@ -1,7 +1,8 @@
-"""One local Spark session for all tests."""
+"""One local Spark session and one made-up market for all tests."""
 
 import pytest
 
+from tests.markets import write_market
 from tests.support import local_session
 
 
@@ -10,3 +11,10 @@ def spark():
     session = local_session()
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("market"))
+    write_market(spark, folder)
+    return folder

@@ -1,10 +1,14 @@
-"""Made-up markets with a known structure, as tables of closes with one column per ticker."""
+"""Made-up markets with a known structure. Closes are frames with one column per ticker."""
+
+import math
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import bars_of
+from marketlens.plans.inputs import BENCHMARK
+from marketlens.sources.tables import table_path
+from tests.support import bars_of, day, price_row, price_rows, table
 
 
 def closes_from(returns: np.ndarray, names=None) -> pd.DataFrame:
@@ -28,3 +32,45 @@ def returns_of(closes: pd.DataFrame) -> pd.DataFrame:
 
 def bars_from(spark: SparkSession, closes: pd.DataFrame) -> DataFrame:
     return bars_of(spark, **closes.astype(object).where(closes.notna(), None).to_dict("list"))
+
+
+def write_closes(spark: SparkSession, closes: pd.DataFrame, data_dir: str) -> None:
+    prices = bars_from(spark, closes).selectExpr("*", "xxhash64(ticker, trade_date) AS load_id")
+    prices.write.parquet(table_path(data_dir, "prices"))
+
+
+def write_market(spark: SparkSession, data_dir: str, days: int = 420) -> None:
+    """Prices, index closes and a sector map, with odd rows among them.
+
+    The stocks move in families. Each has its own lasting drift, volatility and volume, so there is
+    something to learn.
+    """
+    draw = np.random.default_rng(11)
+    moves = returns_of(families(count=8, size=4, days=days))
+    scaled = moves.fillna(0) * draw.uniform(0.5, 3, 32) + draw.normal(0, 0.001, 32)
+    closes = closes_from(scaled.to_numpy(), list(moves)).mask(moves.isna()).round(2)
+    prices = [
+        row | {"volume": float(draw.integers(1, 100 * 2 ** (place % 7)))}
+        for place, ticker in enumerate(closes)
+        for row in price_rows(ticker, closes[ticker], first_load=place * days)
+    ]
+    odd_rows = [
+        *prices[:50],
+        *price_rows("flat", [4.0] * days, first_load=100_000, volume=0.0),
+        price_row(200_001, "f00s0", 100, 0),
+        price_row(200_002, "f01s0", 300, math.inf, volume=-1.0),
+        price_row(-200_003, "f02s0", 100, 9999),
+        price_row(200_004, None, 5, 1),
+        price_row(200_005, "undated", None, 1),
+        price_row(200_006, "once", 9, None),
+    ]
+    levels = enumerate(closes.mean(axis=1), 1)
+    sectors = [(ticker, "north" if ticker < "f05" else "south") for ticker in closes]
+    sectors += [("f07s3", None), (None, "north"), ("flat", "north")]
+    tables = {
+        "prices": prices + odd_rows,
+        "index_closes": [(n, BENCHMARK, day(n), level) for n, level in levels if n % 50],
+        "sector_map": [(line_no, *line) for line_no, line in enumerate(sectors)],
+    }
+    for name, rows in tables.items():
+        table(spark, name, rows).write.parquet(table_path(data_dir, name))

@@ -117,7 +117,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         for name in TABLE_SCHEMAS:
             path = table_path(data_dir, name)
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
-            connection.read_parquet(files).create_view(name)
+            if os.path.exists(path):
+                connection.read_parquet(files).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -41,7 +41,7 @@ def files_table(spark, texts):
 
 def write_files(folder: Path, texts) -> str:
     for number, text in enumerate(texts, 1):
-        (folder / f"{number}.csv").write_bytes(text.encode())
+        (folder / f"{number} 报表 5%+a.csv").write_bytes(text.encode())
     return str(folder)
 
 

@@ -15,17 +15,18 @@ from marketlens.operators.metrics import SCORED_FLAGS, Yardsticks, radar
 from marketlens.plans import learning
 from marketlens.plans.hindsight_sql import RADAR_OUTCOMES
 from marketlens.plans.inputs import Market
+from marketlens.plans.inputs_sql import DAILY_RETURNS
 from marketlens.plans.learning import HOLDOUT_START
 from marketlens.sources.tables import small_table
 from tests.markets import bars_from, closes_from, families, returns_of
-from tests.support import assert_close, assert_same_rows, bars_of, data_folder, day, run_sql, table
+from tests.support import assert_close, assert_same_rows, bars_of, day, run_sql, table
 
 CUT = "trade_date < DATE '2020-09-01'"
 
 
 @pytest.fixture(scope="module")
-def market(spark):
-    return Market(spark, data_folder("sf0.01"))
+def market(spark, data_dir):
+    return Market(spark, data_dir)
 
 
 def in_pandas(rows) -> pd.DataFrame:
@@ -50,6 +51,15 @@ def test_the_factor_is_the_leading_singular_vector(spark, tmp_path, direct_days)
     assert_close(series.sort_values("trade_date")["factor_return"], matrix @ loadings)
 
 
+def test_the_factor_query_covers_the_stocks_that_move(spark, data_dir):
+    returns = run_sql(DAILY_RETURNS, data_dir).to_pandas().query("ticker != 'flat'")
+    returns = returns.pivot(index="trade_date", columns="ticker", values="r")
+    leading = np.linalg.svd(((returns - returns.mean()) / returns.std()).fillna(0)).Vh[0]
+    found = in_pandas(learning.market_factor(spark, data_dir)).sort_values("ticker")
+    assert found["ticker"].tolist() == list(returns)
+    assert_close(found["loading"], leading * np.sign(leading.sum()))
+
+
 def test_radar_weights_solve_the_ridge_problem(spark, market):
     bars = run_sql(RADAR_OUTCOMES, market.data_dir).to_pandas().dropna(subset="forward20d")
     design = bars[list(SCORED_FLAGS)].assign(intercept=1)

@@ -1,5 +1,6 @@
 """Peers, groups and similar stocks against a comparison of all pairs in pandas."""
 
+import itertools
 import random
 
 import numpy as np
@@ -9,9 +10,11 @@ import pytest
 from marketlens.operators.components import component_roots
 from marketlens.operators.peers import closest_peers, comovement_groups
 from marketlens.operators.similarity import Hashing, similar_tickers
-from marketlens.sources.tables import small_table
-from tests.markets import bars_from, families, returns_of
-from tests.support import assert_close, tuples
+from marketlens.plans import market as queries
+from marketlens.plans.inputs import Market
+from marketlens.sources.tables import small_table, table_path
+from tests.markets import bars_from, families, returns_of, write_closes
+from tests.support import assert_close, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -38,17 +41,20 @@ def sectors(closes):
 @pytest.fixture(scope="module")
 def correlations(closes, sectors):
     returns, found = returns_of(closes), {}
-    for one in sectors:
-        for other in sectors:
-            both = returns[[one, other]].dropna().to_numpy().T
-            comparable = one != other and sectors[one] == sectors[other] and both.shape[1] >= 60
-            if comparable and np.ptp(both, axis=1).all():
-                found[one, other] = (both.shape[1], np.corrcoef(both)[0, 1])
+    for one, other in itertools.permutations(sectors, 2):
+        both = returns[[one, other]].dropna().to_numpy().T
+        if sectors[one] == sectors[other] and both.shape[1] >= 60 and np.ptp(both, axis=1).all():
+            found[one, other] = (both.shape[1], np.corrcoef(both)[0, 1])
     return found
 
 
-def members(spark, sectors):
-    return small_table(spark, sectors.items(), "ticker STRING, sector STRING")
+@pytest.fixture(scope="module")
+def market(spark, tmp_path_factory, closes, sectors):
+    folder = str(tmp_path_factory.mktemp("families"))
+    write_closes(spark, closes, folder)
+    lines = [(line_no, *line) for line_no, line in enumerate(sectors.items())]
+    table(spark, "sector_map", lines).write.parquet(table_path(folder, "sector_map"))
+    return Market(spark, folder)
 
 
 def lowest_connected(nodes, edges):
@@ -59,26 +65,31 @@ def lowest_connected(nodes, edges):
     return {node: (min(group), len(group)) for node, group in groups.items()}
 
 
-@pytest.mark.parametrize("block_size", [1024, 2])
-def test_peers_do_not_depend_on_the_tiling(spark, closes, sectors, correlations, block_size):
+@pytest.mark.parametrize("block_size", [None, 2])
+def test_peers_do_not_depend_on_the_tiling(spark, market, sectors, correlations, block_size):
     expected = []
     for ticker in sorted(sectors):
         peers = [(other, *found) for (one, other), found in correlations.items() if one == ticker]
         peers.sort(key=lambda peer: (-round(peer[2], 9), peer[0]))
         expected += [(ticker, rank, *peer) for rank, peer in enumerate(peers[:3], 1)]
-    rows = closest_peers(bars_from(spark, closes), members(spark, sectors), block_size=block_size)
+    if block_size is None:
+        rows = queries.sector_peer_correlation(spark, market.data_dir)
+    else:
+        rows = closest_peers(market.bars(), market.members(), block_size=block_size)
     found = tuples(rows.drop("sector"))
     assert [row[:-1] for row in found] == [row[:-1] for row in expected]
     assert_close([row[-1] for row in found], [row[-1] for row in expected])
 
 
-@pytest.mark.parametrize("block_size", [1024, 3])
-def test_groups_do_not_depend_on_the_tiling(spark, closes, sectors, correlations, block_size):
+@pytest.mark.parametrize("block_size", [None, 3])
+def test_groups_do_not_depend_on_the_tiling(spark, market, closes, correlations, block_size):
     links = [pair for pair, (_, correlation) in correlations.items() if correlation >= 0.7]
     expected = lowest_connected(closes.columns, links)
     assert max(size for _, size in expected.values()) >= 6
-    bars = bars_from(spark, closes)
-    rows = comovement_groups(bars, members(spark, sectors), block_size=block_size)
+    if block_size is None:
+        rows = queries.comovement_groups(spark, market.data_dir)
+    else:
+        rows = comovement_groups(market.bars(), market.members(), block_size=block_size)
     assert tuples(rows) == sorted((ticker, *group) for ticker, group in expected.items())
 
 
@@ -91,16 +102,20 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert tuples(found) == sorted(leaves)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(2048, 1.0), (40, 1.0), (4, 0.95)])
-def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size, least_recall):
+@pytest.mark.parametrize(("block_size", "least_recall"), [(None, 1.0), (40, 1.0), (4, 0.95)])
+def test_similar_pairs_are_true_and_nearly_all_found(spark, tmp_path, block_size, least_recall):
     closes = families(count=60, size=4, days=90, noise=0.6).assign(flat=5.0)
     vectors = returns_of(closes).drop(columns="flat").fillna(0)
     vectors /= np.linalg.norm(vectors, axis=0)
     cosines = (vectors.T @ vectors).stack()
     true = {pair: cosine for pair, cosine in cosines[cosines >= 0.7].items() if pair[0] < pair[1]}
-    assert (Hashing.cheapest(240, 0.7, 0.99, block_size).bits > 0) == (least_recall < 1)
 
-    found = similar_tickers(bars_from(spark, closes), block_size=block_size).collect()
+    if block_size is None:
+        write_closes(spark, closes, str(tmp_path))
+        found = queries.similar_tickers(spark, str(tmp_path)).collect()
+    else:
+        assert (Hashing.cheapest(240, 0.7, 0.99, block_size).bits > 0) == (least_recall < 1)
+        found = similar_tickers(bars_from(spark, closes), block_size=block_size).collect()
     assert len(found) == len({row[:2] for row in found}) >= least_recall * len(true) > 100
     assert_close([row.cosine for row in found], [true[row[:2]] for row in found])
 

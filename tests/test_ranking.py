@@ -11,8 +11,8 @@ from marketlens.operators.quality import missing_days
 from marketlens.operators.ranking import descending_ranks, medians
 from marketlens.plans import market
 from marketlens.plans.inputs_sql import DAILY_RETURNS
-from marketlens.sources.tables import small_table
-from tests.support import data_folder, day, price_row, run_sql, table, tuples
+from marketlens.sources.tables import small_table, table_path
+from tests.support import day, price_row, run_sql, table, tuples
 
 
 @pytest.fixture(scope="module")
@@ -46,8 +46,7 @@ def test_medians_are_exact(spark, groups):
     assert dict(medians(rows_of(spark, groups), ["name"], "value").collect()) == expected
 
 
-def test_return_quantiles_are_within_one_percent_in_rank(spark):
-    data_dir = data_folder("sf0.01")
+def test_return_quantiles_are_within_one_percent_in_rank(spark, data_dir):
     days = run_sql(DAILY_RETURNS, data_dir).to_pandas().groupby("trade_date")["r"].agg(sorted)
     found = market.approx_return_quantiles(spark, data_dir).collect()
     assert {row.trade_date: row.return_count for row in found} == days.map(len).to_dict()
@@ -58,8 +57,13 @@ def test_return_quantiles_are_within_one_percent_in_rank(spark):
             assert days[trade_date][low - 1] <= estimate <= days[trade_date][high - 1]
 
 
-def test_active_tickers_are_within_two_percent(spark):
-    data_dir = data_folder("sf0.1")
+def test_active_tickers_are_within_two_percent(spark, tmp_path):
+    data_dir = str(tmp_path)
+    spark.range(300_000).selectExpr(
+        "nullif(string(id % 70001), '5') AS ticker",
+        "date_add(DATE '2019-11-20', nullif(int(id % 97), 3)) AS trade_date",
+        "array(5D, 5D, 5D, 0D, -1D, double('NaN'), double('inf'), NULL)[id % 8] AS volume",
+    ).write.parquet(table_path(data_dir, "prices"))
     traded = "SELECT ticker, trade_date FROM prices WHERE isfinite(volume) AND volume > 0"
     rows = run_sql(traded, data_dir).to_pandas().dropna()
     months = rows["trade_date"].astype(str).str[:7]

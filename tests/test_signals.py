@@ -6,9 +6,9 @@ from dataclasses import replace
 import pytest
 
 from marketlens.layouts import SIGNAL_COLUMNS
-from marketlens.operators import metrics
+from marketlens.operators import metrics, snapshots
 from marketlens.operators.every_index import strength_by_index
-from marketlens.operators.indicators import with_indicators
+from marketlens.operators.indicators import position, with_indicators
 from marketlens.operators.metrics import Yardsticks, with_strengths
 from marketlens.operators.signals import RadarRules, ScoreWeights, with_signals
 from marketlens.plans.inputs import Market
@@ -101,12 +101,29 @@ def test_signals_from_stored_indicators_equal_those_computed_along(spark):
     assert_same_rows(in_two_steps.select(*columns), metrics.daily_metrics(bars).select(*columns))
 
 
+def test_the_snapshot_equals_the_last_row_of_the_daily_metrics(spark):
+    zigzag = [50.0 + number + 3 * (number % 2) for number in range(30)]
+    bars = bars_of(
+        spark,
+        whole=zigzag,
+        gap=[*zigzag[:9], None, *zigzag[10:]],
+        halted=zigzag + [None] * 5000,
+        blank=[None] * 3,
+        single=[0],
+    )
+    sector_map = table(spark, "sector_map", [(1, "whole", "s"), (2, "gap", "s")])
+    yardsticks = Yardsticks(table(spark, "index_closes", [(1, "I", day(2), 9.0)]), "I", sector_map)
+    rules = RadarRules(short_bars=5, long_bars=25, rsi_bars=4, volume_expansion=1)
+    daily = metrics.daily_metrics(bars, yardsticks, rules, [position])
+    assert_same_rows(snapshots.snapshot(bars, yardsticks, rules), snapshots.snapshot_of(daily))
+
+
 @pytest.mark.parametrize("absent", ["index_log", "benchmark", "sector_map"])
 def test_a_scenario_equals_a_run_without_that_input(spark, absent):
     market = Market(spark, data_folder("sf0.001"))
     remaining = replace(market.yardsticks(), **{absent: None})
-    run = metrics.snapshot(market.bars(), remaining)
-    assert run.dtypes == metrics.snapshot(market.bars(), market.yardsticks()).dtypes
-    scenario = metrics.snapshot_scenarios(market.bars(), market.yardsticks(), {absent: remaining})
+    run = snapshots.snapshot(market.bars(), remaining)
+    assert run.dtypes == snapshots.snapshot(market.bars(), market.yardsticks()).dtypes
+    scenario = snapshots.snapshot_scenarios(market.bars(), market.yardsticks(), {absent: remaining})
     columns = [name for name in run.columns if name in scenario.columns]
     assert_same_rows(scenario.select(*columns), run.select(*columns))

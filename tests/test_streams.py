@@ -5,11 +5,13 @@ import itertools
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlens import cli
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.bars import current_bars
 from marketlens.operators.indicators import exponential_averages, macd, vwap, with_indicators
 from marketlens.operators.ingest import Period
 from marketlens.operators.metrics import Yardsticks, daily_metrics
+from marketlens.plans.streams_sql import STREAM_LOAD_MONITOR
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.streaming.benchmark_strength import LiveBenchmarkStrength, merged_feed
 from marketlens.streaming.buy_alerts import BuyAlerts
@@ -26,6 +28,7 @@ from tests.support import (
     day,
     price_row,
     price_rows,
+    run_sql,
     table,
     tuples,
 )
@@ -158,3 +161,9 @@ def test_the_refresh_equals_a_full_run_but_rewrites_less(spark, prices, folder):
     full = daily_metrics(current_bars(table(spark, "prices", [*stored, correction])), yardsticks)
     assert_same_rows(job.metrics.read(), full.select(*DAILY_METRICS.columns))
     assert job.metrics.changes(1).count() == 2 * (11 + 26)
+
+
+def test_the_stream_command_reads_the_logs_of_a_data_folder(spark, tmp_path, data_dir):
+    assert cli.main(["stream", "monitor", "--data", data_dir, "--output", str(tmp_path)]) == 0
+    published = LoadMonitor(spark, f"{tmp_path}/monitor").result()
+    assert_same_rows(published, run_sql(STREAM_LOAD_MONITOR, data_dir))
