@@ -36,9 +36,9 @@ def fit_market_factor(
     the returns, and longer histories a few narrow ones.
     """
     spark = bars.sparkSession
-    varied = "array_min(series.value) < array_max(series.value)"
+    varied = "array_min(returns) < array_max(returns)"
     series = materialise(return_series(bars, min_returns).where(varied))
-    days = np.sort(series.selectExpr("explode(series.day)").distinct().toArrow()[0].to_numpy())
+    days = np.sort(series.selectExpr("explode(days)").distinct().toArrow()[0].to_numpy())
     if not len(days):
         write_rows(spark, [], _SERIES, f"{output}/{FACTOR_SERIES}")
         return small_table(spark, [], f"{_LOADINGS}, variance_share DOUBLE")
@@ -108,15 +108,16 @@ def _loadings(series: DataFrame, days: np.ndarray, weights: np.ndarray) -> DataF
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, scores = _standardised(batch, days)
-            yield batch.drop_columns("series").append_column("loading", scores @ weights[places])
+            named = batch.select(["ticker", "return_count"])
+            yield named.append_column("loading", scores @ weights[places])
 
-    counted = series.selectExpr("ticker", "bigint(size(series)) AS return_count", "series")
+    counted = series.selectExpr("*", "bigint(size(returns)) AS return_count")
     return counted.mapInArrow(project, _LOADINGS)
 
 
 def _standardised(batch: pa.RecordBatch, days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where a batch's days lie among ``days``, and its standard scores, 0 where missing."""
-    batch_days, returns = to_matrix(batch["series"])
+    batch_days, returns = to_matrix(batch)
     centred = returns - np.nanmean(returns, axis=1, keepdims=True)
     scores = centred / np.nanstd(returns, axis=1, ddof=1, keepdims=True)
     return np.searchsorted(days, batch_days), np.nan_to_num(scores)

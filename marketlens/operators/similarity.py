@@ -20,8 +20,9 @@ from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to
 from marketlens.workspace import materialise
 
 _PAIRS = "ticker_a STRING, ticker_b STRING, cosine DOUBLE"
-# A cosine takes one matrix product where a correlation takes six, so its blocks can be larger.
-_BLOCK_SIZE = 2048
+# Larger blocks mean fewer copies of each series. These keep a task at a few hundred megabytes.
+_RETURNS_PER_BLOCK = 2_000_000
+_ROWS_PER_PRODUCT = 512
 _MAX_BITS = 32
 # Unrelated stocks still share the market's moves. This only steers cost, never the recall.
 _TYPICAL_COSINE = 0.25
@@ -56,7 +57,7 @@ class Hashing:
 
     def _hash(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            days, returns = to_matrix(batch["series"])
+            days, returns = to_matrix(batch)
             returns = np.nan_to_num(returns, copy=False)
             # Seeding by day gives every task the same planes without knowing all days.
             draws = [np.random.default_rng([self.seed, day]) for day in days.astype(np.uint32)]
@@ -72,14 +73,15 @@ def similar_tickers(
     threshold: float = 0.7,
     min_returns: int = 60,
     recall: float = 0.99,
-    block_size: int = _BLOCK_SIZE,
+    block_size: int | None = None,
 ) -> DataFrame:
     """Pairs whose daily returns have a cosine of at least ``threshold``; a missing return is 0."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
-    moves = "exists(series.value, value -> value != 0)"
+    moves = "exists(returns, value -> value != 0)"
     series = materialise(return_series(bars, min_returns).where(moves))
-    tickers = series.count()
+    tickers, longest = series.selectExpr("count(*)", "coalesce(max(size(days)), 1)").first()
+    block_size = block_size or math.ceil(_RETURNS_PER_BLOCK / longest)
     hashing = Hashing.cheapest(tickers, threshold, recall, block_size)
     compare = partial(_similar_in_tile, threshold=threshold)
     if hashing.bits == 0:
@@ -98,14 +100,17 @@ def _same_side(cosine: float) -> float:
 def _similar_in_tile(tile: Tile, threshold: float) -> pa.Table:
     returns = np.nan_to_num(tile.returns)
     directions = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-    cosines = directions[tile.left] @ directions[tile.right].T
-    close = cosines >= threshold
-    rows, columns = np.nonzero(np.triu(close, 1) if tile.is_diagonal else close)
-    one, other = tile.left[rows], tile.right[columns]
-    return pa.table(
-        {
-            "ticker_a": tile.tickers.take(np.minimum(one, other)),
-            "ticker_b": tile.tickers.take(np.maximum(one, other)),
-            "cosine": cosines[rows, columns].clip(max=1),
-        }
-    )
+    right = directions[tile.right].T
+
+    def pairs(left: np.ndarray) -> pa.Table:
+        cosines = directions[left] @ right
+        close = cosines >= threshold
+        if tile.is_diagonal:
+            close &= left[:, None] < tile.right
+        rows, columns = np.nonzero(close)
+        ends = np.sort([left[rows], tile.right[columns]], axis=0)
+        found = [*map(tile.tickers.take, ends), cosines[rows, columns].clip(max=1)]
+        return pa.table(found, ["ticker_a", "ticker_b", "cosine"])
+
+    stripes = np.array_split(tile.left, len(tile.left) // _ROWS_PER_PRODUCT + 1)
+    return pa.concat_tables(map(pairs, stripes))

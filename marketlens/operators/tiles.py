@@ -18,25 +18,27 @@ from marketlens.operators.keyed import aggregate, lookup
 
 
 def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
-    """One row per ticker with enough returns, holding them as ``series`` of (day, value).
+    """One row per ticker with enough daily ``returns``, and the ``days`` that they fall on.
 
     A ticker has one return a day at most, so the calendar bounds the row.
     """
-    returns = with_indicators(bars, daily_return).where("daily_return IS NOT NULL")
-    point = "named_struct('day', unix_date(trade_date), 'value', daily_return)"
-    packed = aggregate(returns, ["ticker"], series=f"collect_list({point})")
-    return packed.where(f"size(series) >= {min_returns}")
+    known = with_indicators(bars, daily_return).where("daily_return IS NOT NULL")
+    point = "struct(unix_date(trade_date) AS day, daily_return)"
+    return (
+        aggregate(known, ["ticker"], points=f"collect_list({point})")
+        .where(f"size(points) >= {min_returns}")
+        .selectExpr("ticker", "points.day AS days", "points.daily_return AS returns")
+    )
 
 
-def to_matrix(series: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The days that occur in ``series``, and one row per series with NaN where it has no value."""
-    points = pc.list_flatten(series)
-    point_days = pc.struct_field(points, "day")
+def to_matrix(series: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The days that occur in ``series``, and one row per ticker with NaN where it has no return."""
+    point_days = pc.list_flatten(series["days"])
     days = np.sort(pc.unique(point_days).to_numpy())
-    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series).to_numpy())
+    rows = np.repeat(np.arange(len(series)), pc.list_value_length(series["days"]).to_numpy())
     columns = pc.index_in(point_days, pa.array(days)).to_numpy()
     matrix = np.full((len(series), len(days)), np.nan)
-    matrix[rows, columns] = pc.struct_field(points, "value").to_numpy()
+    matrix[rows, columns] = pc.list_flatten(series["returns"]).to_numpy()
     return days, matrix
 
 
@@ -86,7 +88,8 @@ def compare_in_tiles(
             "greatest(block, partner) AS right_block",
             "block",
             "ticker",
-            "series",
+            "days",
+            "returns",
         )
     )
 
@@ -94,7 +97,7 @@ def compare_in_tiles(
         group, *pair = key
         rows = rows.sort_by("ticker")
         left, right = (np.flatnonzero(rows["block"].to_numpy() == block.as_py()) for block in pair)
-        _, returns = to_matrix(rows["series"])
+        _, returns = to_matrix(rows)
         return compare(Tile(group, rows["ticker"], returns, left, right))
 
     return tiles.groupBy("group", "left_block", "right_block").applyInArrow(compare_tile, schema)
