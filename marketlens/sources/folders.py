@@ -1,6 +1,7 @@
 """Looking at folders on whichever file system a path names, and replacing a job's own output."""
 
 import re
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -31,6 +32,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def date_in_name_order(spark: SparkSession, path: str) -> None:
+    """Date the files a second apart in name order, so that a file stream reads them that way."""
+    file_system, _ = _locate(spark, path)
+    now = int(time.time())
+    for seconds_ago, name in enumerate(sorted(entries(spark, path), reverse=True)):
+        _, file = _locate(spark, f"{path}/{name}")
+        file_system.setTimes(file, (now - seconds_ago) * 1000, -1)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to ``path`` before, and refuses any other content."""
     for name in entries(rows.sparkSession, path):

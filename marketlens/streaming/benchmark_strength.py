@@ -3,11 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.relative import INDEX_DAY, current_closes, with_benchmark_strength
+from marketlens.functions.timeline import Formulas, Timeline
+from marketlens.operators.indicators import with_indicators
+from marketlens.operators.relative import (
+    INDEX_DAY,
+    STRENGTH_BARS,
+    benchmark_strength,
+    current_closes,
+    with_bench_close,
+)
 from marketlens.schemas import BAR_KEY
-from marketlens.sources.keyed_table import on_days_of
+from marketlens.sources.keyed_table import Selection, on_days_of
 from marketlens.streaming.base import BarStore, FeedJob, earliest_changes
 
+_FILLED = {"filled_close": "close_price", "filled_bench_close": "bench_close"}
+
 
 def merged_feed(prices: DataFrame, index_closes: DataFrame) -> DataFrame:
     """Both feeds as one. A stock's row has no ``symbol``, and an index's no ``ticker``."""
@@ -21,6 +31,7 @@ class LiveBenchmarkStrength(FeedJob):
     """Consumes a :func:`merged_feed`; either side of a day may come first.
 
     A ticker is rewritten from the first of its days on which its own close or the index's changed.
+    Published rows keep their filled closes, so the 20 before that day stand for all earlier ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, benchmark: str):
@@ -35,23 +46,46 @@ class LiveBenchmarkStrength(FeedJob):
         )
         self.strength = self._table(
             "strength",
-            "ticker STRING, trade_date DATE, bench_close DOUBLE, reltobenchmark20d DOUBLE",
+            """ticker STRING, trade_date DATE, bench_close DOUBLE, reltobenchmark20d DOUBLE,
+            filled_close DOUBLE, filled_bench_close DOUBLE""",
             BAR_KEY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changed = self._store(batch, batch_id)
+
+        def dated(condition: str) -> Selection:
+            return lambda rows: rows.join(changed, "ticker").where(condition)
+
+        bars = self._bars.table.read(batch_id, dated("trade_date >= since"))
+        revised = with_bench_close(bars, self._index.read(batch_id), self._benchmark)
+        lead_in = _lead_in(self.strength.read(batch_id - 1, dated("trade_date < since")))
+        measured = with_indicators(
+            revised.unionByName(lead_in, allowMissingColumns=True), benchmark_strength, _filled
+        )
+        self.strength.commit(measured.where("load_id IS NOT NULL"), batch_id)
+
+    def result(self) -> DataFrame:
+        return self.strength.read().drop(*_FILLED)
+
+    def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store both sides of a batch, and return since when each ticker is affected."""
         closes = current_closes(batch.where(F.col("symbol") == self._benchmark))
         self._index.commit(closes, batch_id)
         repriced = on_days_of(self._index.changes(batch_id), "trade_date")
         bars = self._bars.add(batch, batch_id).unionByName(
             self._bars.table.read(batch_id - 1, repriced).drop("load_id")
         )
-        changed = self._stage(earliest_changes(bars))
-        strength = with_benchmark_strength(
-            self._bars.histories(changed, batch_id), self._index.read(batch_id), self._benchmark
-        )
-        revised = strength.join(changed, "ticker").where("trade_date >= since")
-        self.strength.commit(revised, batch_id)
+        return self._stage(earliest_changes(bars))
 
-    def result(self) -> DataFrame:
-        return self.strength.read()
+
+def _filled(line: Timeline) -> Formulas:
+    return {name: line.filled(close) for name, close in _FILLED.items()}
+
+
+def _lead_in(published: DataFrame) -> DataFrame:
+    """Each ticker's last published rows, as bars without a ``load_id``."""
+    age = "row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
+    closes = [f"{name} AS {close}" for name, close in _FILLED.items()]
+    aged = published.selectExpr(*BAR_KEY, *closes, f"{age} AS age")
+    return aged.where(f"age <= {STRENGTH_BARS}").drop("age")

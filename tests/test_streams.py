@@ -126,6 +126,14 @@ def test_a_late_index_close_revises_the_rows_that_depend_on_it(spark, tmp_path,
     assert job.strength.changes(2).count() == 21
 
 
+def test_strength_fills_from_closes_older_than_its_lead_in(spark, tmp_path, prices, folder):
+    index = Landing(spark, tmp_path, "index_closes").deliver((1, "IDX", day(1), 100.0))
+    job = LiveBenchmarkStrength(spark, folder, "IDX")
+    job.catch_up(merged_feed(prices.deliver(*price_rows("A", [40] + [None] * 49)), index))
+    job.catch_up(merged_feed(prices.deliver(price_row(99, "A", 51, 50)), index))
+    assert tuples(job.strength.changes(1)["trade_date", "reltobenchmark20d"]) == [(day(51), 0.25)]
+
+
 def test_an_alert_is_raised_once_and_withdrawn_through_a_peer(spark, prices, folder):
     sector_map = table(spark, "sector_map", [(1, "A", "s"), (2, "B", "s")])
     job = BuyAlerts(spark, folder, Yardsticks(table(spark, "index_closes", []), None, sector_map))
