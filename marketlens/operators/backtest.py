@@ -14,28 +14,27 @@ from marketlens.operators.metrics import (
     RADAR_INPUTS,
     Yardsticks,
     confirmation_inputs,
+    radar_history,
     radar_inputs,
     with_strengths,
 )
 from marketlens.operators.ranking import with_positions
-from marketlens.operators.signals import Readings, is_confirmed, with_signals
+from marketlens.operators.signals import (
+    STANDARD_RULES,
+    RadarRules,
+    Readings,
+    is_confirmed,
+    with_signals,
+)
 from marketlens.schemas import BAR_KEY
 
 
-def signal_spells(verdicts: DataFrame) -> DataFrame:
+def signal_spells(
+    bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
     """Each unbroken run of one verdict in a ticker's bars. Missing days do not break a run."""
-    line = Timeline(verdicts.selectExpr(*BAR_KEY, "buy_signal", "radar_score"))
-    before = line.lag("buy_signal")
-    opens_spell = f"buy_signal IS DISTINCT FROM {before}"
-    bars = line.with_columns(
-        {
-            "start_date": line.filled(f"IF({opens_spell}, trade_date, NULL)"),
-            "previous_signal": line.filled(f"IF({opens_spell}, {before}, NULL)"),
-            "is_latest": line.is_last(),
-        }
-    )
     spells = aggregate(
-        bars,
+        radar_history(bars, yardsticks, _spell, rules),
         ["ticker", "start_date", "buy_signal", "previous_signal"],
         end_date="max(trade_date)",
         bar_count="count(*)",
@@ -47,11 +46,12 @@ def signal_spells(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def signal_transitions(verdicts: DataFrame) -> DataFrame:
+def signal_transitions(
+    bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
     """Per month, how often each verdict followed each other one, and its share of the former."""
-    line = Timeline(verdicts.selectExpr(*BAR_KEY, "buy_signal"))
-    steps = line.with_columns(
-        {"month_start": "trunc(trade_date, 'month')", "previous_signal": line.lag("buy_signal")}
+    steps = radar_history(bars, yardsticks, _previous_signal, rules).selectExpr(
+        "trunc(trade_date, 'month') AS month_start", "previous_signal", "buy_signal"
     )
     counts = aggregate(
         steps.where("previous_signal IS NOT NULL"),
@@ -63,11 +63,12 @@ def signal_transitions(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def buy_alerts(verdicts: DataFrame) -> DataFrame:
+def buy_alerts(
+    bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
     """The bars on which a ticker turns BUY, with the verdict of the bar before."""
-    line = Timeline(verdicts.selectExpr(*BAR_KEY, "close_price", "radar_score", "buy_signal"))
     return (
-        line.with_columns({"previous_signal": line.lag("buy_signal")})
+        radar_history(bars, yardsticks, _previous_signal, rules)
         .where("buy_signal = 'BUY' AND previous_signal IS DISTINCT FROM 'BUY'")
         .selectExpr(*BAR_KEY, "previous_signal", "close_price", "radar_score")
     )
@@ -198,3 +199,18 @@ def revision_impact(prices: DataFrame, yardsticks: Yardsticks) -> DataFrame:
         score_changes="count_if(first_radar_score != final_radar_score)",
         withdrawn_buys="count_if(first_buy_signal = 'BUY' AND final_buy_signal != 'BUY')",
     )
+
+
+def _previous_signal(line: Timeline) -> Formulas:
+    return {"previous_signal": line.lag("buy_signal")}
+
+
+def _spell(line: Timeline) -> Formulas:
+    """When a bar's spell began, and the verdict of the spell before."""
+    before = line.lag("buy_signal")
+    opens_spell = f"buy_signal IS DISTINCT FROM {before}"
+    return {
+        "start_date": line.filled(f"IF({opens_spell}, trade_date, NULL)"),
+        "previous_signal": line.filled(f"IF({opens_spell}, {before}, NULL)"),
+        "is_latest": line.is_last(),
+    }

@@ -187,6 +187,11 @@ STANDARD_INDICATORS: tuple[Indicator, ...] = (
 )
 
 
+def only(indicator: Indicator, *columns: str) -> Indicator:
+    """Some of an indicator's columns; the others are not computed."""
+    return lambda line: {name: each for name, each in indicator(line).items() if name in columns}
+
+
 def with_indicators(bars: DataFrame, *indicators: Indicator) -> DataFrame:
     """Append the given indicators, or all standard ones, to one bar per ticker and day.
 

@@ -11,7 +11,7 @@ from marketlens.functions.literals import NULL_DOUBLE, identifier
 from marketlens.functions.timeline import Formulas, Timeline
 from marketlens.layouts import METRIC_COLUMNS, STRENGTH_COLUMNS
 from marketlens.operators import indicators
-from marketlens.operators.indicators import STANDARD_INDICATORS, Indicator, with_indicators
+from marketlens.operators.indicators import STANDARD_INDICATORS, Indicator, only, with_indicators
 from marketlens.operators.optional_indicators import OPTIONAL_COLUMNS, with_optional_indicators
 from marketlens.operators.relative import (
     relative_strength,
@@ -124,6 +124,21 @@ def radar(
     return with_signals(measured, rules, [*SCORED_FLAGS, *VERDICT_COLUMNS])
 
 
+def radar_history(
+    bars: DataFrame, yardsticks: Yardsticks, history: Indicator, rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
+    """Every bar's verdict and score, and the columns of an indicator of ``buy_signal`` itself.
+
+    Spark forgets the partitioning after a Python step. The verdict does not need MACD, so its
+    windows can run first and save the shuffle that they would cost on top of :func:`radar`.
+    """
+    narrow = bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
+    measured = with_strengths(narrow, yardsticks, partial(confirmation_inputs, rules=rules))
+    verdicts = with_signals(measured, rules, ["buy_signal"])
+    tracked = with_indicators(verdicts, history, only(indicators.macd, "macd_line"))
+    return with_signals(tracked, rules, ["radar_score"])
+
+
 def daily_metrics(
     bars: DataFrame,
     yardsticks: Yardsticks = Yardsticks(),

@@ -5,12 +5,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.timeline import Formulas, Timeline
 from marketlens.jobs.history import republish_range
 from marketlens.layouts import INDICATOR_COLUMNS
 from marketlens.operators import indicators, optional_indicators, series
 from marketlens.operators.bars import current_bars
-from marketlens.operators.indicators import with_indicators
+from marketlens.operators.indicators import only, with_indicators
 from marketlens.operators.ingest import Period
 from marketlens.plans.inputs import CLOSE, RANGE, Market
 from marketlens.schemas import BAR_KEY
@@ -129,12 +128,8 @@ def metrics_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
         REPUBLISHED_QUARTER,
         partial(indicators.moving_averages, lengths=[200]),
         partial(indicators.exponential_averages, spans=[200]),
-        partial(_only, indicators.macd, "macd_line"),
+        only(indicators.macd, "macd_line"),
         indicators.vwap,
-        partial(_only, indicators.ichimoku, "ichimoku_chikou"),
+        only(indicators.ichimoku, "ichimoku_chikou"),
         partial(indicators.returns, lengths=[20]),
     ).drop(*RANGE, "volume")
-
-
-def _only(indicator: indicators.Indicator, column: str, line: Timeline) -> Formulas:
-    return {column: indicator(line)[column]}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.backtest import buy_alerts
-from marketlens.operators.metrics import RADAR_INPUTS, Yardsticks, radar
+from marketlens.operators.metrics import RADAR_INPUTS, Yardsticks
 from marketlens.operators.signals import STANDARD_RULES, RadarRules
 from marketlens.schemas import BAR_KEY
 from marketlens.sources.keyed_table import REMOVED, VERSION
@@ -37,11 +37,11 @@ class BuyAlerts(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tickers = self._stage(affected_tickers(self._bars.add(batch, batch_id), self._yardsticks))
-        verdicts = radar(self._bars.histories(tickers, batch_id), self._yardsticks, self._rules)
+        due = buy_alerts(self._bars.histories(tickers, batch_id), self._yardsticks, self._rules)
         standing = self._alerts.read(
             batch_id - 1, lambda alerts: alerts.join(tickers, "ticker", "left_semi")
         )
-        self._alerts.commit(_differences(standing, buy_alerts(verdicts)), batch_id)
+        self._alerts.commit(_differences(standing, due), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("event")
