@@ -35,8 +35,17 @@ from marketlens.streaming.launch import STREAM_NAMES, start_stream
 logger = logging.getLogger(__name__)
 
 _QUERY_MODULES = (
-    *(loading, audits, indicators, strength, signals, reports),
-    *(valuation, market, hindsight, streams, learning),
+    audits,
+    hindsight,
+    indicators,
+    learning,
+    loading,
+    market,
+    reports,
+    signals,
+    streams,
+    strength,
+    valuation,
 )
 
 _OPTIONS = {

@@ -39,6 +39,7 @@ def clip(value: str, low: float, high: float) -> str:
 
 
 def above(left: str, right: str) -> str:
+    """Whether ``left`` exceeds ``right`` by more than the tolerance; NULL if either is."""
     return f"(({left}) - ({right}) > {double(TOLERANCE)})"
 
 
@@ -47,6 +48,7 @@ def below(left: str, right: str) -> str:
 
 
 def at_least(left: str, right: str) -> str:
+    """Whether ``left`` reaches ``right`` within the tolerance; NULL if either is."""
     return f"(({right}) - ({left}) <= {double(TOLERANCE)})"
 
 

@@ -75,7 +75,7 @@ def buy_alerts(
 
 
 def returns_by_signal(verdicts: DataFrame, horizons: Sequence[int]) -> DataFrame:
-    """The forward returns that followed each verdict and score, per horizon."""
+    """What followed each verdict and score, given the ``forward_returns`` of each horizon."""
     later = ", ".join(f"{bars}, forward{bars}d" for bars in horizons)
     outcomes = verdicts.selectExpr(
         "buy_signal", "radar_score", f"stack({len(horizons)}, {later}) AS (horizon, outcome)"

@@ -37,7 +37,10 @@ def daily_shortlist(verdicts: DataFrame, size: int = 20) -> DataFrame:
 
 
 def market_breadth(verdicts: DataFrame) -> DataFrame:
-    """Each day's advancing and declining stocks, trend participation and verdict counts."""
+    """Each day's advancing and declining stocks, trend participation and verdict counts.
+
+    ``verdicts`` are the daily metrics, or the radar's rows with ``ret1d``.
+    """
     return aggregate(
         verdicts,
         ["trade_date"],

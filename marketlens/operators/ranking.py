@@ -11,8 +11,7 @@ _BANDS_PER_E_FOLD = 128
 
 
 def with_positions(cells: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
-    """Append the ``weight`` of a group's rows with a ``smaller`` and an ``equal`` value, and of all
-    of them (``total``).
+    """Append the group's ``weight`` at ``smaller`` and at ``equal`` values, and its ``total``.
 
     The values are cut into narrow bands. Only the bands' totals are summed per group; rows are
     sorted per band. ``cells`` should be aggregated by value first, so that ties take one row.

@@ -135,8 +135,19 @@ SELECT ticker, trade_date, {rolling("avg", "high_price - low_price", 14)} AS atr
 FROM ({BARS}) {BY_TICKER}"""
 
 _COMPUTED = side_by_side(
-    *(BARS, SMA, EMA, BOLLINGER_BANDS, ICHIMOKU, MACD, RSI, STOCHASTIC),
-    *(BAR_RETURNS, HISTORICAL_VOLATILITY, VWAP, VOLUME_RATIO, AVERAGE_RANGE),
+    BARS,
+    SMA,
+    EMA,
+    BOLLINGER_BANDS,
+    ICHIMOKU,
+    MACD,
+    RSI,
+    STOCHASTIC,
+    BAR_RETURNS,
+    HISTORICAL_VOLATILITY,
+    VWAP,
+    VOLUME_RATIO,
+    AVERAGE_RANGE,
 )
 ALL_INDICATORS = f"""
 SELECT *, NULL::DOUBLE AS adx, NULL::DOUBLE AS di_plus, NULL::DOUBLE AS di_minus,

@@ -113,8 +113,12 @@ def composite_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     measured = with_strengths(
         market.bars((*RANGE, "volume")),
         market.yardsticks(),
-        *(confirmation_inputs, indicators.bollinger_bands),
-        *(indicators.average_range, range_history, indicators.macd, macd_history),
+        confirmation_inputs,
+        indicators.bollinger_bands,
+        indicators.average_range,
+        range_history,
+        indicators.macd,
+        macd_history,
     )
     return with_signals(measured).selectExpr(*BAR_KEY, *SIGNAL_COLUMNS)
 

@@ -18,10 +18,10 @@ def screen_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the report files, grade every stock, and publish scorecards, reasons and chart data."""
     files = Market(spark, data_dir).table("screen_files")
     scorecards = publish_screen(spark, files, new_folder(spark, "screen"))
+    grades = [name for name in screen.GRADE_COLUMNS if not name.endswith("_tone")]
+    items = [f"{side}_items" for side in screen.REASON_SIDES]
     return screen.with_reason_lists(scorecards).selectExpr(
-        *("file_id", "row_no", "symbol", "stock_name", "total_score"),
-        *(name for name in screen.GRADE_COLUMNS if not name.endswith("_tone")),
-        *(f"{side}_items" for side in screen.REASON_SIDES),
+        "file_id", "row_no", "symbol", "stock_name", "total_score", *grades, *items
     )
 
 

@@ -7,7 +7,9 @@ import pytest
 
 from marketlens import workspace
 from marketlens.operators.relative import with_sector_close
-from marketlens.plans import indicators, reports, signals, valuation
+from marketlens.operators.snapshots import snapshot
+from marketlens.plans import indicators, market, reports, signals, valuation
+from marketlens.plans.inputs import Market
 from tests.support import data_folder, settings
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -50,6 +52,17 @@ def test_the_radar_scans_prices_once_and_forces_only_the_benchmark_broadcast(spa
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["trade_date"]
 
 
+def test_the_snapshot_needs_no_sliding_frame_and_no_python(spark, plan_of):
+    tables = Market(spark, data_folder("sf0.001"))
+    plan = plan_of(snapshot(tables.bars(), tables.yardsticks()))
+    assert not re.search(r"Python|RowFrame, -\d+, currentrow", plan)
+
+
+def test_pair_searches_join_only_on_keys(spark, plan_of):
+    for query in (market.sector_peer_correlation, market.similar_tickers):
+        assert not re.search("Cartesian|NestedLoop", plan_of(query(spark, data_folder("sf0.001"))))
+
+
 def test_the_row_wise_screen_needs_no_shuffle(spark, plan_of):
     for query in (valuation.valuation_grades, valuation.stock_scorecard, valuation.reason_report):
         assert not re.search("Exchange|Python", plan_of(query(spark, data_folder("sf0.001"))))

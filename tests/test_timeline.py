@@ -8,7 +8,7 @@ import pytest
 from marketlens.functions.timeline import Timeline
 from marketlens.operators.series import with_changes, with_rolling_stats, with_smoothing
 from marketlens.sources.tables import small_table
-from tests.support import assert_close, bars_of, by_ticker
+from tests.support import assert_close, bars_of, by_ticker, day
 
 STATISTICS = {
     "roll_mean": statistics.fmean,
@@ -90,6 +90,20 @@ def test_averages_run_on_across_arrow_batches(spark):
         assert_close(series["ewm_recursive"], [mean for mean, _ in smoothed(series["value"], 50)])
 
 
+def test_later_filters_joins_and_sorts_do_not_change_an_average(spark):
+    values = noisy(60)
+    averaged = with_smoothing(bars_of(spark, A=values, B=values[::-1]), "close_price", 9)
+    wanted = small_table(spark, [("A", day(40))], "ticker STRING, trade_date DATE")
+    picks = [
+        averaged.where(f"ticker = 'A' AND trade_date = DATE '{day(40)}'"),
+        averaged.join(wanted, wanted.columns),
+        averaged.join(wanted, wanted.columns, "left_semi"),
+        averaged.orderBy("ticker", averaged["trade_date"].desc()).offset(20).limit(1),
+    ]
+    expected, _ = list(smoothed(values, 9))[39]
+    assert_close([row.ewm_recursive for rows in picks for row in rows.collect()], [expected] * 4)
+
+
 def test_any_key_order_and_column_names(spark):
     rows = small_table(
         spark,
