@@ -15,13 +15,13 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-|__
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -34,10 +34,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def date_in_name_order(spark: SparkSession, path: str) -> None:
     """Date the files a second apart in name order, so that a file stream reads them that way."""
-    file_system, _ = _locate(spark, path)
+    file_system, _ = locate(spark, path)
     now = int(time.time())
     for seconds_ago, name in enumerate(sorted(entries(spark, path), reverse=True)):
-        _, file = _locate(spark, f"{path}/{name}")
+        _, file = locate(spark, f"{path}/{name}")
         file_system.setTimes(file, (now - seconds_ago) * 1000, -1)
 
 
@@ -72,7 +72,7 @@ def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **op
     return written.get["row_count"]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

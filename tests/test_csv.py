@@ -9,12 +9,13 @@ from pyspark.errors import AnalysisException
 
 from marketlens.layouts import BENCHMARKS, DAILY_METRICS, SNAPSHOT, SNAPSHOT_TEMPLATE
 from marketlens.operators.relative import sector_members
+from marketlens.session import changed_settings
 from marketlens.sources import csv_inputs
 from marketlens.sources.csv_files import cells_of_folder, cells_of_texts
 from marketlens.sources.exports import export_path, read_export, write_export
 from marketlens.sources.paths import read_optional_input
 from marketlens.sources.tables import if_present, small_table
-from tests.support import day, settings, table, tuples
+from tests.support import day, table, tuples
 
 HEADERS = {"a": "first", "b": "second"}
 FILES = [
@@ -60,7 +61,7 @@ def test_lines_keep_their_numbers_across_chunks_and_splits(spark, tmp_path):
     expected = [(number, str(number)) for number in range(1, 2501)]
     cells = cells_of_texts(files_table(spark, [text]), HEADERS)
     assert tuples(cells["row_no", "first"]) == expected
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
         cells = cells_of_folder(spark, write_files(tmp_path, [text]), HEADERS)
         assert tuples(cells["row_no", "first"]) == expected
 

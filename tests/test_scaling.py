@@ -10,7 +10,8 @@ from marketlens.operators.relative import with_sector_close
 from marketlens.operators.snapshots import snapshot
 from marketlens.plans import indicators, market, reports, signals, valuation
 from marketlens.plans.inputs import Market
-from tests.support import data_folder, settings
+from marketlens.session import changed_settings
+from tests.support import data_folder
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -46,7 +47,7 @@ def test_the_wide_daily_metrics_are_never_shuffled(spark, plan_of):
 
 
 def test_the_radar_scans_prices_once_and_forces_only_the_benchmark_broadcast(spark, plan_of):
-    with settings(spark, NO_SIZE_BASED_BROADCAST):
+    with changed_settings(spark, NO_SIZE_BASED_BROADCAST):
         plan = plan_of(signals.radar_verdict(spark, data_folder("sf0.001")), run=True)
     assert len(re.findall(r"FileScan parquet \[load_id#\w+,ticker", plan)) == 1
     assert re.findall(r"BroadcastHashJoin \[(\w+)", plan) == ["trade_date"]
@@ -78,7 +79,7 @@ def test_a_hot_sector_day_is_split_when_the_index_is_too_large_to_broadcast(spar
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    with settings(spark, NO_SIZE_BASED_BROADCAST | small_partitions):
+    with changed_settings(spark, NO_SIZE_BASED_BROADCAST | small_partitions):
         assert "skew=true" in plan_of(with_sector_close(bars, members), run=True)
 
 
