@@ -15,10 +15,9 @@ from marketlens.llm.toxicity import TOKEN, UNSEEN_MISSPELLING, Term, ToxicityMod
 from marketlens.operators.keyed import aggregate, lookup
 from marketlens.sources.scratch import Scratch
 
-_LEAST_PRECISION = 0.9
-# The word itself, and its stems of three to seven letters.
+# The word itself, and its stems of three to nine letters.
 _TERMS_OF_WORD = (
-    "explode(array_append(transform(filter(sequence(3, 7), n -> n < length(word)),"
+    "explode(array_append(transform(filter(sequence(3, 9), n -> n < length(word)),"
     f" n -> left(word, n) || '{STEM_MARK}'), word))"
 )
 
@@ -37,75 +36,91 @@ def learn_toxicity(
     """
 
     @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
+    def words_of(texts: pa.Array) -> pa.Array:
         found = (TOKEN.findall((text.as_py() or "").lower()) for text in texts)
         return pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in found])
 
     with Scratch(docs.sparkSession, "toxic-terms") as scratch:
         sample = labelled_sample(docs, labels, "toxic", sample_size)
-        examples = scratch.save(sample.select("label", words(F.make_valid_utf8("text")).alias("words")))
+        words = words_of(F.make_valid_utf8("text")).alias("words")
+        examples = scratch.save(sample.select("label", words))
         uses = examples.selectExpr("label", "explode(words) AS word")
         counts = scratch.save(aggregate(uses, ["word"], toxic="count_if(label)", total="count(*)"))
-        chances = _significant_terms(examples, counts, model_size, scratch)
-        chances |= {term.lower(): Term().chance for term in known_terms}
-        return _with_misspellings(chances, counts, model_size)
+        rarities = _significant_terms(examples, counts, model_size, scratch)
+        rarities |= {term.lower(): Term().rarity for term in known_terms}
+        return _with_misspellings(rarities, counts, model_size)
 
 
 def _significant_terms(
     examples: DataFrame, counts: DataFrame, most: int, scratch: Scratch
 ) -> dict[str, float]:
-    """The terms whose uses are too nearly all toxic for chance, given how many terms were tried.
+    """The rarities of the terms whose uses are too often toxic for chance.
 
-    Copies of one text repeat its words with the same neighbours, so a term's support is the number
-    of its different neighbours, and these must make up a good part of its uses.
+    The test is Chernoff's bound, corrected for the number of terms tried. Copies of a text repeat
+    its words with the same neighbours, so only uses with different neighbours count as support.
     """
+    toxic_words, clean_words = counts.selectExpr("sum(toxic)", "sum(total - toxic)").first()
+    if not (toxic_words and clean_words):
+        return {}
+    usual = toxic_words / (toxic_words + clean_words)
     terms = counts.selectExpr(f"{_TERMS_OF_WORD} AS term", "toxic", "total")
     terms = aggregate(terms, ["term"], toxic="sum(toxic)", total="sum(total)").where("total > 3")
-    terms = scratch.save(terms)
-    tried, toxic_share = terms.selectExpr("count(*)", "sum(toxic) / sum(total)").first()
-    if not tried or not 0 < toxic_share < 1:
-        return {}
-    least = max(math.log(tried) / -math.log(toxic_share), 3)
-    precise = scratch.save(
-        terms.where(f"toxic >= {double(least)} AND toxic >= {double(_LEAST_PRECISION)} * total")
+    terms = scratch.save(terms.selectExpr("*", "toxic / total AS share"))
+    precise = scratch.save(terms.where(f"1 - share <= {double(0.3 * (1 - usual))}"))
+    divergence = (
+        f"share * ln(share / {double(usual)})"
+        f" + coalesce((1 - share) * ln((1 - share) / {double(1 - usual)}), 0)"
     )
-    neighbours = "(word, at) -> struct(word AS word, get(words, at - 1) AS before, get(words, at + 1) AS after)"
-    uses = (
-        examples.where("label")
-        .selectExpr("xxhash64(words) AS text", f"inline(transform(words, {neighbours}))")
-        .selectExpr("text", "before", "after", f"{_TERMS_OF_WORD} AS term")
+    supported = _with_support(precise, examples).where(
+        f"support / share * ({divergence}) >= {double(math.log(terms.count() + 20))}"
+        " AND 10 * support >= toxic"
     )
-    supported = aggregate(
-        lookup(uses, precise, ["term"], "inner"),
-        ["term", "toxic", "total"],
-        support="least(count(DISTINCT before), count(DISTINCT after), 3 * count(DISTINCT text))",
-    ).where(f"support >= {double(least)} AND 10 * support >= toxic")
     found = supported.orderBy(F.desc("support"), "term").limit(most).collect()
+    toxic_texts = examples.where("label").count()
     return {
-        row.term: row.toxic / row.total * row.support / (row.support + 1)
+        row.term: row.toxic / toxic_texts * clean_words / (row.total - row.toxic + 0.5)
         for row in _most_specific(found)
     }
 
 
+def _with_support(terms: DataFrame, examples: DataFrame) -> DataFrame:
+    in_context = "struct(word AS word, get(words, at - 1) AS before, get(words, at + 1) AS after)"
+    uses = (
+        examples.where("label")
+        .selectExpr("xxhash64(words) AS text", "words")
+        .selectExpr("text", f"inline(transform(words, (word, at) -> {in_context}))")
+        .selectExpr("text", "before", "after", f"{_TERMS_OF_WORD} AS term")
+    )
+    return aggregate(
+        lookup(uses, terms, ["term"], "inner"),
+        terms.columns,
+        support="least(count(DISTINCT before), count(DISTINCT after), 3 * count(DISTINCT text))",
+    )
+
+
 def _most_specific(found: list[Row]) -> list[Row]:
     """Without the stems that owe nearly all their uses to one longer term."""
     largest_below: Counter[str] = Counter()
     for row in found:
-        for length in range(1, len(row.term.removesuffix(STEM_MARK))):
+        for length in range(1, len(row.term)):
             stem = row.term[:length] + STEM_MARK
-            largest_below[stem] = max(largest_below[stem], row.toxic)
+            if stem != row.term:
+                largest_below[stem] = max(largest_below[stem], row.toxic)
     return [row for row in found if largest_below[row.term] < 0.9 * row.toxic]
 
 
-def _with_misspellings(chances: Mapping[str, float], counts: DataFrame, most: int) -> ToxicityModel:
+def _with_misspellings(
+    rarities: Mapping[str, float], counts: DataFrame, most: int
+) -> ToxicityModel:
     """Judge each term's misspellings by its near matches: those in clean texts are harmless."""
 
     @F.arrow_udf("string")
     def misspelled_term(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lexicon = Lexicon(chances)
+        lexicon = Lexicon(rarities)
         for words in batches:
             matches = map(lexicon.match, words.to_pylist())
-            yield pa.array([m.term if m and m.errors else None for m in matches], pa.string())
+            terms = [match.term if match and match.errors else None for match in matches]
+            yield pa.array(terms, pa.string())
 
     near = counts.select("word", "total", F.expr("2 * toxic <= total AS is_harmless"))
     near = near.withColumn("term", misspelled_term.asNondeterministic()("word")).dropna()
@@ -113,7 +128,7 @@ def _with_misspellings(chances: Mapping[str, float], counts: DataFrame, most: in
     seen = Counter(row.term for row in rows)
     abusive = Counter(row.term for row in rows if not row.is_harmless)
     terms = {
-        term: Term(chance, (abusive[term] + 2 * UNSEEN_MISSPELLING) / (seen[term] + 2))
-        for term, chance in chances.items()
+        term: Term(rarity, (abusive[term] + 2 * UNSEEN_MISSPELLING) / (seen[term] + 2))
+        for term, rarity in rarities.items()
     }
     return ToxicityModel(terms, frozenset(row.word for row in rows if row.is_harmless))

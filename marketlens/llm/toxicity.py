@@ -9,13 +9,14 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlens.llm import documents
 from marketlens.llm.lexicon import Lexicon
 
 # Letters and digits, with symbols inside that may stand for letters.
 TOKEN = re.compile(r"[^\W_]+(?:[@$!*][^\W_]+)*")
-UNSEEN_MISSPELLING = 0.6
+UNSEEN_MISSPELLING = 0.75
 
 _QUOTATION = re.compile(r'"[^"\n]*"|“[^“”\n]*”|„[^„“\n]*“|«[^«»\n]*»|^[ \t]*>.*', re.MULTILINE)
 # Cues in English, French, German and Spanish: for reported speech or talk about a word, for a
@@ -28,70 +29,83 @@ _DENYING = frozenset("not never nobody isn aren pas jamais nicht kein keine nunc
 _ADDRESSING = frozenset("you your yourself u ur toi vous dich dein bist tú eres usted".split())
 _CONTEXT_WORDS = 4
 _CONTEXT_CHARACTERS = 80
+# Added to every text's length, so that a hit in a few words is not taken for proof.
+_LEAST_WORDS = 50
 
 _HIT = pa.struct(
-    {"word": pa.string(), "term": pa.string(), "errors": pa.int32(), "chance": pa.float64()}
+    {"word": pa.string(), "term": pa.string(), "errors": pa.int32(), "evidence": pa.float64()}
 )
-_RESULT = "score double, hits array<struct<word: string, term: string, errors: int, chance: double>>"
+_RESULT = pa.struct({"score": pa.float64(), "hits": pa.list_(_HIT)})
 
 
 @dataclass(frozen=True)
 class Term:
-    """The chance that one use of a term is abuse, and the share of it left to a misspelling."""
+    """Clean text needs ``rarity`` words to use the term as often as one toxic document does.
 
-    chance: float = 0.9
+    A misspelling of it has the share ``if_misspelled`` of its evidence.
+    """
+
+    rarity: float = 1e6
     if_misspelled: float = UNSEEN_MISSPELLING
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case terms, and the ``harmless`` words that merely look like one."""
+    """Lower-case terms, ``harmless`` words that look like one, and the log odds without a hit."""
 
     terms: Mapping[str, Term]
     harmless: frozenset[str] = frozenset()
+    bias: float = -6.0
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Append the ``hits`` of the model's terms, and as ``score`` the chance that any is abuse.
+    """Append the ``hits`` of the model's terms, and a ``score`` from 0 to 1 by their evidence.
 
-    A hit counts for less in quotation marks, near a reporting cue and after a denial, and otherwise
-    for more if someone is addressed. Rows are scored one by one, whatever their ids and however
-    long. A text without hits scores 0, as null and empty ones do.
+    A hit's evidence is the log of how much likelier it is in a toxic text than in a clean one of
+    this length. It shrinks in quotation marks, near a reporting cue and after a denial, and
+    otherwise grows if someone is addressed. Rows are scored one by one, whatever their ids and
+    however long. Null and empty texts have no hits, and so the lowest score.
     """
 
-    @F.arrow_udf(_RESULT)
+    @F.arrow_udf(from_arrow_type(_RESULT))
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lexicon = Lexicon(model.terms)
         for texts in batches:
-            hits = [list(_hits((text.as_py() or "").lower(), model, lexicon)) for text in texts]
-            scores = [1.0 - math.prod(1 - hit["chance"] for hit in own) for own in hits]
-            columns = [pa.array(scores, pa.float64()), pa.array(hits, pa.list_(_HIT))]
-            yield pa.StructArray.from_arrays(columns, ["score", "hits"])
+            hits = (list(_hits((text.as_py() or "").lower(), model, lexicon)) for text in texts)
+            yield pa.array([(_score(own, model), own) for own in hits], _RESULT)
 
     return documents.with_fields(documents.wrapped(docs), score(F.make_valid_utf8("text")))
 
 
-def _hits(text: str, model: ToxicityModel, lexicon: Lexicon) -> Iterator[dict]:
-    words = set(TOKEN.findall(text)) - model.harmless
-    matches = {word: match for word in words if (match := lexicon.match(word)) and not word.isdigit()}
+def _score(hits: list[tuple], model: ToxicityModel) -> float:
+    return 1 / (1 + math.exp(-model.bias - sum(evidence for *_, evidence in hits)))
+
+
+def _hits(text: str, model: ToxicityModel, lexicon: Lexicon) -> Iterator[tuple]:
+    words = TOKEN.findall(text)
+    matches = {
+        word: match
+        for word in set(words) - model.harmless
+        if (match := lexicon.match(word)) and not word.isdigit()
+    }
     if not matches:
         return
     quote_edges = [edge for quotation in _QUOTATION.finditer(text) for edge in quotation.span()]
     for token in TOKEN.finditer(text):
         if match := matches.get(token[0]):
             term = model.terms[match.term]
-            chance = term.chance * (term.if_misspelled if match.errors else 1)
-            is_quoted = bisect_right(quote_edges, token.start()) % 2 == 1
-            chance = _in_context(chance, text, token, is_quoted)
-            yield {"word": token[0], "term": match.term, "errors": match.errors, "chance": chance}
+            evidence = math.log1p(term.rarity / (len(words) + _LEAST_WORDS))
+            spelling = term.if_misspelled if match.errors else 1
+            context = _context_weight(text, token, bisect_right(quote_edges, token.start()) % 2 == 1)
+            yield token[0], match.term, match.errors, evidence * spelling * context
 
 
-def _in_context(chance: float, text: str, token: re.Match, is_quoted: bool) -> float:
+def _context_weight(text: str, token: re.Match, is_quoted: bool) -> float:
     start, end = token.span()
     before = TOKEN.findall(text, max(start - _CONTEXT_CHARACTERS, 0), start)[-_CONTEXT_WORDS:]
     after = TOKEN.findall(text, end, end + _CONTEXT_CHARACTERS)[:_CONTEXT_WORDS]
     is_reported = not _REPORTING.isdisjoint(before + after)
     is_denied = not _DENYING.isdisjoint(before[-3:])
     if is_quoted or is_reported or is_denied:
-        return chance * 0.3**is_quoted * 0.5**is_reported * 0.5**is_denied
-    return chance if _ADDRESSING.isdisjoint(before + after) else 1 - (1 - chance) ** 2
+        return 0.3**is_quoted * 0.5**is_reported * 0.5**is_denied
+    return 1 if _ADDRESSING.isdisjoint(before + after) else 1.25
