@@ -125,6 +125,10 @@ class Timeline:
     def rolling_mean(self, value: str, length: int) -> str:
         return self._if_full(f"{self._sum(_nan_if_null(value), length)} / {length}", length)
 
+    def rolling_centre(self, value: str, length: int) -> str:
+        """The rolling mean that goes with :meth:`rolling_std`: of equal values, that very value."""
+        return self._if_full(self._mean(_nan_if_null(value), length), length)
+
     def rolling_max(self, value: str, length: int) -> str:
         return self._if_full(self._max(_nan_if_null(value), length), length)
 

@@ -22,7 +22,8 @@ Indicator = Callable[[Timeline], Formulas]
 
 TRADING_DAYS_PER_YEAR = 252
 ICHIMOKU_SHIFT = 26
-EMA_SPANS = (20, 50, 200)
+MEAN_LENGTHS = EMA_SPANS = (20, 50, 200)
+RANGE_BARS = 14
 MACD_FAST, MACD_SLOW, MACD_SIGNAL = 12, 26, 9
 
 # A bar's volume valued at its typical price.
@@ -32,7 +33,7 @@ TRADED_AMOUNT = "(high_price + low_price + close_price) / 3 * volume"
 PLACEHOLDERS = ("adx", "di_plus", "di_minus", "obv", "cmf_20")
 
 
-def moving_averages(line: Timeline, lengths: Sequence[int] = (20, 50, 200)) -> Formulas:
+def moving_averages(line: Timeline, lengths: Sequence[int] = MEAN_LENGTHS) -> Formulas:
     """Simple means of the close."""
     return {f"ma{length}": line.rolling_mean("close_price", length) for length in lengths}
 
@@ -44,7 +45,7 @@ def exponential_averages(_: Timeline, spans: Sequence[int] = EMA_SPANS) -> Formu
 
 def bollinger_bands(line: Timeline, length: int = 20, deviations: float = 2) -> Formulas:
     """Bands around the mean close, their relative width and the close's unclipped place in them."""
-    middle = line.rolling_mean("close_price", length)
+    middle = line.rolling_centre("close_price", length)
     reach = f"{double(deviations)} * {line.rolling_std('close_price', length)}"
     upper, lower = line.let(f"{middle} + {reach}"), line.let(f"{middle} - {reach}")
     return {
@@ -128,7 +129,7 @@ def historical_volatility(line: Timeline, length: int = 20) -> Formulas:
     return {f"hv{length}": line.let(f"{deviation} * sqrt({TRADING_DAYS_PER_YEAR})")}
 
 
-def average_range(line: Timeline, length: int = 14) -> Formulas:
+def average_range(line: Timeline, length: int = RANGE_BARS) -> Formulas:
     """The mean of high minus low. Gaps from the previous close play no role."""
     return {f"atr{length}": line.rolling_mean("high_price - low_price", length)}
 

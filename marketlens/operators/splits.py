@@ -5,32 +5,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import double
-from marketlens.functions.timeline import BEFORE, SO_FAR, WHOLE, Timeline
+from marketlens.functions.timeline import SO_FAR, WHOLE, Timeline
 
-# New shares per old share in the usual bonus issues and splits.
-SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 10)
+# New shares per old share in the usual bonus issues, splits and reverse splits.
+SPLIT_RATIOS = (1.5, 2, 3, 4, 5, 10, 1 / 2, 1 / 3, 1 / 4, 1 / 5, 1 / 10)
 
 
 def with_split_adjustment(
-    bars: DataFrame, ratios: Sequence[float] = SPLIT_RATIOS, tolerance: float = 0.1
+    bars: DataFrame,
+    ratios: Sequence[float] = SPLIT_RATIOS,
+    tolerance: float = 0.1,
+    steady_bars: int = 5,
 ) -> DataFrame:
     """Append ``split_ratio`` and ``share_factor``, and set ``adj_close`` in today's shares.
 
     A bar is taken for a split if the last close is within ``tolerance`` of a ratio times its own,
-    and the next close stays nearer to the new level than to the old. A wrong price jumps back and
-    is left alone, and a ticker's last bar waits for the next. ``share_factor`` is the product of
-    all later splits' ratios. This is an inference from prices, not a record of corporate actions.
+    and ``steady_bars`` closes on each side all stay nearer to their own level than to the other. A
+    wrong price jumps back sooner and is left alone, and a recent jump waits for more bars.
+    ``share_factor`` is the product of all later splits' ratios. This is an inference from prices,
+    not a record of corporate actions.
     """
     line = Timeline(bars)
     close = line.let("IF(close_price > 0, close_price, NULL)")
-    before = line.over(f"last({close}, true)", BEFORE)
-    after = line.over(f"lead({close}) IGNORE NULLS")
+    earlier = [line.over(f"lag({close}, {back + 1}) IGNORE NULLS") for back in range(steady_bars)]
+    later = [line.over(f"lead({close}, {ahead}) IGNORE NULLS") for ahead in range(1, steady_bars)]
+    before = earlier[0]
+
+    def nearer(other: str, level: str, rival: str) -> str:
+        return f"abs(ln({other} / {level})) < abs(ln({other} / {rival}))"
+
+    steady = [nearer(other, before, close) for other in earlier]
+    steady += [nearer(other, close, before) for other in later]
     matches = " ".join(
         f"WHEN abs({close} * {double(ratio)} / {before} - 1) <= {tolerance} THEN {double(ratio)}"
         for ratio in ratios
     )
-    holds = f"abs(ln({after} / {close})) < abs(ln({after} / {before}))"
-    split = line.let(f"IF({holds}, CASE {matches} END, NULL)")
+    split = line.let(f"IF({' AND '.join(steady)}, CASE {matches} END, NULL)")
     log_ratios = f"sum(coalesce(ln({split}), 0))"
     factor = line.let(f"exp({line.over(log_ratios, WHOLE)} - {line.over(log_ratios, SO_FAR)})")
     return line.with_columns(
