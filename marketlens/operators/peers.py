@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.operators.components import component_roots
 from marketlens.operators.keyed import aggregate, lookup
-from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, with_blocks
+from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix
 
 MIN_SHARED_DAYS = 60
 BLOCK_SIZE = 1024
@@ -17,6 +17,7 @@ BLOCK_SIZE = 1024
 _DECIMALS = 9
 # A variance below this share of the mean square has lost digits to cancellation.
 _ILL_CONDITIONED = 1e-4
+_RETURNS_PER_PASS = 1_000_000
 
 
 def closest_peers(
@@ -31,7 +32,9 @@ def closest_peers(
     A correlation covers the days that both have a return, and needs ``min_days`` of them.
     """
     candidates = compare_in_tiles(
-        _sector_series(bars, members, min_days, block_size),
+        _sector_series(bars, members, min_days),
+        "size(returns)",
+        block_size,
         partial(_best_in_tile, count=count, min_days=min_days),
         "ticker STRING, peer STRING, sector STRING, shared_days BIGINT, correlation DOUBLE,"
         " compared DOUBLE",
@@ -54,7 +57,9 @@ def comovement_groups(
     A group is named by its lowest ticker, and an unlinked ticker is a group of one.
     """
     links = compare_in_tiles(
-        _sector_series(bars, members, min_days, block_size),
+        _sector_series(bars, members, min_days),
+        "size(returns)",
+        block_size,
         partial(_forest_of_tile, threshold=threshold, min_days=min_days),
         "ticker STRING, root STRING",
     )
@@ -71,17 +76,16 @@ def comovement_groups(
     )
 
 
-def _sector_series(
-    bars: DataFrame, members: DataFrame, min_days: int, block_size: int
-) -> DataFrame:
+def _sector_series(bars: DataFrame, members: DataFrame, min_days: int) -> DataFrame:
     sectors = members.withColumnRenamed("sector", "group")
-    return with_blocks(return_series(bars, min_days), sectors, block_size)
+    return return_series(bars, min_days).join(sectors, "ticker")
 
 
 def _correlations(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     """Left by right matrices of Pearson correlations, NaN where undefined, and of shared days."""
-    present = ~np.isnan(tile.returns)
-    values = np.where(present, tile.returns, 0.0)
+    _, returns = to_matrix(tile.rows)
+    present = ~np.isnan(returns)
+    values = np.where(present, returns, 0.0)
     x, has_x = values[tile.left], present[tile.left].astype(float)
     y, has_y = values[tile.right].T, present[tile.right].T.astype(float)
     days = has_x @ has_y
@@ -93,13 +97,26 @@ def _correlations(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     usable = (days >= min_days) & (squares_x > 0) & (squares_y > 0)
     usable &= tile.left[:, None] != tile.right
     shaky = (spread_x < _ILL_CONDITIONED * squares_x) | (spread_y < _ILL_CONDITIONED * squares_y)
-    for row, column in np.argwhere(usable & shaky):
-        pair = tile.returns[[tile.left[row], tile.right[column]]]
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
+    pairs = np.argwhere(usable & shaky)
+    for some in np.array_split(pairs, len(pairs) * returns.shape[1] // _RETURNS_PER_PASS + 1):
+        rows, columns = some.T
+        correlation[rows, columns] = _centred(returns[tile.left[rows]], returns[tile.right[columns]])
     return np.where(usable, np.clip(correlation, -1, 1), np.nan), days.astype(np.int64)
 
 
+def _centred(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Row by row, the correlation from deviations, which loses no digits. NaN for a constant row."""
+    shared = ~(np.isnan(one) | np.isnan(other))
+
+    def deviations(values: np.ndarray) -> np.ndarray:
+        shifted = values - np.take_along_axis(values, shared.argmax(axis=1, keepdims=True), axis=1)
+        return np.where(shared, shifted - shifted.mean(axis=1, where=shared, keepdims=True), 0)
+
+    x, y = deviations(one), deviations(other)
+    with np.errstate(invalid="ignore"):
+        return np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+
+
 def _best_in_tile(tile: Tile, count: int, min_days: int) -> pa.Table:
     """Each ticker's best peers in the other block. Ties go to the lowest ticker."""
     correlation, days = _correlations(tile, min_days)

@@ -1,59 +1,80 @@
 """A search of the whole market for stocks with nearly the same daily returns.
 
-Random hyperplanes (Charikar, STOC 2002) sort the tickers into buckets, several times over, and the
-buckets are compared exactly in tiles. Every pair found is therefore true, and a pair right at the
-threshold is found with the chosen probability. A market small enough for one bucket to be the
-cheapest plan is searched exactly.
+Random hyperplanes (Charikar, STOC 2002) give each ticker a short signature, and sort the tickers
+into buckets several times over. Only signatures go to the buckets. Pairs whose signatures are close
+then fetch their returns for the exact cosine. Every pair found is therefore true, and in a market
+of any size a pair right at the threshold is found with the chosen probability.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlens.operators.keyed import aggregate
-from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix, with_blocks
-from marketlens.workspace import materialise
+from marketlens.operators.keyed import lookup
+from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix
+from marketlens.sources.scratch import saved
 
-_PAIRS = "ticker_a STRING, ticker_b STRING, cosine DOUBLE"
-# Larger blocks mean fewer copies of each series. These keep a task at a few hundred megabytes.
-_RETURNS_PER_BLOCK = 2_000_000
-_ROWS_PER_PRODUCT = 512
-_MAX_BITS = 32
+_SIGNATURE_BITS = 512
+_BUCKET_BITS = range(4, 33)
 # Unrelated stocks still share the market's moves. This only steers cost, never the recall.
 _TYPICAL_COSINE = 0.25
 
 
 @dataclass(frozen=True)
 class Hashing:
-    """``tables`` independent bucketings by the sides of ``bits`` random hyperplanes each."""
+    """``tables`` independent bucketings by the sides of ``bits`` random hyperplanes each.
+
+    Within a bucket, signatures that differ in up to ``distance`` bits make a candidate.
+    """
 
     bits: int
     tables: int
+    distance: int
     seed: int = 0
 
     @classmethod
     def cheapest(cls, tickers: int, threshold: float, recall: float, block_size: int) -> "Hashing":
-        """The setting that reaches ``recall`` while sending each series to the fewest tiles."""
+        """The setting that sends each signature to the fewest tiles.
+
+        The buckets and the signatures may each lose half of what ``recall`` allows.
+        """
+        loss, agree = (1 - recall) / 2, _same_side(threshold)
+        chances = (
+            math.comb(_SIGNATURE_BITS, far) * (1 - agree) ** far * agree ** (_SIGNATURE_BITS - far)
+            for far in range(_SIGNATURE_BITS)
+        )
+        distance = sum(within < 1 - loss for within in accumulate(chances))
 
         def reaching_recall(bits: int) -> Hashing:
-            collision = _same_side(threshold) ** bits
-            tables = 1 if collision == 1 else math.log1p(-recall) / math.log1p(-collision)
-            return cls(bits, math.ceil(tables))
+            tables = 1 if agree == 1 else math.log(loss) / math.log1p(-(agree**bits))
+            return cls(bits, math.ceil(tables), distance)
 
         def copies(setting: Hashing) -> float:
             bucket_size = tickers * _same_side(_TYPICAL_COSINE) ** setting.bits
             return setting.tables * max(1.0, bucket_size / block_size)
 
-        return min(map(reaching_recall, range(_MAX_BITS + 1)), key=copies)
+        return min(map(reaching_recall, _BUCKET_BITS), key=copies)
 
     def buckets(self, series: DataFrame) -> DataFrame:
-        """``ticker`` and ``group``, one row for the ticker's bucket in each table."""
-        return materialise(series.mapInArrow(self._hash, "ticker STRING, group BIGINT"))
+        """``ticker``, ``signature`` and ``group``, one row for its bucket in each table."""
+        schema = "ticker STRING, signature ARRAY<BIGINT>, group BIGINT"
+        return series.mapInArrow(self._hash, schema)
+
+    def candidates(self, tile: Tile) -> pa.Table:
+        words = pc.list_flatten(tile.rows["signature"]).to_numpy().view(np.uint64)
+        distances = np.zeros((len(tile.left), len(tile.right)), np.uint16)
+        for word in words.reshape(len(tile.rows), -1).T:
+            distances += np.bitwise_count(word[tile.left, None] ^ word[tile.right])
+        close = distances <= self.distance
+        rows, columns = np.nonzero(np.triu(close, 1) if tile.is_diagonal else close)
+        ends = np.sort([tile.left[rows], tile.right[columns]], axis=0)
+        return pa.table(list(map(tile.tickers.take, ends)), ["ticker_a", "ticker_b"])
 
     def _hash(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +82,14 @@ class Hashing:
             returns = np.nan_to_num(returns, copy=False)
             # Seeding by day gives every task the same planes without knowing all days.
             draws = [np.random.default_rng([self.seed, day]) for day in days.astype(np.uint32)]
+            words = np.packbits(_sides(returns, draws, _SIGNATURE_BITS), axis=1).view(np.int64)
+            starts = np.arange(0, words.size + 1, words.shape[1], np.int32)
+            signed = batch.select(["ticker"]).append_column(
+                "signature", pa.ListArray.from_arrays(starts, words.ravel())
+            )
             for table in range(self.tables):
-                planes = np.stack([draw.standard_normal(self.bits) for draw in draws])
-                bucket = (returns @ planes > 0) @ (1 << np.arange(self.bits))
-                group = bucket + (table << self.bits)
-                yield pa.record_batch({"ticker": batch["ticker"], "group": group})
+                bucket = _sides(returns, draws, self.bits) @ (1 << np.arange(self.bits))
+                yield signed.append_column("group", pa.array(bucket + (table << self.bits)))
 
 
 def similar_tickers(
@@ -73,23 +97,26 @@ def similar_tickers(
     threshold: float = 0.7,
     min_returns: int = 60,
     recall: float = 0.99,
-    block_size: int | None = None,
+    block_size: int = 2048,
 ) -> DataFrame:
     """Pairs whose daily returns have a cosine of at least ``threshold``; a missing return is 0."""
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold and recall must lie between 0 and 1")
     moves = "exists(returns, value -> value != 0)"
-    series = materialise(return_series(bars, min_returns).where(moves))
-    tickers, longest = series.selectExpr("count(*)", "coalesce(max(size(days)), 1)").first()
-    block_size = block_size or math.ceil(_RETURNS_PER_BLOCK / longest)
-    hashing = Hashing.cheapest(tickers, threshold, recall, block_size)
-    compare = partial(_similar_in_tile, threshold=threshold)
-    if hashing.bits == 0:
-        market = series.selectExpr("*", "0L AS group", f"ceil({tickers} / {block_size}) AS blocks")
-        return compare_in_tiles(market, compare, _PAIRS)
-    buckets = with_blocks(series, hashing.buckets(series), block_size)
-    pairs = compare_in_tiles(buckets, compare, _PAIRS)
-    return aggregate(pairs, ["ticker_a", "ticker_b"], cosine="max(cosine)")
+    series = saved(return_series(bars, min_returns).where(moves), "return-series")
+    hashing = Hashing.cheapest(series.count(), threshold, recall, block_size)
+    pairs = compare_in_tiles(
+        hashing.buckets(series),
+        "size(signature)",
+        block_size,
+        hashing.candidates,
+        "ticker_a STRING, ticker_b STRING",
+    ).distinct()
+    for end in "ab":
+        named = series.toDF(*(f"{name}_{end}" for name in series.columns))
+        pairs = lookup(pairs, named, [f"ticker_{end}"], "inner")
+    measured = pairs.mapInArrow(_cosines, "ticker_a STRING, ticker_b STRING, cosine DOUBLE")
+    return measured.where(measured["cosine"] >= threshold)
 
 
 def _same_side(cosine: float) -> float:
@@ -97,20 +124,17 @@ def _same_side(cosine: float) -> float:
     return 1 - math.acos(cosine) / math.pi
 
 
-def _similar_in_tile(tile: Tile, threshold: float) -> pa.Table:
-    returns = np.nan_to_num(tile.returns)
-    directions = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-    right = directions[tile.right].T
+def _sides(returns: np.ndarray, draws: list[np.random.Generator], planes: int) -> np.ndarray:
+    return returns @ np.stack([draw.standard_normal(planes) for draw in draws]) > 0
 
-    def pairs(left: np.ndarray) -> pa.Table:
-        cosines = directions[left] @ right
-        close = cosines >= threshold
-        if tile.is_diagonal:
-            close &= left[:, None] < tile.right
-        rows, columns = np.nonzero(close)
-        ends = np.sort([left[rows], tile.right[columns]], axis=0)
-        found = [*map(tile.tickers.take, ends), cosines[rows, columns].clip(max=1)]
-        return pa.table(found, ["ticker_a", "ticker_b", "cosine"])
 
-    stripes = np.array_split(tile.left, len(tile.left) // _ROWS_PER_PRODUCT + 1)
-    return pa.concat_tables(map(pairs, stripes))
+def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        both = {
+            name: pa.chunked_array([batch[f"{name}_a"], batch[f"{name}_b"]])
+            for name in ("days", "returns")
+        }
+        returns = np.nan_to_num(to_matrix(pa.table(both))[1], copy=False)
+        one, other = np.split(returns / np.linalg.norm(returns, axis=1, keepdims=True), 2)
+        cosines = pa.array((one * other).sum(axis=1).clip(max=1))
+        yield batch.select(["ticker_a", "ticker_b"]).append_column("cosine", cosines)

@@ -1,12 +1,14 @@
-"""Comparing the return series of a group of tickers without ever listing its pairs.
+"""Comparing the tickers of a group without ever listing its pairs.
 
-A group is dealt into blocks of bounded size, and each task gets one tile: a pair of blocks. It
-compares them by matrix products and returns only what it finds. A group of any size thus spreads
-over many tasks of the same size, at the price of sending a series once per block of its group.
+A group is dealt into blocks of bounded size, each packed into one row. A tile is a pair of blocks,
+which a task compares by matrix products, returning only what it finds. Each block is written to the
+shuffle once. Adaptive execution cuts a large group on both sides of the join that pairs the blocks,
+so that it spreads over many tasks, each of which fetches just its own blocks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlens.operators.indicators import daily_return, with_indicators
-from marketlens.operators.keyed import aggregate, lookup
+from marketlens.operators.keyed import aggregate, lookup, shared
+from marketlens.session import changed_settings
+from marketlens.sources.scratch import saved
+
+# Blocks of long series hold fewer tickers, so that a block stays at about 12 MB.
+_VALUES_PER_BLOCK = 1_000_000
+_SPLIT_LARGE_GROUPS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
@@ -42,62 +56,68 @@ def to_matrix(series: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray
     return days, matrix
 
 
-@dataclass(frozen=True)
+@dataclass
 class Tile:
     """Two blocks of one group. ``left`` and ``right`` are row numbers, the same for a lone block.
 
-    Rows are in ticker order, so comparing row numbers compares tickers.
+    ``rows`` are in ticker order, so comparing row numbers compares tickers.
     """
 
     group: pa.Scalar
-    tickers: pa.ChunkedArray
-    returns: np.ndarray
+    rows: pa.Table
     left: np.ndarray
     right: np.ndarray
 
     @property
+    def tickers(self) -> pa.ChunkedArray:
+        return self.rows["ticker"]
+
+    @cached_property
     def is_diagonal(self) -> bool:
         return np.array_equal(self.left, self.right)
 
 
-def with_blocks(series: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
-    """Each series once per ``group`` that its ticker is in, with that group's number of ``blocks``.
+def compare_in_tiles(
+    members: DataFrame, width: str, block_size: int, compare: Callable[[Tile], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``compare`` to tiles in which any two tickers of a ``group`` meet exactly once.
 
-    A group of one has nothing to compare and is left out.
+    A member has a ``ticker`` and ``width`` values in its other columns. A block has about
+    ``block_size`` members at most.
     """
-    sizes = aggregate(groups, ["group"], members="count(*)").where("members > 1")
-    dealt = lookup(groups, sizes, ["group"], "inner").selectExpr(
-        "ticker", "group", f"ceil(members / {block_size}) AS blocks"
-    )
-    return series.join(dealt, "ticker")
 
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [compare(_tile(*blocks)) for blocks in zip(*batch.columns)]
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-def compare_in_tiles(
-    series: DataFrame, compare: Callable[[Tile], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``compare`` to tiles in which any two tickers of a group meet exactly once.
+    with changed_settings(members.sparkSession, _SPLIT_LARGE_GROUPS):
+        return saved(block_pairs(members, width, block_size).mapInArrow(compare_all, schema), "tiles")
 
-    ``series`` has the columns of :func:`with_blocks`.
-    """
-    tiles = (
-        series.selectExpr("*", "pmod(xxhash64(ticker), blocks) AS block")
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS partner")
-        .selectExpr(
-            "group",
-            "least(block, partner) AS left_block",
-            "greatest(block, partner) AS right_block",
-            "block",
-            "ticker",
-            "days",
-            "returns",
-        )
+
+def block_pairs(members: DataFrame, width: str, block_size: int) -> DataFrame:
+    """Each group's packed blocks two by two; the second is null where one meets itself."""
+    members = shared(members)
+    count = f"ceil(greatest(count(*) / {block_size}, sum({width}) / {_VALUES_PER_BLOCK}))"
+    sizes = aggregate(members, ["group"], blocks=count, size="count(*)").where("size > 1")
+    dealt = lookup(members, sizes, ["group"], "inner").selectExpr(
+        "group",
+        "pmod(xxhash64(ticker), blocks) AS block",
+        f"struct({', '.join(members.drop('group').columns)}) AS member",
+    )
+    blocks = shared(aggregate(dealt, ["group", "block"], members="collect_list(member)"))
+    return (
+        blocks.alias("one")
+        .join(blocks.alias("other").hint("merge"), "group")
+        .where("one.block <= other.block")
+        .selectExpr("group", "one.members", "IF(one.block < other.block, other.members, NULL) others")
     )
 
-    def compare_tile(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        group, *pair = key
-        rows = rows.sort_by("ticker")
-        left, right = (np.flatnonzero(rows["block"].to_numpy() == block.as_py()) for block in pair)
-        _, returns = to_matrix(rows)
-        return compare(Tile(group, rows["ticker"], returns, left, right))
 
-    return tiles.groupBy("group", "left_block", "right_block").applyInArrow(compare_tile, schema)
+def _tile(group: pa.Scalar, members: pa.ListScalar, others: pa.ListScalar) -> Tile:
+    blocks = [block.values for block in (members, others) if block.is_valid]
+    rows = pa.Table.from_struct_array(pa.concat_arrays(blocks))
+    order = pc.sort_indices(rows["ticker"]).to_numpy()
+    left = np.flatnonzero(order < len(members))
+    right = np.flatnonzero(order >= len(members)) if others.is_valid else left
+    return Tile(group, rows.take(order), left, right)

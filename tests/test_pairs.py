@@ -102,9 +102,11 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     assert tuples(found) == sorted(leaves)
 
 
-@pytest.mark.parametrize(("block_size", "least_recall"), [(None, 1.0), (40, 1.0), (4, 0.95)])
-def test_similar_pairs_are_true_and_nearly_all_found(spark, tmp_path, block_size, least_recall):
-    closes = families(count=60, size=4, days=90, noise=0.6).assign(flat=5.0)
+@pytest.mark.parametrize("block_size", [None, 16])
+def test_similar_pairs_are_true_and_nearly_all_found(spark, tmp_path, block_size):
+    closes = families(count=60, size=4, days=90, noise=0.6)
+    hot_bucket = pd.DataFrame({f"copy{number}": closes["f00s0"] for number in range(120)})
+    closes = closes.join(hot_bucket).assign(flat=5.0)
     vectors = returns_of(closes).drop(columns="flat").fillna(0)
     vectors /= np.linalg.norm(vectors, axis=0)
     cosines = (vectors.T @ vectors).stack()
@@ -114,9 +116,10 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, tmp_path, block_size
         write_closes(spark, closes, str(tmp_path))
         found = queries.similar_tickers(spark, str(tmp_path)).collect()
     else:
-        assert (Hashing.cheapest(240, 0.7, 0.99, block_size).bits > 0) == (least_recall < 1)
         found = similar_tickers(bars_from(spark, closes), block_size=block_size).collect()
-    assert len(found) == len({row[:2] for row in found}) >= least_recall * len(true) > 100
+    pairs, hard = {row[:2] for row in found}, {pair for pair in true if "copy" not in pair[0]}
+    assert len(found) == len(pairs) >= 0.95 * len(true)
+    assert len(pairs & hard) >= 0.97 * len(hard) > 100
     assert_close([row.cosine for row in found], [true[row[:2]] for row in found])
 
 
@@ -126,4 +129,4 @@ def test_hashing_keeps_its_recall_while_buckets_stay_small():
     for tickers, setting in settings.items():
         collision = (1 - np.arccos(0.7) / np.pi) ** setting.bits
         assert 1 - (1 - collision) ** setting.tables >= 0.99
-        assert tickers / 2**setting.bits <= 2048
+        assert setting.bits > 0 and tickers / 2**setting.bits <= 2048

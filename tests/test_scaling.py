@@ -8,6 +8,7 @@ import pytest
 from marketlens import workspace
 from marketlens.operators.relative import with_sector_close
 from marketlens.operators.snapshots import snapshot
+from marketlens.operators.tiles import block_pairs
 from marketlens.plans import indicators, market, reports, signals, valuation
 from marketlens.plans.inputs import Market
 from marketlens.session import changed_settings
@@ -83,6 +84,22 @@ def test_a_hot_sector_day_is_split_when_the_index_is_too_large_to_broadcast(spar
         assert "skew=true" in plan_of(with_sector_close(bars, members), run=True)
 
 
+def test_the_blocks_of_a_large_group_are_shuffled_once_and_paired_in_many_tasks(spark, plan_of):
+    members = spark.range(0, 4000, numPartitions=4).selectExpr("id AS ticker", "id DIV 3999 AS group")
+    small_tasks = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with changed_settings(spark, small_tasks):
+        pairs = block_pairs(members, "1", block_size=200)
+        tasks = pairs.selectExpr("spark_partition_id()", "size(members)", "size(others)")
+        plan = plan_of(tasks, run=True)
+    assert "skew=true" in plan and re.search(r"ReusedExchange \[group#\w+, block#\w+, members", plan)
+    assert len(tasks.collect()) == 20 * 21 / 2 and len({row[0] for row in tasks.collect()}) > 8
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
