@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame
 
 from marketlens.workspace import materialise
 
-_ATTEMPTS = 8
-_MAX_ITERATIONS = 200
 
+class ClusteringError(RuntimeError):
+    """K-means found no settled clustering that uses every cluster."""
 
-def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int) -> DataFrame:
+
+def with_clusters(
+    rows: DataFrame,
+    features: Sequence[str],
+    clusters: int,
+    attempts: int = 8,
+    max_iterations: int = 500,
+) -> DataFrame:
     """Append ``cluster_no``, from 0. Features count equally, and a constant one not at all.
 
-    Random seeding can leave a cluster empty. It is then repeated, unless there are too few
-    distinct points to fill them all.
+    All clusters are used if there are enough distinct points. A run that leaves one empty, or whose
+    centres still move after ``max_iterations``, is seeded anew; after ``attempts`` that is an error.
     """
     points = materialise(rows)
     distinct = points.select(*features).distinct().count()
@@ -28,10 +35,11 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int) -> Da
 
     wanted = min(clusters, distinct)
     k_means = KMeans(
-        k=wanted, featuresCol="point", predictionCol="cluster_no", maxIter=_MAX_ITERATIONS
+        k=wanted, featuresCol="point", predictionCol="cluster_no", maxIter=max_iterations
     )
-    for seed in range(_ATTEMPTS):
+    for seed in range(attempts):
         model = k_means.setSeed(seed).fit(scaled)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(scaled).drop("raw_point", "point")
+        has_settled = model.summary.numIter < max_iterations
+        if has_settled and sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+            return model.transform(scaled).drop("raw_point", "point")
+    raise ClusteringError(f"none of {attempts} runs settled on {wanted} clusters")

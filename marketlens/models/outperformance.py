@@ -3,18 +3,18 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.literals import double
+from marketlens.functions.literals import day, double
 from marketlens.functions.numeric import above, growth, ratio
 from marketlens.functions.timeline import Formulas, Timeline
 from marketlens.models.holdout import Forecast, publish, score_with_saved_model, split_examples
 from marketlens.operators.indicators import returns
 from marketlens.operators.keyed import aggregate
 from marketlens.operators.metrics import Yardsticks, radar
-from marketlens.operators.ranking import with_positions
 from marketlens.operators.relative import relative_strength
 from marketlens.schemas import BAR_KEY
 
@@ -33,9 +33,10 @@ _FEATURES = {
     "rsi_lead": ("rsi14 - 50", 40),
     "volume_lead": ("volumeratio20 - 1", 1),
 }
-# Most features measure the same faint momentum. A strong penalty averages them, where a weak one
-# would play them off against each other.
-_PENALTY = 0.5
+# The ridge penalties to choose from, strongest first, and the share of the training period's
+# days, at its end, on which they are tried.
+_PENALTIES = (1.0, 0.1, 0.01)
+_VALIDATION_SHARE = 0.25
 
 
 def predict_outperformance(
@@ -43,8 +44,9 @@ def predict_outperformance(
 ) -> Forecast:
     """Fit a logistic regression to the bars before ``split`` and score those from it on.
 
-    The quality is set against two baselines: ranking by today's strength, and always predicting
-    the training share. That share is also the prediction if training holds only one outcome.
+    Its penalty is chosen within the training period. The quality is set against two baselines:
+    ranking by today's strength, and always predicting the training share. That share is also the
+    prediction if training holds only one outcome.
     """
     metrics = radar(bars, yardsticks, extras=[returns, _outcome])
     examples = metrics.where("reltobenchmark20d IS NOT NULL").selectExpr(
@@ -58,11 +60,9 @@ def predict_outperformance(
         ),
     )
     training, held_out = split_examples(examples, list(_FEATURES), "outcome", split)
-    share, has_both_outcomes = training.selectExpr(
-        "coalesce(avg(outcome), 0.5D)", "min(outcome) < max(outcome)"
-    ).first()
-    if has_both_outcomes:
-        regression = LogisticRegression(labelCol="outcome", regParam=_PENALTY, tol=1e-4)
+    (share,) = training.selectExpr("coalesce(avg(outcome), 0.5D)").first()
+    if 0 < share < 1 and not training.isEmpty():
+        regression = _regression(_best_penalty(training))
         scored, model_path = score_with_saved_model(regression, training, held_out, output)
         chance = vector_to_array("probability")[1]
     else:
@@ -80,31 +80,47 @@ def _outcome(line: Timeline) -> Formulas:
     }
 
 
-def _quality(measured: DataFrame, share: float) -> dict[str, float | None]:
-    def log_loss(chance: str) -> str:
-        return f"-avg(ln(greatest(IF(outcome = 1, {chance}, 1 - {chance}), 1e-15)))"
+def _regression(penalty: float) -> LogisticRegression:
+    return LogisticRegression(labelCol="outcome", regParam=penalty, tol=1e-4)
+
+
+def _best_penalty(training: DataFrame) -> float:
+    """The strongest penalty whose log loss on the last training days is as good as any.
+
+    The outcomes of one stock overlap in time, so a weaker penalty must do better by a standard
+    error across stocks, not across bars.
+    """
+    first, last = training.selectExpr("min(trade_date)", "max(trade_date)").first()
+    cut = day(last - (last - first) * _VALIDATION_SHARE)
+    earlier, later = training.where(f"outcome_date < {cut}"), training.where(f"trade_date >= {cut}")
+    if earlier.select("outcome").distinct().count() < 2:
+        return _PENALTIES[0]
+    for place, penalty in enumerate(_PENALTIES):
+        scored = _regression(penalty).fit(earlier).transform(later)
+        chances = scored.withColumn("chance", vector_to_array("probability")[1])
+        later = chances.selectExpr(*later.columns, f"{_log_loss('chance')} AS loss{place}")
+    places = range(len(_PENALTIES))
+    gains = aggregate(later, ["ticker"], **{f"gain{n}": f"sum(loss0 - loss{n})" for n in places})
+    assured = gains.selectExpr(
+        *(f"coalesce(avg(gain{n}) - stddev(gain{n}) / sqrt(count(*)), 0)" for n in places)
+    ).first()
+    return _PENALTIES[assured.index(max(assured))]
 
-    losses = measured.selectExpr(
+
+def _log_loss(chance: str) -> str:
+    return f"-ln(greatest(IF(outcome = 1, {chance}, 1 - {chance}), 1e-15))"
+
+
+def _quality(measured: DataFrame, share: float) -> dict[str, float | None]:
+    """The areas are exact, ties counting half: Spark sorts the distinct scores into ranges."""
+    quality = measured.selectExpr(
         "double(count(*)) AS measured_rows",
-        f"{log_loss('probability')} AS log_loss",
-        f"{log_loss(double(share))} AS baseline_log_loss",
-    )
-    rankings = {"roc_area": "probability", "baseline_roc_area": "reltobenchmark20d"}
-    return losses.first().asDict() | _roc_areas(measured, rankings)
-
-
-def _roc_areas(measured: DataFrame, rankings: dict[str, str]) -> dict[str, float | None]:
-    """Each ranking's exact chance of putting a winner above a loser, ties counting half."""
-    stacked = ", ".join(f"'{name}', {column}" for name, column in rankings.items())
-    cells = aggregate(
-        measured.selectExpr("outcome", f"stack({len(rankings)}, {stacked}) AS (ranking, score)"),
-        ["ranking", "score"],
-        winners="sum(outcome)",
-        losers="sum(1 - outcome)",
-    )
-    areas = aggregate(
-        with_positions(cells, ["ranking"], "score", "losers"),
-        ["ranking"],
-        area=ratio("sum(winners * (smaller + equal / 2))", "sum(winners * double(total))"),
-    )
-    return dict.fromkeys(rankings) | dict(areas.collect())
+        f"avg({_log_loss('probability')}) AS log_loss",
+        f"avg({_log_loss(double(share))}) AS baseline_log_loss",
+        "min(outcome) < max(outcome) AS has_both_outcomes",
+    ).first().asDict()
+    has_area = quality.pop("has_both_outcomes")
+    for name, score in {"roc_area": "probability", "baseline_roc_area": "reltobenchmark20d"}.items():
+        area = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="outcome", numBins=0)
+        quality[name] = area.evaluate(measured) if has_area else None
+    return quality

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from marketlens.models import holdout, market_factor, regimes, styles
-from marketlens.models.clustering import with_clusters
+from marketlens.models.clustering import ClusteringError, with_clusters
 from marketlens.models.outperformance import predict_outperformance
 from marketlens.models.volatility import forecast_volatility
 from marketlens.operators.indicators import forward_returns
@@ -89,6 +89,12 @@ def test_as_many_clusters_as_distinct_points_allow(spark, values):
     assert labels == set(range(len(set(values))))
 
 
+def test_a_clustering_that_has_not_settled_is_an_error(spark):
+    rows = spark.range(500).selectExpr("sin(id) AS x", "cos(3 * id) AS y")
+    with pytest.raises(ClusteringError):
+        with_clusters(rows, ["x", "y"], 5, attempts=2, max_iterations=2)
+
+
 def test_the_volatility_forecast_beats_its_baseline_without_looking_ahead(spark, tmp_path, market):
     forecast = forecast_volatility(market.bars(), HOLDOUT_START, str(tmp_path))
     rows = in_pandas(forecast.rows)
