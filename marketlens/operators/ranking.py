@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from marketlens.operators.keyed import aggregate, shared
+from marketlens.workspace import materialise
 
 # Bands are under 1% wide, so all doubles together fall into fewer than 200,000 of them.
 _BANDS_PER_E_FOLD = 128
@@ -36,6 +37,19 @@ def with_positions(cells: DataFrame, group: Sequence[str], value: str, weight: s
     )
 
 
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """Append each row's number, from 1, in the order of all columns."""
+    ranges = rows.orderBy(*rows.columns).selectExpr(
+        "*", "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
+    )
+    ranges = materialise(ranges)
+    # One row per partition, which bounds this window.
+    shifts = aggregate(ranges, ["part"], size="count(*)", last="max(place)").selectExpr(
+        "part", "sum(size) OVER (ORDER BY part) - last AS shift"
+    )
+    return ranges.join(shifts, "part").selectExpr(*rows.columns, f"place + shift AS {name}")
+
+
 def descending_ranks(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """For each group and distinct value, 1 plus the number of its rows with a greater value."""
     cells = aggregate(rows, [*group, value], row_count="count(*)")

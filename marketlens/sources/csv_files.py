@@ -6,6 +6,9 @@ each line carries the positions that its own file's header gives the wanted colu
 A byte-order mark is ignored, lines end at LF or CRLF, and blank lines are skipped. Commas separate
 cells except inside double quotes, where a doubled quote is one quote. An absent column and a
 missing or empty cell give null. ``row_no`` counts a file's data lines from 1.
+
+With ``multiline``, a line end inside quotes belongs to its cell. A record that spans lines must then
+be quoted properly, or a stray quote could swallow its neighbours; anything else is an error.
 """
 
 from collections.abc import Mapping
@@ -13,7 +16,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.literals import string
-from marketlens.sources.tables import small_table
+from marketlens.operators.keyed import aggregate
+from marketlens.operators.ranking import with_row_numbers
+from marketlens.workspace import materialise
 
 _BYTE_ORDER_MARK = string("^\N{ZERO WIDTH NO-BREAK SPACE}")
 _LINE_END = string(r"\r?\n")
@@ -21,21 +26,29 @@ _TRAILING_CR = string(r"\r\z")
 _NOT_BLANK = string(r"\P{IsWhite_Space}")
 _CELL = string(r',((?:[^,"]++|"[^"]*+"?+)*+)')
 _QUOTED = string(r'"((?:[^"]++|"")*+)"?+')
+_RECORD = string(r'(?:[^"\n]++|"[^"]*+"?+)++')
+_WELL_QUOTED = string(r'\A(?:,(?:"(?:[^"]++|"")*+"|[^,"]*+))++\z')
 
+_SPLIT = ["file_name", "split_start"]
+_IN_SPLIT = "PARTITION BY file_name, split_start"
+_IN_FILE = "PARTITION BY file_name ORDER BY split_start"
 _LINES_PER_CHUNK = 1000
 
 
-def cells_of_texts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+def cells_of_texts(
+    files: DataFrame, headers: Mapping[str, str], multiline: bool = False
+) -> DataFrame:
     """The data lines of files held as ``file_id``, ``file_name`` and ``csv_text``.
 
     ``headers`` maps each wanted header to the text column it becomes. Lines are dealt out in
     chunks before they are taken apart, so one huge file keeps many tasks busy.
     """
     text = f"regexp_replace(csv_text, {_BYTE_ORDER_MARK}, '')"
+    pieces = f"split({text}, {_LINE_END})"
+    if multiline:
+        pieces = f"transform(regexp_extract_all({text}, {_RECORD}, 0), line -> {_whole('line')})"
     lines = files.selectExpr(
-        "file_id",
-        "file_name",
-        f"filter(split({text}, {_LINE_END}), line -> line RLIKE {_NOT_BLANK}) AS lines",
+        "file_id", "file_name", f"filter({pieces}, line -> line RLIKE {_NOT_BLANK}) AS lines"
     )
     chunks = f"""IF(size(lines) > 1, transform(
         sequence(1, size(lines) - 1, {_LINES_PER_CHUNK}),
@@ -51,53 +64,71 @@ def cells_of_texts(files: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return _bind(numbered, headers)
 
 
-def cells_of_folder(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    """Like :func:`cells_of_texts` for a file or folder; ``file_id`` counts the files by path.
+def cells_of_folder(
+    spark: SparkSession, path: str, headers: Mapping[str, str], multiline: bool = False
+) -> DataFrame:
+    """Like :func:`cells_of_texts` for a file or folder; ``file_id`` counts those with text by path.
 
     A large file is read in splits, whose lines are numbered apart and then offset by their counts.
     """
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    paths = enumerate(sorted(text.inputFiles()), 1)
-    files = small_table(spark, paths, "file_id BIGINT, path STRING").selectExpr(
-        "file_id", f"{_file_name('path')} AS file_name"
-    )
-    split = ["file_name", "split_start"]
-    lines = (
-        text.where(f"value RLIKE {_NOT_BLANK}")
-        .selectExpr(
-            f"{_file_name('_metadata.file_path')} AS file_name",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-            f"regexp_replace(value, {_TRAILING_CR}, '') AS line",
-        )
-        .repartition(*split)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS place",
+        "value AS line",
     )
-    in_split = "PARTITION BY file_name, split_start"
-    counted = lines.selectExpr(
-        *split,
-        "line",
-        f"row_number() OVER ({in_split} ORDER BY place) AS place",
-        f"count(*) OVER ({in_split}) AS line_count",
+    if multiline:
+        lines = _records(lines)
+    lines = lines.where(f"line RLIKE {_NOT_BLANK}").selectExpr(
+        *_SPLIT, "place", f"{_whole('line')} AS line"
     )
-    in_file = "PARTITION BY file_name ORDER BY split_start"
-    splits = (
-        counted.where("place = 1")
-        .join(files, "file_name", "left")
+    splits = materialise(
+        aggregate(lines, _SPLIT, line_count="count(*)", first_line="min_by(line, place)")
         .selectExpr(
-            *split,
-            "coalesce(file_id, raise_error('unlisted file ' || file_name)) AS file_id",
-            f"sum(line_count) OVER ({in_file}) - line_count AS lines_before",
-            f"first(line) OVER ({in_file}) AS header",
+            *_SPLIT,
+            f"sum(line_count) OVER ({_IN_FILE}) - line_count AS lines_before",
+            f"first(first_line) OVER ({_IN_FILE}) AS header",
         )
         .selectExpr("* EXCEPT (header)", f"{_positions('header', headers)} AS positions")
     )
-    numbered = counted.join(splits, split).selectExpr("*", "lines_before + place - 1 AS row_no")
+    files = with_row_numbers(splits.where("lines_before = 0").select("file_name"), "file_id")
+    numbered = lines.join(splits.join(files, "file_name"), _SPLIT).selectExpr(
+        "*", f"lines_before + row_number() OVER ({_IN_SPLIT} ORDER BY place) - 1 AS row_no"
+    )
     return _bind(numbered.where("row_no > 0"), headers)
 
 
-def _file_name(uri: str) -> str:
-    """Spark's file listing and its scans spell an empty authority differently."""
-    return f"replace({uri}, ':///', ':/')"
+def _records(lines: DataFrame) -> DataFrame:
+    """Join each line to the next while the file's quotes so far are odd in number."""
+    quotes = """regexp_count(line, '"')"""
+    quoted = _with_running_total(lines, quotes, "quotes")
+    numbered = _with_running_total(quoted, f"int((quotes - {quotes}) % 2 = 0)", "record_no")
+    parts = "sort_array(collect_list(struct(split_start, place, line)))"
+    return aggregate(numbered, ["file_name", "record_no"], parts=parts).selectExpr(
+        "file_name",
+        "parts[0].split_start AS split_start",
+        "parts[0].place AS place",
+        f"array_join(parts.line, {string('\n')}) AS line",
+    )
+
+
+def _with_running_total(lines: DataFrame, amount: str, name: str) -> DataFrame:
+    """Append the total of ``amount`` from the start of the file, summed split by split."""
+    lines = materialise(lines)
+    earlier = aggregate(lines, _SPLIT, total=f"sum({amount})").selectExpr(
+        *_SPLIT, f"sum(total) OVER ({_IN_FILE}) - total AS earlier"
+    )
+    return lines.join(earlier, _SPLIT).selectExpr(
+        *lines.columns, f"earlier + sum({amount}) OVER ({_IN_SPLIT} ORDER BY place) AS {name}"
+    )
+
+
+def _whole(record: str) -> str:
+    """A record without its last carriage return, or an error if a stray quote has stretched it."""
+    bare = f"regexp_replace({record}, {_TRAILING_CR}, '')"
+    is_broken = f"contains({record}, {string('\n')}) AND NOT (',' || {bare}) RLIKE {_WELL_QUOTED}"
+    error = f"raise_error('stray quote in ' || file_name || ' at ' || left({record}, 80))"
+    return f"IF({is_broken}, {error}, {bare})"
 
 
 def _cells(line: str) -> str:

@@ -41,8 +41,13 @@ def read_screens(spark: SparkSession, source: CsvSource) -> DataFrame:
 
 def read_ticker_list(spark: SparkSession, source: CsvSource) -> DataFrame:
     """A ticker list or sector map, all text, with ``line_no`` in reading order."""
+    return in_reading_order(read_list_records(spark, source), "line_no")
+
+
+def read_list_records(spark: SparkSession, source: CsvSource) -> DataFrame:
+    """The numbered records of lists kept in spreadsheets, whose quoted cells may span lines."""
     headers = {"Ticker": "ticker", "Name": "stock_name", "Sector": "sector"}
-    return in_reading_order(_read_cells(spark, source, headers), "line_no")
+    return _read_cells(spark, source, headers, multiline=True)
 
 
 def read_vendor_files(spark: SparkSession, source: CsvSource) -> DataFrame:
@@ -67,10 +72,12 @@ def in_reading_order(lines: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _read_cells(spark: SparkSession, source: CsvSource, headers: Mapping[str, str]) -> DataFrame:
+def _read_cells(
+    spark: SparkSession, source: CsvSource, headers: Mapping[str, str], multiline: bool = False
+) -> DataFrame:
     if isinstance(source, DataFrame):
-        return cells_of_texts(source, headers)
-    return cells_of_folder(spark, source, headers)
+        return cells_of_texts(source, headers, multiline)
+    return cells_of_folder(spark, source, headers, multiline)
 
 
 def _read_series(spark: SparkSession, source: CsvSource, layout: Layout) -> DataFrame:

@@ -1,7 +1,9 @@
 """Looking at folders on whichever file system a path names, and replacing a job's own output."""
 
+import posixpath
 import re
 import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from marketlens.sources.tables import small_table
 
 SUCCESS_MARKER = "_SUCCESS"
+SUPERSEDED = "_superseded"
+_PENDING = "_pending"
 # What Spark's writers leave in a folder, finished or not, and the checksums of those.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-|__magic)")
 
@@ -41,11 +45,15 @@ def date_in_name_order(spark: SparkSession, path: str) -> None:
         file_system.setTimes(file, (now - seconds_ago) * 1000, -1)
 
 
+def name_only_part(spark: SparkSession, path: str, name: str) -> None:
+    """Give a name to the one part file that Spark has just written into ``path``."""
+    (part,) = (entry for entry in entries(spark, path) if entry.startswith("part-"))
+    _move(spark, f"{path}/{part}", f"{path}/{name}")
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to ``path`` before, and refuses any other content."""
-    for name in entries(rows.sparkSession, path):
-        if not _WRITTEN_BY_SPARK.match(name):
-            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+    _refuse_other_content(rows.sparkSession, path)
     return (
         rows.write.mode("overwrite")
         .option("path", path)
@@ -55,7 +63,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
-    replacing(rows, path).format("parquet").save()
+    _publish(rows, path, "parquet", {})
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -67,8 +75,7 @@ def write_rows(spark: SparkSession, rows: Iterable[tuple], schema: str, path: st
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
     """Replace the table at ``path`` and return its number of rows, counted while writing."""
     written = Observation()
-    observed = rows.observe(written, F.expr("count(*) AS row_count"))
-    replacing(observed, path).format(file_format).options(**options).save()
+    _publish(rows.observe(written, F.expr("count(*) AS row_count")), path, file_format, options)
     return written.get["row_count"]
 
 
@@ -76,3 +83,35 @@ def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _publish(rows: DataFrame, path: str, file_format: str, options: dict) -> None:
+    """Write beside an earlier table, which stays readable until the new one is complete.
+
+    The earlier one is not deleted, but kept under ``_superseded`` in the same folder.
+    """
+    spark, path = rows.sparkSession, path.rstrip("/")
+    if not exists(spark, path):
+        replacing(rows, path).format(file_format).options(**options).save()
+        return
+    _refuse_other_content(spark, path)
+    parent, name = posixpath.split(path)
+    edition = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    pending = posixpath.join(parent, _PENDING, edition)
+    replacing(rows, pending).format(file_format).options(**options).save()
+    _move(spark, path, posixpath.join(parent, SUPERSEDED, edition))
+    _move(spark, pending, path)
+
+
+def _refuse_other_content(spark: SparkSession, path: str) -> None:
+    for name in entries(spark, path):
+        if not _WRITTEN_BY_SPARK.match(name):
+            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+
+
+def _move(spark: SparkSession, path: str, new_path: str) -> None:
+    (file_system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if not file_system.exists(target.getParent()):
+        file_system.mkdirs(target.getParent())
+    if not file_system.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")

@@ -5,7 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from marketlens.layouts import BENCHMARKS, DAILY_METRICS, SNAPSHOT, SNAPSHOT_TEMPLATE
 from marketlens.operators.relative import sector_members
@@ -81,6 +81,23 @@ def test_the_last_line_of_a_sector_map_wins(spark, tmp_path):
     assert tuples(sector_members(lines)) == [("01.SZ", "保险"), ("02.SZ", "白酒")]
 
 
+def test_quoted_cells_of_a_ticker_list_may_span_lines_and_splits(spark, tmp_path):
+    names = ["Acme\nHoldings", 'say "hi",\r\n\n \nbye\r', "\n", "long\n" * 900, "plain"] * 20
+    records = [(f"{number}.SH", name, "Bank") for number, name in enumerate(names)]
+    with (tmp_path / "list.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([("Ticker", "Name", "Sector"), (), *records])
+    whole_file = files_table(spark, [(tmp_path / "list.csv").read_bytes().decode()])
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        for source in (str(tmp_path), whole_file):
+            assert [row[1:] for row in tuples(csv_inputs.read_ticker_list(spark, source))] == records
+
+
+def test_a_stray_quote_in_a_ticker_list_is_an_error(spark, tmp_path):
+    path = write_files(tmp_path, ['Ticker,Name\n1.SH,5" Disks\n2.SH,Bank\n3.SH,8" Disks\n'])
+    with pytest.raises(PySparkException, match="stray quote"):
+        csv_inputs.read_ticker_list(spark, path).collect()
+
+
 def test_vendor_files_take_their_code_from_a_cell_a_folder_or_their_name(spark, tmp_path):
     (tmp_path / "code=002").mkdir()
     (tmp_path / "001.SZ.csv").write_text("收盘,振幅,日期\n9.5,1,2020-01-02\n", "utf-8")
@@ -97,9 +114,27 @@ def test_only_a_missing_path_counts_as_an_absent_input(spark, tmp_path):
         if_present(lambda: spark.read.parquet(str(tmp_path)))
 
 
-def test_layouts_have_their_widths():
-    widths = [len(set(layout.headers)) for layout in (DAILY_METRICS, SNAPSHOT, SNAPSHOT_TEMPLATE)]
-    assert widths == [65, 15, 20]
+def test_the_exports_have_their_headers_in_order():
+    assert ",".join(DAILY_METRICS.headers) == (
+        "Ticker,Date,Open,High,Low,Close,AdjClose,Volume,Turnover,MA20,MA50,MA200,EMA20,EMA50,"
+        "EMA200,BB_Middle,BB_Upper,BB_Lower,BB_Width,BB_PctB,Ichimoku_Tenkan,Ichimoku_Kijun,"
+        "Ichimoku_SenkouA,Ichimoku_SenkouB,Ichimoku_Chikou,MACD_Line,MACD_Signal,MACD_Hist,RSI14,"
+        "Stoch_K,Stoch_D,ROC_20,ADX,DI_Plus,DI_Minus,ATR14,HV20,Gap_Pct,VWAP,OBV,CMF_20,AvgVol20,"
+        "VolumeRatio20,Ret1D,Ret5D,Ret20D,RelToSector20D,RelToBenchmark20D,"
+        "GoldenCross_ShortOverLong,DeathCross_ShortUnderLong,BB_Breakout_Upper,BB_Breakdown_Lower,"
+        "MACD_AboveZero,MACD_BullCross,MACD_BearCross,RSI_BullRange,RSI_BearRange,"
+        "RSI_Divergence_Flag,ATR_Breakout_Flag,Vol_Expansion_Flag,Radar_Pass,Tech_Confirm,"
+        "Buy_Signal,Signal_Light,Radar_Score"
+    )
+    assert ",".join(SNAPSHOT_TEMPLATE.headers) == (
+        "Ticker,Name,Sector,Close,MA50,MA200,RSI14,AvgVol20,Volume,VolumeRatio20,RelToSector20D,"
+        "RelToBenchmark20D,Radar_Pass,Tech_Confirm,Buy_Signal,Suggest_Action,Signal_Light,"
+        "Radar_Score,Data_Updated_At,Status"
+    )
+    assert ",".join(SNAPSHOT.headers) == (
+        "Ticker,Close,MA50,MA200,RSI14,AvgVol20,Volume,VolumeRatio20,RelToSector20D,"
+        "RelToBenchmark20D,Radar_Pass,Tech_Confirm,Buy_Signal,Signal_Light,Radar_Score"
+    )
 
 
 def test_an_export_is_sorted_and_reads_back_unchanged(spark, tmp_path):
@@ -132,6 +167,17 @@ def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
     assert (folder / "notes.txt").read_text() == "mine"
 
 
+def test_a_failed_rewrite_leaves_the_earlier_export_readable(spark, tmp_path):
+    closes = small_table(spark, [("A", day(1), 1.0)], BENCHMARKS.schema)
+    write_export(closes, str(tmp_path), BENCHMARKS)
+    failing = spark.range(1).selectExpr(
+        "'B' AS symbol", "date(NULL) AS trade_date", "double(raise_error('stop')) AS close_price"
+    )
+    with pytest.raises(PySparkException):
+        write_export(failing, str(tmp_path), BENCHMARKS, is_sorted=True)
+    assert tuples(read_export(spark, str(tmp_path), BENCHMARKS)) == [("A", day(1), 1)]
+
+
 def test_an_unfinished_export_is_not_read(spark, tmp_path):
     folder = tmp_path / BENCHMARKS.file_name
     folder.mkdir()

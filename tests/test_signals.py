@@ -115,7 +115,9 @@ def test_the_snapshot_equals_the_last_row_of_the_daily_metrics(spark):
     yardsticks = Yardsticks(table(spark, "index_closes", [(1, "I", day(2), 9.0)]), "I", sector_map)
     rules = RadarRules(short_bars=5, long_bars=25, rsi_bars=4, volume_expansion=1)
     daily = metrics.daily_metrics(bars, yardsticks, rules, [position])
-    assert_same_rows(snapshots.snapshot(bars, yardsticks, rules), snapshots.snapshot_of(daily))
+    latest = snapshots.snapshot(bars, yardsticks, rules)
+    last_rows = daily.where("is_latest").withColumnRenamed("bar_no", "bar_count")
+    assert_same_rows(latest, last_rows.select(latest.columns))
 
 
 @pytest.mark.parametrize("absent", ["index_log", "benchmark", "sector_map"])
