@@ -14,6 +14,7 @@ from marketlens.operators.metrics import (
     RADAR_INPUTS,
     Yardsticks,
     confirmation_inputs,
+    previous_signal,
     radar_history,
     radar_inputs,
     with_strengths,
@@ -50,7 +51,7 @@ def signal_transitions(
     bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
 ) -> DataFrame:
     """Per month, how often each verdict followed each other one, and its share of the former."""
-    steps = radar_history(bars, yardsticks, _previous_signal, rules).selectExpr(
+    steps = radar_history(bars, yardsticks, previous_signal, rules).selectExpr(
         "trunc(trade_date, 'month') AS month_start", "previous_signal", "buy_signal"
     )
     counts = aggregate(
@@ -63,17 +64,6 @@ def signal_transitions(
     )
 
 
-def buy_alerts(
-    bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
-) -> DataFrame:
-    """The bars on which a ticker turns BUY, with the verdict of the bar before."""
-    return (
-        radar_history(bars, yardsticks, _previous_signal, rules)
-        .where("buy_signal = 'BUY' AND previous_signal IS DISTINCT FROM 'BUY'")
-        .selectExpr(*BAR_KEY, "previous_signal", "close_price", "radar_score")
-    )
-
-
 def returns_by_signal(verdicts: DataFrame, horizons: Sequence[int]) -> DataFrame:
     """What followed each verdict and score, given the ``forward_returns`` of each horizon."""
     later = ", ".join(f"{bars}, forward{bars}d" for bars in horizons)
@@ -201,10 +191,6 @@ def revision_impact(prices: DataFrame, yardsticks: Yardsticks) -> DataFrame:
     )
 
 
-def _previous_signal(line: Timeline) -> Formulas:
-    return {"previous_signal": line.lag("buy_signal")}
-
-
 def _spell(line: Timeline) -> Formulas:
     """When a bar's spell began, and the verdict of the spell before."""
     before = line.lag("buy_signal")

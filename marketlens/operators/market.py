@@ -9,6 +9,7 @@ from marketlens.functions.literals import double
 from marketlens.functions.numeric import above, below, finite, growth
 from marketlens.functions.timeline import Timeline
 from marketlens.operators.keyed import aggregate, lookup, with_keys
+from marketlens.operators.metrics import GAINS_BUY, LOSES_BUY
 from marketlens.operators.ranking import descending_ranks
 from marketlens.operators.signals import SIGNAL_LIGHTS
 from marketlens.schemas import BAR_KEY
@@ -16,24 +17,44 @@ from marketlens.workspace import materialise
 
 # 2**14 registers estimate a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
+_IS_CANDIDATE = "buy_signal != 'AVOID'"
+_VERDICT_COUNTS = {
+    f"{name.lower()}_count": f"count_if(buy_signal = '{name}')" for name in SIGNAL_LIGHTS
+}
 
 
 def daily_shortlist(verdicts: DataFrame, size: int = 20) -> DataFrame:
     """Each day's best BUY and WATCH bars by score, then verdict, then ticker."""
     candidates = materialise(
-        verdicts.where("buy_signal != 'AVOID'").selectExpr(*BAR_KEY, "buy_signal", "radar_score")
+        verdicts.where(_IS_CANDIDATE).selectExpr(*BAR_KEY, "buy_signal", "radar_score")
     )
-    # Spark applies a limit on a row number before the shuffle too, so no day is gathered whole.
-    place = (
-        "row_number() OVER (PARTITION BY trade_date"
-        " ORDER BY radar_score DESC, buy_signal = 'BUY' DESC, ticker)"
-    )
-    best = candidates.selectExpr(
-        "trade_date", f"{place} AS list_rank", "ticker", "buy_signal", "radar_score"
-    ).where(f"list_rank <= {size}")
     # One row per day, so the calendar bounds this broadcast.
     counts = F.broadcast(aggregate(candidates, ["trade_date"], candidate_count="count(*)"))
-    return best.join(counts, "trade_date")
+    return _best_of_each_day(candidates, size).join(counts, "trade_date")
+
+
+def daily_digest(verdicts: DataFrame, size: int = 20) -> DataFrame:
+    """Each day's verdict counts, its ``shortlist``, and the tickers that gained and lost BUY.
+
+    ``verdicts`` also carry the ``previous_signal`` of their ticker.
+    """
+    verdicts = materialise(verdicts.select(*BAR_KEY, "buy_signal", "previous_signal", "radar_score"))
+    days = aggregate(
+        verdicts,
+        ["trade_date"],
+        **_VERDICT_COUNTS,
+        new_buys=f"sort_array(collect_list(ticker) FILTER (WHERE {GAINS_BUY}))",
+        lost_buys=f"sort_array(collect_list(ticker) FILTER (WHERE {LOSES_BUY}))",
+    )
+    shortlists = aggregate(
+        _best_of_each_day(verdicts.where(_IS_CANDIDATE), size),
+        ["trade_date"],
+        best="sort_array(collect_list(struct(list_rank, ticker)))",
+    )
+    shortlist = "coalesce(best.ticker, array()) AS shortlist"
+    return days.join(shortlists, "trade_date", "left").selectExpr(
+        "trade_date", *_VERDICT_COUNTS, shortlist, "new_buys", "lost_buys"
+    )
 
 
 def market_breadth(verdicts: DataFrame) -> DataFrame:
@@ -48,7 +69,7 @@ def market_breadth(verdicts: DataFrame) -> DataFrame:
         advancers=f"count_if({above('ret1d', '0')})",
         decliners=f"count_if({below('ret1d', '0')})",
         above_ma200=f"count_if({above('close_price', 'ma200')})",
-        **{f"{name.lower()}_count": f"count_if(buy_signal = '{name}')" for name in SIGNAL_LIGHTS},
+        **_VERDICT_COUNTS,
         mean_score="avg(radar_score)",
     )
 
@@ -117,3 +138,14 @@ def active_tickers(prices: DataFrame) -> DataFrame:
         row_count="sum(row_count)",
         ticker_estimate="hll_sketch_estimate(hll_union_agg(tickers))",
     )
+
+
+def _best_of_each_day(candidates: DataFrame, size: int) -> DataFrame:
+    """Spark applies a limit on a row number before the shuffle too, so no day is gathered whole."""
+    place = (
+        "row_number() OVER (PARTITION BY trade_date"
+        " ORDER BY radar_score DESC, buy_signal = 'BUY' DESC, ticker)"
+    )
+    return candidates.selectExpr(
+        "trade_date", f"{place} AS list_rank", "ticker", "buy_signal", "radar_score"
+    ).where(f"list_rank <= {size}")

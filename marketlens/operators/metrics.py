@@ -11,7 +11,9 @@ from marketlens.functions.literals import NULL_DOUBLE, identifier
 from marketlens.functions.timeline import Formulas, Timeline
 from marketlens.layouts import METRIC_COLUMNS, STRENGTH_COLUMNS
 from marketlens.operators import indicators
+from marketlens.operators.bars import earliest_changes
 from marketlens.operators.indicators import STANDARD_INDICATORS, Indicator, only, with_indicators
+from marketlens.operators.keyed import aggregate, lookup
 from marketlens.operators.optional_indicators import OPTIONAL_COLUMNS, with_optional_indicators
 from marketlens.operators.relative import (
     relative_strength,
@@ -33,6 +35,8 @@ from marketlens.schemas import BAR_KEY
 RADAR_INPUTS = ("close_price", "volume")
 SCORED_FLAGS = tuple(asdict(STANDARD_RULES.weights))
 VERDICT_COLUMNS = ("radar_score", "buy_signal", "signal_light")
+GAINS_BUY = "buy_signal = 'BUY' AND previous_signal IS DISTINCT FROM 'BUY'"
+LOSES_BUY = "buy_signal != 'BUY' AND previous_signal = 'BUY'"
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,19 @@ class Yardsticks:
             bars = with_bench_close(bars, self.index_log, self.benchmark)
         return bars
 
+    def affected_by(self, changed_bars: DataFrame) -> DataFrame:
+        """Each ``ticker`` whose metrics these bars can change, and ``since`` which day.
+
+        A bar moves its sector's index, and with it the strength of every member.
+        """
+        changed = earliest_changes(changed_bars)
+        if "reltosector20d" not in self.levels:
+            return changed
+        members = sector_members(self.sector_map)
+        sectors = aggregate(changed.join(members, "ticker"), ["sector"], since="min(since)")
+        peers = lookup(members, sectors, ["sector"], "inner").drop("sector")
+        return peers.unionByName(changed.join(members, "ticker", "left_anti"))
+
 
 def strengths(line: Timeline, levels: Mapping[str, str], close: str = "close_price") -> Formulas:
     """Both relative strengths, each null unless ``levels`` names a column to measure it against."""
@@ -124,6 +141,19 @@ def radar(
     return with_signals(measured, rules, [*SCORED_FLAGS, *VERDICT_COLUMNS])
 
 
+def verdicts_only(
+    bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
+) -> DataFrame:
+    """Every bar's ``buy_signal`` without the score, which spares the Python step for MACD."""
+    narrow = bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
+    measured = with_strengths(narrow, yardsticks, partial(confirmation_inputs, rules=rules))
+    return with_signals(measured, rules, ["buy_signal"])
+
+
+def previous_signal(line: Timeline) -> Formulas:
+    return {"previous_signal": line.lag("buy_signal")}
+
+
 def radar_history(
     bars: DataFrame, yardsticks: Yardsticks, history: Indicator, rules: RadarRules = STANDARD_RULES
 ) -> DataFrame:
@@ -132,9 +162,7 @@ def radar_history(
     Spark forgets the partitioning after a Python step. The verdict does not need MACD, so its
     windows can run first and save the shuffle that they would cost on top of :func:`radar`.
     """
-    narrow = bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
-    measured = with_strengths(narrow, yardsticks, partial(confirmation_inputs, rules=rules))
-    verdicts = with_signals(measured, rules, ["buy_signal"])
+    verdicts = verdicts_only(bars, yardsticks, rules)
     tracked = with_indicators(verdicts, history, only(indicators.macd, "macd_line"))
     return with_signals(tracked, rules, ["radar_score"])
 
@@ -174,17 +202,26 @@ def extended_metrics(
     return _in_export_order(metrics, bars)
 
 
-def _all_metrics(
-    attached: DataFrame, yardsticks: Yardsticks, rules: RadarRules, extras: Sequence[Indicator] = ()
-) -> DataFrame:
-    measured = with_indicators(
-        attached,
+def metric_indicators(yardsticks: Yardsticks, rules: RadarRules) -> tuple[Indicator, ...]:
+    """The standard indicators, and all that the signals need besides."""
+    return (
         *STANDARD_INDICATORS,
         partial(radar_inputs, levels=yardsticks.levels, rules=rules),
         partial(range_history, rules=rules),
         macd_history,
-        *extras,
     )
+
+
+def look_back(rules: RadarRules) -> int:
+    """The earlier bars that suffice to fill every window of a bar's metrics."""
+    windows = (rules.short_bars, rules.long_bars, rules.rsi_bars, rules.volume_bars)
+    return max(*windows, *indicators.MEAN_LENGTHS, rules.range_mean_bars + indicators.RANGE_BARS)
+
+
+def _all_metrics(
+    attached: DataFrame, yardsticks: Yardsticks, rules: RadarRules, extras: Sequence[Indicator] = ()
+) -> DataFrame:
+    measured = with_indicators(attached, *metric_indicators(yardsticks, rules), *extras)
     return with_signals(measured, rules).drop(*HISTORY_COLUMNS)
 
 

@@ -16,9 +16,9 @@ from marketlens.operators.indicators import average_range, macd
 # The verdicts from best to worst, and the light shown for each.
 SIGNAL_LIGHTS = {"BUY": "🟢", "WATCH": "🟡", "AVOID": "🔴"}
 
-_PREVIOUS_HIST = "previous_macd_hist"
+PREVIOUS_HIST = "previous_macd_hist"
 _USUAL_RANGE = "usual_atr14"
-HISTORY_COLUMNS = (_PREVIOUS_HIST, _USUAL_RANGE)
+HISTORY_COLUMNS = (PREVIOUS_HIST, _USUAL_RANGE)
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class Readings:
             "benchmark_strength": "reltobenchmark20d",
             "macd_line": "macd_line",
             "macd_signal": "macd_signal",
-            "previous_macd_hist": _PREVIOUS_HIST,
+            "previous_macd_hist": PREVIOUS_HIST,
             "average_range": "atr14",
             "usual_range": _USUAL_RANGE,
         }
@@ -106,7 +106,7 @@ class Readings:
 
 def macd_history(line: Timeline) -> Formulas:
     """Computed along with MACD, this spares :func:`with_signals` a shuffle for the crossings."""
-    return {_PREVIOUS_HIST: previous(macd(line)["macd_hist"])}
+    return {PREVIOUS_HIST: previous(macd(line)["macd_hist"])}
 
 
 def range_history(line: Timeline, rules: RadarRules = STANDARD_RULES) -> Formulas:

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries that judge the radar."""
 
-from marketlens.plans.inputs_sql import BY_TICKER, bars_by
+from marketlens.plans.inputs_sql import BARS, BENCHMARK_CLOSES, BY_TICKER, bars_by
 from marketlens.plans.signals_sql import RADAR, readings_of, verdicts_of
 
 
@@ -75,3 +75,20 @@ SELECT ticker, count(*) AS bar_count, count(*) FILTER (loads > 1) AS revised_bar
 FROM ({verdicts_of(readings_of(bars_by("load_id")))}) early
 JOIN ({RADAR}) late USING (ticker, trade_date) JOIN versions USING (ticker, trade_date)
 GROUP BY ticker"""
+
+VERDICT_BACKTEST = f"""
+WITH orders AS (
+  SELECT *, last_value(nullif(buy_signal, 'WATCH') IGNORE NULLS) OVER w AS last_order
+  FROM ({RADAR}) WHERE close_price > 0 {BY_TICKER}
+), days AS (
+  SELECT trade_date, count(r) AS held_count, coalesce(avg(r), 0) AS portfolio_return,
+         product(1 + coalesce(avg(r), 0)) OVER (ORDER BY trade_date) AS equity
+  FROM (SELECT trade_date, CASE WHEN lag(last_order, 2) OVER w = 'BUY'
+                                THEN close_price / lag(close_price) OVER w - 1 END AS r
+        FROM orders {BY_TICKER})
+  GROUP BY trade_date
+), levels AS (
+  SELECT trade_date, bench_close / first(bench_close) OVER (ORDER BY trade_date) AS bench_equity
+  FROM ({BENCHMARK_CLOSES}) SEMI JOIN ({BARS}) USING (trade_date) WHERE bench_close > 0)
+SELECT *, equity / max(equity) OVER (ORDER BY trade_date) - 1 AS drawdown
+FROM days ASOF LEFT JOIN levels USING (trade_date)"""

@@ -1,9 +1,11 @@
 """DuckDB statements for the daily metrics and the snapshots."""
 
 from marketlens.layouts import SNAPSHOT
+from marketlens.plans.hindsight_sql import RADAR_OUTCOMES
 from marketlens.plans.indicators_sql import ALL_INDICATORS, side_by_side
 from marketlens.plans.inputs_sql import BARS, LISTINGS
 from marketlens.plans.loading_sql import INGEST_EQUITY_BARS, INGEST_INDEX_BARS, UPSERT_PRICE_HISTORY
+from marketlens.plans.market_sql import DAILY_TOP_RADAR
 from marketlens.plans.signals_sql import COMPOSITE_SIGNALS, RADAR, readings_of, verdicts_of
 from marketlens.plans.strength_sql import RELATIVE_STRENGTH
 
@@ -17,12 +19,24 @@ DAILY_METRICS = side_by_side(
 )
 
 UPSERT_DAILY_METRICS = f"""
-WITH merged AS MATERIALIZED ({UPSERT_PRICE_HISTORY}), renewed AS MATERIALIZED (
-  WITH prices AS (SELECT *, 0 AS load_id FROM merged)
-  SELECT * FROM ({DAILY_METRICS})
-  WHERE ticker IN (SELECT ticker FROM merged WHERE merge_action != 'kept'))
-SELECT * FROM renewed
-UNION ALL SELECT * FROM ({DAILY_METRICS}) ANTI JOIN renewed USING (ticker, trade_date)"""
+WITH merged AS MATERIALIZED ({UPSERT_PRICE_HISTORY})
+SELECT * FROM (WITH prices AS (SELECT *, 0 AS load_id FROM merged) SELECT * FROM ({DAILY_METRICS}))"""
+
+# The figures of the archived reports, without their wording.
+DAILY_DIGEST = f"""
+WITH days AS (
+  SELECT trade_date, count(*) FILTER (buy_signal = 'BUY') AS buy_count,
+         count(*) FILTER (buy_signal = 'WATCH') AS watch_count,
+         count(*) FILTER (buy_signal = 'AVOID') AS avoid_count,
+         list(ticker ORDER BY ticker)
+           FILTER (buy_signal = 'BUY' AND previous_signal IS DISTINCT FROM 'BUY') AS gained,
+         list(ticker ORDER BY ticker) FILTER (buy_signal != 'BUY' AND previous_signal = 'BUY') AS lost
+  FROM ({RADAR_OUTCOMES}) GROUP BY trade_date
+), shortlists AS (
+  SELECT trade_date, list(ticker ORDER BY list_rank) AS best FROM ({DAILY_TOP_RADAR}) GROUP BY ALL)
+SELECT * EXCLUDE (gained, lost, best), coalesce(best, []) AS shortlist,
+       coalesce(gained, []) AS new_buys, coalesce(lost, []) AS lost_buys
+FROM days LEFT JOIN shortlists USING (trade_date)"""
 
 TICKER_SNAPSHOT = f"SELECT {_SNAPSHOT_COLUMNS} FROM ({RADAR}) {_IS_LATEST}"
 

@@ -3,34 +3,63 @@
 Each commit writes only its own rows, to a new numbered folder, and counts once Spark has marked
 that folder complete. A stopped commit is therefore invisible, and repeating a finished one does
 nothing. Readers resolve the folders by key. A table has one writer at a time.
+
+A table with a date among its keys is partitioned by month and, if ``ticker`` is a key too, by a
+bucket of tickers. Reads open, and compactions rewrite, only the partitions that concern them.
 """
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from marketlens.functions.literals import among_days, identifier
 from marketlens.operators.keyed import last_per_key, lookup
+from marketlens.session import changed_settings
 from marketlens.sources.folders import entries, is_complete, replacing
 from marketlens.sources.tables import small_table
 
 VERSION = "table_version"
 REMOVED = "is_removed"
+# Part of the layout of every stored table, so it must not change.
+TICKER_BUCKET = "pmod(hash(ticker), 8)"
 
 _CHANGES = "changes"
 _COMPACTED = "compacted"
+# For a few hundred folders, starting a Spark job to list them takes longer than the listing.
+_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
 
-Selection = Callable[[DataFrame], DataFrame]
 
+class Partition(NamedTuple):
+    month: int
+    bucket: int
 
-def on_days_of(changes: DataFrame, day: str, *others: str) -> Selection:
-    """Selects the rows that agree with one of ``changes`` in the date ``day`` and in ``others``.
 
-    The distinct dates, which the calendar bounds, become a filter that skips the other days' files.
-    """
+@dataclass(frozen=True)
+class Selection:
+    """Picks ``rows`` by their keys. All of those lie in the ``partitions`` that it accepts."""
+
+    rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    partitions: Callable[[Partition], bool] = lambda _: True
+
+
+def month_of(day: date) -> int:
+    return 100 * day.year + day.month
+
+
+def month_of_column(day: str) -> str:
+    return f"100 * year({day}) + month({day})"
+
+
+def on_days_of(changes: DataFrame, day: str, *others: str) -> Selection:
+    """The rows that agree with one of ``changes`` in the date ``day`` and in ``others``."""
+    # The calendar bounds the distinct dates.
     days = [row[day] for row in changes.select(day).distinct().collect()]
-    keys = [day, *others]
+    keys, months = [day, *others], set(map(month_of, days))
 
     def select(rows: DataFrame) -> DataFrame:
         dated = rows.where(among_days(day, days))
@@ -38,7 +67,16 @@ def on_days_of(changes: DataFrame, day: str, *others: str) -> Selection:
             return dated
         return lookup(dated, changes.select(*keys).distinct(), keys, "left_semi")
 
-    return select
+    return Selection(select, lambda partition: partition.month in months)
+
+
+def of_tickers(tickers: DataFrame) -> Selection:
+    """All rows of some tickers, in a table that is keyed by ticker and date."""
+    buckets = {bucket for (bucket,) in tickers.selectExpr(TICKER_BUCKET).distinct().collect()}
+    return Selection(
+        lambda rows: rows.join(tickers, "ticker", "left_semi"),
+        lambda partition: partition.bucket in buckets,
+    )
 
 
 class KeyedTable:
@@ -46,8 +84,8 @@ class KeyedTable:
 
     Of a key's rows the one committed last counts, or with ``newest_by`` the one with the greatest
     value in that column, whenever it came. ``newest_by=None`` says that no key is ever committed
-    twice. Every ``compact_every`` commits the resolved table is also written whole, sorted by its
-    keys, so a read never opens more folders than that.
+    twice. A partition that is spread over more than ``compact_every`` commits is also written
+    whole, so a read never opens more folders for it than that.
     """
 
     def __init__(
@@ -65,12 +103,14 @@ class KeyedTable:
         self.columns = declared.fieldNames()
         self._spark = spark
         self._stored = StructType(list(declared)).add(VERSION, "long").add(REMOVED, "boolean")
+        self._day = next((key for key in keys if declared[key].dataType == DateType()), None)
         self._newest_by = newest_by
         self._compact_every = compact_every
+        self._listed: dict[str, dict[Partition, str]] = {}
 
     def latest_version(self) -> int | None:
         """The last complete commit, None if there is none."""
-        return self._last_complete(_CHANGES, None)
+        return next(filter(self.has_version, reversed(self._numbers(_CHANGES, None))), None)
 
     def has_version(self, version: int) -> bool:
         return is_complete(self._spark, self._folder(_CHANGES, version))
@@ -91,68 +131,81 @@ class KeyedTable:
             REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}",
         )
         self._write(stamped.to(self._stored), _CHANGES, version)
-        if len(self._live_folders(version)) > self._compact_every:
-            self._write(self._resolve(version, None).orderBy(*self.keys), _COMPACTED, version)
+        live = self._live_folders(version).values()
+        if scattered := [folders for folders in live if len(folders) > self._compact_every]:
+            self._write(self._resolve(scattered, Selection()), _COMPACTED, version)
         return version
 
-    def replace_where(self, condition: str, rows: DataFrame) -> int:
-        """In one commit, make ``rows`` the only rows that meet a ``condition`` on the keys."""
-        stored = self.read(select=lambda part: part.where(condition)).select(*self.keys)
-        fresh = rows.where(condition).selectExpr("*", "true AS is_fresh")
+    def replace(self, select: Selection, rows: DataFrame) -> int:
+        """In one commit, make the selected ones of ``rows`` the table's only selected rows."""
+        stored = self.read(select=select).select(*self.keys)
+        fresh = select.rows(rows).selectExpr("*", "true AS is_fresh")
         merged = fresh.join(stored, self.keys, "full")
         return self.commit(merged.selectExpr("*", f"is_fresh IS NULL AS {REMOVED}"))
 
     def read(
-        self, as_of: int | None = None, select: Selection | None = None, versioned: bool = False
+        self, as_of: int | None = None, select: Selection = Selection(), versioned: bool = False
     ) -> DataFrame:
         """The rows as of a version, by default the latest.
 
-        ``select`` picks rows by their keys, before any shuffle. With ``versioned``, each row says
-        in ``table_version`` which commit wrote it.
+        ``select`` applies before any shuffle. With ``versioned``, each row says in
+        ``table_version`` which commit wrote it.
         """
-        rows = self._resolve(as_of, select).drop(REMOVED)
-        return rows if versioned else rows.drop(VERSION)
+        live = self._live_folders(as_of)
+        rows = self._resolve([live[each] for each in filter(select.partitions, live)], select)
+        return rows.drop(REMOVED) if versioned else rows.drop(REMOVED, VERSION)
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The rows of one commit or of all, with ``table_version`` and ``is_removed``."""
         versions = self._numbers(_CHANGES, None) if version is None else [version]
-        return self._scan(self._complete_changes(versions))
-
-    def _resolve(self, as_of: int | None, select: Selection | None) -> DataFrame:
-        def newest(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
-            if select is not None:
-                rows = select(rows).selectExpr(*map(identifier, rows.columns))
-            if self._newest_by is None or len(folders) <= 1:
-                return rows
-            return last_per_key(rows, self.keys, self._newest_by)
-
-        folders = self._live_folders(as_of)
-        if self._newest_by == VERSION and len(folders) > 1:
-            # The oldest folder is usually the bulk. It is not shuffled if the later ones are small.
-            later = newest(folders[1:])
-            rows = newest(folders[:1]).join(later, self.keys, "left_anti").unionByName(later)
+        return self._scan(self._folder(_CHANGES, each) for each in filter(self.has_version, versions))
+
+    def _resolve(self, partitions: list[list[str]], select: Selection) -> DataFrame:
+        """The current rows of some partitions, each given by its folders from the oldest on."""
+        names = list(map(identifier, self._stored.names))
+
+        def selected(part: slice) -> DataFrame:
+            folders = (folder for own in partitions for folder in own[part])
+            return select.rows(self._scan(folders)).selectExpr(*names)
+
+        if self._newest_by is None or all(len(folders) == 1 for folders in partitions):
+            rows = selected(slice(None))
+        elif self._newest_by == VERSION:
+            # The oldest folders are usually the bulk. They are not shuffled if the rest is small.
+            later = last_per_key(selected(slice(1, None)), self.keys, VERSION)
+            rows = selected(slice(1)).join(later, self.keys, "left_anti").unionByName(later)
         else:
-            rows = newest(folders)
-        return rows.where(f"NOT {REMOVED}").selectExpr(*map(identifier, self._stored.names))
-
-    def _live_folders(self, as_of: int | None) -> list[str]:
-        """The last compacted folder, if any, and the commits after it."""
-        versions = self._numbers(_CHANGES, as_of)
-        base = self._last_complete(_COMPACTED, as_of)
-        if base is None:
-            return self._complete_changes(versions)
-        later = [version for version in versions if version > base]
-        return [self._folder(_COMPACTED, base), *self._complete_changes(later)]
-
-    def _complete_changes(self, versions: list[int]) -> list[str]:
-        return [self._folder(_CHANGES, each) for each in versions if self.has_version(each)]
-
-    def _last_complete(self, kind: str, as_of: int | None) -> int | None:
-        for version in reversed(self._numbers(kind, as_of)):
-            if is_complete(self._spark, self._folder(kind, version)):
-                return version
-        return None
+            rows = last_per_key(selected(slice(None)), self.keys, self._newest_by)
+        return rows.where(f"NOT {REMOVED}").selectExpr(*names)
+
+    def _live_folders(self, as_of: int | None) -> dict[Partition, list[str]]:
+        """For each partition, its last compacted folder, if any, and the commits after that."""
+        live = defaultdict(list)
+        compactions = set(self._numbers(_COMPACTED, as_of))
+        for version in sorted(compactions.union(self._numbers(_CHANGES, as_of))):
+            for partition, folder in self._partitions(_CHANGES, version).items():
+                live[partition].append(folder)
+            if version in compactions:
+                whole = self._partitions(_COMPACTED, version)
+                live |= {partition: [folder] for partition, folder in whole.items()}
+        return live
+
+    def _partitions(self, kind: str, version: int) -> dict[Partition, str]:
+        """The subfolders of a complete folder, which never change and so are listed only once."""
+
+        def numbered(path: str) -> Iterable[tuple[int, str]]:
+            names = (name for name in entries(self._spark, path) if "=" in name)
+            return ((int(name.partition("=")[2]), f"{path}/{name}") for name in names)
+
+        folder = self._folder(kind, version)
+        if folder not in self._listed and is_complete(self._spark, folder):
+            found = {
+                Partition(month, bucket): leaf
+                for month, branch in numbered(folder)
+                for bucket, leaf in numbered(branch)
+            }
+            self._listed[folder] = found if self._day else {Partition(0, 0): folder}
+        return self._listed.get(folder, {})
 
     def _numbers(self, kind: str, as_of: int | None) -> list[int]:
         names = entries(self._spark, f"{self.path}/{kind}")
@@ -162,10 +215,19 @@ class KeyedTable:
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}/{version:08d}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
         if not folders:
             return small_table(self._spark, [], self._stored.toDDL())
-        return self._spark.read.schema(self._stored).parquet(*folders)
+        with changed_settings(self._spark, _LIST_WITHOUT_A_JOB):
+            return self._spark.read.schema(self._stored).parquet(*folders, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        replacing(rows, self._folder(kind, version)).format("parquet").save()
+        parts = Partition._fields if self._day else ()
+        if parts:
+            bucket = TICKER_BUCKET if "ticker" in self.keys else "0"
+            placed = rows.selectExpr(
+                "*", f"{month_of_column(self._day)} AS month", f"{bucket} AS bucket"
+            )
+            rows = placed.hint("rebalance", *parts).sortWithinPartitions(*parts, *self.keys)
+        replacing(rows, self._folder(kind, version)).partitionBy(*parts).format("parquet").save()

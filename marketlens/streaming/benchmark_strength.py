@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeline import Formulas, Timeline
+from marketlens.operators.bars import earliest_changes
 from marketlens.operators.indicators import with_indicators
 from marketlens.operators.relative import (
     INDEX_DAY,
@@ -13,8 +14,10 @@ from marketlens.operators.relative import (
     with_bench_close,
 )
 from marketlens.schemas import BAR_KEY
-from marketlens.sources.keyed_table import Selection, on_days_of
-from marketlens.streaming.base import BarStore, FeedJob, earliest_changes
+from marketlens.sources.keyed_table import on_days_of
+from marketlens.sources.scratch import Scratch
+from marketlens.streaming.bar_store import BarStore, RecentDays
+from marketlens.streaming.base import FeedJob
 
 _FILLED = {"filled_close": "close_price", "filled_bench_close": "bench_close"}
 
@@ -38,6 +41,7 @@ class LiveBenchmarkStrength(FeedJob):
         super().__init__(spark, folder)
         self._benchmark = benchmark
         self._bars = BarStore(spark, f"{folder}/bars", ["close_price"])
+        self._days = RecentDays(spark, f"{folder}/recent_days", STRENGTH_BARS)
         self._index = self._table(
             "index_closes",
             "symbol STRING, trade_date DATE, load_id BIGINT, close_price DOUBLE",
@@ -52,18 +56,16 @@ class LiveBenchmarkStrength(FeedJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._store(batch, batch_id)
-
-        def dated(condition: str) -> Selection:
-            return lambda rows: rows.join(changed, "ticker").where(condition)
-
-        bars = self._bars.table.read(batch_id, dated("trade_date >= since"))
-        revised = with_bench_close(bars, self._index.read(batch_id), self._benchmark)
-        lead_in = _lead_in(self.strength.read(batch_id - 1, dated("trade_date < since")))
-        measured = with_indicators(
-            revised.unionByName(lead_in, allowMissingColumns=True), benchmark_strength, _filled
-        )
-        self.strength.commit(measured.where("load_id IS NOT NULL"), batch_id)
+        with Scratch(self.spark, "batch") as scratch:
+            reach = self._days.reach(self._store(batch, batch_id), batch_id, scratch)
+            bars = self._bars.table.read(batch_id, reach.revised)
+            revised = with_bench_close(bars, self._index.read(batch_id), self._benchmark)
+            lead_in = self.strength.read(batch_id - 1, reach.lead_in).selectExpr(
+                *BAR_KEY, *(f"{name} AS {close}" for name, close in _FILLED.items())
+            )
+            stretch = revised.unionByName(lead_in, allowMissingColumns=True)
+            measured = with_indicators(stretch, benchmark_strength, _filled)
+            self.strength.commit(measured.where("load_id IS NOT NULL"), batch_id)
 
     def result(self) -> DataFrame:
         return self.strength.read().drop(*_FILLED)
@@ -73,19 +75,11 @@ class LiveBenchmarkStrength(FeedJob):
         closes = current_closes(batch.where(F.col("symbol") == self._benchmark))
         self._index.commit(closes, batch_id)
         repriced = on_days_of(self._index.changes(batch_id), "trade_date")
-        bars = self._bars.add(batch, batch_id).unionByName(
-            self._bars.table.read(batch_id - 1, repriced).drop("load_id")
-        )
-        return self._stage(earliest_changes(bars))
+        arrived = self._bars.add(batch, batch_id)
+        self._days.add(arrived, batch_id)
+        stored = self._bars.table.read(batch_id - 1, repriced).drop("load_id")
+        return earliest_changes(arrived.unionByName(stored))
 
 
 def _filled(line: Timeline) -> Formulas:
     return {name: line.filled(close) for name, close in _FILLED.items()}
-
-
-def _lead_in(published: DataFrame) -> DataFrame:
-    """Each ticker's last published rows, as bars without a ``load_id``."""
-    age = "row_number() OVER (PARTITION BY ticker ORDER BY trade_date DESC)"
-    closes = [f"{name} AS {close}" for name, close in _FILLED.items()]
-    aged = published.selectExpr(*BAR_KEY, *closes, f"{age} AS age")
-    return aged.where(f"age <= {STRENGTH_BARS}").drop("age")

@@ -1,13 +1,25 @@
 """Alerts for stocks that turn BUY, withdrawn again if corrected data undoes the signal."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.backtest import buy_alerts
-from marketlens.operators.metrics import RADAR_INPUTS, Yardsticks
-from marketlens.operators.signals import STANDARD_RULES, RadarRules
+from marketlens.operators.indicators import with_indicators
+from marketlens.operators.metrics import (
+    GAINS_BUY,
+    RADAR_INPUTS,
+    Yardsticks,
+    look_back,
+    previous_signal,
+    radar_inputs,
+)
+from marketlens.operators.signals import STANDARD_RULES, RadarRules, with_signals
 from marketlens.schemas import BAR_KEY
 from marketlens.sources.keyed_table import REMOVED, VERSION
-from marketlens.streaming.base import BarStore, FeedJob, affected_tickers
+from marketlens.sources.scratch import Scratch
+from marketlens.streaming.base import FeedJob
+from marketlens.streaming.running_bars import RunningBars
+from marketlens.streaming.running_state import with_resumed_indicators
 
 _DETAILS = "previous_signal, close_price, radar_score"
 _SCHEMA = """
@@ -16,7 +28,7 @@ _SCHEMA = """
 
 
 class BuyAlerts(FeedJob):
-    """Re-runs the radar for the sectors that a batch touches and commits what differs.
+    """Runs the radar on the days that a batch changes in each sector, and commits what differs.
 
     The standing alerts and their log are one table: the log is its history of commits. They
     therefore cannot disagree, and a replayed batch raises nothing twice.
@@ -30,18 +42,19 @@ class BuyAlerts(FeedJob):
         rules: RadarRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder)
-        self._yardsticks = yardsticks
         self._rules = rules
-        self._bars = BarStore(spark, f"{folder}/bars", RADAR_INPUTS)
+        self._inputs = partial(radar_inputs, levels=yardsticks.levels, rules=rules)
+        self._bars = RunningBars(spark, folder, RADAR_INPUTS, yardsticks, look_back(rules) + 1)
         self._alerts = self._table("alerts", _SCHEMA, BAR_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        tickers = self._stage(affected_tickers(self._bars.add(batch, batch_id), self._yardsticks))
-        due = buy_alerts(self._bars.histories(tickers, batch_id), self._yardsticks, self._rules)
-        standing = self._alerts.read(
-            batch_id - 1, lambda alerts: alerts.join(tickers, "ticker", "left_semi")
-        )
-        self._alerts.commit(_differences(standing, due), batch_id)
+        with Scratch(self.spark, "batch") as scratch:
+            stretch, reach = self._bars.advance(batch, batch_id, scratch)
+            measured = with_resumed_indicators(stretch, self._inputs)
+            verdicts = with_signals(measured, self._rules, ["buy_signal", "radar_score"])
+            due = with_indicators(verdicts, previous_signal).where(f"is_revised AND {GAINS_BUY}")
+            standing = self._alerts.read(batch_id - 1, reach.revised)
+            self._alerts.commit(_differences(standing, due), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("event")

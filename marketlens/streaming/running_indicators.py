@@ -2,43 +2,37 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.functions.literals import double
-from marketlens.functions.numeric import ratio
-from marketlens.functions.smoothing import smoothing_factor
-from marketlens.operators.indicators import (
-    EMA_SPANS,
-    MACD_FAST,
-    MACD_SIGNAL,
-    MACD_SLOW,
-    TRADED_AMOUNT,
-)
-from marketlens.operators.keyed import aggregate
-from marketlens.streaming.base import BarStore, FeedJob, earliest_changes
+from marketlens.operators.bars import earliest_changes
+from marketlens.sources.keyed_table import of_tickers
+from marketlens.sources.scratch import Scratch
+from marketlens.streaming.bar_store import BarStore
+from marketlens.streaming.base import FeedJob
+from marketlens.streaming.running_state import READINGS, STATE_TYPE, final_states
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
-_AVERAGES = [f"ema{span}" for span in EMA_SPANS]
 
 
 class RunningIndicators(FeedJob):
     """Publishes the tickers that a batch touches.
 
-    A ticker's whole history is summed up in a small state, which later bars advance without reading
-    the earlier ones. Only a ticker with a late or corrected bar is folded again from its first bar.
+    Later bars advance a ticker's state without reading the earlier ones. Only a ticker with a late
+    or corrected bar is folded again from its first bar, for which only its bucket is opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._bars = BarStore(spark, f"{folder}/bars", _INPUTS)
-        self._states = self._table("states", f"ticker STRING, state {_STATE_TYPE}", ["ticker"])
+        self._states = self._table("states", f"ticker STRING, state {STATE_TYPE}", ["ticker"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived, states = self._bars.add(batch, batch_id), self._states.read(batch_id - 1)
         known = earliest_changes(arrived).join(states, "ticker")
-        revised = self._stage(known.where("since <= state.trade_date").select("ticker"))
-        bars = arrived.join(revised, "ticker", "left_anti").unionByName(
-            self._bars.histories(revised, batch_id)
-        )
-        self._states.commit(_advance(states.join(revised, "ticker", "left_anti"), bars), batch_id)
+        with Scratch(self.spark, "batch") as scratch:
+            revised = scratch.save(known.where("since <= state.trade_date").select("ticker"))
+            histories = self._bars.table.read(batch_id, of_tickers(revised)).drop("load_id")
+            bars = arrived.join(revised, "ticker", "left_anti").unionByName(histories)
+            intact = states.join(revised, "ticker", "left_anti")
+            self._states.commit(final_states(intact, bars), batch_id)
 
     def result(self) -> DataFrame:
         return _readings(self._states.read())
@@ -48,63 +42,7 @@ class RunningIndicators(FeedJob):
         return _readings(self._states.changes(batch_id))
 
 
-def _recursive_step(name: str, span: int) -> dict[str, str]:
-    alpha = smoothing_factor(span)
-    old, new = f"pow({double(1 - alpha)}, state.bars_without_close + 1)", double(alpha)
-    blended = f"({old} * state.{name} + {new} * bar.close_price) / ({old} + {new})"
-    return {name: f"coalesce({blended}, bar.close_price, state.{name})"}
-
-
-def _adjusted_step(name: str, span: int, value: str) -> dict[str, str]:
-    faded = f"coalesce(state.{name}_weight, 0) * {double(1 - smoothing_factor(span))}"
-    weight = f"({faded} + IF({value} IS NULL, 0, 1))"
-    moved = f"state.{name} + {ratio(f'{value} - state.{name}', weight)}"
-    return {name: f"coalesce({moved}, {value}, state.{name})", f"{name}_weight": weight}
-
-
-def _next_state() -> dict[str, str]:
-    """Each field of the state after one more ``bar``. Before the first bar the state is null."""
-    fields = {
-        "trade_date": "bar.trade_date",
-        "bar_count": "coalesce(state.bar_count, 0) + 1",
-        "close_price": "bar.close_price",
-        "amount": "bar.amount",
-        "total_amount": "coalesce(state.total_amount, 0) + coalesce(bar.amount, 0)",
-        "total_volume": "coalesce(state.total_volume, 0) + coalesce(bar.volume, 0)",
-        "bars_without_close": "IF(bar.close_price IS NULL, state.bars_without_close + 1, 0)",
-        **_adjusted_step("fast", MACD_FAST, "bar.close_price"),
-        **_adjusted_step("slow", MACD_SLOW, "bar.close_price"),
-    }
-    fields |= _adjusted_step("signal", MACD_SIGNAL, f"({fields['fast']} - {fields['slow']})")
-    for name, span in zip(_AVERAGES, EMA_SPANS):
-        fields |= _recursive_step(name, span)
-    return fields
-
-
-_NEXT_STATE = _next_state()
-_FIELD_TYPES = dict.fromkeys(_NEXT_STATE, "DOUBLE") | {"trade_date": "DATE", "bar_count": "BIGINT"}
-_STATE_TYPE = f"STRUCT<{', '.join(f'{name}: {kind}' for name, kind in _FIELD_TYPES.items())}>"
-
-
-def _advance(states: DataFrame, bars: DataFrame) -> DataFrame:
-    """Fold each ticker's bars, at most one a day, into its state."""
-    bar = f"struct(trade_date, close_price, volume, {TRADED_AMOUNT} AS amount)"
-    step = ", ".join(f"'{name}', {value}" for name, value in _NEXT_STATE.items())
-    return (
-        aggregate(bars, ["ticker"], bars=f"sort_array(collect_list({bar}))")
-        .join(states, "ticker", "left")
-        .selectExpr("ticker", f"reduce(bars, state, (state, bar) -> named_struct({step})) AS state")
-    )
-
-
 def _readings(states: DataFrame) -> DataFrame:
-    return states.selectExpr("ticker", "state.*").selectExpr(
-        "ticker",
-        "trade_date",
-        "bar_count",
-        "close_price",
-        *_AVERAGES,
-        "fast - slow AS macd_line",
-        "signal AS macd_signal",
-        f"IF(amount IS NULL, NULL, {ratio('total_amount', 'total_volume')}) AS vwap",
-    )
+    latest = ("state.trade_date", "state.bar_count", "state.close_price")
+    readings = (f"{value} AS {name}" for name, value in READINGS.items())
+    return states.selectExpr("ticker", *latest, *readings).drop("macd_hist")

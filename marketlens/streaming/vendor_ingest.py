@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import ingest
 from marketlens.operators.ingest import Period
 from marketlens.schemas import BAR_VALUES
-from marketlens.streaming.base import BarStore, FeedJob
+from marketlens.streaming.bar_store import BarStore
+from marketlens.streaming.base import FeedJob
 
 # A ticker's outcome only ever moves forward: from no data to loaded, and from either to rejected.
 _STAGE = "CASE WHEN reason = 'no_data' THEN 0 WHEN reason IS NULL THEN 1 ELSE 2 END"

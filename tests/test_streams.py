@@ -6,12 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from marketlens import cli
+from marketlens.functions.timeline import Timeline
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.bars import current_bars
 from marketlens.operators.indicators import exponential_averages, macd, vwap, with_indicators
 from marketlens.operators.ingest import Period
 from marketlens.operators.metrics import Yardsticks, daily_metrics
-from marketlens.plans.streams_sql import STREAM_LOAD_MONITOR
+from marketlens.plans.inputs import BENCHMARK, Market
+from marketlens.plans.streams_sql import STREAM_BUY_ALERTS, STREAM_LOAD_MONITOR
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.streaming.benchmark_strength import LiveBenchmarkStrength, merged_feed
 from marketlens.streaming.buy_alerts import BuyAlerts
@@ -168,7 +170,56 @@ def test_the_refresh_equals_a_full_run_but_rewrites_less(spark, prices, folder):
     assert job.catch_up(prices.deliver(correction)).count() == 3
     full = daily_metrics(current_bars(table(spark, "prices", [*stored, correction])), yardsticks)
     assert_same_rows(job.metrics.read(), full.select(*DAILY_METRICS.columns))
-    assert job.metrics.changes(1).count() == 2 * (11 + 26)
+    assert job.metrics.changes(1).count() == 2 * (11 + 11)
+
+
+def test_appended_late_and_corrected_bars_all_lead_to_the_batch_results(spark, tmp_path, data_dir):
+    market = Market(spark, data_dir)
+    log, index_log, yardsticks = market.table("prices"), market.table("index_closes"), market.yardsticks()
+    arrival = f"""CASE
+        WHEN ticker IN ('f00s0', 'f01s0') AND load_id > 200000 THEN 2
+        WHEN ticker = 'f06s1' AND trade_date > '{day(390)}' AND load_id % 5 = 0 THEN 2
+        WHEN trade_date > '{day(350)}' THEN 1 ELSE 0 END"""
+    refresh = MetricsRefresh(spark, f"{tmp_path}/refresh", yardsticks)
+    alerts = BuyAlerts(spark, f"{tmp_path}/alerts", yardsticks)
+    strength = LiveBenchmarkStrength(spark, f"{tmp_path}/strength", BENCHMARK)
+    for batch_id in range(3):
+        batch = log.where(f"{arrival} = {batch_id}")
+        refresh.apply(batch, batch_id)
+        alerts.apply(batch, batch_id)
+        closes = index_log.where(f"IF(load_id = 399, 2, 0) = {batch_id}")
+        strength.apply(merged_feed(batch, closes), batch_id)
+
+    full = daily_metrics(market.bars(), yardsticks)
+    assert_same_rows(refresh.metrics.read(), full.select(*DAILY_METRICS.columns))
+    assert_same_rows(strength.result(), full.select(strength.result().columns))
+    assert_same_rows(alerts.result(), run_sql(STREAM_BUY_ALERTS, data_dir))
+
+
+@pytest.mark.parametrize(
+    ("job_class", "rows_per_ticker"),
+    [(MetricsRefresh, 227), (BuyAlerts, 202), (LiveBenchmarkStrength, 21)],
+)
+def test_one_more_day_computes_a_fixed_lead_in_however_long_the_history(
+    spark, folder, monkeypatch, job_class, rows_per_ticker
+):
+    index_log = table(spark, "index_closes", [(1, "I", day(1), 9.0)])
+    sector_map = table(spark, "sector_map", [(1, "old", "s"), (2, "young", "s")])
+    against = "I" if job_class is LiveBenchmarkStrength else Yardsticks(index_log, "I", sector_map)
+    job, history = job_class(spark, folder, against), price_rows("old", [5] * 500)
+    history += price_rows("young", [7] * 500, first_load=1000)[-240:]
+    job.apply(table(spark, "prices", history).selectExpr("*", "'' AS symbol"), 0)
+
+    computed, start_timeline = set(), Timeline.__init__
+
+    def counting(line, rows, *keys):
+        computed.add(rows.count())
+        start_timeline(line, rows, *keys)
+
+    monkeypatch.setattr(Timeline, "__init__", counting)
+    one_day = [price_row(9001, "old", 501, 6), price_row(9002, "young", 501, 6)]
+    job.apply(table(spark, "prices", one_day).selectExpr("*", "'' AS symbol"), 1)
+    assert max(computed) == 2 * rows_per_ticker
 
 
 def test_the_stream_command_reads_the_logs_of_a_data_folder(spark, tmp_path, data_dir):
