@@ -60,7 +60,8 @@ def shared_phrases(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) ->
         texts,
         scratch,
     )
-    schema = f"{texts.drop('text').schema.toDDL()}, phrase binary, start int, anchor long, lead short"
+    carried = texts.drop("text").schema.toDDL()
+    schema = f"{carried}, phrase binary, start int, anchor long, lead short"
 
     def cut(bundles: pa.Table, owners: pa.Table) -> pa.Table:
         return _cut_phrases(anchoring, unbundle(bundles), owners)
@@ -118,7 +119,8 @@ def _cut_phrases(anchoring: Anchoring, records: Records, owners: pa.Table) -> pa
     else:
         words = arrays.split_words(texts)
         first = words.bounds[row] + records["start"]
-        data, starts, ends = words.data, words.starts[first], words.ends[first + records["length"] - 1]
+        last = first + records["length"] - 1
+        data, starts, ends = words.data, words.starts[first], words.ends[last]
     content = data.tobytes()
     phrases = [content[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
     carried = owners.drop_columns(["text", "bucket"]).take(row)

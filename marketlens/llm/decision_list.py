@@ -40,7 +40,8 @@ Rule = tuple[Threshold, ...]
 def first_match(rules: Sequence[Rule]) -> str:
     """SQL for the text of the first rule that holds, or null."""
     cases = [
-        f"WHEN {' AND '.join(part.sql() for part in rule)} THEN {string(' and '.join(map(str, rule)))}"
+        f"WHEN {' AND '.join(part.sql() for part in rule)}"
+        f" THEN {string(' and '.join(map(str, rule)))}"
         for rule in rules
     ]
     return f"CASE {' '.join(cases)} END" if cases else "string(NULL)"

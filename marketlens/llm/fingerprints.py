@@ -33,7 +33,7 @@ class Winnowing:
             raise ValueError("a gram has 1 to 64 tokens, and a window at least one gram")
 
     def grams(self, text: str) -> str:
-        """SQL for the hashes of all grams. A text of too few tokens is one gram, one of none has none.
+        """SQL for the hashes of all grams. A text with some tokens, but too few, is one gram.
 
         The hash is a cyclic polynomial: rolling a gram on by a token rotates it by one bit.
         """
@@ -46,15 +46,15 @@ class Winnowing:
         return let("tokens", f"transform({words}, word -> xxhash64(word))", whole)
 
     def fingerprint(self, text: str) -> str:
-        """SQL for the kept grams in order, each with its ``position`` in tokens and its ``hash``."""
+        """SQL for the kept grams in order, each with its ``position`` in tokens and ``hash``."""
         least = f"transform(grams, (hash, at) -> (hash | {_POSITION_MASK}) - at)"
         for step in doubling_steps(1, self.window):
             pairs = f"zip_with(keys, {_after('keys', step)}, (one, other) -> least(one, other))"
             least = let("keys", least, pairs)
         kept = f"array_distinct(slice({least}, 1, greatest(size(grams) - {self.window - 1}, 1)))"
         position = f"int(~key & {_POSITION_MASK})"
-        marks = f"transform({kept}, key -> struct({position} AS position, grams[{position}] AS hash))"
-        return let("grams", self.grams(text), marks)
+        mark = f"struct({position} AS position, grams[{position}] AS hash)"
+        return let("grams", self.grams(text), f"transform({kept}, key -> {mark})")
 
 
 def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
@@ -74,7 +74,8 @@ def likeness(one: str, other: str) -> str:
 
 def as_text(fingerprint: str) -> str:
     """SQL for a fingerprint as ``position:hash`` items in hexadecimal, joined by commas."""
-    return f"array_join(transform({fingerprint}, mark -> hex(mark.position) || ':' || hex(mark.hash)), ',')"
+    item = "hex(mark.position) || ':' || hex(mark.hash)"
+    return f"array_join(transform({fingerprint}, mark -> {item}), ',')"
 
 
 def _after(values: str, skipped: int) -> str:

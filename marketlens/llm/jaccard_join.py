@@ -158,7 +158,8 @@ def _ordered_sets(records: Records, owners: pa.Table, threshold: Fraction) -> pa
     row = pc.index_in(records["owner"], owners["id"]).to_numpy()
     lengths = np.bincount(row, minlength=len(owners))
     viable = lengths >= np.maximum(least_overlap(owners["size"].to_numpy(), threshold), 1)
-    row, tokens, counts = (values[viable[row]] for values in (row, records["key"], records["count"]))
+    kept = viable[row]
+    row, tokens, counts = row[kept], records["key"][kept], records["count"][kept]
     order = np.lexsort((tokens, counts, row))
     tokens, counts, lengths = tokens[order], counts[order].astype(np.int32), lengths[viable]
     starts = np.cumsum(lengths) - lengths
@@ -166,7 +167,8 @@ def _ordered_sets(records: Records, owners: pa.Table, threshold: Fraction) -> pa
     typical = (2 * counts >= median) & (counts <= 2 * median)
     family = np.minimum.reduceat(np.where(typical, tokens, np.iinfo(np.int64).max), starts)
     sets = owners.drop_columns("bucket").filter(viable)
-    return sets.append_column("shared", arrays.lists(starts, tokens)).append_column("family", [family])
+    shared = arrays.lists(starts, tokens)
+    return sets.append_column("shared", shared).append_column("family", [family])
 
 
 def _with_parts(sets: DataFrame, key: str, cell_size: int, scratch: Scratch) -> DataFrame:

@@ -11,7 +11,17 @@ from typing import NamedTuple
 
 STEM_MARK = "*"
 # Characters that are typed for letters to slip past filters.
-_LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+_LOOK_ALIKES = {
+    "0": "o",
+    "1": "il",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "7": "t",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+}
 _MOST_STATES = 50_000
 
 
@@ -50,7 +60,7 @@ class _State:
 
 
 class Lexicon:
-    """Terms to look for. One that ends in ``*`` is a stem, and matches the words that begin with it.
+    """Terms to look for. One that ends in ``*`` is a stem, which matches the words that begin so.
 
     An error is a wrong, missing, extra or swapped letter after the first; a look-alike is none.
     """
@@ -100,7 +110,9 @@ class Lexicon:
                 if node.word and not owed and errors <= allowed_errors(node.word)
             )
             stems = (node.stem for node, errors, _ in places if node.stem and not errors)
-            self._states[places] = _State(places, min(matches, default=None), min(stems, default=None))
+            self._states[places] = _State(
+                places, min(matches, default=None), min(stems, default=None)
+            )
         return self._states[places]
 
 

@@ -28,7 +28,7 @@ _ROW_KEY = f"xxhash64(doc_id, {_SOURCE_KEY}, text, text IS NULL)"
 
 @dataclass(frozen=True)
 class Recipe:
-    """The mix has ``budget`` times the corpus's words, and no document over ``max_epochs`` times."""
+    """The mix has ``budget`` times the corpus's words, and none over ``max_epochs`` times."""
 
     budget: float = 1.0
     max_epochs: int = 3
@@ -62,7 +62,7 @@ class Mix:
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: the cycle over and over, by code point and with null last."""
+    """A ``weight`` for each ``source``: the cycle over and over, by code point, null last."""
     weights = f"array({', '.join(map(double, cycle))})"
     place = "row_number() OVER (ORDER BY source NULLS LAST) - 1"
     sources = docs.select("source").distinct()
@@ -99,7 +99,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, whole, each as often as the mix takes its words to the nearest time."""
     used = mix_sources(docs, weights, recipe).usage().where("2 * taken >= size AND size > 0")
-    times = used.selectExpr("struct(doc_id, row_key) AS key", "twin", "round(taken / size) AS times")
+    times = used.selectExpr("struct(doc_id, row_key) AS key", "round(taken / size) AS times")
     by_key = aggregate(times, ["key"], times="int(sum(times))")
     rows = docs.selectExpr(f"struct(doc_id, {_ROW_KEY} AS row_key) AS key", "struct(*) AS row")
     once = aggregate(rows, ["key"], row="any_value(row)").join(by_key, "key")
@@ -125,7 +125,8 @@ def _targets(documents: DataFrame, weights: DataFrame, recipe: Recipe) -> DataFr
     """
     sizes = aggregate(documents, ["source_key"], source_size="sum(size)", row_count="count(*)")
     given = weights.selectExpr(f"{_SOURCE_KEY} AS source_key", "double(weight) AS weight")
-    weighted = sizes.join(aggregate(given, ["source_key"], weight="max(weight)"), "source_key", "left")
+    greatest = aggregate(given, ["source_key"], weight="max(weight)")
+    weighted = sizes.join(greatest, "source_key", "left")
     cap = f"{recipe.max_epochs} * source_size"
     order = f"ORDER BY try_divide({cap}, weight) NULLS LAST, source_key ROWS BETWEEN"
     capped = f"coalesce(sum({cap}) OVER ({order} UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
@@ -185,7 +186,7 @@ def _pieces(documents: DataFrame, recipe: Recipe) -> DataFrame:
         _with_offsets(copies, "draw, doc_id, row_key, twin", "size")
         .where("before < quota")
         .selectExpr("*", "least(before + size, quota) AS through")
-        .selectExpr("*", f"explode(sequence(before DIV {block}, (through - 1) DIV {block})) AS rank")
+        .selectExpr("*", f"explode(sequence(before DIV {block}, (through - 1) DIV {block})) rank")
         .selectExpr("*", f"greatest(before, rank * {block}) AS place")
         .selectExpr(
             "*",
@@ -203,7 +204,9 @@ def _with_offsets(rows: DataFrame, order: str, amount: str) -> DataFrame:
     """
     rows = shared(rows)
     bands = aggregate(rows, ["source_no", "band"], total=f"sum({amount})").selectExpr(
-        "source_no", "band", "sum(total) OVER (PARTITION BY source_no ORDER BY band) - total AS base"
+        "source_no",
+        "band",
+        "sum(total) OVER (PARTITION BY source_no ORDER BY band) - total AS base",
     )
     within = f"sum({amount}) OVER (PARTITION BY source_no, band ORDER BY {order}) - {amount}"
     return rows.join(bands, ["source_no", "band"]).selectExpr("*", f"base + {within} AS before")

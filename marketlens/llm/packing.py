@@ -14,11 +14,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlens.llm.token_ids import ID_TYPE, TextEncoder
 from marketlens.operators.keyed import aggregate
 
-_PLACED = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 _PLACED_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
     | {"ids": pa.binary(), "sequence_id": pa.int64(), "offset": pa.int64()}
@@ -98,7 +98,7 @@ def pack_documents(
             yield pa.RecordBatch.from_struct_array(pa.array(placed, _PLACED_TYPE))
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
-    return texts.mapInArrow(pack, _PLACED)
+    return texts.mapInArrow(pack, from_arrow_type(_PLACED_TYPE))
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

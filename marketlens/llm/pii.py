@@ -65,13 +65,14 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
         " || substr(text, element_at(reached, -1) + 1)"
     )
     rewritten = let("reached", _reached("ordered"), rewritten)
-    rewritten = let("pieces", array_sql.chunks("text"), let("ordered", _by_start("spans"), rewritten))
+    rewritten = let("ordered", _by_start("spans"), rewritten)
+    rewritten = let("pieces", array_sql.chunks("text"), rewritten)
     text = f"IF(size(spans) = 0, text, {rewritten})"
     return documents.unwrapped(_with_spans(docs, bootstrap), text=text)
 
 
 def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
-    """The ``confidence`` of each ``value`` that has any, from ``pattern``, ``value``, ``is_seed``."""
+    """Each trusted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``."""
     trusted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
     graph = scratch.save(edges.where("pattern IS NOT NULL").select("pattern", "value").distinct())
     for _ in range(bootstrap.passes):
@@ -80,7 +81,9 @@ def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> Dat
         )
         accepted = patterns.where(f"round(trust, 9) >= {double(bootstrap.confidence)}")
         vouched = lookup(graph, accepted, ["pattern"], "inner").select("value", "trust")
-        trusted = scratch.save(aggregate(seeds.union(vouched), ["value"], confidence="max(confidence)"))
+        trusted = scratch.save(
+            aggregate(seeds.union(vouched), ["value"], confidence="max(confidence)")
+        )
     return trusted
 
 
@@ -105,14 +108,18 @@ def _mentions(docs: DataFrame, shortest: int) -> DataFrame:
     """The seeds in each text and the candidates that overlap none, with their ``patterns``."""
     tokens = pii_rules.matches("text", DISCOVERED, _CANDIDATE)
     candidates = f"filter({tokens}, span -> length(span.value) >= {shortest})"
-    is_clear = "span.start >= reached[at] AND span.end <= coalesce(get(ordered, at + 1).start, span.end)"
-    before = array_sql.between("pieces", f"greatest(span.start - {_CONTEXT_CHARACTERS}, 0)", "span.start")
+    next_start = "coalesce(get(ordered, at + 1).start, span.end)"
+    is_clear = f"span.start >= reached[at] AND span.end <= {next_start}"
+    before = array_sql.between(
+        "pieces", f"greatest(span.start - {_CONTEXT_CHARACTERS}, 0)", "span.start"
+    )
     after = array_sql.between("pieces", "span.end", f"(span.end + {_CONTEXT_CHARACTERS})")
     in_context = (
         f"transform(filter(ordered, (span, at) -> span.kind != '{DISCOVERED}' OR {is_clear}),"
         f" span -> struct(span AS span, {_plain(before)} AS before, {_plain(after)} AS after))"
     )
-    in_context = let("pieces", array_sql.chunks("text"), let("reached", _reached("ordered"), in_context))
+    in_context = let("reached", _reached("ordered"), in_context)
+    in_context = let("pieces", array_sql.chunks("text"), in_context)
     ordered = _by_start(f"concat({pii_rules.base_spans('text')}, {candidates})")
     mentions = (
         docs.where(pii_rules.may_hold_identifier("text"))

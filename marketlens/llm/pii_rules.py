@@ -15,7 +15,7 @@ _LUHN_SUM = (
 )
 
 # Each kind's pattern, and the test that a matched ``value`` must pass. The possessive repeats and
-# the look-behinds change no match; they keep long runs from overflowing the stack or being rescanned.
+# look-behinds change no match; they keep long runs from overflowing the stack or being rescanned.
 RULES = {
     "email": (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",

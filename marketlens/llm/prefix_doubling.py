@@ -40,7 +40,7 @@ def _first_pairs(suffixes: DataFrame, packed: int, step: int, later_steps: list[
     offsets = {0}
     for later in later_steps:
         offsets |= {offset + later for offset in offsets}
-    shifted = ", ".join(f"transform(starts, start -> start + {offset})" for offset in sorted(offsets))
+    shifted = ", ".join(f"transform(starts, at -> at + {offset})" for offset in sorted(offsets))
     positions = suffixes.selectExpr(
         "id", "text", f"explode(array_distinct(concat({shifted}))) AS position"
     )
@@ -63,7 +63,8 @@ def _pairs(ranks: DataFrame, step: int) -> DataFrame:
 def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
     """Number the tied pairs in sorted order. Each is sorted once, however often it occurs."""
     tied = aggregate(pairs, _PAIR, ties="count(*)").where("ties > 1").select(_PAIR)
-    order = scratch.save(tied.orderBy(_PAIR).selectExpr("*", "monotonically_increasing_id() AS rank"))
+    numbered = tied.orderBy(_PAIR).selectExpr("*", "monotonically_increasing_id() AS rank")
+    order = scratch.save(numbered)
     ranks = scratch.save(lookup(pairs, order, _PAIR, "inner").drop(*_PAIR))
     scratch.drop(order)
     return ranks

@@ -23,7 +23,14 @@ _COUNTED_BYTES = {
     "n_capitals": string.ascii_uppercase.encode(),
     "n_digits": string.digits.encode(),
 }
-STATISTICS = ("n_words", *_COUNTED_BYTES, "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words")
+STATISTICS = (
+    "n_words",
+    *_COUNTED_BYTES,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_distinct_words",
+)
 
 # What the rules may test: each is the first statistic divided by the second, or 0.
 _RATIOS = {
@@ -48,7 +55,9 @@ class BaseChecks:
     max_repeat_percent: int = 20
 
 
-def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 50_000) -> list[Rule]:
+def learn_quality_rules(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 50_000
+) -> list[Rule]:
     """Rules that reject what ``labels`` give the ``quality`` 0, from at most ``sample_size`` ids.
 
     Labels without a document are ignored. Without examples of both kinds there are no rules.
@@ -60,7 +69,9 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, sample_size: int = 5
     return learn_rules(features, ~examples["label"].to_numpy())
 
 
-def with_quality(docs: DataFrame, rules: Sequence[Rule], base: BaseChecks = BaseChecks()) -> DataFrame:
+def with_quality(
+    docs: DataFrame, rules: Sequence[Rule], base: BaseChecks = BaseChecks()
+) -> DataFrame:
     """Append the ``STATISTICS``, ``base_failed``, the first ``rule`` that holds, and ``kept``.
 
     Null and empty texts have no words and fail the base checks. Rows are judged one by one,
@@ -70,13 +81,16 @@ def with_quality(docs: DataFrame, rules: Sequence[Rule], base: BaseChecks = Base
     return documents.unwrapped(_judged(docs, rules, base), **{name: name for name in outputs})
 
 
-def drop_low_quality(docs: DataFrame, rules: Sequence[Rule], base: BaseChecks = BaseChecks()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Sequence[Rule], base: BaseChecks = BaseChecks()
+) -> DataFrame:
     """The rows that :func:`with_quality` keeps, unchanged."""
     return _judged(docs, rules, base).where("kept").select("row.*")
 
 
 def _judged(docs: DataFrame, rules: Sequence[Rule], base: BaseChecks) -> DataFrame:
-    failed = f"n_words < {base.min_words} OR 100 * n_repeat_words > {base.max_repeat_percent} * n_words"
+    is_repetitive = f"100 * n_repeat_words > {base.max_repeat_percent} * n_words"
+    failed = f"n_words < {base.min_words} OR {is_repetitive}"
     return (
         _with_features(docs)
         .selectExpr("*", f"{failed} AS base_failed", f"{first_match(rules)} AS rule")
@@ -107,7 +121,9 @@ def _statistics(texts: pa.Array) -> pa.StructArray:
     is_new = ~pd.Index(arrays.per_owner(hashes, rows)).duplicated()
     counts = {
         "n_words": n_words,
-        **{name: histograms[:, list(chosen)].sum(axis=1) for name, chosen in _COUNTED_BYTES.items()},
+        **{
+            name: histograms[:, list(chosen)].sum(axis=1) for name, chosen in _COUNTED_BYTES.items()
+        },
         "n_lines": [len(own) for own in lines],
         "n_dup_lines": [len(own) - len(set(own)) for own in lines],
         "n_repeat_words": np.bincount(rows[_in_repeats(hashes, rows)], minlength=len(texts)),

@@ -42,7 +42,7 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document loses to runs of 35 that occur twice, and a digest of the rest."""
+    """The words that each document loses to repeated runs of 35, and a digest of the rest."""
     kept_words = f"array_join(regexp_extract_all({TEXT}, {WORD}, 0), ' ')"
     return remove_repeated_passages(read_documents(spark, data_dir), window=35).selectExpr(
         "doc_id", "n_words", "n_removed", f"sha2({kept_words}, 256) AS kept_sha256"
@@ -72,7 +72,7 @@ def pii(spark: SparkSession, data_dir: str) -> DataFrame:
     base = f"filter(spans, span -> span.kind != '{DISCOVERED}')"
     return with_pii_spans(read_documents(spark, data_dir)).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        *(f"bigint(size(filter(spans.kind, kind -> kind = '{kind}'))) n_{kind}" for kind in RULES),
         f"sha2({listed(base)}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
@@ -92,7 +92,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bytes that each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    """The bytes that each document loses to 50-byte strings seen before, and the rest's digest."""
     return remove_seen_strings(read_documents(spark, data_dir), length=50).selectExpr(
         "doc_id",
         "n_bytes",
@@ -112,7 +112,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each piece of each document in sequences of 2,048 tokens."""
-    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(), END_ID, capacity=2048)
+    docs = read_documents(spark, data_dir)
+    pieces = pack_documents(docs, tokenizer_path(), END_ID, capacity=2048)
     return pieces.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
     )

@@ -103,7 +103,7 @@ class Overlaps:
 def similar_sets(
     sets: Sequence[TokenSet], indexed: int, first_probe: int, threshold: Fraction
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set from ``first_probe`` on, with the similar ones before it among the first ``indexed``."""
+    """Each set from ``first_probe`` on, with its similar predecessors among the ``indexed``."""
     index, overlaps = SkipIndex(sets[:indexed], threshold), Overlaps(sets[:indexed])
     sizes = np.array([member.size for member in sets])
     for number in range(first_probe, len(sets)):

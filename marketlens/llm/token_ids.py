@@ -89,4 +89,5 @@ class TextEncoder:
         is_separator = ids == self._separator
         starts = np.flatnonzero(is_separator) - np.arange(len(words))
         self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays([self._word_ids, arrays.lists(starts, ids[~is_separator])])
+        by_word = arrays.lists(starts, ids[~is_separator])
+        self._word_ids = pa.concat_arrays([self._word_ids, by_word])

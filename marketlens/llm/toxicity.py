@@ -96,7 +96,8 @@ def _hits(text: str, model: ToxicityModel, lexicon: Lexicon) -> Iterator[tuple]:
             term = model.terms[match.term]
             evidence = math.log1p(term.rarity / (len(words) + _LEAST_WORDS))
             spelling = term.if_misspelled if match.errors else 1
-            context = _context_weight(text, token, bisect_right(quote_edges, token.start()) % 2 == 1)
+            is_quoted = bisect_right(quote_edges, token.start()) % 2 == 1
+            context = _context_weight(text, token, is_quoted)
             yield token[0], match.term, match.errors, evidence * spelling * context
 
 

@@ -18,6 +18,7 @@ _DERIVED = pa.struct(
     dict.fromkeys(_TEXT_FIELDS, pa.string())
     | {"digest_ok": pa.bool_(), "problem": pa.string(), "record": pa.binary()}
 )
+_STATUS_FIELDS = ("Version", "Status", "Reason")
 _RECORDS_PER_BATCH = 256
 
 
@@ -54,7 +55,7 @@ def write_archives(derived: DataFrame, path: str) -> None:
 def derive_records(records: DataFrame) -> DataFrame:
     """For each response in the binary column ``record``, a metadata and a conversion record.
 
-    Both refer to the response's id, address and date, and the conversion also to the metadata. Their
+    Both refer to the response's id, address and date, and the conversion to the metadata. Their
     own ids follow from the response, so reruns and repeated rows give the same bytes. The metadata
     is JSON with all WARC and HTTP headers, digests, the title and the links; the conversion is the
     whole visible text. ``digest_ok`` says whether the response matches the digests that it states.
@@ -119,18 +120,22 @@ def _read_payload(response: Message) -> html_text.Page | None:
     return html_text.read_page(text) if "html" in content_type else html_text.Page("", text, [], [])
 
 
-def _envelope(source: Message, response: Message, origin: dict, page: html_text.Page | None) -> dict:
+def _envelope(
+    source: Message, response: Message, origin: dict, page: html_text.Page | None
+) -> dict:
     """The metadata in the layout of WAT files."""
     http = {
-        "Response-Message": dict(zip(("Version", "Status", "Reason"), response.first_line.split(None, 2))),
+        "Response-Message": dict(zip(_STATUS_FIELDS, response.first_line.split(None, 2))),
         "Headers": response.fields,
         "Entity-Length": len(response.body),
         "Entity-Digest": origin["source_digest"],
     }
     if page:
-        http["HTML-Metadata"] = {"Head": {"Title": page.title, "Metas": page.metas}, "Links": page.links}
+        head = {"Title": page.title, "Metas": page.metas}
+        http["HTML-Metadata"] = {"Head": head, "Links": page.links}
     payload = {"Actual-Content-Length": len(source.body), "HTTP-Response-Metadata": http}
-    return {"Envelope": {"Format": "WARC", "WARC-Header-Metadata": source.fields, "Payload-Metadata": payload}}
+    parts = {"Format": "WARC", "WARC-Header-Metadata": source.fields, "Payload-Metadata": payload}
+    return {"Envelope": parts}
 
 
 def _derived_record(

@@ -99,7 +99,8 @@ def matches_digest(content: bytes, stated: str | None) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
 
 
 def decoded_payload(response: Message) -> bytes:

@@ -37,8 +37,14 @@ def words_outside_repeats(texts: list[str | None], window: int) -> list[list[str
 
 def unseen_bytes(rows: list[Document], length: int) -> list[tuple[bytes, int]]:
     """For each document, the bytes that no earlier one's strings cover, and the gaps left."""
-    contents = [(2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
-    first = {run: order for order, data in sorted(contents, reverse=True) for run in windows(data, length)}
+    contents = [
+        (2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows
+    ]
+    first = {
+        run: order
+        for order, data in sorted(contents, reverse=True)
+        for run in windows(data, length)
+    }
     results = []
     for order, data in contents:
         removed = bytearray(len(data))
@@ -109,7 +115,9 @@ def mix_targets(sizes: dict, weights: dict, epochs: int) -> dict:
     capped: dict = {}
     while True:
         free = [source for source in sizes if source not in capped]
-        level = (sum(sizes.values()) - sum(capped.values())) / sum(weights[source] for source in free)
+        level = (sum(sizes.values()) - sum(capped.values())) / sum(
+            weights[source] for source in free
+        )
         over = {s: epochs * sizes[s] for s in free if level * weights[s] > epochs * sizes[s]}
         if not over:
             return capped | {source: level * weights[source] for source in free}

@@ -37,15 +37,23 @@ def odd_corpus(seed: int = 0) -> list[Document]:
     texts = [
         *originals,
         *originals[:3],
-        *(edited(generator, generator.choice(originals[:5]), generator.randrange(1, 4)) for _ in range(40)),
-        *(prose(generator, 9) + passage[cut : 60 - cut // 2] + prose(generator, 5) for cut in range(20)),
+        *(
+            edited(generator, generator.choice(originals[:5]), generator.randrange(1, 4))
+            for _ in range(40)
+        ),
+        *(
+            prose(generator, 9) + passage[cut : 60 - cut // 2] + prose(generator, 5)
+            for cut in range(20)
+        ),
         ["na"] * 90,
         ["tick", "tock"] * 18,
         prose(generator, 45) * 2,
         prose(generator, 40_000) + passage,
     ]
     generator.shuffle(texts)
-    rows: list[Document] = [(3 * number - 20, " ".join(words)) for number, words in enumerate(texts)]
+    rows: list[Document] = [
+        (3 * number - 20, " ".join(words)) for number, words in enumerate(texts)
+    ]
     twice, nameless = " ".join(prose(generator, 50)), " ".join(prose(generator, 50))
     return rows + [
         (1000, None),

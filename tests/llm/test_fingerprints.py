@@ -6,17 +6,29 @@ import pytest
 
 from marketlens.llm.fingerprints import Winnowing, as_text, likeness, with_fingerprints
 from marketlens.sources.tables import small_table
-from tests.llm.corpora import checked_rows, documents, in_order, numbered, odd_corpus, prose, with_clashes
+from tests.llm.corpora import (
+    checked_rows,
+    documents,
+    in_order,
+    numbered,
+    odd_corpus,
+    prose,
+    with_clashes,
+)
 
 
 @pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(gram=1, window=1), Winnowing(5, 11)])
 def test_the_rightmost_least_hash_of_every_window_is_kept(spark, winnowing):
-    result = with_fingerprints(with_clashes(documents(spark, odd_corpus()), "fingerprint", "grams"), winnowing)
+    result = with_fingerprints(
+        with_clashes(documents(spark, odd_corpus()), "fingerprint", "grams"), winnowing
+    )
     assert checked_rows(result, "doc_id", "text") == in_order(odd_corpus())
     for grams, fingerprint in result.selectExpr(winnowing.grams("text"), "fingerprint").collect():
         width = min(winnowing.window, len(grams))
         starts = range(len(grams) - width + 1) if grams else ()
-        kept = {min(range(start, start + width), key=lambda at: (grams[at], -at)) for start in starts}
+        kept = {
+            min(range(start, start + width), key=lambda at: (grams[at], -at)) for start in starts
+        }
         assert list(map(tuple, fingerprint)) == [(at, grams[at]) for at in sorted(kept)]
 
 
@@ -25,12 +37,20 @@ def test_a_shared_run_of_eight_tokens_is_found_at_its_place(spark):
     run = prose(generator, 8)
     texts = [" ".join(prose(generator, lead) + run + prose(generator, 20)) for lead in range(40)]
     rows = with_fingerprints(numbered(spark, texts)).collect()
-    aligned = [{(mark.position - row.doc_id, mark.hash) for mark in row.fingerprint} for row in rows]
+    aligned = [
+        {(mark.position - row.doc_id, mark.hash) for mark in row.fingerprint} for row in rows
+    ]
     assert set.intersection(*aligned)
 
 
 def test_likeness_ignores_case_and_punctuation(spark):
-    pairs = [("One, two; THREE four", "one two three\nfour!"), ("a b", "b a"), (None, "..."), ("", "a"), ("春眠不觉晓", "春 眠 不 觉 晓")]
+    pairs = [
+        ("One, two; THREE four", "one two three\nfour!"),
+        ("a b", "b a"),
+        (None, "..."),
+        ("", "a"),
+        ("春眠不觉晓", "春 眠 不 觉 晓"),
+    ]
     fingerprints = small_table(spark, pairs, "a string, b string").selectExpr(
         f"{Winnowing().fingerprint('a')} AS a", f"{Winnowing().fingerprint('b')} AS b"
     )

@@ -20,7 +20,9 @@ WEIGHTS = {"": 1, "Z": 2, "hot": 3, "mute": 1, "tiny": 2, "é": 3, None: 1}
 def corpus() -> list[tuple]:
     generator = random.Random(8)
     sources = generator.choices(["hot", "Z", "é", "", None], [20, 8, 5, 5, 5], k=3000)
-    rows = [(number, source, "w " * generator.randrange(60)) for number, source in enumerate(sources)]
+    rows = [
+        (number, source, "w " * generator.randrange(60)) for number, source in enumerate(sources)
+    ]
     odd = [(None, "Z", "no id"), (-1, "mute", None), (-2, "mute", ""), (-3, "hot", "long " * 3000)]
     return rows + odd + [(-4, "tiny", "a b\tc")] * 2
 
@@ -78,7 +80,9 @@ def test_row_order_and_partitions_change_nothing(spark, mix):
 
 
 def test_whole_documents_are_dropped_or_repeated(docs, targets):
-    rows = checked_rows(mixed_documents(docs, cyclic_weights(docs, (1, 2, 3))), "doc_id", "source", "text")
+    rows = checked_rows(
+        mixed_documents(docs, cyclic_weights(docs, (1, 2, 3))), "doc_id", "source", "text"
+    )
     given = Counter(corpus())
     assert all(times <= 3 * given[row] for row, times in Counter(rows).items())
     for source in WEIGHTS.keys() - {"hot"}:

@@ -45,13 +45,18 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     rows, tokenizer = odd_corpus(), Tokenizer.from_file(tokenizer_path())
     docs = with_clashes(documents(spark, rows), "ids", "offset").repartition(3)
     packed = pack_documents(docs, tokenizer_path(), end_id=0, capacity=256, open_bins=8).cache()
-    joined = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in sequences(packed).collect()}
+    joined = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4").tolist()
+        for row in sequences(packed).collect()
+    }
 
     pieces, filled = [], defaultdict(int)
     for row in sorted(packed.collect(), key=lambda row: row.offset):
         assert row.offset == filled[row.sequence_id]
         filled[row.sequence_id] += row.length
-        pieces.append((row.doc_id, row.piece, row.start, joined[row.sequence_id][row.offset :][: row.length]))
+        pieces.append(
+            (row.doc_id, row.piece, row.start, joined[row.sequence_id][row.offset :][: row.length])
+        )
     expected = []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]

@@ -23,14 +23,27 @@ CHAIN = [
 
 def found_values(result) -> set[str]:
     rows = result.collect()
-    return {row.text[start:end] for row in rows for kind, start, end in row.spans if kind == "identifier"}
+    return {
+        row.text[start:end]
+        for row in rows
+        for kind, start, end in row.spans
+        if kind == "identifier"
+    }
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     generator = random.Random(7)
     bits = [*"@.+- ()_%😀é\n", "a", "b.c", "1", "25", "256", "007", "1.2.3", "+1", "5550100", CARD]
     texts = ["".join(generator.choices(bits, k=30)) for _ in range(600)]
-    texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "0000255.1.1.1", "7" * 3000, "1 " * 20_000, "", None]
+    texts += [
+        "a@b.c_d@e.f",
+        "1.2.3.4.5.6.7.8",
+        "0000255.1.1.1",
+        "7" * 3000,
+        "1 " * 20_000,
+        "",
+        None,
+    ]
     rows = [*enumerate(texts), (None, "x@y.z"), (0, "é 1.2.3.4, " * 3000), *[(1, f"+{CARD}")] * 2]
     result = with_pii_spans(with_clashes(documents(spark, rows), "spans", "added"))
     assert checked_rows(result, "doc_id", "text") == in_order(rows)
@@ -38,7 +51,9 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
         base = [tuple(span) for span in row.spans if span.kind != "identifier"]
         assert base == brute_force.pii_spans(row.text)
         for _, start, end in row.spans[len(base) :]:
-            assert not any(start < other_end and other_start < end for _, other_start, other_end in base)
+            assert not any(
+                start < other_end and other_start < end for _, other_start, other_end in base
+            )
 
 
 def test_each_pass_follows_the_graph_one_step_further(spark):
@@ -49,9 +64,21 @@ def test_each_pass_follows_the_graph_one_step_further(spark):
 
 def test_redaction_joins_overlapping_spans_and_leaves_clean_texts_alone(spark):
     filler = "😀 clean\n" * 400
-    texts = [f"{filler}a@example.org, {CARD}.{filler}", "x+12.3.4.55@example.org!", "version 2.0", "", None]
-    redacted = checked_rows(redact_pii(with_clashes(numbered(spark, texts), "spans")), "doc_id", "text")
-    assert [text for _, text in redacted] == [f"{filler}[EMAIL], [CARD].{filler}", "[EMAIL]!", *texts[2:]]
+    texts = [
+        f"{filler}a@example.org, {CARD}.{filler}",
+        "x+12.3.4.55@example.org!",
+        "version 2.0",
+        "",
+        None,
+    ]
+    redacted = checked_rows(
+        redact_pii(with_clashes(numbered(spark, texts), "spans")), "doc_id", "text"
+    )
+    assert [text for _, text in redacted] == [
+        f"{filler}[EMAIL], [CARD].{filler}",
+        "[EMAIL]!",
+        *texts[2:],
+    ]
 
 
 def test_an_empty_table(spark):

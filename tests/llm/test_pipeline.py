@@ -12,7 +12,13 @@ from tests.llm.corpora import checked_rows, odd_corpus, with_clashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # A made-up address, in a text that is long enough to be kept.
-PRIVATE = (2000, "please write to me at someone@example.org if any of this is unclear", None, "rare", 0)
+PRIVATE = (
+    2000,
+    "please write to me at someone@example.org if any of this is unclear",
+    None,
+    "rare",
+    0,
+)
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +26,12 @@ def folder(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     ordinary = [row for row in odd_corpus() if len(row[1] or "") < 100_000]
     rows = [(*row, "en", ("a", "b", None)[number % 3], None) for number, row in enumerate(ordinary)]
-    with_clashes(small_table(spark, [*rows, PRIVATE], SCHEMA)).write.parquet(f"{folder}/documents.parquet")
-    small_table(spark, [], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    with_clashes(small_table(spark, [*rows, PRIVATE], SCHEMA)).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    small_table(spark, [], "doc_id long, quality int, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
     return folder
 
 
@@ -35,7 +45,9 @@ def test_each_stage_takes_effect_and_the_run_equals_their_chain(spark, folder):
 
     assert not any(brute_force.quality_counts(text)[-1] for _, text in filtered)
     assert len(distinct) == len({row[-1] for row in brute_force.similar_groups(filtered, 5, 0.8)})
-    assert set(redacted) - set(distinct) == {(2000, PRIVATE[1].replace("someone@example.org", "[EMAIL]"))}
+    assert set(redacted) - set(distinct) == {
+        (2000, PRIVATE[1].replace("someone@example.org", "[EMAIL]"))
+    }
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) == 3
     assert docs.where("NOT n_chars <=> length(text)").isEmpty()
 
@@ -43,7 +55,9 @@ def test_each_stage_takes_effect_and_the_run_equals_their_chain(spark, folder):
     assert Counter(row.doc_id for row in first_pieces) == Counter(doc_id for doc_id, _ in mixed)
 
 
-@pytest.mark.parametrize("stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES])
+@pytest.mark.parametrize(
+    "stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES]
+)
 def test_a_stage_on_no_rows_and_on_one_very_long_text(spark, folder, stage):
     assert stage(spark, small_table(spark, [], SCHEMA), folder).collect() == []
     longest = max((text or "" for _, text in odd_corpus()), key=len)

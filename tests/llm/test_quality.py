@@ -8,14 +8,27 @@ from marketlens.llm.decision_list import Threshold, first_match, learn_rules
 from marketlens.llm.quality import drop_low_quality, learn_quality_rules, with_quality
 from marketlens.sources.tables import small_table
 from tests.llm import brute_force
-from tests.llm.corpora import checked_rows, documents, in_order, numbered, odd_corpus, prose, with_clashes
+from tests.llm.corpora import (
+    checked_rows,
+    documents,
+    in_order,
+    numbered,
+    odd_corpus,
+    prose,
+    with_clashes,
+)
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 LABELS = "doc_id long, quality int"
 
 
 def test_statistics_of_odd_rows(spark):
-    rows = [*odd_corpus(), (1, "a <b>\n \na <b>\n \na <b>\r\n#"), (2, "a b c d"), (3, "e a b c d e")]
+    rows = [
+        *odd_corpus(),
+        (1, "a <b>\n \na <b>\n \na <b>\r\n#"),
+        (2, "a b c d"),
+        (3, "e a b c d e"),
+    ]
     result = with_quality(with_clashes(documents(spark, rows), "kept", "n_words"), [])
     expected = in_order((doc_id, *brute_force.quality_counts(text)) for doc_id, text in rows)
     assert checked_rows(result, "doc_id", *COUNTS) == expected
@@ -32,13 +45,18 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     examples, truth = draw()
     rules = learn_rules(examples, truth ^ (generator.random(6000) < 0.03))
     unseen, unseen_truth = draw()
-    verdicts = np.any([np.all([part.holds(unseen) for part in rule], axis=0) for rule in rules], axis=0)
+    verdicts = np.any(
+        [np.all([part.holds(unseen) for part in rule], axis=0) for rule in rules], axis=0
+    )
     assert (verdicts == unseen_truth).mean() > 0.99
     assert len(rules) <= 4
 
 
 def test_the_first_rule_that_holds_is_named(spark):
-    rules = [(Threshold("id", True, 1.5), Threshold("id", False, 2.5)), (Threshold("id", True, 0.5),)]
+    rules = [
+        (Threshold("id", True, 1.5), Threshold("id", False, 2.5)),
+        (Threshold("id", True, 0.5),),
+    ]
     named = [row[0] for row in spark.range(4).selectExpr(first_match(rules)).collect()]
     assert named == [None, "id > 0.5", "id > 1.5 and id <= 2.5", "id > 0.5"]
 
@@ -51,7 +69,9 @@ def test_rules_learned_from_some_labels_reject_the_unlabelled_junk(spark):
     labels = small_table(spark, [*labelled, *labelled[:5], (None, 0), (90, None), (999, 0)], LABELS)
     docs = with_clashes(numbered(spark, texts), "kept")
     kept = drop_low_quality(docs, learn_quality_rules(docs, labels, sample_size=60))
-    assert checked_rows(kept, "doc_id", "kept") == [(number, "kept") for number in range(200) if number % 4]
+    assert checked_rows(kept, "doc_id", "kept") == [
+        (number, "kept") for number in range(200) if number % 4
+    ]
 
 
 def test_empty_tables(spark):

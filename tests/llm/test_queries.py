@@ -46,20 +46,26 @@ def test_suffix_dedup(spark, folder, rows):
 
 
 def test_jaccard_join(spark, folder, rows):
-    result = queries.jaccard_join(spark, folder).select("doc_id", "n_shingles", "n_links", "component_id")
+    result = queries.jaccard_join(spark, folder).select(
+        "doc_id", "n_shingles", "n_links", "component_id"
+    )
     assert tuples(result) == [row[:4] for row in brute_force.similar_groups(rows, 3, 0.9)]
 
 
 def test_pii(spark, folder, rows):
-    for (_, text), (_, *counts, digest, spans) in zip(rows, tuples(queries.pii(spark, folder)), strict=True):
+    found = tuples(queries.pii(spark, folder))
+    for (_, text), (_, *counts, digest, spans) in zip(rows, found, strict=True):
         base = brute_force.pii_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in base)
-        assert counts == [sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone")]
+        assert counts == [
+            sum(span[0] == kind for span in base) for kind in ("email", "ip", "card", "phone")
+        ]
         assert digest == sha256(listed.encode()) and spans.startswith(listed)
 
 
 def test_toxicity_on_held_out_labels(spark, folder):
-    scored = queries.toxicity(spark, folder).join(queries.read_labels(spark, folder), "doc_id").collect()
+    labels = queries.read_labels(spark, folder)
+    scored = queries.toxicity(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     held_out = [row for row in scored if row.held_out]
     assert np.mean([row.predicted for row in held_out if row.toxic]) >= 0.8
@@ -88,7 +94,9 @@ def test_best_fit_packing(spark, folder, rows):
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         parts = np.split(ids, range(2048, len(ids), 2048))
-        expected += [(doc_id, n, 2048 * n, len(part), zlib.crc32(part)) for n, part in enumerate(parts)]
+        expected += [
+            (doc_id, n, 2048 * n, len(part), zlib.crc32(part)) for n, part in enumerate(parts)
+        ]
     pieces = tuples(queries.best_fit_packing(spark, folder))
     assert [piece[:5] for piece in pieces] == expected
     fewest = math.ceil(sum(piece[3] for piece in pieces) / 2048)

@@ -12,13 +12,16 @@ from tests.llm.corpora import checked_rows, documents, in_order, numbered, odd_c
 
 
 def assert_like_brute_force(spark, rows, length):
-    result = remove_seen_strings(with_clashes(documents(spark, rows), "n_bytes", "first_id"), length)
+    result = remove_seen_strings(
+        with_clashes(documents(spark, rows), "n_bytes", "first_id"), length
+    )
     counted = result.selectExpr("*", "size(removed_spans) AS n_spans")
     expected = []
     for (doc_id, text), (kept, gaps) in zip(rows, brute_force.unseen_bytes(rows, length)):
         size = len((text or "").encode())
         expected.append((doc_id, size, size - len(kept), gaps, None if text is None else kept))
-    assert checked_rows(counted, "doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes") == in_order(expected)
+    columns = ("doc_id", "n_bytes", "n_removed", "n_spans", "kept_bytes")
+    assert checked_rows(counted, *columns) == in_order(expected)
 
 
 def test_odd_rows(spark):
@@ -47,7 +50,8 @@ def test_ranks_order_the_suffixes_from_single_bytes_on(spark):
 
 def test_the_first_document_keeps_its_own_repeats_and_cuts_may_split_characters(spark):
     result = remove_seen_strings(numbered(spark, ["abcé abcé", "xabcè", "bc"]), length=4)
-    assert [row.kept_bytes for row in result.orderBy("doc_id").collect()] == ["abcé abcé".encode(), b"x\xa8", b"bc"]
+    kept = [row.kept_bytes for row in result.orderBy("doc_id").collect()]
+    assert kept == ["abcé abcé".encode(), b"x\xa8", b"bc"]
 
 
 def test_an_empty_table(spark):

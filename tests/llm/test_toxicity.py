@@ -6,7 +6,6 @@ The insults here are made up for the tests, and misspelled on purpose.
 import random
 from functools import cache
 
-import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -16,7 +15,9 @@ from marketlens.llm.toxicity import Term, ToxicityModel, with_toxicity
 from marketlens.sources.tables import small_table
 from tests.llm.corpora import checked_rows, documents, numbered, prose, with_clashes
 
-MODEL = ToxicityModel({"nitwit": Term(), "dullard": Term()}, harmless=frozenset({"bullard", "dollard"}))
+MODEL = ToxicityModel(
+    {"nitwit": Term(), "dullard": Term()}, harmless=frozenset({"bullard", "dollard"})
+)
 LABELS = "doc_id long, toxic int"
 WORDS = st.text("abc", min_size=1, max_size=11)
 
@@ -36,7 +37,10 @@ def distance(one: str, other: str) -> int:
 
 
 def scores(spark, texts, model=MODEL) -> list[float]:
-    return [row.score for row in with_toxicity(numbered(spark, texts), model).orderBy("doc_id").collect()]
+    return [
+        row.score
+        for row in with_toxicity(numbered(spark, texts), model).orderBy("doc_id").collect()
+    ]
 
 
 @given(st.lists(WORDS, max_size=40), st.lists(WORDS, max_size=40))
@@ -73,9 +77,17 @@ def test_context_separates_abuse_from_quotation(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "nitwit"), (1, None), (2, ""), (3, "calm " * 100_000 + "nitwit " * 5), *[(4, "calm")] * 2]
+    rows = [
+        (None, "nitwit"),
+        (1, None),
+        (2, ""),
+        (3, "calm " * 100_000 + "nitwit " * 5),
+        *[(4, "calm")] * 2,
+    ]
     scored = with_toxicity(with_clashes(documents(spark, rows), "score"), MODEL)
-    rounded = [(doc_id, round(score, 1)) for doc_id, score in checked_rows(scored, "doc_id", "score")]
+    rounded = [
+        (doc_id, round(score, 1)) for doc_id, score in checked_rows(scored, "doc_id", "score")
+    ]
     assert rounded == [(None, 1), (1, 0), (2, 0), (3, 1), (4, 0), (4, 0)]
 
 
@@ -89,7 +101,9 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     toxic = [text("nitwit", f"zorp{ending}") for ending in "lmopqrstuvwxyz" * 2]
     toxic += [f"{text()} the lovely weather nitwit"] * 20
     texts = toxic + [text("the", "nitpit") for _ in range(300)]
-    labels = small_table(spark, [(number, int(number < len(toxic))) for number in range(len(texts))], LABELS)
+    labels = small_table(
+        spark, [(number, int(number < len(toxic))) for number in range(len(texts))], LABELS
+    )
     model = learn_toxicity(numbered(spark, texts), labels, known_terms=["Dullard"])
     assert model.terms.keys() == {"nitwit", "zorp*", "dullard"}
     assert model.harmless == {"nitpit"}

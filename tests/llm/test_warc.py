@@ -39,7 +39,9 @@ def response(payload: bytes, *headers: str, **fields: str) -> bytes:
         "WARC-Payload-Digest": sha1(payload),
         "WARC-Block-Digest": sha1(block),
     }
-    return format_record(usual | {name.replace("_", "-"): value for name, value in fields.items()}, block)
+    return format_record(
+        usual | {name.replace("_", "-"): value for name, value in fields.items()}, block
+    )
 
 
 def records(spark, contents):
@@ -47,16 +49,20 @@ def records(spark, contents):
 
 
 def test_derived_records_point_to_their_response_and_keep_its_headers(spark):
-    source = response(PAGE.encode(), "Content-Type: text/html", "Vary: a", "Vary: b", WARC_IP_Address="192.0.2.1")
+    source = response(
+        PAGE.encode(), "Content-Type: text/html", "Vary: a", "Vary: b", WARC_IP_Address="192.0.2.1"
+    )
     rows = derive_records(records(spark, [source])).collect()
-    original, (metadata, conversion) = parse_record(source), (parse_record(row.record) for row in rows)
+    original, (metadata, conversion) = parse_record(source), (
+        parse_record(row.record) for row in rows
+    )
 
     for derived, warc_type in ((metadata, "metadata"), (conversion, "conversion")):
         assert derived.get("WARC-Type") == warc_type
         assert derived.get("WARC-Refers-To") == original.get("WARC-Record-ID")
         assert derived.get("WARC-Target-URI") == "https://example.org/menu"
         assert derived.get("WARC-Block-Digest") == sha1(derived.body)
-    assert conversion.get("WARC-Concurrent-To") == metadata.get("WARC-Record-ID") != conversion.get("WARC-Record-ID")
+    assert conversion.get("WARC-Concurrent-To") == rows[0].record_id != rows[1].record_id
     assert conversion.body.decode() == TEXT
 
     envelope = json.loads(metadata.body)["Envelope"]
@@ -75,7 +81,9 @@ def test_derived_records_point_to_their_response_and_keep_its_headers(spark):
 
 def test_chunking_compression_and_charsets_are_undone(spark):
     packed = gzip.compress(PAGE.encode())
-    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:30], packed[30:], b""))
+    chunked = b"".join(
+        b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:30], packed[30:], b"")
+    )
     sources = [
         response(chunked, "transfer-encoding: chunked", "Content-Encoding: gzip"),
         response(PAGE.encode("latin-1"), "Content-Type: text/html;\r\n charset=ISO-8859-1"),
@@ -83,7 +91,8 @@ def test_chunking_compression_and_charsets_are_undone(spark):
         response(PAGE.encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
         response(TEXT.encode(), "Content-Type: text/plain; charset=no-such"),
     ]
-    conversions = derive_records(records(spark, sources)).where("warc_type = 'conversion'").collect()
+    derived = derive_records(records(spark, sources))
+    conversions = derived.where("warc_type = 'conversion'").collect()
     assert [parse_record(row.record).body.decode() for row in conversions] == [TEXT] * len(sources)
 
 
@@ -109,7 +118,8 @@ def test_odd_records(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    sources = [response(PAGE.encode())] * 2 + [response(b"<pre>\r\n\r\nWARC/1.1\r\n" + b"long " * 300_000)]
+    long = response(b"<pre>\r\n\r\nWARC/1.1\r\n" + b"long " * 300_000)
+    sources = [response(PAGE.encode())] * 2 + [long]
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, sources)))
     (tmp_path / "b.warc").write_bytes(b"".join(sources))
     read = read_archives(spark, f"{tmp_path}/*.warc*")
