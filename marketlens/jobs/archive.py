@@ -24,7 +24,8 @@ def archive_reports(
     """
     digest = daily_digest(radar_history(bars, yardsticks, previous_signal, rules))
     reports = materialise(digest.selectExpr("*", f"{_markdown()} AS report_text"))
-    files, folder = reports.selectExpr("string(trade_date) AS day", "report_text"), f"{output}/{REPORTS}"
+    files = reports.selectExpr("string(trade_date) AS day", "report_text")
+    folder = f"{output}/{REPORTS}"
     writer = files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").text(folder)
     # The calendar bounds this loop.

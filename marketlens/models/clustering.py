@@ -23,7 +23,7 @@ def with_clusters(
     """Append ``cluster_no``, from 0. Features count equally, and a constant one not at all.
 
     All clusters are used if there are enough distinct points. A run that leaves one empty, or whose
-    centres still move after ``max_iterations``, is seeded anew; after ``attempts`` that is an error.
+    centres still move after ``max_iterations``, is seeded anew; after ``attempts`` it is an error.
     """
     points = materialise(rows)
     distinct = points.select(*features).distinct().count()

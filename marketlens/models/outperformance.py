@@ -120,7 +120,8 @@ def _quality(measured: DataFrame, share: float) -> dict[str, float | None]:
         "min(outcome) < max(outcome) AS has_both_outcomes",
     ).first().asDict()
     has_area = quality.pop("has_both_outcomes")
-    for name, score in {"roc_area": "probability", "baseline_roc_area": "reltobenchmark20d"}.items():
+    rankings = {"roc_area": "probability", "baseline_roc_area": "reltobenchmark20d"}
+    for name, score in rankings.items():
         area = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="outcome", numBins=0)
         quality[name] = area.evaluate(measured) if has_area else None
     return quality

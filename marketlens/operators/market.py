@@ -38,7 +38,9 @@ def daily_digest(verdicts: DataFrame, size: int = 20) -> DataFrame:
 
     ``verdicts`` also carry the ``previous_signal`` of their ticker.
     """
-    verdicts = materialise(verdicts.select(*BAR_KEY, "buy_signal", "previous_signal", "radar_score"))
+    verdicts = materialise(
+        verdicts.select(*BAR_KEY, "buy_signal", "previous_signal", "radar_score")
+    )
     days = aggregate(
         verdicts,
         ["trade_date"],

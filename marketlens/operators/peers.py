@@ -100,12 +100,13 @@ def _correlations(tile: Tile, min_days: int) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.argwhere(usable & shaky)
     for some in np.array_split(pairs, len(pairs) * returns.shape[1] // _RETURNS_PER_PASS + 1):
         rows, columns = some.T
-        correlation[rows, columns] = _centred(returns[tile.left[rows]], returns[tile.right[columns]])
+        one, other = returns[tile.left[rows]], returns[tile.right[columns]]
+        correlation[rows, columns] = _centred(one, other)
     return np.where(usable, np.clip(correlation, -1, 1), np.nan), days.astype(np.int64)
 
 
 def _centred(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Row by row, the correlation from deviations, which loses no digits. NaN for a constant row."""
+    """Each row's correlation from deviations, which loses no digits; NaN if either is constant."""
     shared = ~(np.isnan(one) | np.isnan(other))
 
     def deviations(values: np.ndarray) -> np.ndarray:

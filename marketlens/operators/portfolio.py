@@ -31,7 +31,7 @@ def with_holdings(verdicts: DataFrame) -> DataFrame:
 
 
 def trades(holdings: DataFrame) -> DataFrame:
-    """Each trade's entry, exit and return. An open one has no exit and is valued at its last close."""
+    """Each trade's entry, exit and return. An open one is valued at its last close."""
     spans = aggregate(
         holdings.where("entry_date IS NOT NULL"),
         ["ticker", "entry_date"],
@@ -54,7 +54,8 @@ def portfolio_series(holdings: DataFrame, bench_closes: DataFrame) -> DataFrame:
         held_count="count(earning)",
         portfolio_return="coalesce(avg(earning), 0)",
     )
-    levels = aggregate(bench_closes.where("bench_close > 0"), ["trade_date"], level="max(bench_close)")
+    priced = bench_closes.where("bench_close > 0")
+    levels = aggregate(priced, ["trade_date"], level="max(bench_close)")
     # One row per day, so the calendar bounds this window.
     so_far = Window.orderBy("trade_date")
     first, last = (pick("level", ignorenulls=True).over(so_far) for pick in (F.first, F.last))

@@ -78,7 +78,11 @@ class Tile:
 
 
 def compare_in_tiles(
-    members: DataFrame, width: str, block_size: int, compare: Callable[[Tile], pa.Table], schema: str
+    members: DataFrame,
+    width: str,
+    block_size: int,
+    compare: Callable[[Tile], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Apply ``compare`` to tiles in which any two tickers of a ``group`` meet exactly once.
 
@@ -92,7 +96,8 @@ def compare_in_tiles(
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
     with changed_settings(members.sparkSession, _SPLIT_LARGE_GROUPS):
-        return saved(block_pairs(members, width, block_size).mapInArrow(compare_all, schema), "tiles")
+        tiles = block_pairs(members, width, block_size)
+        return saved(tiles.mapInArrow(compare_all, schema), "tiles")
 
 
 def block_pairs(members: DataFrame, width: str, block_size: int) -> DataFrame:
@@ -106,11 +111,12 @@ def block_pairs(members: DataFrame, width: str, block_size: int) -> DataFrame:
         f"struct({', '.join(members.drop('group').columns)}) AS member",
     )
     blocks = shared(aggregate(dealt, ["group", "block"], members="collect_list(member)"))
+    others = "IF(one.block < other.block, other.members, NULL)"
     return (
         blocks.alias("one")
         .join(blocks.alias("other").hint("merge"), "group")
         .where("one.block <= other.block")
-        .selectExpr("group", "one.members", "IF(one.block < other.block, other.members, NULL) others")
+        .selectExpr("group", "one.members", f"{others} AS others")
     )
 
 

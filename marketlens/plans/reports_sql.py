@@ -20,7 +20,8 @@ DAILY_METRICS = side_by_side(
 
 UPSERT_DAILY_METRICS = f"""
 WITH merged AS MATERIALIZED ({UPSERT_PRICE_HISTORY})
-SELECT * FROM (WITH prices AS (SELECT *, 0 AS load_id FROM merged) SELECT * FROM ({DAILY_METRICS}))"""
+SELECT * FROM (
+  WITH prices AS (SELECT *, 0 AS load_id FROM merged) SELECT * FROM ({DAILY_METRICS}))"""
 
 # The figures of the archived reports, without their wording.
 DAILY_DIGEST = f"""
@@ -30,7 +31,8 @@ WITH days AS (
          count(*) FILTER (buy_signal = 'AVOID') AS avoid_count,
          list(ticker ORDER BY ticker)
            FILTER (buy_signal = 'BUY' AND previous_signal IS DISTINCT FROM 'BUY') AS gained,
-         list(ticker ORDER BY ticker) FILTER (buy_signal != 'BUY' AND previous_signal = 'BUY') AS lost
+         list(ticker ORDER BY ticker)
+           FILTER (buy_signal != 'BUY' AND previous_signal = 'BUY') AS lost
   FROM ({RADAR_OUTCOMES}) GROUP BY trade_date
 ), shortlists AS (
   SELECT trade_date, list(ticker ORDER BY list_rank) AS best FROM ({DAILY_TOP_RADAR}) GROUP BY ALL)

@@ -7,7 +7,7 @@ A byte-order mark is ignored, lines end at LF or CRLF, and blank lines are skipp
 cells except inside double quotes, where a doubled quote is one quote. An absent column and a
 missing or empty cell give null. ``row_no`` counts a file's data lines from 1.
 
-With ``multiline``, a line end inside quotes belongs to its cell. A record that spans lines must then
+With ``multiline``, a line end inside quotes belongs to its cell. A record that spans lines must
 be quoted properly, or a stray quote could swallow its neighbours; anything else is an error.
 """
 

@@ -158,7 +158,8 @@ class KeyedTable:
     def changes(self, version: int | None = None) -> DataFrame:
         """The rows of one commit or of all, with ``table_version`` and ``is_removed``."""
         versions = self._numbers(_CHANGES, None) if version is None else [version]
-        return self._scan(self._folder(_CHANGES, each) for each in filter(self.has_version, versions))
+        complete = filter(self.has_version, versions)
+        return self._scan(self._folder(_CHANGES, each) for each in complete)
 
     def _resolve(self, partitions: list[list[str]], select: Selection) -> DataFrame:
         """The current rows of some partitions, each given by its folders from the oldest on."""

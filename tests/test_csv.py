@@ -89,7 +89,8 @@ def test_quoted_cells_of_a_ticker_list_may_span_lines_and_splits(spark, tmp_path
     whole_file = files_table(spark, [(tmp_path / "list.csv").read_bytes().decode()])
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
         for source in (str(tmp_path), whole_file):
-            assert [row[1:] for row in tuples(csv_inputs.read_ticker_list(spark, source))] == records
+            lines = csv_inputs.read_ticker_list(spark, source)
+            assert [row[1:] for row in tuples(lines)] == records
 
 
 def test_a_stray_quote_in_a_ticker_list_is_an_error(spark, tmp_path):

@@ -85,7 +85,9 @@ def test_a_hot_sector_day_is_split_when_the_index_is_too_large_to_broadcast(spar
 
 
 def test_the_blocks_of_a_large_group_are_shuffled_once_and_paired_in_many_tasks(spark, plan_of):
-    members = spark.range(0, 4000, numPartitions=4).selectExpr("id AS ticker", "id DIV 3999 AS group")
+    members = spark.range(0, 4000, numPartitions=4).selectExpr(
+        "id AS ticker", "id DIV 3999 AS group"
+    )
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
@@ -96,7 +98,8 @@ def test_the_blocks_of_a_large_group_are_shuffled_once_and_paired_in_many_tasks(
         pairs = block_pairs(members, "1", block_size=200)
         tasks = pairs.selectExpr("spark_partition_id()", "size(members)", "size(others)")
         plan = plan_of(tasks, run=True)
-    assert "skew=true" in plan and re.search(r"ReusedExchange \[group#\w+, block#\w+, members", plan)
+    assert "skew=true" in plan
+    assert re.search(r"ReusedExchange \[group#\w+, block#\w+, members", plan)
     assert len(tasks.collect()) == 20 * 21 / 2 and len({row[0] for row in tasks.collect()}) > 8
 
 

@@ -175,7 +175,8 @@ def test_the_refresh_equals_a_full_run_but_rewrites_less(spark, prices, folder):
 
 def test_appended_late_and_corrected_bars_all_lead_to_the_batch_results(spark, tmp_path, data_dir):
     market = Market(spark, data_dir)
-    log, index_log, yardsticks = market.table("prices"), market.table("index_closes"), market.yardsticks()
+    log, index_log = market.table("prices"), market.table("index_closes")
+    yardsticks = market.yardsticks()
     arrival = f"""CASE
         WHEN ticker IN ('f00s0', 'f01s0') AND load_id > 200000 THEN 2
         WHEN ticker = 'f06s1' AND trade_date > '{day(390)}' AND load_id % 5 = 0 THEN 2

@@ -154,7 +154,9 @@ def test_market_breadth(spark, three_stocks):
 def test_the_shortlist_orders_by_score_verdict_and_ticker(spark):
     bars = [("a", "WATCH", 60), ("c", "BUY", 60), ("b", "BUY", 60), ("d", "WATCH", 70)]
     rows = [(day(1), *bar) for bar in [*bars, ("e", "AVOID", 80)]]
-    verdicts = small_table(spark, rows, "trade_date DATE, ticker STRING, buy_signal STRING, radar_score INT")
+    verdicts = small_table(
+        spark, rows, "trade_date DATE, ticker STRING, buy_signal STRING, radar_score INT"
+    )
     assert_rows(
         daily_shortlist(verdicts, size=3),
         "list_rank ticker candidate_count",
@@ -190,7 +192,11 @@ def test_signal_forward_returns(spark, three_stocks):
     assert_rows(
         hindsight.signal_forward_returns(spark, three_stocks).where("buy_signal = 'BUY'"),
         "horizon radar_score bar_count mean_return std_return hit_rate",
-        [(1, 90, 1, -1 / 154, None, 0), (5, 90, 1, 1 / 154, None, 1), (20, 90, 1, 10 / 154, None, 1)],
+        [
+            (1, 90, 1, -1 / 154, None, 0),
+            (5, 90, 1, 1 / 154, None, 1),
+            (20, 90, 1, 10 / 154, None, 1),
+        ],
     )
 
 
@@ -244,8 +250,12 @@ def test_the_backtest_buys_at_the_close_after_the_signal(spark, tmp_path, three_
 
 def test_trades_end_at_the_close_after_avoid_and_skip_unpriced_bars(spark):
     verdicts = ["BUY", "WATCH", "AVOID", "AVOID", "BUY", "WATCH", "AVOID"]
-    bars = [("A", day(n), *bar) for n, bar in enumerate(zip([9, 10, 0, 12, 15, 20, 10], verdicts), 1)]
-    rows = small_table(spark, bars, "ticker STRING, trade_date DATE, close_price DOUBLE, buy_signal STRING")
+    bars = [
+        ("A", day(n), *bar) for n, bar in enumerate(zip([9, 10, 0, 12, 15, 20, 10], verdicts), 1)
+    ]
+    rows = small_table(
+        spark, bars, "ticker STRING, trade_date DATE, close_price DOUBLE, buy_signal STRING"
+    )
     assert_rows(
         portfolio.trades(portfolio.with_holdings(rows)),
         "entry_date exit_date held_bars trade_return",
@@ -268,10 +278,14 @@ def test_the_archive_keeps_one_report_a_day_through_reruns(spark, tmp_path, thre
     first_bar = tables.bars().where(f"ticker = 'up' AND trade_date = '{day(1)}'")
     archive.archive_reports(first_bar, tables.yardsticks(), str(tmp_path))
     files = sorted((tmp_path / archive.REPORTS).glob("*/[!.]*"))
-    assert [file.parts[-2:] for file in files] == [(f"day={day(n)}", "report.md") for n in range(1, 231)]
+    assert [file.parts[-2:] for file in files] == [
+        (f"day={day(n)}", "report.md") for n in range(1, 231)
+    ]
     assert "| 🔴 AVOID | 1 |" in files[0].read_text("utf-8")
     assert files[205].read_text("utf-8").startswith("# Radar report for 2020-07-24\n")
-    assert files[205].read_text("utf-8").endswith("## Gained BUY\n\n1. up\n\n## Lost BUY\n\nNone.\n")
+    assert files[205].read_text("utf-8").endswith(
+        "## Gained BUY\n\n1. up\n\n## Lost BUY\n\nNone.\n"
+    )
 
 
 def test_price_jump_audit(spark, folder_of):
@@ -284,7 +298,15 @@ def test_price_jump_audit(spark, folder_of):
 
 
 def test_duplicate_bar_keys(spark, folder_of):
-    loads = [(1, 1, 5), (1, 1, 5), (4, 1, 7), (2, 1, math.nan), (5, 2, 9), (6, 3, None), (6, 3, None)]
+    loads = [
+        (1, 1, 5),
+        (1, 1, 5),
+        (4, 1, 7),
+        (2, 1, math.nan),
+        (5, 2, 9),
+        (6, 3, None),
+        (6, 3, None),
+    ]
     prices = [price_row(load_id, "A", number, close) for load_id, number, close in loads]
     assert_rows(
         audits.duplicate_bar_keys(spark, folder_of(prices=prices)),
@@ -358,12 +380,19 @@ def test_reason_frequencies(spark, folder_of):
 
 
 def test_sector_valuation(spark, folder_of):
-    figures = [("A", "10", "9"), ("A", "99", "0"), ("B", "30", "6"), ("C", "-4", None), ("D", "1", "1")]
+    figures = [
+        ("A", "10", "9"),
+        ("A", "99", "0"),
+        ("B", "30", "6"),
+        ("C", "-4", None),
+        ("D", "1", "1"),
+    ]
     lines = screen_rows(*(dict(zip(("symbol", "pe_ratio", "total_score"), row)) for row in figures))
     sector_map = [(place, ticker, "bank") for place, ticker in enumerate("ABC")]
     assert_rows(
         valuation.sector_valuation(spark, folder_of(screen_rows=lines, sector_map=sector_map)),
-        "sector stock_count undervalued_count overvalued_count median_pe median_pb mean_total_score",
+        "sector stock_count undervalued_count overvalued_count median_pe median_pb"
+        " mean_total_score",
         [("bank", 3, 2, 1, 20, None, 5)],
     )
 
