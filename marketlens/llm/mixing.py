@@ -97,7 +97,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs``, whole, each as often as the mix takes its words to the nearest time."""
+    """The rows of ``docs``, whole, each as often as the mix takes its words to the nearest time.
+
+    Rows that agree in id, source and text are returned as repeats of one of them.
+    """
     used = mix_sources(docs, weights, recipe).usage().where("2 * taken >= size AND size > 0")
     times = used.selectExpr("struct(doc_id, row_key) AS key", "round(taken / size) AS times")
     by_key = aggregate(times, ["key"], times="int(sum(times))")

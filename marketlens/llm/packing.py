@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from marketlens.llm.token_ids import ID_TYPE, TextEncoder
 from marketlens.operators.keyed import aggregate
+from marketlens.sources.scratch import saved
 
 _PLACED_TYPE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64()}
@@ -102,9 +103,12 @@ def pack_documents(
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Each sequence's ``ids`` end to end, with the ``doc_ids`` and ``lengths`` of its pieces."""
+    """Each sequence's ``ids`` end to end, with the ``doc_ids`` and ``lengths`` of its pieces.
+
+    The pieces are saved first: a task that is run again may get its rows in another order.
+    """
     parts = "sort_array(collect_list(struct(offset, doc_id, length, ids)))"
-    return aggregate(pieces, ["sequence_id"], parts=parts).selectExpr(
+    return aggregate(saved(pieces, "pieces"), ["sequence_id"], parts=parts).selectExpr(
         "sequence_id",
         "aggregate(parts.ids, X'', (so_far, ids) -> concat(so_far, ids)) AS ids",
         "parts.doc_id AS doc_ids",

@@ -83,7 +83,7 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_clashes(docs: DataFrame, *outputs: str) -> DataFrame:
-    """Append columns named like internal ones and like the ``outputs``, each holding its own name."""
+    """Append columns named like internal ones and like the ``outputs``, each holding its name."""
     return docs.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, *outputs)))
 
 
