@@ -1,7 +1,7 @@
 """Personal data by bootstrapped contextual extraction (Agichtein and Gravano, 2000), in Spark SQL.
 
 The values that fixed rules find are the seeds. The words around a mention of any identifier-like
-token are its patterns, such as ``reach me at _``. On the graph of patterns and values, a pattern is
+token are its patterns, such as ``reach me at X``. On the graph of patterns and values, a pattern is
 trusted as far as its values are, and a value as far as its trusted patterns are. Values gained in
 one pass vouch for new patterns in the next.
 """
@@ -23,6 +23,8 @@ _CANDIDATE = (
     r"(?<![\p{L}\p{N}_@./-])(?=[\p{L}_./-]*+[0-9@])[\p{L}\p{N}_@]++(?:[./-][\p{L}\p{N}_@]++)*+"
 )
 _CONTEXT_CHARACTERS = 48
+# Stands for the mention in a pattern, whose words are in lower case.
+_SLOT = "X"
 # A word keeps the punctuation between it and the mention, as in ``password = "``.
 _WORD_BEFORE = string(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]++[^\p{L}\p{N}]*+$")
 _WORDS_BEFORE = string(r"(?<![\p{L}\p{N}])(?:[\p{L}\p{N}]++[^\p{L}\p{N}]*+){2}$")
@@ -34,12 +36,14 @@ class Bootstrap:
     """How far the seeds are followed.
 
     A pattern's confidence is the mean confidence of its distinct values, counted as if it had one
-    more value with none. Patterns from ``confidence`` up are trusted, so by default it takes four
-    seeds. Tokens of fewer than ``shortest`` characters are never identifiers.
+    more value with none, and it is trusted from ``pattern_confidence`` up. A value is accepted if
+    the chance that its best pattern on either side is right reaches ``value_confidence``. Tokens of
+    fewer than ``shortest`` characters are never identifiers.
     """
 
     passes: int = 3
-    confidence: float = 0.8
+    pattern_confidence: float = 0.7
+    value_confidence: float = 0.8
     shortest: int = 6
 
 
@@ -72,19 +76,30 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
 
 
 def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
-    """Each trusted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``."""
-    trusted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
+    """Each accepted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``."""
+
+    def reaching(rows: DataFrame, least: float) -> DataFrame:
+        return rows.where(f"round(confidence, 9) >= {double(least)}")
+
+    def doubt(side: str) -> str:
+        return f"(1 - coalesce(max(confidence) FILTER (WHERE {side}(pattern, '{_SLOT}')), 0))"
+
+    accepted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
     graph = scratch.save(edges.where("pattern IS NOT NULL").select("pattern", "value").distinct())
     for _ in range(bootstrap.passes):
         patterns = aggregate(
-            lookup(graph, trusted, ["value"]), ["pattern"], trust="sum(confidence) / (count(*) + 1)"
+            lookup(graph, accepted, ["value"]),
+            ["pattern"],
+            confidence="sum(confidence) / (count(*) + 1)",
         )
-        accepted = patterns.where(f"round(trust, 9) >= {double(bootstrap.confidence)}")
-        vouched = lookup(graph, accepted, ["pattern"], "inner").select("value", "trust")
-        trusted = scratch.save(
-            aggregate(seeds.union(vouched), ["value"], confidence="max(confidence)")
+        values = aggregate(
+            lookup(graph, reaching(patterns, bootstrap.pattern_confidence), ["pattern"], "inner"),
+            ["value"],
+            confidence=f"1 - {doubt('startswith')} * {doubt('endswith')}",
         )
-    return trusted
+        known = seeds.union(reaching(values, bootstrap.value_confidence))
+        accepted = scratch.save(aggregate(known, ["value"], confidence="max(confidence)"))
+    return accepted
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
@@ -128,9 +143,9 @@ def _mentions(docs: DataFrame, shortest: int) -> DataFrame:
         .select("digest", "span.*", "before", "after")
     )
     patterns = (
-        f"nullif(regexp_extract(before, {_WORD_BEFORE}, 0), '') || '_'",
-        f"nullif(regexp_extract(before, {_WORDS_BEFORE}, 0), '') || '_'",
-        f"'_' || nullif(regexp_extract(after, {_WORD_AFTER}, 0), '')",
+        f"nullif(regexp_extract(before, {_WORD_BEFORE}, 0), '') || '{_SLOT}'",
+        f"nullif(regexp_extract(before, {_WORDS_BEFORE}, 0), '') || '{_SLOT}'",
+        f"'{_SLOT}' || nullif(regexp_extract(after, {_WORD_AFTER}, 0), '')",
     )
     return mentions.selectExpr(
         "* EXCEPT (before, after)",

@@ -58,8 +58,17 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 def test_each_pass_follows_the_graph_one_step_further(spark):
     docs, foxes = numbered(spark, CHAIN), {f"fox_{number}000" for number in range(10)}
-    assert found_values(with_pii_spans(docs, Bootstrap(passes=1, confidence=0.7))) == foxes
-    assert found_values(with_pii_spans(docs, Bootstrap(confidence=0.7))) == foxes | {"owl_4242"}
+    assert found_values(with_pii_spans(docs, Bootstrap(passes=1, value_confidence=0.7))) == foxes
+    assert found_values(
+        with_pii_spans(docs, Bootstrap(value_confidence=0.7))
+    ) == foxes | {"owl_4242"}
+
+
+def test_patterns_that_are_too_weak_alone_vouch_for_a_value_together(spark):
+    seeded = [f"from {value} inbox" for value in ("a@b.example", "c@d.example", "e@f.example")]
+    seeded += [f"from 10.0.0.{number} inbox" for number in range(6)]
+    docs = numbered(spark, [*seeded, "from both_1 inbox", "from left_1 now", "see right_1 inbox"])
+    assert found_values(with_pii_spans(docs, Bootstrap(passes=1))) == {"both_1"}
 
 
 def test_redaction_joins_overlapping_spans_and_leaves_clean_texts_alone(spark):
