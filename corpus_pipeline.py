@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given.
+that the stage before it kept. All but the last return the columns that they were given::
+
+    spark-submit corpus_pipeline.py --data warehouse --output training/pieces
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from marketlens.llm.mixing import cyclic_weights, mixed_documents
 from marketlens.llm.packing import pack_documents
 from marketlens.llm.pii import redact_pii
 from marketlens.llm.quality import drop_low_quality, learn_quality_rules
+from marketlens.session import build_session
+from marketlens.sources.folders import write_table
 from marketlens.sources.scratch import Scratch, saved
 
 
@@ -74,3 +80,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             if number:
                 scratch.drop(previous)
         return saved(last(spark, docs, sf_dir), "training-pieces")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--data", required=True, help="a folder with documents and labels")
+    parser.add_argument("--output", required=True, help="the table of packed pieces to write")
+    args = parser.parse_args()
+    write_table(run(build_session("corpus pipeline"), args.data), args.output)
+
+
+if __name__ == "__main__":
+    main()
