@@ -74,7 +74,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             hits = (list(_hits((text.as_py() or "").lower(), model, lexicon)) for text in texts)
             yield pa.array([(_score(own, model), own) for own in hits], _RESULT)
 
-    return documents.with_fields(documents.wrapped(docs), score(F.make_valid_utf8("text")))
+    # Marked so that a later filter on the score does not read every text a second time.
+    scored = score.asNondeterministic()(F.make_valid_utf8("text"))
+    return documents.with_fields(documents.wrapped(docs), scored)
 
 
 def _score(hits: list[tuple], model: ToxicityModel) -> float:
