@@ -32,6 +32,8 @@ _CHANGES = "changes"
 _COMPACTED = "compacted"
 # For a few hundred folders, starting a Spark job to list them takes longer than the listing.
 _LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+# Opening a file costs more than filling a small one, so even a small commit uses all cores.
+_WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class Partition(NamedTuple):
@@ -231,4 +233,5 @@ class KeyedTable:
                 "*", f"{month_of_column(self._day)} AS month", f"{bucket} AS bucket"
             )
             rows = placed.hint("rebalance", *parts).sortWithinPartitions(*parts, *self.keys)
-        replacing(rows, self._folder(kind, version)).partitionBy(*parts).format("parquet").save()
+        with changed_settings(rows.sparkSession, _WRITE_IN_PARALLEL):
+            replacing(rows, self._folder(kind, version)).save(format="parquet", partitionBy=parts)
