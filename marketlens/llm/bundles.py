@@ -1,18 +1,20 @@
 """Finding the hashes that occur more than once, when there is one for every few bytes of text.
 
 A Spark row for each would be several times the size of the corpus. So records travel in bundles:
-one row for each bucket and pool of records, with an array for each field.
+one row for each bucket and pool of records, with an array for each field. Where there are so many
+buckets that bundles would be nearly empty, records get to theirs in two or three shuffles.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
@@ -20,12 +22,16 @@ from marketlens.llm.arrays import lists, mix, run_starts
 from marketlens.sources.scratch import Scratch
 
 Records = dict[str, np.ndarray]
+_Batches = Iterator[pa.RecordBatch]
 
 # The count of a key that is too frequent for all its records to meet in one task.
 COMMON = np.iinfo(np.int16).max
+# Stands for the count of a common key's record that need not go to that key's bucket.
+_SPARE = -COMMON
 _COMMON_IN_POOL = 16
 _POOL_RECORDS = 500_000
 _BUCKET_RECORDS = 250_000
+_BUNDLES_PER_POOL = 1024
 
 
 def repeated_records(
@@ -45,32 +51,32 @@ def repeated_records(
     A key that is frequent in one pool sends only one of those records on to be counted, and all
     its records everywhere get the count ``COMMON``. So no task holds all records of a hot key.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, math.ceil(expected / _BUCKET_RECORDS)) | 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(expected / _BUCKET_RECORDS)) | 1
     types = {"key": "long", "owner": "long", **fields, "count": "short"}
     schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in types.items())])
+    to_keys = _Route(_key_unless_spare, buckets, schema)
+    to_owners = _Route(lambda records: records["owner"], buckets, schema)
 
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scatter(batches: _Batches) -> _Batches:
         for records in _pooled(chain.from_iterable(map(extract, batches))):
             records["count"] = np.ones(len(records["key"]), np.int16)
-            target = np.where(_mark_common(records, _COMMON_IN_POOL), records["owner"], records["key"])
-            yield _bundle(records, mix(target.view(np.uint64)), buckets)
+            _mark_common(records, _COMMON_IN_POOL)
+            yield to_keys.bundle(records, lane=int(records["key"].sum()))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+    def count(bucket: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
+        held, lane = None, bucket[0].as_py()
         for records in _pooled(map(unbundle, batches)):
             if held:
-                settled = _mark_common(held, COMMON)
-                yield _bundle(_select(held, settled), held["owner"][settled], buckets)
-                records = _concatenate([_select(held, ~settled), records])
+                _mark_common(held, COMMON)
+                yield to_owners.bundle(_counted(_select(held, held["count"] == _SPARE)), lane)
+                records = _concatenate([_select(held, held["count"] != _SPARE), records])
             held = records
-        held["count"] = _counts(held)[1].astype(np.int16)
-        repeated = _select(held, held["count"] > 1)
-        yield _bundle(repeated, repeated["owner"], buckets)
+        yield to_owners.bundle(_counted(held), lane)
 
-    counted = rows.mapInArrow(scatter, schema).groupBy("bucket").applyInArrow(count, schema)
+    counted = to_keys.delivered(rows.mapInArrow(scatter, schema)).applyInArrow(count, schema)
     by_owner = owners.withColumn("bucket", F.expr(f"pmod(id, {buckets})")).groupBy("bucket")
-    return scratch.save(counted).groupBy("bucket").cogroup(by_owner)
+    return to_owners.delivered(scratch.save(counted)).cogroup(by_owner)
 
 
 def unbundle(bundles: pa.Table | pa.RecordBatch) -> Records:
@@ -78,27 +84,61 @@ def unbundle(bundles: pa.Table | pa.RecordBatch) -> Records:
     return {name: pc.list_flatten(bundles[name]).to_numpy() for name in names}
 
 
-def _bundle(records: Records, targets: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (targets % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    starts = run_starts(bucket[order])
-    arrays = {name: lists(starts, values[order]) for name, values in records.items()}
-    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int64), **arrays})
+@dataclass(frozen=True)
+class _Route:
+    """Takes each record to the bucket of its ``target``, by way of ever narrower ranges of them."""
 
+    target: Callable[[Records], np.ndarray]
+    buckets: int
+    schema: str
 
-def _counts(records: Records) -> tuple[np.ndarray, np.ndarray]:
-    """For each record, its key's number and total count."""
+    @property
+    def _relays(self) -> int:
+        return int(math.log(self.buckets, _BUNDLES_PER_POOL))
+
+    def bundle(self, records: Records, lane: int, relayed: int = 0) -> pa.RecordBatch:
+        """One bundle for each range, sent to the bucket in it that ``lane`` picks."""
+        width = _BUNDLES_PER_POOL ** (self._relays - relayed)
+        ranges = self.target(records) % self.buckets // width
+        order = np.argsort(ranges.astype(np.min_scalar_type(self.buckets)), kind="stable")
+        starts = run_starts(ranges[order])
+        arrays = {name: lists(starts, values[order]) for name, values in records.items()}
+        bucket = ranges[order[starts]].astype(np.int64) * width + lane % width
+        return pa.record_batch({"bucket": bucket, **arrays})
+
+    def delivered(self, bundles: DataFrame, relayed: int = 0) -> GroupedData:
+        def relay(bucket: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
+            for records in _pooled(map(unbundle, batches)):
+                yield self.bundle(records, bucket[0].as_py(), relayed + 1)
+
+        grouped = bundles.groupBy("bucket")
+        if relayed == self._relays:
+            return grouped
+        return self.delivered(grouped.applyInArrow(relay, self.schema), relayed + 1)
+
+
+def _key_unless_spare(records: Records) -> np.ndarray:
+    chosen = np.where(records["count"] == _SPARE, records["owner"], records["key"])
+    return mix(chosen.view(np.uint64))
+
+
+def _totals(records: Records) -> np.ndarray:
+    """For each record, the count of its key."""
     numbers, _ = pd.factorize(records["key"])
-    return numbers, np.minimum(np.bincount(numbers, records["count"]), COMMON)[numbers]
+    totals = np.bincount(numbers, np.abs(records["count"]))
+    return np.minimum(totals, COMMON).astype(np.int16)[numbers]
+
+
+def _counted(records: Records) -> Records:
+    totals = _totals(records)
+    return _select(records | {"count": totals}, totals > 1)
 
 
-def _mark_common(records: Records, least: int) -> np.ndarray:
-    """Mark the keys with a count of ``least`` or more, and select all but one record of each."""
-    numbers, counts = _counts(records)
-    spare = counts >= least
-    records["count"][spare] = COMMON
-    spare[spare] = pd.Index(numbers[spare]).duplicated()
-    return spare
+def _mark_common(records: Records, least: int) -> None:
+    """Mark the keys with a count of ``least`` or more, and all but one record of each as spare."""
+    common = _totals(records) >= least
+    is_spare = pd.Index(records["key"][common]).duplicated()
+    records["count"][common] = np.where(is_spare, _SPARE, COMMON)
 
 
 def _pooled(parts: Iterable[Records]) -> Iterator[Records]:

@@ -4,12 +4,16 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from marketlens.llm import bundles
 from marketlens.sources.scratch import Scratch
 
 
-def test_rare_keys_get_their_counts_and_hot_ones_lose_no_record(spark, monkeypatch):
+@pytest.mark.parametrize("bundles_per_pool", [1024, 4], ids=["direct", "relayed"])
+def test_rare_keys_are_counted_and_hot_ones_lose_no_record(spark, monkeypatch, bundles_per_pool):
+    monkeypatch.setattr(bundles, "_BUNDLES_PER_POOL", bundles_per_pool)
+    monkeypatch.setattr(bundles, "_BUCKET_RECORDS", 200)
     monkeypatch.setattr(bundles, "_POOL_RECORDS", 60)
     keys = np.where(np.arange(6000) % 3 == 0, 7, np.random.default_rng(0).integers(10, 3000, 6000))
 
@@ -21,9 +25,13 @@ def test_rare_keys_get_their_counts_and_hot_ones_lose_no_record(spark, monkeypat
         return pa.table(bundles.unbundle(found))
 
     with Scratch(spark, "test") as scratch:
-        grouped = bundles.repeated_records(spark.range(6000), extract, {}, 6000, spark.range(6000), scratch)
+        grouped = bundles.repeated_records(
+            spark.range(6000), extract, {}, 6000, spark.range(6000), scratch
+        )
         rows = grouped.applyInArrow(listed, "key long, owner long, count short").collect()
 
     counts = Counter(keys.tolist()) | Counter({7: bundles.COMMON})
-    expected = [(key, owner, counts[key]) for owner, key in enumerate(keys.tolist()) if counts[key] > 1]
+    expected = [
+        (key, owner, counts[key]) for owner, key in enumerate(keys.tolist()) if counts[key] > 1
+    ]
     assert sorted(map(tuple, rows)) == sorted(expected)
