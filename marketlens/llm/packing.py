@@ -86,11 +86,16 @@ def pack_documents(
     if capacity < 1 or open_bins < 1:
         raise ValueError("sequences need room for a token, and one must be open")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value between tasks, and with it the words it has encoded.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = per_worker.value
+        if "encoder" not in kept:
+            kept["encoder"] = TextEncoder(kept["definition"])
         first_sequence = TaskContext.get().partitionId() << 32
         bins = OpenBins(capacity, open_bins)
-        pieces = _pieces(batches, TextEncoder(definition), end_id, capacity)
+        pieces = _pieces(batches, kept["encoder"], end_id, capacity)
         for run in batched(pieces, 2 * open_bins):
             placed = []
             for piece in sorted(run, key=lambda piece: -piece.length):
