@@ -5,6 +5,11 @@ the suffix h bytes on. Spark sorts these pairs once for each doubling of h. A su
 unique has no equal at any greater depth, and leaves.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlens.llm.arrays import doubling_steps
@@ -12,39 +17,37 @@ from marketlens.operators.keyed import aggregate, lookup
 from marketlens.sources.scratch import Scratch
 
 _PAIR = ["head", "tail"]
+_RANKED = ["id", "position", "rank"]
 
 
-def tied_suffixes(suffixes: DataFrame, depth: int, scratch: Scratch, packed: int = 8) -> DataFrame:
+def tied_suffixes(texts: DataFrame, depth: int, scratch: Scratch, packed: int = 8) -> DataFrame:
     """``id``, ``position`` and ``rank`` of the suffixes that agree with another on ``depth`` bytes.
 
-    ``suffixes`` is a saved table with a unique ``id``, a binary ``text``, and the ``starts`` of the
-    suffixes to sort, each at least ``depth`` bytes from the end. Ranks are equal where those bytes
-    are, and otherwise ordered like them. Other suffixes whose tie shows on the way are returned as
-    well. To begin with, ``packed`` bytes stand for their own rank.
+    ``texts`` is a saved table with a unique ``id`` and a binary ``text``. Ranks are equal where
+    those bytes are, and otherwise ordered like them. At first, ``packed`` bytes are their own rank.
     """
     packed = min(packed, depth)
     first_step, *steps = doubling_steps(packed, depth) or [0]
-    ranks = _rerank(_first_pairs(suffixes, packed, first_step, steps), scratch)
+    long_enough = texts.where(f"length(text) >= {depth}")
+    runs = scratch.save(_sorted_runs(_first_pairs(long_enough, packed, first_step, steps)))
     for step in steps:
-        if ranks.isEmpty():
-            break
-        pairs = scratch.save(_pairs(ranks, step))
-        scratch.drop(ranks)
-        ranks = _rerank(pairs, scratch)
+        pairs = scratch.save(_pairs(_ranks(runs), step))
+        scratch.drop(runs)
+        runs = scratch.save(_sorted_runs(pairs))
         scratch.drop(pairs)
-    return ranks
+        if runs.isEmpty():
+            break
+    return _ranks(runs)
 
 
-def _first_pairs(suffixes: DataFrame, packed: int, step: int, later_steps: list[int]) -> DataFrame:
+def _first_pairs(texts: DataFrame, packed: int, step: int, later_steps: list[int]) -> DataFrame:
     """Pairs of bytes, at the positions whose ranks the later steps will ask for."""
     offsets = {0}
     for later in later_steps:
         offsets |= {offset + later for offset in offsets}
-    shifted = ", ".join(f"transform(starts, at -> at + {offset})" for offset in sorted(offsets))
-    positions = suffixes.selectExpr(
-        "id", "text", f"explode(array_distinct(concat({shifted}))) AS position"
-    )
-    return positions.selectExpr(
+    last_start = f"length(text) - {packed + step + max(offsets)}"
+    ranges = ", ".join(f"sequence({offset}, {offset} + {last_start})" for offset in sorted(offsets))
+    return texts.selectExpr("*", f"explode(array_distinct(concat({ranges}))) position").selectExpr(
         "id",
         "position",
         f"substring(text, position + 1, {packed}) AS head",
@@ -60,11 +63,34 @@ def _pairs(ranks: DataFrame, step: int) -> DataFrame:
     ).where("tail IS NOT NULL")
 
 
-def _rerank(pairs: DataFrame, scratch: Scratch) -> DataFrame:
-    """Number the tied pairs in sorted order. Each is sorted once, however often it occurs."""
-    tied = aggregate(pairs, _PAIR, ties="count(*)").where("ties > 1").select(_PAIR)
-    numbered = tied.orderBy(_PAIR).selectExpr("*", "monotonically_increasing_id() AS rank")
-    order = scratch.save(numbered)
-    ranks = scratch.save(lookup(pairs, order, _PAIR, "inner").drop(*_PAIR))
-    scratch.drop(order)
-    return ranks
+def _sorted_runs(pairs: DataFrame) -> DataFrame:
+    """Sort the pairs, and rank each run of equal ones by its first place in that order.
+
+    The id is part of the order, so that a frequent pair spreads over as many tasks as it needs.
+    """
+    ordered = pairs.orderBy(*_PAIR, "id").selectExpr("*", "monotonically_increasing_id() AS rank")
+    return ordered.mapInArrow(_rank_runs, ordered.schema.toNullable())
+
+
+def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only a batch's first and last run may go on elsewhere, so only they keep their pair."""
+    for batch in batches:
+        differs = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _PAIR]
+        opens_run = np.append(True, pc.or_(*differs).to_numpy(zero_copy_only=False))
+        run = np.cumsum(opens_run) - 1
+        is_at_edge = (run == 0) | (run == run[-1])
+        columns = {
+            "id": batch["id"],
+            "position": batch["position"],
+            **{name: pc.if_else(is_at_edge, batch[name], None) for name in _PAIR},
+            "rank": batch["rank"].to_numpy()[opens_run][run],
+        }
+        yield pa.record_batch(columns).filter(is_at_edge | (np.bincount(run)[run] > 1))
+
+
+def _ranks(runs: DataFrame) -> DataFrame:
+    """The ranks of the tied suffixes, once the runs that batches cut apart are joined again."""
+    at_edges = runs.where("head IS NOT NULL")
+    whole = aggregate(at_edges, _PAIR, rank="min(rank)", ties="count(*)").where("ties > 1")
+    rejoined = lookup(at_edges.drop("rank"), whole, _PAIR, "inner")
+    return runs.where("head IS NULL").select(_RANKED).union(rejoined.select(_RANKED))

@@ -1,11 +1,14 @@
 """Removing byte strings that an earlier document has, with a suffix array built by Spark.
 
-Sorting a suffix for every byte would shuffle a hundred times the corpus. So, as in prefix-free
-parsing (Boucher et al., 2019), the texts are cut into overlapping phrases by their content, and the
-suffix array is built over the dictionary of distinct phrases. This also leaves one entry of a
-passage however many documents have it. Suffixes that anchors prove unique are never sorted.
+Sorting a suffix for every byte would shuffle a hundred times the corpus. So, as in recursive
+prefix-free parsing (Oliva et al., DCC 2023), the texts are cut into overlapping phrases by their
+content, the distinct phrases are cut once more, and the suffix array is built over that dictionary.
+This also leaves one entry of a passage however many documents have it. Suffixes that their anchors
+prove unique are never sorted.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,7 +19,7 @@ from marketlens.llm.anchors import Anchoring, shared_phrases
 from marketlens.llm.documents import ID_ORDER, distinct_texts, with_fields, wrapped
 from marketlens.llm.prefix_doubling import tied_suffixes
 from marketlens.llm.spans import SPAN_LIST, Spans, without_bytes
-from marketlens.operators.keyed import aggregate, lookup
+from marketlens.operators.keyed import aggregate, lookup, shared
 from marketlens.sources.scratch import Scratch, saved
 
 _RESULT = f"kept_bytes binary, n_bytes long, n_removed long, removed_spans {SPAN_LIST}"
@@ -32,17 +35,16 @@ def remove_seen_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     comes after all others. Texts of fewer than ``length`` bytes stay as they are, null and empty
     ones included; long ones are read whole.
     """
+    grams = ((length + 1) // 2, length - length // 8)
     with Scratch(docs.sparkSession, "suffixes") as scratch:
-        texts, phrases = _parse(docs, length, scratch)
-        entries = aggregate(phrases, ["phrase"], first_id="min(first_id)")
-        dictionary = scratch.save(
-            entries.selectExpr("monotonically_increasing_id() AS id", "phrase AS text", "first_id")
-        )
-        ties = tied_suffixes(_open_suffixes(dictionary, length, scratch), length, scratch)
-        origins = scratch.save(_origins(dictionary, ties, length))
-        scratch.drop(dictionary, ties)
-        seen = texts.join(_seen_spans(phrases, origins), "id", "left")
-        affected = seen.where("copies > 1 OR spans IS NOT NULL")
+        distinct = scratch.save(distinct_texts(docs))
+        texts = distinct.selectExpr("text_id AS id", f"{ID_ORDER} AS first_id", "*")
+        keys = scratch.save(texts.select("id", "first_id", "digest", "copies"))
+        phrases = _parse(texts, length, grams[0], scratch)
+        scratch.drop(distinct)
+        spans = _seen_in_phrases(phrases, length, grams[1:], scratch)
+        by_text = aggregate(spans, ["id"], spans="collect_list(struct(start, end))")
+        affected = keys.join(by_text, "id", "left").where("copies > 1 OR spans IS NOT NULL")
         by_digest = saved(affected.select("digest", "first_id", "spans"), "seen-strings")
 
     @F.arrow_udf(_RESULT)
@@ -57,50 +59,55 @@ def remove_seen_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     return with_fields(wrapped(docs, by_digest), cut("text", spans))
 
 
-def _parse(docs: DataFrame, length: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The keys of the distinct texts, and those of their phrases that may hold a repeat."""
-    with Scratch(docs.sparkSession, "parse") as steps:
-        texts = steps.save(distinct_texts(docs)).selectExpr(
-            "text_id AS id", f"{ID_ORDER} AS first_id", "text", "digest", "copies"
-        )
-        anchoring = Anchoring("byte", length, (length + 1) // 2)
+def _parse(texts: DataFrame, length: int, gram: int, scratch: Scratch) -> DataFrame:
+    """The phrases that may hold a repeat, with their text's ``id`` and its first document."""
+    with Scratch(texts.sparkSession, "parse") as steps:
+        anchoring = Anchoring("byte", length, gram)
         phrases = shared_phrases(texts.select("id", "first_id", "text"), anchoring, steps)
-        return scratch.save(texts.drop("text")), scratch.save(phrases.drop("anchor", "lead"))
+        return scratch.save(phrases.drop("lead"))
+
 
+def _seen_in_phrases(
+    phrases: DataFrame, length: int, grams: Sequence[int], scratch: Scratch
+) -> DataFrame:
+    """The ``id``, ``start`` and ``end`` of the part of each phrase that an earlier document has.
 
-def _open_suffixes(dictionary: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """The entries with the ``starts`` of those suffixes that longer anchors do not prove unique."""
-    with Scratch(dictionary.sparkSession, "anchors") as steps:
-        anchoring = Anchoring("byte", length, length - length // 8)
-        starts = shared_phrases(dictionary.select("id", "text"), anchoring, steps).selectExpr(
-            "id", f"sequence(start, start + length(phrase) - {length}) AS starts"
+    The dictionary is parsed again with each of the ``grams``, and then its suffixes are sorted. All
+    strings of a phrase cover its anchor, so those that were seen before form a single span.
+    """
+    entries = aggregate(phrases, ["anchor", "phrase"], origin="min(first_id)")
+    dictionary = scratch.save(entries.selectExpr("*", "monotonically_increasing_id() AS entry"))
+    rivalled = aggregate(dictionary, ["anchor"], entries="count(*)").where("entries > 1")
+    contested = scratch.save(
+        lookup(dictionary, rivalled, ["anchor"], "semi").selectExpr(
+            "entry AS id", "origin AS first_id", "phrase AS text"
         )
-        by_entry = aggregate(starts, ["id"], starts="flatten(collect_list(starts))")
-        return scratch.save(by_entry.join(dictionary.select("id", "text"), "id"))
-
-
-def _origins(dictionary: DataFrame, ties: DataFrame, length: int) -> DataFrame:
-    """Each ``phrase`` with the spans in it and the first document that has them, as ``origins``."""
-    owned = ties.join(dictionary.select("id", "first_id"), "id")
-    earliest = aggregate(owned, ["rank"], origin="min(first_id)")
-    older = aggregate(
-        lookup(owned, earliest, ["rank"], "inner").where("origin < first_id"),
-        ["id"],
-        parts=f"collect_list(struct(position AS start, position + {length} AS end, origin))",
     )
-    whole = "struct(0 AS start, length(text) AS end, first_id AS origin)"
-    return dictionary.join(older, "id", "left").selectExpr(
-        "text AS phrase", f"array_append(coalesce(parts, array()), {whole}) AS origins"
+    if grams:
+        shorter = _parse(contested, length, grams[0], scratch)
+        scratch.drop(contested)
+        inner = _seen_in_phrases(shorter, length, grams[1:], scratch)
+    else:
+        inner = _seen_suffixes(contested, length, scratch)
+    seen = aggregate(inner, ["id"], low="min(start)", high="max(end)")
+    judged = dictionary.join(scratch.save(seen).withColumnRenamed("id", "entry"), "entry", "left")
+    return (
+        lookup(phrases, judged, ["anchor", "phrase"], "inner")
+        .where("origin < first_id OR low IS NOT NULL")
+        .selectExpr(
+            "id",
+            "start + IF(origin < first_id, 0, low) AS start",
+            "start + IF(origin < first_id, length(phrase), high) AS end",
+        )
     )
 
 
-def _seen_spans(phrases: DataFrame, origins: DataFrame) -> DataFrame:
-    """The ``spans`` of each text that come from an earlier document."""
-    parts = lookup(phrases, origins, ["phrase"], "inner").selectExpr(
-        "id", "first_id", "start AS base", "inline(origins)"
-    )
-    spans = "collect_list(struct(base + start AS start, base + end AS end))"
-    return aggregate(parts.where("origin < first_id"), ["id"], spans=spans)
+def _seen_suffixes(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The strings that tie with one of an earlier document in the suffix array."""
+    ties = shared(tied_suffixes(texts, length, scratch).join(texts.select("id", "first_id"), "id"))
+    earliest = aggregate(ties, ["rank"], origin="min(first_id)")
+    later = lookup(ties, earliest, ["rank"], "inner").where("origin < first_id")
+    return later.selectExpr("id", "position AS start", f"position + {length} AS end")
 
 
 def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.StructArray:

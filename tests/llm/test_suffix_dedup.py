@@ -5,6 +5,7 @@ from collections import Counter
 
 from marketlens.llm.prefix_doubling import tied_suffixes
 from marketlens.llm.suffix_dedup import remove_seen_strings
+from marketlens.session import changed_settings
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import small_table
 from tests.llm import brute_force
@@ -37,10 +38,10 @@ def test_a_tiny_alphabet_where_most_suffixes_tie_for_long(spark):
 def test_ranks_order_the_suffixes_from_single_bytes_on(spark):
     generator, depth = random.Random(3), 11
     texts = [bytes(generator.choices(b"\x00\xff", k=200)) for _ in range(4)]
-    rows = [(number, text, list(range(len(text) - depth + 1))) for number, text in enumerate(texts)]
-    with Scratch(spark, "test") as scratch:
-        suffixes = small_table(spark, rows, "id long, text binary, starts array<int>")
-        ties = tied_suffixes(suffixes, depth, scratch, packed=1).collect()
+    table = small_table(spark, enumerate([*texts, b"short"]), "id long, text binary")
+    tiny_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    with Scratch(spark, "test") as scratch, changed_settings(spark, tiny_batches):
+        ties = tied_suffixes(table, depth, scratch, packed=1).collect()
 
     counts = Counter(run for text in texts for run in brute_force.windows(text, depth))
     ranked = sorted((row.rank, texts[row.id][row.position :][:depth]) for row in ties)
