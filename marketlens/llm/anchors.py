@@ -23,6 +23,8 @@ _FIELDS = {"start": "int", "length": "short", "lead": "short"}
 _WINDOWS_AT_ONCE = 1 << 15
 _LOW_BITS = np.uint64((1 << 20) - 1)
 _USUAL_WORD_BYTES = 5
+# A task also holds the texts that its anchors lie in, which weigh like this many records.
+_RECORDS_PER_TEXT_BYTE = 1 / 20
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def shared_phrases(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) ->
         texts.select("id", "text"),
         partial(_anchor_records, anchoring),
         _FIELDS,
-        size * anchoring.anchors_per_byte,
+        size * max(anchoring.anchors_per_byte, _RECORDS_PER_TEXT_BYTE),
         texts,
         scratch,
     )

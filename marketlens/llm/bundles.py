@@ -30,8 +30,9 @@ COMMON = np.iinfo(np.int16).max
 _SPARE = -COMMON
 _COMMON_IN_POOL = 16
 _POOL_RECORDS = 500_000
-_BUCKET_RECORDS = 250_000
+_BUCKET_RECORDS = 450_000
 _BUNDLES_PER_POOL = 1024
+_MOST_TASKS = 200_000
 
 
 def repeated_records(
@@ -54,7 +55,7 @@ def repeated_records(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(expected / _BUCKET_RECORDS)) | 1
     types = {"key": "long", "owner": "long", **fields, "count": "short"}
-    schema = ", ".join(["bucket long", *(f"{name} array<{kind}>" for name, kind in types.items())])
+    schema = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in types.items())])
     to_keys = _Route(_key_unless_spare, buckets, schema)
     to_owners = _Route(lambda records: records["owner"], buckets, schema)
 
@@ -75,8 +76,8 @@ def repeated_records(
         yield to_owners.bundle(_counted(held), lane)
 
     counted = to_keys.delivered(rows.mapInArrow(scatter, schema)).applyInArrow(count, schema)
-    by_owner = owners.withColumn("bucket", F.expr(f"pmod(id, {buckets})")).groupBy("bucket")
-    return to_owners.delivered(scratch.save(counted)).cogroup(by_owner)
+    by_owner = owners.withColumn("bucket", F.expr(f"int(pmod(id, {buckets}))"))
+    return to_owners.delivered(scratch.save(counted)).cogroup(to_owners.grouped(by_owner))
 
 
 def unbundle(bundles: pa.Table | pa.RecordBatch) -> Records:
@@ -103,15 +104,19 @@ class _Route:
         order = np.argsort(ranges.astype(np.min_scalar_type(self.buckets)), kind="stable")
         starts = run_starts(ranges[order])
         arrays = {name: lists(starts, values[order]) for name, values in records.items()}
-        bucket = ranges[order[starts]].astype(np.int64) * width + lane % width
+        bucket = ranges[order[starts]].astype(np.int32) * width + lane % width
         return pa.record_batch({"bucket": bucket, **arrays})
 
+    def grouped(self, rows: DataFrame) -> GroupedData:
+        """A task for each bucket: all are of one size, and read all they get before they write."""
+        return rows.repartitionById(min(self.buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+
     def delivered(self, bundles: DataFrame, relayed: int = 0) -> GroupedData:
         def relay(bucket: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:
             for records in _pooled(map(unbundle, batches)):
                 yield self.bundle(records, bucket[0].as_py(), relayed + 1)
 
-        grouped = bundles.groupBy("bucket")
+        grouped = self.grouped(bundles)
         if relayed == self._relays:
             return grouped
         return self.delivered(grouped.applyInArrow(relay, self.schema), relayed + 1)
