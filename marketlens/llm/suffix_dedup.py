@@ -70,29 +70,11 @@ def _parse(texts: DataFrame, length: int, gram: int, scratch: Scratch) -> DataFr
 def _seen_in_phrases(
     phrases: DataFrame, length: int, grams: Sequence[int], scratch: Scratch
 ) -> DataFrame:
-    """The ``id``, ``start`` and ``end`` of the part of each phrase that an earlier document has.
-
-    The dictionary is parsed again with each of the ``grams``, and then its suffixes are sorted. All
-    strings of a phrase cover its anchor, so those that were seen before form a single span.
-    """
-    entries = aggregate(phrases, ["anchor", "phrase"], origin="min(first_id)")
-    dictionary = scratch.save(entries.selectExpr("*", "monotonically_increasing_id() AS entry"))
-    rivalled = aggregate(dictionary, ["anchor"], entries="count(*)").where("entries > 1")
-    contested = scratch.save(
-        lookup(dictionary, rivalled, ["anchor"], "semi").selectExpr(
-            "entry AS id", "origin AS first_id", "phrase AS text"
-        )
-    )
-    if grams:
-        shorter = _parse(contested, length, grams[0], scratch)
-        scratch.drop(contested)
-        inner = _seen_in_phrases(shorter, length, grams[1:], scratch)
-    else:
-        inner = _seen_suffixes(contested, length, scratch)
-    seen = aggregate(inner, ["id"], low="min(start)", high="max(end)")
-    judged = dictionary.join(scratch.save(seen).withColumnRenamed("id", "entry"), "entry", "left")
+    """The ``id``, ``start`` and ``end`` of the part of each phrase that an earlier document has."""
+    with Scratch(phrases.sparkSession, "dictionary") as steps:
+        dictionary = scratch.save(_dictionary(phrases, length, grams, steps))
     return (
-        lookup(phrases, judged, ["anchor", "phrase"], "inner")
+        lookup(phrases, dictionary, ["anchor", "phrase"], "inner")
         .where("origin < first_id OR low IS NOT NULL")
         .selectExpr(
             "id",
@@ -102,6 +84,29 @@ def _seen_in_phrases(
     )
 
 
+def _dictionary(
+    phrases: DataFrame, length: int, grams: Sequence[int], scratch: Scratch
+) -> DataFrame:
+    """Each distinct phrase, its first document, and its older span from ``low`` to ``high``.
+
+    The entries are parsed again with each of the ``grams``, and then their suffixes are sorted. All
+    strings of a phrase cover its anchor, so those that were seen before form a single span.
+    """
+    distinct = aggregate(phrases, ["anchor", "phrase"], origin="min(first_id)")
+    entries = scratch.save(distinct.selectExpr("*", "monotonically_increasing_id() AS id"))
+    rivalled = aggregate(entries, ["anchor"], entries="count(*)").where("entries > 1")
+    contested = lookup(entries, rivalled, ["anchor"], "semi")
+    texts = scratch.save(contested.selectExpr("id", "origin AS first_id", "phrase AS text"))
+    if grams:
+        shorter = _parse(texts, length, grams[0], scratch)
+        scratch.drop(texts)
+        seen = _seen_in_phrases(shorter, length, grams[1:], scratch)
+    else:
+        seen = _seen_suffixes(texts, length, scratch)
+    older = scratch.save(aggregate(seen, ["id"], low="min(start)", high="max(end)"))
+    return entries.join(older, "id", "left").drop("id")
+
+
 def _seen_suffixes(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
     """The strings that tie with one of an earlier document in the suffix array."""
     ties = shared(tied_suffixes(texts, length, scratch).join(texts.select("id", "first_id"), "id"))
