@@ -73,23 +73,32 @@ def _sorted_runs(pairs: DataFrame) -> DataFrame:
 
 
 def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Only a batch's first and last run may go on elsewhere, so only they keep their pair."""
+    """A task's first run and its last rows may tie with another task's, so they keep their pair.
+
+    Two rows of the last run wait for the next batch: enough to pass on its rank and that it ties.
+    """
+    held = first_rank = None
     for batch in batches:
-        differs = [pc.not_equal(batch[name][1:], batch[name][:-1]) for name in _PAIR]
+        rows = batch if held is None else pa.concat_batches([held.cast(batch.schema), batch])
+        differs = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in _PAIR]
         opens_run = np.append(True, pc.or_(*differs).to_numpy(zero_copy_only=False))
         run = np.cumsum(opens_run) - 1
-        is_at_edge = (run == 0) | (run == run[-1])
-        columns = {
-            "id": batch["id"],
-            "position": batch["position"],
-            **{name: pc.if_else(is_at_edge, batch[name], None) for name in _PAIR},
-            "rank": batch["rank"].to_numpy()[opens_run][run],
-        }
-        yield pa.record_batch(columns).filter(is_at_edge | (np.bincount(run)[run] > 1))
+        ranks, ties = rows["rank"].to_numpy()[opens_run][run], np.bincount(run)[run]
+        first_rank = ranks[0] if held is None else first_rank
+        is_held = np.arange(len(rows)) >= len(rows) - min(ties[-1], 2)
+        is_at_edge = is_held | (ranks == first_rank)
+        pairs = {name: pc.if_else(is_at_edge, rows[name], None) for name in _PAIR}
+        ranked = pa.record_batch(
+            {"id": rows["id"], "position": rows["position"], **pairs, "rank": ranks}
+        )
+        held = ranked.filter(is_held)
+        yield ranked.filter(~is_held & (is_at_edge | (ties > 1)))
+    if held is not None:
+        yield held
 
 
 def _ranks(runs: DataFrame) -> DataFrame:
-    """The ranks of the tied suffixes, once the runs that batches cut apart are joined again."""
+    """The ranks of the tied suffixes, once the runs that span several tasks are joined again."""
     at_edges = runs.where("head IS NOT NULL")
     whole = aggregate(at_edges, _PAIR, rank="min(rank)", ties="count(*)").where("ties > 1")
     rejoined = lookup(at_edges.drop("rank"), whole, _PAIR, "inner")
