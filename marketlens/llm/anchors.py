@@ -53,6 +53,24 @@ def shared_phrases(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) ->
     result has the ``phrase`` as bytes, the unit at which it ``start``s, the hash of its ``anchor``
     and the number of units that ``lead`` up to the anchor.
     """
+    carried = texts.drop("text").schema.toDDL()
+    schema = f"{carried}, phrase binary, start int, anchor long, lead short"
+    return map_shared_phrases(
+        texts, anchoring, lambda phrases: phrases.drop_columns("count"), schema, scratch
+    )
+
+
+def map_shared_phrases(
+    texts: DataFrame,
+    anchoring: Anchoring,
+    finish: Callable[[pa.Table], pa.Table],
+    schema: str,
+    scratch: Scratch,
+) -> DataFrame:
+    """What ``finish`` makes of the :func:`shared_phrases`, in the tasks that cut them out.
+
+    It gets all phrases of some texts, each with the ``count`` of times that its anchor is chosen.
+    """
     size = texts.selectExpr("sum(octet_length(text))").first()[0] or 0
     grouped = repeated_records(
         texts.select("id", "text"),
@@ -62,11 +80,9 @@ def shared_phrases(texts: DataFrame, anchoring: Anchoring, scratch: Scratch) ->
         texts,
         scratch,
     )
-    carried = texts.drop("text").schema.toDDL()
-    schema = f"{carried}, phrase binary, start int, anchor long, lead short"
 
     def cut(bundles: pa.Table, owners: pa.Table) -> pa.Table:
-        return _cut_phrases(anchoring, unbundle(bundles), owners)
+        return finish(_cut_phrases(anchoring, unbundle(bundles), owners))
 
     return grouped.applyInArrow(cut, schema)
 
@@ -133,5 +149,6 @@ def _cut_phrases(anchoring: Anchoring, records: Records, owners: pa.Table) -> pa
             "start": records["start"],
             "anchor": records["key"],
             "lead": records["lead"],
+            "count": records["count"],
         }
     )

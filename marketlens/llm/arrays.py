@@ -84,6 +84,12 @@ def byte_gram_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return gram_hashes(values, length, covered)
 
 
+def byte_gram_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Each run of ``length`` bytes, eight at most, as a signed number that sorts like it."""
+    unsigned = (_eight_bytes(data) & _FIRST_BYTES[length]).byteswap()
+    return (unsigned ^ np.uint64(1 << 63)).view(np.int64)
+
+
 def doubling_steps(covered: int, length: int) -> list[int]:
     """The offsets at which runs of ``covered`` units are paired until they cover ``length``."""
     steps = []
@@ -111,10 +117,12 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return which, np.arange(len(which)) - (np.cumsum(counts) - counts)[which]
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins."""
+def run_starts(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins. A change in any of the ``others`` ends a run too."""
     changes = np.ones(len(values), bool)
     changes[1:] = values[1:] != values[:-1]
+    for other in others:
+        changes[1:] |= other[1:] != other[:-1]
     return np.flatnonzero(changes)
 
 

@@ -3,76 +3,139 @@
 A suffix's rank by its first 2h bytes is the rank of a pair: its own rank by h bytes, and that of
 the suffix h bytes on. Spark sorts these pairs once for each doubling of h. A suffix whose pair is
 unique has no equal at any greater depth, and leaves.
+
+Between the sorts, the suffixes of neighbouring texts wait in one row, a block. A block sends each
+of its distinct pairs to be sorted once, and remembers the slot of every suffix's pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from marketlens.llm.arrays import doubling_steps
+from marketlens.llm import arrays
 from marketlens.operators.keyed import aggregate, lookup
 from marketlens.sources.scratch import Scratch
 
+_BLOCK = (
+    "block long, ids binary, bounds binary, slots binary,"
+    " heads array<long>, tails array<long>, repeats array<boolean>"
+)
+# What Spark need not look into travels as the bytes of an array.
+_PACKED = {"ids": np.int64, "bounds": np.int32, "slots": np.int32}
+_TIES = "id long, position int, rank long"
 _PAIR = ["head", "tail"]
-_RANKED = ["id", "position", "rank"]
+_RANKED = ["block", "slot", "rank"]
+# The slot and the rank of a suffix that has left.
+_GONE = -1
+_Batches = Iterator[pa.RecordBatch]
+_Pairs = dict[str, np.ndarray]
 
 
 def tied_suffixes(texts: DataFrame, depth: int, scratch: Scratch, packed: int = 8) -> DataFrame:
     """``id``, ``position`` and ``rank`` of the suffixes that agree with another on ``depth`` bytes.
 
-    ``texts`` is a saved table with a unique ``id`` and a binary ``text``. Ranks are equal where
-    those bytes are, and otherwise ordered like them. At first, ``packed`` bytes are their own rank.
+    ``texts`` is a saved table with a unique ``id`` and a binary ``text``; the closer similar texts
+    lie in it, the fewer pairs are sorted. Ranks are equal where those bytes are, and otherwise
+    ordered like them. At first, ``packed`` bytes, eight at most, are their own rank.
     """
     packed = min(packed, depth)
-    first_step, *steps = doubling_steps(packed, depth) or [0]
-    long_enough = texts.where(f"length(text) >= {depth}")
-    runs = scratch.save(_sorted_runs(_first_pairs(long_enough, packed, first_step, steps)))
+    steps = arrays.doubling_steps(packed, depth) or [0]
+    long_enough = texts.where(f"length(text) >= {depth}").select("id", "text")
+    table = long_enough.mapInArrow(partial(_first_blocks, depth, steps), _BLOCK)
+    table = scratch.save(table)
+    while steps:
+        blocks, runs = table, scratch.save(_sorted_runs(table))
+        steps = steps[1:]
+        table = scratch.save(_reranked(blocks, _ranks(runs), depth, steps))
+        scratch.drop(blocks, runs)
+    return table
+
+
+def _first_blocks(depth: int, steps: Sequence[int], batches: _Batches) -> _Batches:
+    for batch in batches:
+        for portion in arrays.portions(batch["text"]):
+            data, bounds = arrays.text_bytes(batch["text"][portion])
+            ranks = arrays.byte_gram_ranks(data, depth - sum(steps))
+            places = _places(bounds, depth, steps[1:])
+            slots, pairs = _distinct_pairs(ranks[places], ranks[places + steps[0]])
+            yield _block(batch["id"][portion].to_numpy(), bounds, slots, pairs)
+
+
+def _reranked(blocks: DataFrame, ranks: DataFrame, depth: int, steps: Sequence[int]) -> DataFrame:
+    """The blocks with their pairs for the first of the ``steps``; with none left, their ties."""
+
+    def rerank(block: pa.Table, ranked: pa.Table) -> pa.Table:
+        ids, bounds, slots = (
+            np.frombuffer(block[name][0].as_buffer(), kind) for name, kind in _PACKED.items()
+        )
+        # The spare last entry is the one that the slot _GONE indexes.
+        by_slot = np.full(slots.max() + 2, _GONE)
+        by_slot[ranked["slot"].to_numpy()] = ranked["rank"].to_numpy()
+        by_place = np.full(bounds[-1], _GONE)
+        by_place[_places(bounds, depth, steps)] = by_slot[slots]
+        if not steps:
+            return _ties(ids, bounds, by_place)
+        places = _places(bounds, depth, steps[1:])
+        heads, tails = by_place[places], by_place[places + steps[0]]
+        staying = (heads != _GONE) & (tails != _GONE)
+        slots = np.full(len(places), _GONE)
+        slots[staying], pairs = _distinct_pairs(heads[staying], tails[staying])
+        return pa.table(_block(ids, bounds, slots, pairs))
+
+    grouped = blocks.select("block", *_PACKED).groupBy("block").cogroup(ranks.groupBy("block"))
+    return grouped.applyInArrow(rerank, _BLOCK if steps else _TIES)
+
+
+def _places(bounds: np.ndarray, depth: int, steps: Sequence[int]) -> np.ndarray:
+    """Where, in a block's joined texts, the suffixes start whose ranks the ``steps`` ask for."""
+    wanted = np.repeat(bounds[1:] - depth, np.diff(bounds)) >= np.arange(bounds[-1])
     for step in steps:
-        pairs = scratch.save(_pairs(_ranks(runs), step))
-        scratch.drop(runs)
-        runs = scratch.save(_sorted_runs(pairs))
-        scratch.drop(pairs)
-        if runs.isEmpty():
-            break
-    return _ranks(runs)
-
-
-def _first_pairs(texts: DataFrame, packed: int, step: int, later_steps: list[int]) -> DataFrame:
-    """Pairs of bytes, at the positions whose ranks the later steps will ask for."""
-    offsets = {0}
-    for later in later_steps:
-        offsets |= {offset + later for offset in offsets}
-    last_start = f"length(text) - {packed + step + max(offsets)}"
-    ranges = ", ".join(f"sequence({offset}, {offset} + {last_start})" for offset in sorted(offsets))
-    return texts.selectExpr("*", f"explode(array_distinct(concat({ranges}))) position").selectExpr(
-        "id",
-        "position",
-        f"substring(text, position + 1, {packed}) AS head",
-        f"substring(text, position + {step + 1}, {packed}) AS tail",
+        wanted[step:] = wanted[step:] | wanted[:-step]
+    return np.flatnonzero(wanted)
+
+
+def _distinct_pairs(heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, _Pairs]:
+    """The slot of each pair among the distinct ones, and those with whether they repeat."""
+    (head_of, heads), (tail_of, tails) = pd.factorize(heads), pd.factorize(tails)
+    slots, pairs = pd.factorize(head_of * len(tails) + tail_of)
+    head_of, tail_of = np.divmod(pairs, len(tails))
+    repeats = np.bincount(slots) > 1
+    return slots, {"heads": heads[head_of], "tails": tails[tail_of], "repeats": repeats}
+
+
+def _block(ids: np.ndarray, bounds: np.ndarray, slots: np.ndarray, pairs: _Pairs) -> pa.RecordBatch:
+    packed = zip(_PACKED.items(), (ids, bounds, slots))
+    return pa.record_batch(
+        {"block": ids[:1]}
+        | {name: [values.astype(kind).tobytes()] for (name, kind), values in packed}
+        | {name: arrays.lists(np.zeros(1), values) for name, values in pairs.items()}
     )
 
 
-def _pairs(ranks: DataFrame, step: int) -> DataFrame:
-    """Each rank with the one ``step`` bytes on. If that suffix has left, this one is unique too."""
-    ahead = f"PARTITION BY id ORDER BY position RANGE BETWEEN {step} FOLLOWING AND {step} FOLLOWING"
-    return ranks.selectExpr(
-        "id", "position", "rank AS head", f"max(rank) OVER ({ahead}) AS tail"
-    ).where("tail IS NOT NULL")
+def _ties(ids: np.ndarray, bounds: np.ndarray, ranks: np.ndarray) -> pa.Table:
+    places = np.flatnonzero(ranks != _GONE)
+    text = np.searchsorted(bounds, places, "right") - 1
+    positions = (places - bounds[text]).astype(np.int32)
+    return pa.table({"id": ids[text], "position": positions, "rank": ranks[places]})
 
 
-def _sorted_runs(pairs: DataFrame) -> DataFrame:
-    """Sort the pairs, and rank each run of equal ones by its first place in that order.
+def _sorted_runs(blocks: DataFrame) -> DataFrame:
+    """Sort the pairs of all blocks, and rank each run of equal ones by its first place.
 
-    The id is part of the order, so that a frequent pair spreads over as many tasks as it needs.
+    The block is part of the order, so that a frequent pair spreads over as many tasks as it needs.
     """
-    ordered = pairs.orderBy(*_PAIR, "id").selectExpr("*", "monotonically_increasing_id() AS rank")
+    slots = blocks.selectExpr("block", "heads", "tails", "posexplode(repeats) AS (slot, repeats)")
+    pairs = slots.selectExpr("block", "slot", "repeats", "heads[slot] head", "tails[slot] tail")
+    ordered = pairs.orderBy(*_PAIR, "block").selectExpr("*", "monotonically_increasing_id() rank")
     return ordered.mapInArrow(_rank_runs, ordered.schema.toNullable())
 
 
-def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rank_runs(batches: _Batches) -> _Batches:
     """A task's first run and its last rows may tie with another task's, so they keep their pair.
 
     Two rows of the last run wait for the next batch: enough to pass on its rank and that it ties.
@@ -88,18 +151,17 @@ def _rank_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_held = np.arange(len(rows)) >= len(rows) - min(ties[-1], 2)
         is_at_edge = is_held | (ranks == first_rank)
         pairs = {name: pc.if_else(is_at_edge, rows[name], None) for name in _PAIR}
-        ranked = pa.record_batch(
-            {"id": rows["id"], "position": rows["position"], **pairs, "rank": ranks}
-        )
+        ranked = pa.record_batch(dict(zip(rows.column_names, rows.columns), **pairs, rank=ranks))
+        is_tied = (ties > 1) | rows["repeats"].to_numpy(zero_copy_only=False)
         held = ranked.filter(is_held)
-        yield ranked.filter(~is_held & (is_at_edge | (ties > 1)))
+        yield ranked.filter(~is_held & (is_at_edge | is_tied))
     if held is not None:
         yield held
 
 
 def _ranks(runs: DataFrame) -> DataFrame:
-    """The ranks of the tied suffixes, once the runs that span several tasks are joined again."""
+    """The ranks of the tied pairs, once the runs that span several tasks are joined again."""
     at_edges = runs.where("head IS NOT NULL")
-    whole = aggregate(at_edges, _PAIR, rank="min(rank)", ties="count(*)").where("ties > 1")
-    rejoined = lookup(at_edges.drop("rank"), whole, _PAIR, "inner")
+    whole = aggregate(at_edges, _PAIR, rank="min(rank)", tied="count(*) > 1 OR any(repeats)")
+    rejoined = lookup(at_edges.drop("rank"), whole.where("tied"), _PAIR, "inner")
     return runs.where("head IS NULL").select(_RANKED).union(rejoined.select(_RANKED))

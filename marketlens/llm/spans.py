@@ -22,8 +22,13 @@ class Spans(NamedTuple):
     def merged(cls, span_lists: pa.ListArray) -> Self:
         """The maximal runs that each list covers, in order. Spans that touch are joined."""
         lengths = pc.fill_null(span_lists.value_lengths(), 0).to_numpy()
-        lift = np.repeat(np.arange(len(span_lists)) << 32, lengths)
-        starts, ends = (np.sort(lift + side.to_numpy()) for side in span_lists.flatten().flatten())
+        rows = np.repeat(np.arange(len(span_lists)), lengths)
+        return cls.covering(rows, *(side.to_numpy() for side in span_lists.flatten().flatten()))
+
+    @classmethod
+    def covering(cls, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Self:
+        """Like :meth:`merged`, for spans in any order that each name their text."""
+        starts, ends = (np.sort((rows << 32) + side) for side in (starts, ends))
         apart = np.ones(len(starts) + 1, bool)
         apart[1:-1] = starts[1:] > ends[:-1]
         starts, ends = starts[apart[:-1]], ends[apart[1:]]

@@ -7,16 +7,14 @@ This also leaves one entry of a passage however many documents have it. Suffixes
 prove unique are never sorted.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm import arrays
-from marketlens.llm.anchors import Anchoring, shared_phrases
 from marketlens.llm.documents import ID_ORDER, distinct_texts, with_fields, wrapped
+from marketlens.llm.phrase_dictionary import as_entries, parse
 from marketlens.llm.prefix_doubling import tied_suffixes
 from marketlens.llm.spans import SPAN_LIST, Spans, without_bytes
 from marketlens.operators.keyed import aggregate, lookup, shared
@@ -38,13 +36,14 @@ def remove_seen_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     grams = ((length + 1) // 2, length - length // 8)
     with Scratch(docs.sparkSession, "suffixes") as scratch:
         distinct = scratch.save(distinct_texts(docs))
-        texts = distinct.selectExpr("text_id AS id", f"{ID_ORDER} AS first_id", "*")
-        keys = scratch.save(texts.select("id", "first_id", "digest", "copies"))
-        phrases = _parse(texts, length, grams[0], scratch)
+        texts = distinct.selectExpr("*", f"{ID_ORDER} AS first_id")
+        keys = scratch.save(texts.select("text_id", "first_id", "digest", "copies"))
+        coarse = parse(as_entries(texts), length, grams[0], scratch)
         scratch.drop(distinct)
-        spans = _seen_in_phrases(phrases, length, grams[1:], scratch)
-        by_text = aggregate(spans, ["id"], spans="collect_list(struct(start, end))")
-        affected = keys.join(by_text, "id", "left").where("copies > 1 OR spans IS NOT NULL")
+        fine = parse(coarse.entries, length, grams[1], scratch)
+        spans = coarse.seen.union(fine.seen).union(_seen_suffixes(fine.entries, length, scratch))
+        by_text = aggregate(spans, ["text_id"], spans="collect_list(struct(start, end))")
+        affected = keys.join(by_text, "text_id", "left").where("copies > 1 OR spans IS NOT NULL")
         by_digest = saved(affected.select("digest", "first_id", "spans"), "seen-strings")
 
     @F.arrow_udf(_RESULT)
@@ -59,60 +58,18 @@ def remove_seen_strings(docs: DataFrame, length: int = 50) -> DataFrame:
     return with_fields(wrapped(docs, by_digest), cut("text", spans))
 
 
-def _parse(texts: DataFrame, length: int, gram: int, scratch: Scratch) -> DataFrame:
-    """The phrases that may hold a repeat, with their text's ``id`` and its first document."""
-    with Scratch(texts.sparkSession, "parse") as steps:
-        anchoring = Anchoring("byte", length, gram)
-        phrases = shared_phrases(texts.select("id", "first_id", "text"), anchoring, steps)
-        return scratch.save(phrases.drop("lead"))
-
-
-def _seen_in_phrases(
-    phrases: DataFrame, length: int, grams: Sequence[int], scratch: Scratch
-) -> DataFrame:
-    """The ``id``, ``start`` and ``end`` of the part of each phrase that an earlier document has."""
-    with Scratch(phrases.sparkSession, "dictionary") as steps:
-        dictionary = scratch.save(_dictionary(phrases, length, grams, steps))
-    return (
-        lookup(phrases, dictionary, ["anchor", "phrase"], "inner")
-        .where("origin < first_id OR low IS NOT NULL")
-        .selectExpr(
-            "id",
-            "start + IF(origin < first_id, 0, low) AS start",
-            "start + IF(origin < first_id, length(phrase), high) AS end",
-        )
-    )
-
-
-def _dictionary(
-    phrases: DataFrame, length: int, grams: Sequence[int], scratch: Scratch
-) -> DataFrame:
-    """Each distinct phrase, its first document, and its older span from ``low`` to ``high``.
+def _seen_suffixes(entries: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """The spans whose strings tie with one of an earlier document in the suffix array.
 
-    The entries are parsed again with each of the ``grams``, and then their suffixes are sorted. All
-    strings of a phrase cover its anchor, so those that were seen before form a single span.
+    All strings of an entry cover its anchor, so those that were seen before form a single span.
     """
-    distinct = aggregate(phrases, ["anchor", "phrase"], origin="min(first_id)")
-    entries = scratch.save(distinct.selectExpr("*", "monotonically_increasing_id() AS id"))
-    rivalled = aggregate(entries, ["anchor"], entries="count(*)").where("entries > 1")
-    contested = lookup(entries, rivalled, ["anchor"], "semi")
-    texts = scratch.save(contested.selectExpr("id", "origin AS first_id", "phrase AS text"))
-    if grams:
-        shorter = _parse(texts, length, grams[0], scratch)
-        scratch.drop(texts)
-        seen = _seen_in_phrases(shorter, length, grams[1:], scratch)
-    else:
-        seen = _seen_suffixes(texts, length, scratch)
-    older = scratch.save(aggregate(seen, ["id"], low="min(start)", high="max(end)"))
-    return entries.join(older, "id", "left").drop("id")
-
-
-def _seen_suffixes(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
-    """The strings that tie with one of an earlier document in the suffix array."""
-    ties = shared(tied_suffixes(texts, length, scratch).join(texts.select("id", "first_id"), "id"))
+    ties = tied_suffixes(entries, length, scratch)
+    ties = shared(ties.join(entries.select("id", "first_id"), "id"))
     earliest = aggregate(ties, ["rank"], origin="min(first_id)")
     later = lookup(ties, earliest, ["rank"], "inner").where("origin < first_id")
-    return later.selectExpr("id", "position AS start", f"position + {length} AS end")
+    seen = aggregate(later, ["id"], low="min(position)", high=f"max(position) + {length}")
+    places = entries.join(seen, "id").selectExpr("text_id", "low", "high", "explode(starts) start")
+    return places.selectExpr("text_id", "start + low AS start", "start + high AS end")
 
 
 def _without_spans(texts: pa.Array, span_lists: pa.Array) -> pa.StructArray:
