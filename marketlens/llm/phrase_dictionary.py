@@ -52,7 +52,8 @@ def parse(entries: DataFrame, length: int, gram: int, scratch: Scratch) -> Parse
     """Cut saved entries into phrases: their strings of ``length`` bytes that share an anchor."""
     with Scratch(entries.sparkSession, "parse") as steps:
         anchoring = Anchoring("byte", length, gram)
-        phrases = scratch.save(map_shared_phrases(entries, anchoring, _located, _PHRASES, steps))
+        texts = entries.select("id", "text_id", "starts", "first_id", "text")
+        phrases = scratch.save(map_shared_phrases(texts, anchoring, _located, _PHRASES, steps))
     routed = phrases.selectExpr("*", f"{_ROUTE} AS route").repartition("route")
     together = routed.sortWithinPartitions("route").drop("route")
     settled = together.mapInArrow(_settle_batches, _PHRASES)
@@ -61,10 +62,18 @@ def parse(entries: DataFrame, length: int, gram: int, scratch: Scratch) -> Parse
     seen = table.where("first_id IS NULL").selectExpr("*", "explode(starts) AS start")
     return Parse(
         seen.selectExpr("text_id", "start", "start + length AS end"),
-        table.where("first_id IS NOT NULL").select(entries.columns),
+        table.where("first_id IS NOT NULL"),
     )
 
 
+def whole_anchors(entries: pa.RecordBatch) -> np.ndarray:
+    """A positive number for each entry's anchor if all its entries are among these, or else 0."""
+    anchors, _ = pd.factorize(entries["anchor"].to_numpy())
+    count, copies = entries["count"].to_numpy(), entries["copies"].to_numpy()
+    is_whole = (count < COMMON) & (np.bincount(anchors, copies)[anchors] == count)
+    return np.where(is_whole, anchors + 1, 0)
+
+
 def _located(phrases: pa.Table) -> pa.Table:
     """Newly cut phrases at their places in the whole texts, settled among themselves."""
     starts = phrases["starts"].combine_chunks()

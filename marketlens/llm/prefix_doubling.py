@@ -8,7 +8,7 @@ Between the sorts, the suffixes of neighbouring texts wait in one row, a block.
 of its distinct pairs to be sorted once, and remembers the slot of every suffix's pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -33,21 +33,28 @@ _RANKED = ["block", "slot", "rank"]
 # The slot and the rank of a suffix that has left.
 _GONE = -1
 _Batches = Iterator[pa.RecordBatch]
-_Pairs = dict[str, np.ndarray]
+_Grouping = Callable[[pa.RecordBatch], np.ndarray]
 
 
-def tied_suffixes(texts: DataFrame, depth: int, scratch: Scratch, packed: int = 8) -> DataFrame:
+def tied_suffixes(
+    texts: DataFrame,
+    depth: int,
+    scratch: Scratch,
+    packed: int = 8,
+    closed_groups: _Grouping = lambda batch: np.zeros(len(batch), int),
+) -> DataFrame:
     """``id``, ``position`` and ``rank`` of the suffixes that agree with another on ``depth`` bytes.
 
     ``texts`` is a saved table with a unique ``id`` and a binary ``text``; the closer similar texts
     lie in it, the fewer pairs are sorted. Ranks are equal where those bytes are, and otherwise
     ordered like them. At first, ``packed`` bytes, eight at most, are their own rank.
+
+    ``closed_groups`` numbers the groups of a batch's rows that cannot tie with any text outside
+    them, and gives 0 to the other rows. A pair that is unique in such a group leaves unsorted.
     """
-    packed = min(packed, depth)
-    steps = arrays.doubling_steps(packed, depth) or [0]
-    long_enough = texts.where(f"length(text) >= {depth}").select("id", "text")
-    table = long_enough.mapInArrow(partial(_first_blocks, depth, steps), _BLOCK)
-    table = scratch.save(table)
+    steps = arrays.doubling_steps(min(packed, depth), depth) or [0]
+    first_blocks = partial(_first_blocks, depth, steps, closed_groups)
+    table = scratch.save(texts.where(f"length(text) >= {depth}").mapInArrow(first_blocks, _BLOCK))
     while steps:
         blocks, runs = table, scratch.save(_sorted_runs(table))
         steps = steps[1:]
@@ -56,14 +63,18 @@ def tied_suffixes(texts: DataFrame, depth: int, scratch: Scratch, packed: int =
     return table
 
 
-def _first_blocks(depth: int, steps: Sequence[int], batches: _Batches) -> _Batches:
-    for batch in batches:
-        for portion in arrays.portions(batch["text"]):
-            data, bounds = arrays.text_bytes(batch["text"][portion])
-            ranks = arrays.byte_gram_ranks(data, depth - sum(steps))
-            places = _places(bounds, depth, steps[1:])
-            slots, pairs = _distinct_pairs(ranks[places], ranks[places + steps[0]])
-            yield _block(batch["id"][portion].to_numpy(), bounds, slots, pairs)
+def _first_blocks(
+    depth: int, steps: Sequence[int], closed_groups: _Grouping, batches: _Batches
+) -> _Batches:
+    for rows in (batch[part] for batch in batches for part in arrays.portions(batch["text"])):
+        data, bounds = arrays.text_bytes(rows["text"])
+        ranks = arrays.byte_gram_ranks(data, depth - sum(steps))
+        starts = _deep_enough(bounds, depth)
+        places = np.flatnonzero(_asked_for(starts, steps[1:]))
+        heads, tails = ranks[places], ranks[places + steps[0]]
+        groups = np.repeat(closed_groups(rows), np.diff(bounds))[places]
+        staying = _staying(starts, places[_may_repeat(heads, tails, groups)], steps[1:])[places]
+        yield _block(rows["id"].to_numpy(), bounds, heads, tails, staying)
 
 
 def _reranked(blocks: DataFrame, ranks: DataFrame, depth: int, steps: Sequence[int]) -> DataFrame:
@@ -76,39 +87,56 @@ def _reranked(blocks: DataFrame, ranks: DataFrame, depth: int, steps: Sequence[i
         # The spare last entry is the one that the slot _GONE indexes.
         by_slot = np.full(slots.max() + 2, _GONE)
         by_slot[ranked["slot"].to_numpy()] = ranked["rank"].to_numpy()
-        by_place = np.full(bounds[-1], _GONE)
-        by_place[_places(bounds, depth, steps)] = by_slot[slots]
+        starts, by_place = _deep_enough(bounds, depth), np.full(bounds[-1], _GONE)
+        by_place[_asked_for(starts, steps)] = by_slot[slots]
         if not steps:
             return _ties(ids, bounds, by_place)
-        places = _places(bounds, depth, steps[1:])
+        places = np.flatnonzero(_asked_for(starts, steps[1:]))
         heads, tails = by_place[places], by_place[places + steps[0]]
-        staying = (heads != _GONE) & (tails != _GONE)
-        slots = np.full(len(places), _GONE)
-        slots[staying], pairs = _distinct_pairs(heads[staying], tails[staying])
-        return pa.table(_block(ids, bounds, slots, pairs))
+        staying = _staying(starts, places[(heads != _GONE) & (tails != _GONE)], steps[1:])[places]
+        return pa.table(_block(ids, bounds, heads, tails, staying))
 
     grouped = blocks.select("block", *_PACKED).groupBy("block").cogroup(ranks.groupBy("block"))
     return grouped.applyInArrow(rerank, _BLOCK if steps else _TIES)
 
 
-def _places(bounds: np.ndarray, depth: int, steps: Sequence[int]) -> np.ndarray:
-    """Where, in a block's joined texts, the suffixes start whose ranks the ``steps`` ask for."""
-    wanted = np.repeat(bounds[1:] - depth, np.diff(bounds)) >= np.arange(bounds[-1])
+def _deep_enough(bounds: np.ndarray, depth: int) -> np.ndarray:
+    """Whether each suffix of a block's joined texts has ``depth`` bytes within its own text."""
+    return np.repeat(bounds[1:] - depth, np.diff(bounds)) >= np.arange(bounds[-1])
+
+
+def _asked_for(starts: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+    """Whether the ``steps`` need each suffix's rank in order to rank those marked in ``starts``."""
+    needed = starts.copy()
+    for step in steps:
+        needed[step:] = needed[step:] | needed[:-step]
+    return needed
+
+
+def _staying(starts: np.ndarray, present: np.ndarray, steps: Sequence[int]) -> np.ndarray:
+    """Like :func:`_asked_for`, for those ``starts`` that need only ``present`` places."""
+    whole = np.zeros(len(starts), bool)
+    whole[present] = True
     for step in steps:
-        wanted[step:] = wanted[step:] | wanted[:-step]
-    return np.flatnonzero(wanted)
+        whole[:-step] = whole[:-step] & whole[step:]
+    return _asked_for(starts & whole, steps)
 
 
-def _distinct_pairs(heads: np.ndarray, tails: np.ndarray) -> tuple[np.ndarray, _Pairs]:
-    """The slot of each pair among the distinct ones, and those with whether they repeat."""
-    (head_of, heads), (tail_of, tails) = pd.factorize(heads), pd.factorize(tails)
-    slots, pairs = pd.factorize(head_of * len(tails) + tail_of)
-    head_of, tail_of = np.divmod(pairs, len(tails))
-    repeats = np.bincount(slots) > 1
-    return slots, {"heads": heads[head_of], "tails": tails[tail_of], "repeats": repeats}
+def _may_repeat(heads: np.ndarray, tails: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    hashes = arrays.per_owner(arrays.mix(heads.view(np.uint64)) ^ tails.view(np.uint64), groups)
+    return (groups == 0) | pd.Index(hashes).duplicated(keep=False)
 
 
-def _block(ids: np.ndarray, bounds: np.ndarray, slots: np.ndarray, pairs: _Pairs) -> pa.RecordBatch:
+def _block(
+    ids: np.ndarray, bounds: np.ndarray, heads: np.ndarray, tails: np.ndarray, staying: np.ndarray
+) -> pa.RecordBatch:
+    """One row with the distinct pairs among those ``staying``, and each pair's slot among them."""
+    (head_of, heads), (tail_of, tails) = pd.factorize(heads[staying]), pd.factorize(tails[staying])
+    slots = np.full(len(staying), _GONE)
+    slots[staying], distinct = pd.factorize(head_of * len(tails) + tail_of)
+    head_of, tail_of = np.divmod(distinct, len(tails))
+    repeats = np.bincount(slots[staying]) > 1
+    pairs = {"heads": heads[head_of], "tails": tails[tail_of], "repeats": repeats}
     packed = zip(_PACKED.items(), (ids, bounds, slots))
     return pa.record_batch(
         {"block": ids[:1]}

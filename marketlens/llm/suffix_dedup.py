@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import arrays
 from marketlens.llm.documents import ID_ORDER, distinct_texts, with_fields, wrapped
-from marketlens.llm.phrase_dictionary import as_entries, parse
+from marketlens.llm.phrase_dictionary import as_entries, parse, whole_anchors
 from marketlens.llm.prefix_doubling import tied_suffixes
 from marketlens.llm.spans import SPAN_LIST, Spans, without_bytes
 from marketlens.operators.keyed import aggregate, lookup, shared
@@ -63,7 +63,8 @@ def _seen_suffixes(entries: DataFrame, length: int, scratch: Scratch) -> DataFra
 
     All strings of an entry cover its anchor, so those that were seen before form a single span.
     """
-    ties = tied_suffixes(entries, length, scratch)
+    texts = entries.select("id", "text", "anchor", "count", "copies")
+    ties = tied_suffixes(texts, length, scratch, closed_groups=whole_anchors)
     ties = shared(ties.join(entries.select("id", "first_id"), "id"))
     earliest = aggregate(ties, ["rank"], origin="min(first_id)")
     later = lookup(ties, earliest, ["rank"], "inner").where("origin < first_id")

@@ -35,6 +35,17 @@ def test_a_tiny_alphabet_where_most_suffixes_tie_for_long(spark):
     assert_like_brute_force(spark, rows, length=17)
 
 
+def test_groups_of_phrases_that_batches_cut_apart(spark):
+    generator = random.Random(4)
+    passages = ["".join(generator.choices("abc", k=generator.randint(5, 40))) for _ in range(25)]
+    rows = [
+        (generator.choice([None, *range(30)]), "".join(generator.choices(passages, k=8)))
+        for _ in range(50)
+    ]
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        assert_like_brute_force(spark, [*rows, (0, "xyz" * 200), (1, "zxy" * 9)], length=16)
+
+
 def test_ranks_order_the_suffixes_from_single_bytes_on(spark):
     generator, depth = random.Random(3), 11
     texts = [bytes(generator.choices(b"\x00\xff", k=200)) for _ in range(4)]
