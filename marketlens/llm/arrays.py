@@ -131,6 +131,14 @@ def lists(starts: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(starts, len(values)).astype(np.int32), values)
 
 
+def byte_strings(starts: np.ndarray, values: np.ndarray, kind: type) -> pa.BinaryArray:
+    """Like :func:`lists`, with each list as the bytes of its values, which Spark copies at once."""
+    values = np.ascontiguousarray(values, kind)
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+
+
 def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, with zeros beyond the end."""
     padded = np.append(data, np.zeros(8, np.uint8))

@@ -1,8 +1,9 @@
 """Finding the hashes that occur more than once, when there is one for every few bytes of text.
 
 A Spark row for each would be several times the size of the corpus. So records travel in bundles:
-one row for each bucket and pool of records, with an array for each field. Where there are so many
-buckets that bundles would be nearly empty, records get to theirs in two or three shuffles.
+one row for each bucket and pool of records, with the bytes of an array for each field. Where there
+are so many buckets that bundles would be nearly empty, records get to theirs in two or three
+shuffles.
 """
 
 import math
@@ -13,12 +14,11 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from marketlens.llm.arrays import lists, mix, run_starts
+from marketlens.llm.arrays import byte_strings, mix, run_starts, text_bytes
 from marketlens.sources.scratch import Scratch
 
 Records = dict[str, np.ndarray]
@@ -33,6 +33,7 @@ _POOL_RECORDS = 500_000
 _BUCKET_RECORDS = 450_000
 _BUNDLES_PER_POOL = 1024
 _MOST_TASKS = 200_000
+_NUMPY_TYPES = {"long": np.int64, "int": np.int32, "short": np.int16}
 
 
 def repeated_records(
@@ -46,8 +47,8 @@ def repeated_records(
     """The records whose key is not unique, grouped with the rows of their ``owners``.
 
     ``extract`` makes about ``expected`` records from ``rows``, a saved table. A record has a 64-bit
-    hash ``key``, the ``id`` of its ``owner``, and the ``fields`` with their SQL types. It comes
-    back with its key's ``count``. Read each group's records with :func:`unbundle`.
+    hash ``key``, the ``id`` of its ``owner``, and the ``fields`` with their SQL integer types. It
+    comes back with its key's ``count``. Read each group's records with :func:`unbundle`.
 
     A key that is frequent in one pool sends only one of those records on to be counted, and all
     its records everywhere get the count ``COMMON``. So no task holds all records of a hot key.
@@ -55,9 +56,9 @@ def repeated_records(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     buckets = max(cores, math.ceil(expected / _BUCKET_RECORDS)) | 1
     types = {"key": "long", "owner": "long", **fields, "count": "short"}
-    schema = ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in types.items())])
-    to_keys = _Route(_key_unless_spare, buckets, schema)
-    to_owners = _Route(lambda records: records["owner"], buckets, schema)
+    schema = ", ".join(["bucket int", *(f"{name}_{kind} binary" for name, kind in types.items())])
+    to_keys = _Route(_key_unless_spare, buckets, types, schema)
+    to_owners = _Route(lambda records: records["owner"], buckets, types, schema)
 
     def scatter(batches: _Batches) -> _Batches:
         for records in _pooled(chain.from_iterable(map(extract, batches))):
@@ -81,8 +82,13 @@ def repeated_records(
 
 
 def unbundle(bundles: pa.Table | pa.RecordBatch) -> Records:
-    names = (name for name in bundles.column_names if name != "bucket")
-    return {name: pc.list_flatten(bundles[name]).to_numpy() for name in names}
+    """The records in some bundles, whose columns are named for each field and its type."""
+    fields, records = pa.table(bundles).drop_columns("bucket"), {}
+    for label, column in zip(fields.column_names, fields.columns):
+        name, _, kind = label.rpartition("_")
+        data, _ = text_bytes(column.combine_chunks())
+        records[name] = data.view(_NUMPY_TYPES[kind])
+    return records
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,7 @@ class _Route:
 
     target: Callable[[Records], np.ndarray]
     buckets: int
+    types: Mapping[str, str]
     schema: str
 
     @property
@@ -103,7 +110,10 @@ class _Route:
         ranges = self.target(records) % self.buckets // width
         order = np.argsort(ranges.astype(np.min_scalar_type(self.buckets)), kind="stable")
         starts = run_starts(ranges[order])
-        arrays = {name: lists(starts, values[order]) for name, values in records.items()}
+        arrays = {
+            f"{name}_{kind}": byte_strings(starts, records[name][order], _NUMPY_TYPES[kind])
+            for name, kind in self.types.items()
+        }
         bucket = ranges[order[starts]].astype(np.int32) * width + lane % width
         return pa.record_batch({"bucket": bucket, **arrays})
 
