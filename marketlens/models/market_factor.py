@@ -28,12 +28,12 @@ _RESIDUAL = 1e-12
 
 
 def fit_market_factor(
-    bars: DataFrame, output: str, min_returns: int = 60, direct_days: int = 1500
+    bars: DataFrame, output: str, min_returns: int = 60, start_cells: int = 1500**2
 ) -> DataFrame:
     """Each ticker's ``loading`` and the factor's ``variance_share``; writes its daily series.
 
-    Loadings have unit length and a positive sum. Up to ``direct_days`` days take one pass over
-    the returns, and longer histories a few narrow ones.
+    Loadings have unit length and a positive sum. The search starts from as many vectors over
+    the days as fit in ``start_cells`` numbers; by default, six years then take a single pass.
     """
     spark = bars.sparkSession
     varied = "array_min(returns) < array_max(returns)"
@@ -43,7 +43,7 @@ def fit_market_factor(
         write_rows(spark, [], _SERIES, f"{output}/{FACTOR_SERIES}")
         return small_table(spark, [], f"{_LOADINGS}, variance_share DOUBLE")
 
-    variance, direction = _leading_direction(series, days, direct_days)
+    variance, direction = _leading_direction(series, days, start_cells)
     loadings = materialise(_loadings(series, days, direction / np.sqrt(variance)))
     # The squares of n standardised values add up to n - 1.
     loading_sum, all_variance = loadings.selectExpr("sum(loading)", "sum(return_count - 1)").first()
@@ -61,17 +61,15 @@ def fit_market_factor(
 
 
 def _leading_direction(
-    series: DataFrame, days: np.ndarray, direct_days: int
+    series: DataFrame, days: np.ndarray, start_cells: int
 ) -> tuple[float, np.ndarray]:
     """The top eigenpair of the days' Gram matrix, by block Lanczos.
 
     The searched subspace grows by its best vectors' residuals until the top one is negligible. If
     it starts as the whole space, that is at once.
     """
-    if len(days) <= direct_days:
-        basis = np.eye(len(days))
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), _SEARCH_WIDTH))).Q
+    width = min(len(days), max(_SEARCH_WIDTH, start_cells // len(days)))
+    basis = np.linalg.qr(np.random.default_rng(0).standard_normal((len(days), width))).Q
     images = _times_gram(series, days, basis)
     while True:
         values, vectors = np.linalg.eigh(basis.T @ images)

@@ -33,11 +33,11 @@ def in_pandas(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
 
-@pytest.mark.parametrize("direct_days", [1500, 0], ids=["one pass", "iterated"])
-def test_the_factor_is_the_leading_singular_vector(spark, tmp_path, direct_days):
+@pytest.mark.parametrize("start_cells", [1500**2, 0], ids=["one pass", "iterated"])
+def test_the_factor_is_the_leading_singular_vector(spark, tmp_path, start_cells):
     closes = families(count=12, size=5, days=150)
     odd = closes.assign(flat=3.0, short=closes["f00s0"].head(40))
-    found = market_factor.fit_market_factor(bars_from(spark, odd), str(tmp_path), 60, direct_days)
+    found = market_factor.fit_market_factor(bars_from(spark, odd), str(tmp_path), 60, start_cells)
 
     returns = returns_of(closes).dropna(how="all")
     matrix = ((returns - returns.mean()) / returns.std()).fillna(0).to_numpy()
