@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketlens.functions.literals import double
-from marketlens.llm.documents import labelled_sample
+from marketlens.llm.documents import TEXT_DIGEST
 from marketlens.llm.lexicon import STEM_MARK, Lexicon
 from marketlens.llm.toxicity import TOKEN, UNSEEN_MISSPELLING, Term, ToxicityModel
-from marketlens.operators.keyed import aggregate, lookup
+from marketlens.operators.keyed import aggregate, fenced, lookup
 from marketlens.sources.scratch import Scratch
 
 # The word itself, and its stems of three to nine letters.
@@ -31,7 +31,8 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """The words and stems that mark what ``labels`` call ``toxic``, added to any ``known_terms``.
 
-    The model is fitted on at most ``sample_size`` labelled ids, and holds at most ``model_size``
+    The model is fitted on at most ``sample_size`` distinct labelled texts, and a word counts once
+    per label and pair of neighbours, so copies do not change it. It holds at most ``model_size``
     learned terms and as many harmless words. Without examples of both kinds no term is learned.
     """
 
@@ -41,60 +42,96 @@ def learn_toxicity(
         return pa.concat_arrays([pa.array([own], pa.list_(pa.string())) for own in found])
 
     with Scratch(docs.sparkSession, "toxic-terms") as scratch:
-        sample = labelled_sample(docs, labels, "toxic", sample_size)
+        sample = _distinct_sample(docs, labels, sample_size)
         words = words_of(F.make_valid_utf8("text")).alias("words")
         examples = scratch.save(sample.select("label", words))
-        uses = examples.selectExpr("label", "explode(words) AS word")
+        uses = _uses(examples).drop("text").distinct()
         counts = scratch.save(aggregate(uses, ["word"], toxic="count_if(label)", total="count(*)"))
         rarities = _significant_terms(examples, counts, model_size, scratch)
         rarities |= {term.lower(): Term().rarity for term in known_terms}
         return _with_misspellings(rarities, counts, model_size)
 
 
+def _distinct_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` distinct pairs of ``text`` and ``label``, drawn by the text's digest.
+
+    Labels that are null or have no id are ignored; of an id's several labels the greatest counts.
+    Only the drawn texts are shuffled.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    per_id = aggregate(known, ["doc_id"], label="max(int(toxic)) > 0")
+    digests = docs.selectExpr("doc_id", f"{TEXT_DIGEST} AS digest")
+    labelled = lookup(digests, per_id, ["doc_id"], "inner")
+    per_text = aggregate(labelled, ["digest", "label"], doc_id="min(doc_id)")
+    drawn = per_text.orderBy("digest", "label").limit(size)
+    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return fenced(texts).where(f"digest = {TEXT_DIGEST}").select("text", "label").distinct()
+
+
+def _uses(examples: DataFrame) -> DataFrame:
+    """Every ``word`` with those ``before`` and ``after`` it, its ``label`` and ``text``'s hash."""
+    in_context = "struct(word AS word, get(words, at - 1) AS before, get(words, at + 1) AS after)"
+    return examples.selectExpr("*", "xxhash64(words) AS text").selectExpr(
+        "label", "text", f"inline(transform(words, (word, at) -> {in_context}))"
+    )
+
+
 def _significant_terms(
     examples: DataFrame, counts: DataFrame, most: int, scratch: Scratch
 ) -> dict[str, float]:
     """The rarities of the terms whose uses are too often toxic for chance.
 
-    The test is Chernoff's bound, corrected for the number of terms tried. Copies of a text repeat
-    its words with the same neighbours, so only uses with different neighbours count as support.
+    The test is Chernoff's bound, corrected for the number of terms tried. A term whose toxic uses
+    far outnumber its support owes them to near copies, and is judged by its support alone.
     """
     toxic_words, clean_words = counts.selectExpr("sum(toxic)", "sum(total - toxic)").first()
     if not (toxic_words and clean_words):
         return {}
     usual = toxic_words / (toxic_words + clean_words)
+
+    def precise(rows: DataFrame) -> DataFrame:
+        shares = rows.withColumn("share", F.expr("try_divide(toxic, toxic + clean)"))
+        return shares.where(f"1 - share <= {double(0.3 * (1 - usual))}")
+
     terms = counts.selectExpr(f"{_TERMS_OF_WORD} AS term", "toxic", "total")
-    terms = aggregate(terms, ["term"], toxic="sum(toxic)", total="sum(total)").where("total > 3")
-    terms = scratch.save(terms.selectExpr("*", "toxic / total AS share"))
-    precise = scratch.save(terms.where(f"1 - share <= {double(0.3 * (1 - usual))}"))
+    terms = aggregate(terms, ["term"], clean="sum(total - toxic)", toxic="sum(toxic)")
+    terms = scratch.save(terms.where("toxic + clean > 3"))
+    candidates = _with_support(scratch.save(precise(terms)), examples).withColumn(
+        "toxic", F.expr("IF(10 * support >= toxic, toxic, support)")
+    )
     divergence = (
         f"share * ln(share / {double(usual)})"
         f" + coalesce((1 - share) * ln((1 - share) / {double(1 - usual)}), 0)"
     )
-    supported = _with_support(precise, examples).where(
-        f"support / share * ({divergence}) >= {double(math.log(terms.count() + 20))}"
-        " AND 10 * support >= toxic"
+    supported = precise(candidates).where(
+        f"try_divide(support, share) * ({divergence}) >= {double(math.log(terms.count() + 20))}"
     )
     found = supported.orderBy(F.desc("support"), "term").limit(most).collect()
-    toxic_texts = examples.where("label").count()
+    # Texts are counted by the uses that they add, so a near copy is a fraction of one.
+    toxic_texts = toxic_words / examples.where("label").selectExpr("avg(size(words))").first()[0]
     return {
-        row.term: row.toxic / toxic_texts * clean_words / (row.total - row.toxic + 0.5)
+        row.term: row.toxic / toxic_texts * clean_words / (row.clean + 0.5)
         for row in _most_specific(found)
     }
 
 
 def _with_support(terms: DataFrame, examples: DataFrame) -> DataFrame:
-    in_context = "struct(word AS word, get(words, at - 1) AS before, get(words, at + 1) AS after)"
-    uses = (
-        examples.where("label")
-        .selectExpr("xxhash64(words) AS text", "words")
-        .selectExpr("text", f"inline(transform(words, (word, at) -> {in_context}))")
-        .selectExpr("text", "before", "after", f"{_TERMS_OF_WORD} AS term")
+    """Append ``support``: toxic uses of which no two share a neighbour, at most three per text.
+
+    An edit beside a word leaves its other neighbour, so near copies add hardly any support. Each
+    word before keeps its least contested word after, so they do not crowd out other uses either.
+    """
+    uses = _uses(examples.where("label")).selectExpr(
+        "text", "before", "after", f"{_TERMS_OF_WORD} AS term"
     )
+    keys = [*terms.columns, "before"]
+    pairs = aggregate(lookup(uses, terms, ["term"], "inner"), [*keys, "after"], text="min(text)")
+    pairs = pairs.selectExpr("*", "count(*) OVER (PARTITION BY term, after) AS rivals")
+    per_before = aggregate(pairs, keys, use="min(struct(rivals, text, after))")
     return aggregate(
-        lookup(uses, terms, ["term"], "inner"),
+        per_before,
         terms.columns,
-        support="least(count(DISTINCT before), count(DISTINCT after), 3 * count(DISTINCT text))",
+        support="least(count(DISTINCT use.after), 3 * count(DISTINCT use.text))",
     )
 
 

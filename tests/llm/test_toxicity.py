@@ -6,6 +6,7 @@ The insults here are made up for the tests, and misspelled on purpose.
 import random
 from functools import cache
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -19,6 +20,7 @@ MODEL = ToxicityModel(
     {"nitwit": Term(), "dullard": Term()}, harmless=frozenset({"bullard", "dollard"})
 )
 LABELS = "doc_id long, toxic int"
+RANT = "what lovely weather we had until some nitwit left the garden gate wide open".split()
 WORDS = st.text("abc", min_size=1, max_size=11)
 
 
@@ -43,6 +45,16 @@ def scores(spark, texts, model=MODEL) -> list[float]:
     ]
 
 
+def learned_beside(spark, toxic_texts: list[str], **options) -> ToxicityModel:
+    """The model of ``toxic_texts`` and 900 others, of which 30 are toxic and hold two insults."""
+    generator = random.Random(5)
+    toxic = [prose(generator, 60, vocabulary=300) + ["nitwit", "dullard"] for _ in range(30)]
+    toxic = [" ".join(generator.sample(words, len(words))) for words in toxic] + toxic_texts
+    texts = toxic + [" ".join(prose(generator, 60, vocabulary=300)) for _ in range(870)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    return learn_toxicity(numbered(spark, texts), small_table(spark, labels, LABELS), **options)
+
+
 @given(st.lists(WORDS, max_size=40), st.lists(WORDS, max_size=40))
 def test_the_automaton_finds_the_nearest_term(terms, words):
     lexicon = Lexicon(terms)
@@ -109,6 +121,25 @@ def test_terms_are_learned_but_not_the_other_words_of_a_much_copied_text(spark):
     assert model.harmless == {"nitpit"}
 
 
+def test_copies_that_are_a_third_of_the_rows_change_neither_sample_nor_model(spark):
+    model = learned_beside(spark, [" ".join(RANT)] * 450, sample_size=901)
+    assert model.terms.keys() == {"nitwit", "dullard"}
+    assert model == learned_beside(spark, [" ".join(RANT)])
+
+
+@pytest.mark.parametrize(
+    "places", [range(len(RANT)), [RANT.index("nitwit") - 1]], ids=["anywhere", "beside the insult"]
+)
+def test_near_copies_neither_remove_a_term_nor_add_their_other_words(spark, places):
+    generator, copies = random.Random(3), []
+    for at in generator.choices(places, k=450):
+        words = RANT[:at] + prose(generator, 1, vocabulary=300) + RANT[at + 1 :]
+        copies.append(" ".join(words))
+    model = learned_beside(spark, copies)
+    assert model.terms.keys() == {"nitwit", "dullard"}
+    assert min(scores(spark, ["you nitwit", "you dullard"], model)) >= 0.7
+
+
 def test_empty_tables(spark):
     model = learn_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     assert scores(spark, ["nitwit"], model)[0] < 0.01 and scores(spark, []) == []
