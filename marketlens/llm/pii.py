@@ -3,10 +3,11 @@
 The values that fixed rules find are the seeds. The words around a mention of any identifier-like
 token are its patterns, such as ``reach me at X``. On the graph of patterns and values, a pattern is
 trusted as far as its values are, and a value as far as its trusted patterns are. Values gained in
-one pass vouch for new patterns in the next.
+one pass vouch for new patterns in the next, until no more can be gained.
 """
 
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 
@@ -38,10 +39,11 @@ class Bootstrap:
     A pattern's confidence is the mean confidence of its distinct values, counted as if it had one
     more value with none, and it is trusted from ``pattern_confidence`` up. A value is accepted if
     the chance that its best pattern on either side is right reaches ``value_confidence``. Tokens of
-    fewer than ``shortest`` characters are never identifiers.
+    fewer than ``shortest`` characters are never identifiers. The seeds are followed to the end,
+    unless a number of ``passes`` is given to stop sooner.
     """
 
-    passes: int = 3
+    passes: int | None = None
     pattern_confidence: float = 0.7
     value_confidence: float = 0.8
     shortest: int = 6
@@ -76,7 +78,16 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
 
 
 def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
-    """Each accepted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``."""
+    """Each accepted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``.
+
+    A pass that accepts no new value may still raise a confidence, and so let the next accept one.
+    It is the last only if even full confidence in the accepted values would add none, or if no
+    confidence rose in nine digits. Confidences never fall and are at most 1, so that time comes.
+    """
+
+    def progress(rows: DataFrame) -> tuple:
+        total = "coalesce(sum(CAST(confidence AS DECIMAL(20, 9))), 0)"
+        return tuple(rows.selectExpr("count(*)", total).first())
 
     def reaching(rows: DataFrame, least: float) -> DataFrame:
         return rows.where(f"round(confidence, 9) >= {double(least)}")
@@ -84,9 +95,7 @@ def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> Dat
     def doubt(side: str) -> str:
         return f"(1 - coalesce(max(confidence) FILTER (WHERE {side}(pattern, '{_SLOT}')), 0))"
 
-    accepted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
-    graph = scratch.save(edges.where("pattern IS NOT NULL").select("pattern", "value").distinct())
-    for _ in range(bootstrap.passes):
+    def followed(accepted: DataFrame) -> DataFrame:
         patterns = aggregate(
             lookup(graph, accepted, ["value"]),
             ["pattern"],
@@ -98,7 +107,20 @@ def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> Dat
             confidence=f"1 - {doubt('startswith')} * {doubt('endswith')}",
         )
         known = seeds.union(reaching(values, bootstrap.value_confidence))
-        accepted = scratch.save(aggregate(known, ["value"], confidence="max(confidence)"))
+        return aggregate(known, ["value"], confidence="max(confidence)")
+
+    accepted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
+    graph = scratch.save(edges.where("pattern IS NOT NULL").select("pattern", "value").distinct())
+    size, total = progress(accepted)
+    for _ in islice(count(), bootstrap.passes):
+        earlier, earlier_size, earlier_total = accepted, size, total
+        accepted = scratch.save(followed(earlier))
+        if earlier is not seeds:
+            scratch.drop(earlier)
+        size, total = progress(accepted)
+        certain = accepted.selectExpr("value", "1D AS confidence")
+        if size <= earlier_size and (total <= earlier_total or followed(certain).count() == size):
+            break
     return accepted
 
 

@@ -64,6 +64,32 @@ def test_each_pass_follows_the_graph_one_step_further(spark):
     ) == foxes | {"owl_4242"}
 
 
+def relay(steps: str, seeds: int, width: int) -> list[str]:
+    """Each step's word stands around ``width`` values of the step before, and one of its own."""
+    texts, known = [], [f"user{number}@example.org" for number in range(seeds)]
+    for step in steps:
+        gained = [f"{step}_{number:04}" for number in range(width)]
+        for number, value in enumerate(gained):
+            texts += [f"{step}{number} {each} {step}{number}" for each in (*known, value)]
+        known = gained
+    return texts
+
+
+def test_values_many_steps_from_a_seed_are_found_and_redacted(spark):
+    texts = relay("abcdef", seeds=12, width=12)
+    redacted = redact_pii(numbered(spark, [*texts, "see figure 2019-01"])).orderBy("doc_id")
+    *relayed, unrelated = [row.text for row in redacted.collect()]
+    assert {text.split()[1] for text in relayed} == {"[EMAIL]", "[IDENTIFIER]"}
+    assert (relayed[-1], unrelated) == ("f11 [IDENTIFIER] f11", "see figure 2019-01")
+
+
+def test_a_pass_that_only_raises_confidences_is_not_the_last(spark):
+    # The second pass accepts no new value, but makes the foxes sure enough to vouch for the owl.
+    docs = numbered(spark, CHAIN)
+    assert "owl_4242" not in found_values(with_pii_spans(docs, Bootstrap(passes=2)))
+    assert "owl_4242" in found_values(with_pii_spans(docs))
+
+
 def test_patterns_that_are_too_weak_alone_vouch_for_a_value_together(spark):
     seeded = [f"from {value} inbox" for value in ("a@b.example", "c@d.example", "e@f.example")]
     seeded += [f"from 10.0.0.{number} inbox" for number in range(6)]
