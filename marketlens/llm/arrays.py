@@ -33,9 +33,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def portions(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
     """Runs of whole texts with about ``size`` bytes, which bounds the arrays made from them."""
-    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+    return runs_of_size(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), size)
+
+
+def runs_of_size(lengths: np.ndarray, size: int) -> Iterator[slice]:
+    """Runs of items whose ``lengths`` add up to about ``size``."""
     edges = run_starts((np.cumsum(lengths) - lengths) // size)
-    return (slice(start, end) for start, end in pairwise([*edges.tolist(), len(texts)]))
+    return (slice(start, end) for start, end in pairwise([*edges.tolist(), len(lengths)]))
 
 
 def split_words(texts: pa.Array) -> Words:
