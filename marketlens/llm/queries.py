@@ -1,28 +1,39 @@
 """Ready-made reports on the corpus of a data folder, each a function of ``(spark, data_dir)``.
 
-The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars) and ``labels.parquet``
-(doc_id, quality, toxic). The reports give digests where the operators give texts and token ids.
+The folder holds ``documents.parquet`` (doc_id, text, lang, source, n_chars), ``labels.parquet``
+(doc_id, quality, toxic) and ``embeddings.parquet`` (vec_id, embedding, label). The reports give
+digests where the operators give texts, token ids and models.
 """
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.functions.literals import string
+from marketlens.llm.centroids import cluster_vectors
 from marketlens.llm.documents import TEXT, WORD
 from marketlens.llm.jaccard_join import with_similar_groups
 from marketlens.llm.mixing import cyclic_weights, mix_sources
 from marketlens.llm.packing import pack_documents
+from marketlens.llm.piece_model import read_piece_model
 from marketlens.llm.pii import DISCOVERED, with_pii_spans
 from marketlens.llm.pii_rules import RULES
 from marketlens.llm.quality import learn_quality_rules, with_quality
+from marketlens.llm.sentence_pieces import with_decoded_text, with_piece_ids
 from marketlens.llm.substring_dedup import remove_repeated_passages
 from marketlens.llm.suffix_dedup import remove_seen_strings
 from marketlens.llm.toxic_terms import learn_toxicity
 from marketlens.llm.toxicity import with_toxicity
+from marketlens.llm.vector_codes import train_codebooks, with_codes
+from marketlens.operators.keyed import aggregate, lookup
+from marketlens.sources.scratch import saved
 from marketlens.sources.tables import table_path
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_ID = 0
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 _TOXIC_FROM = 0.7
@@ -36,9 +47,13 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "labels"))
 
 
-def tokenizer_path(folder: str | None = None) -> str:
-    """The vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,3 +132,61 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.selectExpr(
         "doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32", "sequence_id", "offset"
     )
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
+    model = read_piece_model(tokenizer_path(name=PIECE_MODEL_FILE))
+    encoded = with_piece_ids(read_documents(spark, data_dir).select("doc_id", "text"), model)
+    return with_decoded_text(encoded.drop("text"), model).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(ids, ','), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code and its error, with its label's error and the model's digest."""
+    vectors = read_embeddings(spark, data_dir)
+    books = train_codebooks(vectors, parts=16, size=64, iterations=2, scale=256)
+    # As a struct, the null label is a key like any other.
+    narrow = with_codes(vectors, books).selectExpr("vec_id", "code", "error", "struct(label) label")
+    coded = saved(narrow, "vector-codes")
+    by_label = aggregate(coded, ["label"], label_error="try_sum(error)")
+    return lookup(coded, by_label, ["label"]).selectExpr(
+        "vec_id",
+        "lower(hex(code)) AS code",
+        "error",
+        "label_error",
+        f"{_digest(books.entries)} AS codebooks_sha256",
+    )
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's place among 40 clusters, with their inertia and its centroid's digest."""
+    found = cluster_vectors(
+        read_embeddings(spark, data_dir).select("vec_id", "embedding"),
+        dimension=64,
+        clusters=40,
+        iterations=5,
+        scale=256,
+        seed=2,
+    )
+    digests = f"array({', '.join([*map(_digest, found.centroids), 'string(NULL)'])})"
+    clusters = aggregate(found.members, ["cluster"], cluster_inertia="try_sum(distance)")
+    clusters = clusters.selectExpr("*", "try_sum(cluster_inertia) OVER () AS inertia")
+    # The number of clusters bounds that window and this broadcast.
+    return found.members.join(clusters.hint("broadcast"), "cluster").selectExpr(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        f"{digests}[cluster] AS centroid_sha256",
+    )
+
+
+def _digest(numbers: np.ndarray) -> str:
+    """SQL for the SHA-256 of some integers, written in decimal and joined by commas."""
+    return string(hashlib.sha256(",".join(map(str, numbers.flat)).encode()).hexdigest())

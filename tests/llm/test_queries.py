@@ -3,14 +3,17 @@
 import hashlib
 import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketlens.llm import queries
-from tests.llm import brute_force
+from marketlens.sources.tables import small_table
+from tests.llm import brute_force, embeddings
 from tests.support import data_folder, tuples
 
 
@@ -101,3 +104,57 @@ def test_best_fit_packing(spark, folder, rows):
     assert [piece[:5] for piece in pieces] == expected
     fewest = math.ceil(sum(piece[3] for piece in pieces) / 2048)
     assert len({piece[5] for piece in pieces}) <= 1.01 * fewest
+
+
+def digest_of(numbers) -> str:
+    return sha256(",".join(map(str, np.ravel(numbers).tolist())).encode())
+
+
+def test_sentence_pieces(spark, folder, rows):
+    library = SentencePieceProcessor(queries.tokenizer_path(name=queries.PIECE_MODEL_FILE))
+    encoded = library.encode([text for _, text in rows])
+    assert tuples(queries.sentence_pieces(spark, folder)) == [
+        (doc_id, len(ids), digest_of(ids), sha256(library.decode(ids).encode()))
+        for (doc_id, _), ids in zip(rows, encoded)
+    ]
+
+
+@pytest.fixture(scope="module")
+def labelled_vectors(spark, folder, tmp_path_factory):
+    """The given embeddings with one label made null, and the folder that they are written to."""
+    table = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id").to_pylist()
+    rows = [(row["vec_id"], row["embedding"], row["label"] or None) for row in table]
+    path = str(tmp_path_factory.mktemp("vectors"))
+    vectors = small_table(spark, rows, "vec_id long, embedding array<float>, label int")
+    vectors.write.parquet(f"{path}/embeddings.parquet")
+    return rows, path
+
+
+def test_vector_codes(spark, labelled_vectors):
+    rows, path = labelled_vectors
+    books, coded = embeddings.plain_codes([row[:2] for row in rows], 64, 16, 64, iterations=2)
+    by_label = Counter()
+    for (*_, label), (*_, error) in zip(rows, coded, strict=True):
+        by_label[label] += error
+    assert tuples(queries.vector_codes(spark, path)) == [
+        (vec_id, code.hex(), error, by_label[label], digest_of(books))
+        for (*_, label), (vec_id, code, error) in zip(rows, coded)
+    ]
+
+
+def test_centroid_clusters(spark, labelled_vectors):
+    rows, path = labelled_vectors
+    centroids, members = embeddings.plain_clusters([row[:2] for row in rows], 64, 40, 5, seed=2)
+    inertia = Counter()
+    for _, cluster, distance in members:
+        inertia[cluster] += distance
+    assert tuples(queries.centroid_clusters(spark, path)) == [
+        (vec_id, cluster, distance, inertia[cluster], inertia.total(), digest_of(centroids[cluster]))
+        for vec_id, cluster, distance in members
+    ]
+
+
+@pytest.mark.parametrize("query", [queries.vector_codes, queries.centroid_clusters])
+def test_the_vector_reports_of_an_empty_table(spark, folder, tmp_path, query):
+    queries.read_embeddings(spark, folder).limit(0).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert query(spark, str(tmp_path)).collect() == []
