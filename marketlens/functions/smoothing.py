@@ -57,6 +57,24 @@ def recursive_mean(value: Formula, span: float) -> Recurrence:
     return Recurrence(_smooth, (value,), (smoothing_factor(span), False))
 
 
+def resumed_adjusted_mean(
+    value: Formula, span: float, mean: str, weight: str
+) -> tuple[Recurrence, Recurrence]:
+    """:func:`adjusted_mean` and its total weight, after earlier rows with that ``mean``.
+
+    ``mean`` and ``weight`` are the same on all rows of a key, and null if it had no earlier value.
+    """
+    alpha = smoothing_factor(span)
+    total = Recurrence(_weigh, (value, weight), (alpha,))
+    own = Recurrence(_weigh, (value, "0"), (alpha,))
+    return Recurrence(_blend, (value, adjusted_mean(value, span), own, total, mean)), total
+
+
+def resumed_recursive_mean(value: Formula, span: float, mean: str, age: str) -> Recurrence:
+    """:func:`recursive_mean` after an earlier ``mean``, whose last value is ``age`` rows back."""
+    return Recurrence(_resume, (value, mean, age), (smoothing_factor(span),))
+
+
 def wilder_mean(value: Formula, length: int) -> Recurrence:
     """The mean of the first ``length`` values, then ((length - 1) * old + new) / length."""
     return Recurrence(_smooth, (Recurrence(_seed, (value,), (length,)),), (1 / length, False))
@@ -126,6 +144,35 @@ def _smooth(key_numbers: np.ndarray, values: pd.Series, alpha: float, adjust: bo
     return means.reset_index(drop=True)
 
 
+def _weigh(key_numbers: np.ndarray, values: pd.Series, start: pd.Series, alpha: float) -> pd.Series:
+    is_first = np.diff(key_numbers, prepend=0) > 0
+    added = values.notna() + is_first * (1 - alpha) * start.fillna(0)
+    return added.groupby(key_numbers).ewm(alpha=alpha).sum().reset_index(drop=True)
+
+
+def _blend(
+    key_numbers: np.ndarray,
+    values: pd.Series,
+    own_mean: pd.Series,
+    own_weight: pd.Series,
+    total_weight: pd.Series,
+    earlier: pd.Series,
+) -> pd.Series:
+    """Only rows with a value are blended, since a long gap would let both weights underflow."""
+    blended = (earlier + (own_mean - earlier) * (own_weight / total_weight)).fillna(own_mean)
+    return blended.where(values.notna()).groupby(key_numbers).ffill().fillna(earlier)
+
+
+def _resume(
+    key_numbers: np.ndarray, values: pd.Series, earlier: pd.Series, age: pd.Series, alpha: float
+) -> pd.Series:
+    """Take the step from the earlier mean to each key's first value, and start afresh there."""
+    is_first = values.notna().groupby(key_numbers).cumsum() == 1
+    stepped = earlier + (values - earlier) * alpha / ((1 - alpha) ** age + alpha)
+    started = values.mask(is_first & earlier.notna(), stepped)
+    return _smooth(key_numbers, started, alpha, False).fillna(earlier)
+
+
 def _seed(key_numbers: np.ndarray, values: pd.Series, length: int) -> pd.Series:
     """Replace each key's first ``length`` values by their mean, in the place of the last."""
     seen = values.notna().groupby(key_numbers).cumsum()

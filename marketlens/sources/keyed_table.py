@@ -1,93 +1,44 @@
-"""Upserts on plain Parquet.
+"""Upserts on one partitioned Parquet folder.
 
-Each commit writes only its own rows, to a new numbered folder, and counts once Spark has marked
-that folder complete. A stopped commit is therefore invisible, and repeating a finished one does
-nothing. Readers resolve the folders by key. A table has one writer at a time.
+Each commit writes only its own rows, as a new partition, and counts once Spark has marked it
+complete. A stopped commit is therefore invisible, and repeating a finished one does nothing.
+A reader takes the newest row of each key. A table has one writer at a time.
 
-A table with a date among its keys is partitioned by month and, if ``ticker`` is a key too, by a
-bucket of tickers. Reads open, and compactions rewrite, only the partitions that concern them.
+A table with a date among its keys is also partitioned by month, and its files are sorted. Spark
+discovers the partitions, and skips data by the filters of :mod:`marketlens.sources.selections`.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from datetime import date
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from marketlens.functions.literals import among_days, identifier
-from marketlens.operators.keyed import last_per_key, lookup
+from marketlens.functions.literals import identifier
+from marketlens.operators.keyed import last_per_key
 from marketlens.session import changed_settings
 from marketlens.sources.folders import entries, is_complete, replacing
+from marketlens.sources.selections import MONTH, Selection, everything, month_of
 from marketlens.sources.tables import small_table
 
 VERSION = "table_version"
 REMOVED = "is_removed"
-# Part of the layout of every stored table, so it must not change.
-TICKER_BUCKET = "pmod(hash(ticker), 8)"
 
-_CHANGES = "changes"
-_COMPACTED = "compacted"
-# For a few hundred folders, starting a Spark job to list them takes longer than the listing.
-_LIST_WITHOUT_A_JOB = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "512"}
+_COMMIT = "commit_no"
+_CHANGES = "commit_kind=changes"
+_COMPACTED = "commit_kind=compacted"
+# A page is the least that a reader can skip.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 # Opening a file costs more than filling a small one, so even a small commit uses all cores.
 _WRITE_IN_PARALLEL = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
-class Partition(NamedTuple):
-    month: int
-    bucket: int
-
-
-@dataclass(frozen=True)
-class Selection:
-    """Picks ``rows`` by their keys. All of those lie in the ``partitions`` that it accepts."""
-
-    rows: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    partitions: Callable[[Partition], bool] = lambda _: True
-
-
-def month_of(day: date) -> int:
-    return 100 * day.year + day.month
-
-
-def month_of_column(day: str) -> str:
-    return f"100 * year({day}) + month({day})"
-
-
-def on_days_of(changes: DataFrame, day: str, *others: str) -> Selection:
-    """The rows that agree with one of ``changes`` in the date ``day`` and in ``others``."""
-    # The calendar bounds the distinct dates.
-    days = [row[day] for row in changes.select(day).distinct().collect()]
-    keys, months = [day, *others], set(map(month_of, days))
-
-    def select(rows: DataFrame) -> DataFrame:
-        dated = rows.where(among_days(day, days))
-        if not others:
-            return dated
-        return lookup(dated, changes.select(*keys).distinct(), keys, "left_semi")
-
-    return Selection(select, lambda partition: partition.month in months)
-
-
-def of_tickers(tickers: DataFrame) -> Selection:
-    """All rows of some tickers, in a table that is keyed by ticker and date."""
-    buckets = {bucket for (bucket,) in tickers.selectExpr(TICKER_BUCKET).distinct().collect()}
-    return Selection(
-        lambda rows: rows.join(tickers, "ticker", "left_semi"),
-        lambda partition: partition.bucket in buckets,
-    )
-
-
 class KeyedTable:
-    """A table with one row per non-null key.
+    """A table with one row per non-null key, in files sorted by ``cluster_by`` and then the keys.
 
     Of a key's rows the one committed last counts, or with ``newest_by`` the one with the greatest
     value in that column, whenever it came. ``newest_by=None`` says that no key is ever committed
-    twice. A partition that is spread over more than ``compact_every`` commits is also written
-    whole, so a read never opens more folders for it than that.
+    twice. Every ``compact_every`` commits after the first are also written as one, and so are
+    every so many of those, which keeps both reads and rewrites logarithmic in their number.
     """
 
     def __init__(
@@ -98,7 +49,10 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: str | None = VERSION,
         compact_every: int = 16,
+        cluster_by: str | None = None,
     ):
+        if compact_every < 2:
+            raise ValueError("a compaction takes at least two commits")
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.path = path
         self.keys = list(keys)
@@ -106,13 +60,13 @@ class KeyedTable:
         self._spark = spark
         self._stored = StructType(list(declared)).add(VERSION, "long").add(REMOVED, "boolean")
         self._day = next((key for key in keys if declared[key].dataType == DateType()), None)
+        self._order = list(dict.fromkeys([cluster_by or keys[0], *keys]))
         self._newest_by = newest_by
         self._compact_every = compact_every
-        self._listed: dict[str, dict[Partition, str]] = {}
 
     def latest_version(self) -> int | None:
         """The last complete commit, None if there is none."""
-        return next(filter(self.has_version, reversed(self._numbers(_CHANGES, None))), None)
+        return next(filter(self.has_version, self._versions()), None)
 
     def has_version(self, version: int) -> bool:
         return is_complete(self._spark, self._folder(_CHANGES, version))
@@ -133,105 +87,97 @@ class KeyedTable:
             REMOVED if REMOVED in rows.columns else f"false AS {REMOVED}",
         )
         self._write(stamped.to(self._stored), _CHANGES, version)
-        live = self._live_folders(version).values()
-        if scattered := [folders for folders in live if len(folders) > self._compact_every]:
-            self._write(self._resolve(scattered, Selection()), _COMPACTED, version)
+        if (span := self._span(version)) > 1:
+            recent = self._commits(version, after=version - span)
+            self._write(self._newest(recent, everything), _COMPACTED, version)
         return version
 
     def replace(self, select: Selection, rows: DataFrame) -> int:
         """In one commit, make the selected ones of ``rows`` the table's only selected rows."""
         stored = self.read(select=select).select(*self.keys)
-        fresh = select.rows(rows).selectExpr("*", "true AS is_fresh")
+        fresh = select(self._with_month(rows)).selectExpr("*", "true AS is_fresh")
         merged = fresh.join(stored, self.keys, "full")
         return self.commit(merged.selectExpr("*", f"is_fresh IS NULL AS {REMOVED}"))
 
     def read(
-        self, as_of: int | None = None, select: Selection = Selection(), versioned: bool = False
+        self, as_of: int | None = None, select: Selection = everything, versioned: bool = False
     ) -> DataFrame:
         """The rows as of a version, by default the latest.
 
-        ``select`` applies before any shuffle. With ``versioned``, each row says in
+        ``select`` applies to the scan, before any shuffle. With ``versioned``, each row says in
         ``table_version`` which commit wrote it.
         """
-        live = self._live_folders(as_of)
-        rows = self._resolve([live[each] for each in filter(select.partitions, live)], select)
+        rows = self._newest(self._commits(as_of), select).where(f"NOT {REMOVED}")
         return rows.drop(REMOVED) if versioned else rows.drop(REMOVED, VERSION)
 
     def changes(self, version: int | None = None) -> DataFrame:
         """The rows of one commit or of all, with ``table_version`` and ``is_removed``."""
-        versions = self._numbers(_CHANGES, None) if version is None else [version]
-        complete = filter(self.has_version, versions)
-        return self._scan(self._folder(_CHANGES, each) for each in complete)
-
-    def _resolve(self, partitions: list[list[str]], select: Selection) -> DataFrame:
-        """The current rows of some partitions, each given by its folders from the oldest on."""
-        names = list(map(identifier, self._stored.names))
-
-        def selected(part: slice) -> DataFrame:
-            folders = (folder for own in partitions for folder in own[part])
-            return select.rows(self._scan(folders)).selectExpr(*names)
-
-        if self._newest_by is None or all(len(folders) == 1 for folders in partitions):
-            rows = selected(slice(None))
-        elif self._newest_by == VERSION:
-            # The oldest folders are usually the bulk. They are not shuffled if the rest is small.
-            later = last_per_key(selected(slice(1, None)), self.keys, VERSION)
-            rows = selected(slice(1)).join(later, self.keys, "left_anti").unionByName(later)
-        else:
-            rows = last_per_key(selected(slice(None)), self.keys, self._newest_by)
-        return rows.where(f"NOT {REMOVED}").selectExpr(*names)
-
-    def _live_folders(self, as_of: int | None) -> dict[Partition, list[str]]:
-        """For each partition, its last compacted folder, if any, and the commits after that."""
-        live = defaultdict(list)
-        compactions = set(self._numbers(_COMPACTED, as_of))
-        for version in sorted(compactions.union(self._numbers(_CHANGES, as_of))):
-            for partition, folder in self._partitions(_CHANGES, version).items():
-                live[partition].append(folder)
-            if version in compactions:
-                whole = self._partitions(_COMPACTED, version)
-                live |= {partition: [folder] for partition, folder in whole.items()}
-        return live
-
-    def _partitions(self, kind: str, version: int) -> dict[Partition, str]:
-        """The subfolders of a complete folder, which never change and so are listed only once."""
-
-        def numbered(path: str) -> Iterable[tuple[int, str]]:
-            names = (name for name in entries(self._spark, path) if "=" in name)
-            return ((int(name.partition("=")[2]), f"{path}/{name}") for name in names)
-
-        folder = self._folder(kind, version)
-        if folder not in self._listed and is_complete(self._spark, folder):
-            found = {
-                Partition(month, bucket): leaf
-                for month, branch in numbered(folder)
-                for bucket, leaf in numbered(branch)
-            }
-            self._listed[folder] = found if self._day else {Partition(0, 0): folder}
-        return self._listed.get(folder, {})
-
-    def _numbers(self, kind: str, as_of: int | None) -> list[int]:
-        names = entries(self._spark, f"{self.path}/{kind}")
-        numbers = (int(name) for name in names if name.isdecimal())
-        return sorted(number for number in numbers if as_of is None or number <= as_of)
+        complete = filter(self.has_version, self._versions() if version is None else [version])
+        return self._as_stored(self._scan([self._folder(_CHANGES, each) for each in complete]))
+
+    def _newest(self, commits: dict[int, str], select: Selection) -> DataFrame:
+        scan = self._scan(list(commits.values()))
+
+        def selected(condition: str = "true") -> DataFrame:
+            return self._as_stored(select(scan.where(condition)))
+
+        if self._newest_by is None or len(commits) < 2:
+            return selected()
+        if self._newest_by != VERSION:
+            return self._as_stored(last_per_key(selected(), self.keys, self._newest_by))
+        # The first commit is usually the bulk. It is not shuffled if the rest is small.
+        later = last_per_key(selected(f"{_COMMIT} > {min(commits)}"), self.keys, VERSION)
+        untouched = selected(f"{_COMMIT} = {min(commits)}").join(later, self.keys, "left_anti")
+        return self._as_stored(untouched.unionByName(later))
+
+    def _commits(self, as_of: int | None, after: int = -1) -> dict[int, str]:
+        """The fewest complete folders that hold the commits from ``after`` on through ``as_of``."""
+        folders, through = {}, as_of
+        for version in self._versions():
+            if version <= after or (through is not None and version > through):
+                continue
+            compacted, span = self._folder(_COMPACTED, version), self._span(version)
+            if span > 1 and is_complete(self._spark, compacted):
+                folders[version], through = compacted, version - span
+            elif self.has_version(version):
+                folders[version] = self._folder(_CHANGES, version)
+        return folders
+
+    def _span(self, version: int) -> int:
+        """How many commits a compaction at this version holds."""
+        span = 1
+        while version and version % (span * self._compact_every) == 0:
+            span *= self._compact_every
+        return span
+
+    def _versions(self) -> list[int]:
+        """The commits that were begun, the latest first."""
+        names = entries(self._spark, f"{self.path}/{_CHANGES}")
+        numbers = (name.removeprefix(f"{_COMMIT}=") for name in names)
+        return sorted(map(int, filter(str.isdecimal, numbers)), reverse=True)
 
     def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:08d}"
+        return f"{self.path}/{kind}/{_COMMIT}={version}"
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self._stored)).add(_COMMIT, "long")
+        if self._day:
+            schema.add(MONTH, "integer")
         if not folders:
-            return small_table(self._spark, [], self._stored.toDDL())
-        with changed_settings(self._spark, _LIST_WITHOUT_A_JOB):
-            return self._spark.read.schema(self._stored).parquet(*folders, recursiveFileLookup=True)
+            return small_table(self._spark, [], schema.toDDL())
+        return self._spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*map(identifier, self._stored.names))
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{month_of(self._day)} AS {MONTH}") if self._day else rows
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        parts = Partition._fields if self._day else ()
+        parts = [MONTH] if self._day else []
         if parts:
-            bucket = TICKER_BUCKET if "ticker" in self.keys else "0"
-            placed = rows.selectExpr(
-                "*", f"{month_of_column(self._day)} AS month", f"{bucket} AS bucket"
-            )
-            rows = placed.hint("rebalance", *parts).sortWithinPartitions(*parts, *self.keys)
+            rows = self._with_month(rows).hint("rebalance", MONTH)
+        ordered = rows.sortWithinPartitions(*parts, *self._order)
         with changed_settings(rows.sparkSession, _WRITE_IN_PARALLEL):
-            replacing(rows, self._folder(kind, version)).save(format="parquet", partitionBy=parts)
+            writer = replacing(ordered, self._folder(kind, version)).options(**_SMALL_PAGES)
+            writer.save(format="parquet", partitionBy=parts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.timeline import Formulas, Timeline
-from marketlens.operators.bars import earliest_changes
+from marketlens.operators.bars import current_bars, earliest_changes
 from marketlens.operators.indicators import with_indicators
 from marketlens.operators.relative import (
     INDEX_DAY,
@@ -14,9 +14,9 @@ from marketlens.operators.relative import (
     with_bench_close,
 )
 from marketlens.schemas import BAR_KEY
-from marketlens.sources.keyed_table import on_days_of
 from marketlens.sources.scratch import Scratch
-from marketlens.streaming.bar_store import BarStore, RecentDays
+from marketlens.sources.selections import on_days_of
+from marketlens.streaming.bar_store import BarStore, TradedDays
 from marketlens.streaming.base import FeedJob
 
 _FILLED = {"filled_close": "close_price", "filled_bench_close": "bench_close"}
@@ -41,7 +41,7 @@ class LiveBenchmarkStrength(FeedJob):
         super().__init__(spark, folder)
         self._benchmark = benchmark
         self._bars = BarStore(spark, f"{folder}/bars", ["close_price"])
-        self._days = RecentDays(spark, f"{folder}/recent_days", STRENGTH_BARS)
+        self._days = TradedDays(spark, f"{folder}/traded_days", STRENGTH_BARS)
         self._index = self._table(
             "index_closes",
             "symbol STRING, trade_date DATE, load_id BIGINT, close_price DOUBLE",
@@ -75,7 +75,7 @@ class LiveBenchmarkStrength(FeedJob):
         closes = current_closes(batch.where(F.col("symbol") == self._benchmark))
         self._index.commit(closes, batch_id)
         repriced = on_days_of(self._index.changes(batch_id), "trade_date")
-        arrived = self._bars.add(batch, batch_id)
+        arrived = self._bars.add(current_bars(batch, ["close_price"]), batch_id)
         self._days.add(arrived, batch_id)
         stored = self._bars.table.read(batch_id - 1, repriced).drop("load_id")
         return earliest_changes(arrived.unionByName(stored))

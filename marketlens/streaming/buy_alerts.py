@@ -18,12 +18,13 @@ from marketlens.schemas import BAR_KEY
 from marketlens.sources.keyed_table import REMOVED, VERSION
 from marketlens.sources.scratch import Scratch
 from marketlens.streaming.base import FeedJob
-from marketlens.streaming.running_bars import RunningBars
+from marketlens.streaming.running_bars import PEER_GROUP, RunningBars
 from marketlens.streaming.running_state import with_resumed_indicators
 
 _DETAILS = "previous_signal, close_price, radar_score"
-_SCHEMA = """
-    ticker STRING, trade_date DATE,
+_PLACE = [*BAR_KEY, PEER_GROUP]
+_SCHEMA = f"""
+    ticker STRING, trade_date DATE, {PEER_GROUP} STRING,
     previous_signal STRING, close_price DOUBLE, radar_score INT, event STRING"""
 
 
@@ -45,7 +46,7 @@ class BuyAlerts(FeedJob):
         self._rules = rules
         self._inputs = partial(radar_inputs, levels=yardsticks.levels, rules=rules)
         self._bars = RunningBars(spark, folder, RADAR_INPUTS, yardsticks, look_back(rules) + 1)
-        self._alerts = self._table("alerts", _SCHEMA, BAR_KEY)
+        self._alerts = self._table("alerts", _SCHEMA, BAR_KEY, cluster_by=PEER_GROUP)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark, "batch") as scratch:
@@ -57,21 +58,22 @@ class BuyAlerts(FeedJob):
             self._alerts.commit(_differences(standing, due), batch_id)
 
     def result(self) -> DataFrame:
-        return self._alerts.read().drop("event")
+        return self._alerts.read().drop("event", PEER_GROUP)
 
     def log(self) -> DataFrame:
         """Every ``event`` by batch: ``raised``, ``withdrawn``, or ``revised`` in its details."""
-        return self._alerts.changes().withColumnRenamed(VERSION, "batch_id").drop(REMOVED)
+        events = self._alerts.changes().drop(REMOVED, PEER_GROUP)
+        return events.withColumnRenamed(VERSION, "batch_id")
 
 
 def _differences(standing: DataFrame, due: DataFrame) -> DataFrame:
-    before = standing.selectExpr(*BAR_KEY, f"struct({_DETAILS}) AS standing")
-    after = due.selectExpr(*BAR_KEY, f"struct({_DETAILS}) AS due")
+    before = standing.selectExpr(*_PLACE, f"struct({_DETAILS}) AS standing")
+    after = due.selectExpr(*_PLACE, f"struct({_DETAILS}) AS due")
     event = """CASE
         WHEN standing IS NULL THEN 'raised' WHEN due IS NULL THEN 'withdrawn' ELSE 'revised' END"""
     return (
-        after.join(before, list(BAR_KEY), "full")
+        after.join(before, _PLACE, "full")
         .where("standing IS DISTINCT FROM due")
         .selectExpr("*", "coalesce(due, standing) AS alert")
-        .selectExpr(*BAR_KEY, "alert.*", f"{event} AS event", f"due IS NULL AS {REMOVED}")
+        .selectExpr(*_PLACE, "alert.*", f"{event} AS event", f"due IS NULL AS {REMOVED}")
     )

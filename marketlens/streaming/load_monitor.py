@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.keyed import aggregate
 from marketlens.operators.quality import FAULTS
-from marketlens.sources.keyed_table import on_days_of
+from marketlens.sources.selections import on_days_of
 from marketlens.streaming.base import FeedJob
 
 _HOUR = ("load_date", "load_hour")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.operators.bars import earliest_changes
-from marketlens.sources.keyed_table import of_tickers
+from marketlens.operators.bars import current_bars, earliest_changes
 from marketlens.sources.scratch import Scratch
+from marketlens.sources.selections import of_tickers
 from marketlens.streaming.bar_store import BarStore
 from marketlens.streaming.base import FeedJob
 from marketlens.streaming.running_state import READINGS, STATE_TYPE, final_states
@@ -16,7 +16,7 @@ class RunningIndicators(FeedJob):
     """Publishes the tickers that a batch touches.
 
     Later bars advance a ticker's state without reading the earlier ones. Only a ticker with a late
-    or corrected bar is folded again from its first bar, for which only its bucket is opened.
+    or corrected bar is folded again from its first bar, for which other tickers' pages are skipped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,7 +25,8 @@ class RunningIndicators(FeedJob):
         self._states = self._table("states", f"ticker STRING, state {STATE_TYPE}", ["ticker"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, states = self._bars.add(batch, batch_id), self._states.read(batch_id - 1)
+        arrived = self._bars.add(current_bars(batch, _INPUTS), batch_id)
+        states = self._states.read(batch_id - 1)
         known = earliest_changes(arrived).join(states, "ticker")
         with Scratch(self.spark, "batch") as scratch:
             revised = scratch.save(known.where("since <= state.trade_date").select("ticker"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import current_bars
 from marketlens.operators.relative import SECTOR_DAY, sector_means, sector_members
-from marketlens.sources.keyed_table import on_days_of
+from marketlens.sources.selections import on_days_of
 from marketlens.streaming.base import FeedJob
 
 

@@ -101,6 +101,24 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=lambda row: [(x is not None, x) for x in row])
 
 
+def scanned(rows: DataFrame, metric: str, folder: str = "") -> int:
+    """Run a query, and add up a metric of its scans of the files whose path holds ``folder``."""
+
+    def total(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return total(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return total(node.plan())
+        if kind == "FileSourceScanExec":
+            is_wanted = folder in node.relation().location().rootPaths().toString()
+            return is_wanted * node.metrics().apply(metric).value()
+        return sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    rows.collect()
+    return total(rows._jdf.queryExecution().executedPlan())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:

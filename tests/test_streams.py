@@ -15,12 +15,14 @@ from marketlens.operators.metrics import Yardsticks, daily_metrics
 from marketlens.plans.inputs import BENCHMARK, Market
 from marketlens.plans.streams_sql import STREAM_BUY_ALERTS, STREAM_LOAD_MONITOR
 from marketlens.sources.keyed_table import KeyedTable
+from marketlens.sources.tables import small_table
 from marketlens.streaming.benchmark_strength import LiveBenchmarkStrength, merged_feed
 from marketlens.streaming.buy_alerts import BuyAlerts
 from marketlens.streaming.feeds import read_feed
 from marketlens.streaming.load_monitor import LoadMonitor
 from marketlens.streaming.metrics_refresh import MetricsRefresh
 from marketlens.streaming.running_indicators import RunningIndicators
+from marketlens.streaming.running_state import READINGS, STATE_TYPE, final_states, with_states
 from marketlens.streaming.sector_index import LiveSectorIndex
 from marketlens.streaming.vendor_ingest import VendorIngest
 from tests.support import (
@@ -31,6 +33,7 @@ from tests.support import (
     price_row,
     price_rows,
     run_sql,
+    scanned,
     table,
     tuples,
 )
@@ -223,6 +226,65 @@ def test_one_more_day_computes_a_fixed_lead_in_however_long_the_history(
     assert max(computed) == 2 * rows_per_ticker
 
 
+def test_a_long_history_resumed_in_a_long_gap_equals_the_batch_run(spark):
+    close = "IF(id BETWEEN 20000 AND 30000 OR id % 7 = 0, NULL, 50 + 9 * sin(id / 11))"
+    bars = spark.range(60_000).selectExpr(
+        "'A' AS ticker",
+        "date('1900') + int(id) AS trade_date",
+        *(f"{close} AS {name}_price" for name in ("high", "low", "close")),
+        "double(id % 13) AS volume",
+        "id",
+    )
+    whole = with_indicators(bars, exponential_averages, macd, vwap).select("id", *READINGS)
+    unknown = small_table(spark, [], f"ticker STRING, state {STATE_TYPE}")
+    for first in (0, 1, 9, 15, 25_000):
+        seeds = final_states(unknown, bars.where(f"id < {first}"))
+        resumed = with_states(seeds, bars.where(f"id >= {first}"))
+        readings = (f"{value} AS {name}" for name, value in READINGS.items())
+        assert_same_rows(resumed.selectExpr("id", *readings), whole.where(f"id >= {first}"))
+
+
+def test_an_old_correction_reads_little_more_than_its_sector(spark, folder, monkeypatch):
+    log = spark.range(180_000).selectExpr(
+        "id AS load_id",
+        "'t' || (id % 2000) AS ticker",
+        "date('2020') + int(id / 2000) AS trade_date",
+        "10D + id % 17 AS close_price",
+        "1D AS volume",
+    )
+    sector_map = table(spark, "sector_map", [(n, f"t{n}", f"s{n % 40}") for n in range(2000)])
+    job = BuyAlerts(spark, folder, Yardsticks(table(spark, "index_closes", []), None, sector_map))
+    job.apply(log, 0)
+
+    reads, read = {}, KeyedTable.read
+
+    def measuring(stored, *args):
+        rows = read(stored, *args)
+        reads[stored.path] = rows.count(), scanned(rows, "numOutputRows", stored.path)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", measuring)
+    job.apply(table(spark, "prices", [price_row(999_999, "t7", 10, 3)]), 1)
+    for name, bars in (("bars", 81), ("states", 9)):
+        needed, decoded = reads[f"{folder}/{name}"]
+        assert needed == 50 * bars <= decoded <= 2 * 50 * 90
+
+
+def test_a_ticker_that_changes_sector_is_still_found_with_its_new_peers(spark, folder):
+    def job(*lines):
+        index_log = table(spark, "index_closes", [])
+        yardsticks = Yardsticks(index_log, None, table(spark, "sector_map", lines))
+        return MetricsRefresh(spark, folder, yardsticks), yardsticks
+
+    stored = price_rows("A", range(10, 40)) + price_rows("B", range(90, 60, -1), first_load=100)
+    correction = price_row(999, "A", 1, 5)
+    job((1, "A", "north"), (2, "B", "south"))[0].apply(table(spark, "prices", stored), 0)
+    refresh, yardsticks = job((1, "A", "north"), (2, "B", "north"))
+    refresh.apply(table(spark, "prices", [correction]), 1)
+    full = daily_metrics(current_bars(table(spark, "prices", [*stored, correction])), yardsticks)
+    assert_same_rows(refresh.metrics.read(), full.select(*DAILY_METRICS.columns))
+
+
 def test_the_stream_command_reads_the_logs_of_a_data_folder(spark, tmp_path, data_dir):
     assert cli.main(["stream", "monitor", "--data", data_dir, "--output", str(tmp_path)]) == 0
     published = LoadMonitor(spark, f"{tmp_path}/monitor").result()
