@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -96,9 +96,8 @@ def _best_penalty(training: DataFrame) -> float:
     if earlier.select("outcome").distinct().count() < 2:
         return _PENALTIES[0]
     for place, penalty in enumerate(_PENALTIES):
-        scored = _regression(penalty).fit(earlier).transform(later)
-        chances = scored.withColumn("chance", vector_to_array("probability")[1])
-        later = chances.selectExpr(*later.columns, f"{_log_loss('chance')} AS loss{place}")
+        chance = _chance(_regression(penalty).fit(earlier))
+        later = later.selectExpr("*", f"{_log_loss(chance)} AS loss{place}")
     places = range(len(_PENALTIES))
     gains = aggregate(later, ["ticker"], **{f"gain{n}": f"sum(loss0 - loss{n})" for n in places})
     assured = gains.selectExpr(
@@ -107,6 +106,12 @@ def _best_penalty(training: DataFrame) -> float:
     return _PENALTIES[assured.index(max(assured))]
 
 
+def _chance(model: LogisticRegressionModel) -> str:
+    """The prediction as SQL. A freshly fitted model holds the session, which cannot go to tasks."""
+    terms = [f"{double(weight)} * {name}" for name, weight in zip(_FEATURES, model.coefficients)]
+    return f"(1 / (1 + exp(-({' + '.join([double(model.intercept), *terms])}))))"
+
+
 def _log_loss(chance: str) -> str:
     return f"-ln(greatest(IF(outcome = 1, {chance}, 1 - {chance}), 1e-15))"
 

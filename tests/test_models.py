@@ -17,6 +17,7 @@ from marketlens.plans.hindsight_sql import RADAR_OUTCOMES
 from marketlens.plans.inputs import Market
 from marketlens.plans.inputs_sql import DAILY_RETURNS
 from marketlens.plans.learning import HOLDOUT_START
+from marketlens.sources.folders import write_counted
 from marketlens.sources.tables import small_table
 from tests.markets import bars_from, closes_from, families, returns_of
 from tests.support import assert_close, assert_same_rows, bars_of, day, run_sql, table
@@ -112,6 +113,8 @@ def test_the_classifier_holds_its_own_without_looking_ahead(tmp_path, market):
     def predict(bars):
         return predict_outperformance(bars, market.yardsticks(), HOLDOUT_START, str(tmp_path))
 
+    # After a counted write, as in any export, the session can no longer be serialised.
+    write_counted(market.spark.range(1), f"{tmp_path}/export")
     forecast = predict(market.bars())
     quality, rows = forecast.quality, in_pandas(forecast.rows).dropna()
     winners = rows["probability"].rank()[rows["outcome"] == 1]
