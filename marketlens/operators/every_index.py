@@ -1,11 +1,7 @@
 """Relative strength against every stored index at once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlens.functions.literals import string
 from marketlens.functions.numeric import above
 from marketlens.functions.timeline import Timeline
 from marketlens.operators.keyed import aggregate, lookup, shared
@@ -13,58 +9,25 @@ from marketlens.operators.relative import INDEX_DAY, current_closes, relative_st
 from marketlens.schemas import BAR_KEY
 
 
-def strength_by_index(bars: DataFrame, index_log: DataFrame, most_columns: int = 24) -> DataFrame:
+def strength_by_index(bars: DataFrame, index_log: DataFrame) -> DataFrame:
     """Each ticker's latest strength against every index, and how often it was measured and ahead.
 
-    Up to ``most_columns`` indexes ride along as columns of each bar. With more, each bar is
-    repeated once per index, which is slower but has no limit.
+    Laid out over all days that have a bar, an index meets even tickers that it never overlaps.
     """
-    bars = bars.selectExpr(*BAR_KEY, "close_price")
+    bars = shared(bars.selectExpr(*BAR_KEY, "close_price"))
     closes = current_closes(index_log).selectExpr(*INDEX_DAY, "close_price AS bench_close")
     symbols = index_log.where("symbol IS NOT NULL").select("symbol").distinct()
-    some = [row.symbol for row in symbols.take(most_columns + 1)]
-    if 0 < len(some) <= most_columns:
-        return _side_by_side(bars, closes, some)
-    return _one_series_per_index(bars, closes, symbols)
-
-
-def _summary(strength: str) -> dict[str, str]:
-    return {
-        "reltobenchmark20d": f"max_by({strength}, trade_date)",
-        "measured_bars": f"count({strength})",
-        "ahead_bars": f"count_if({above(strength, '0')})",
-    }
-
-
-def _side_by_side(bars: DataFrame, closes: DataFrame, symbols: Sequence[str]) -> DataFrame:
-    columns = {f"index{place}": string(symbol) for place, symbol in enumerate(symbols)}
-    levels = {
-        column: f"max(bench_close) FILTER (WHERE symbol = {symbol})"
-        for column, symbol in columns.items()
-    }
-    # One row per day and a checked number of columns bound this broadcast.
-    days = F.broadcast(aggregate(closes, ["trade_date"], **levels))
-    line = Timeline(bars.join(days, "trade_date", "left"))
-    strengths = line.with_columns({column: relative_strength(line, column) for column in columns})
-
-    def entry(column: str) -> str:
-        fields = {"symbol": columns[column], "trade_date": "max(trade_date)", **_summary(column)}
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
-
-    tickers = aggregate(strengths, ["ticker"], entries=f"array({', '.join(map(entry, columns))})")
-    return tickers.selectExpr("ticker", "inline(entries)")
-
-
-def _one_series_per_index(bars: DataFrame, closes: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Laid out over all days that have a bar, an index meets even tickers it never overlaps."""
-    bars = shared(bars)
     index_days = (
         symbols.withColumn("days", bars.selectExpr("collect_set(trade_date)").scalar())
         .selectExpr("symbol", "explode(days) AS trade_date")
         .join(closes, list(INDEX_DAY), "left")
     )
     line = Timeline(lookup(bars, index_days, ["trade_date"], "inner"), ["ticker", "symbol"])
-    strengths = line.with_columns({"strength": relative_strength(line, "bench_close")})
     return aggregate(
-        strengths, ["ticker", "symbol"], trade_date="max(trade_date)", **_summary("strength")
+        line.with_columns({"strength": relative_strength(line, "bench_close")}),
+        ["ticker", "symbol"],
+        trade_date="max(trade_date)",
+        reltobenchmark20d="max_by(strength, trade_date)",
+        measured_bars="count(strength)",
+        ahead_bars=f"count_if({above('strength', '0')})",
     )

@@ -55,11 +55,10 @@ def test_sector_strength_of_lone_unmapped_and_remapped_tickers(spark):
     assert_close([found[name]["reltosector20d"][20] for name in expected], list(expected.values()))
 
 
-@pytest.mark.parametrize("most_columns", [3, 2], ids=["as columns", "as rows"])
-def test_every_index_gets_a_row_even_without_a_shared_day(spark, most_columns):
+def test_every_index_gets_a_row_even_without_a_shared_day(spark):
     closes = [(1, "ENDED", day(1), 50.0), (2, "LATER", day(99), 50.0), (3, "it's", None, 1.0)]
     index_log = table(spark, "index_closes", closes)
-    assert tuples(strength_by_index(bars_of(spark, A=RISING), index_log, most_columns)) == [
+    assert tuples(strength_by_index(bars_of(spark, A=RISING), index_log)) == [
         ("A", "ENDED", day(22), 121 / 101 - 1, 2, 2),
         ("A", "LATER", day(22), None, 0, 0),
         ("A", "it's", day(22), None, 0, 0),
