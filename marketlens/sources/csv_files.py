@@ -16,7 +16,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.literals import string
-from marketlens.operators.keyed import aggregate
+from marketlens.operators.keyed import aggregate, lookup, shared
 from marketlens.operators.ranking import with_row_numbers
 from marketlens.workspace import materialise
 
@@ -77,50 +77,71 @@ def cells_of_folder(
         "monotonically_increasing_id() AS place",
         "value AS line",
     )
-    if multiline:
-        lines = _records(lines)
+    numbered = (_numbered_records if multiline else _numbered_lines)(lines, headers)
+    return _bind(numbered.where("row_no > 0"), headers)
+
+
+def _numbered_lines(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     lines = lines.where(f"line RLIKE {_NOT_BLANK}").selectExpr(
         *_SPLIT, "place", f"{_whole('line')} AS line"
     )
-    splits = materialise(
+    splits = (
         aggregate(lines, _SPLIT, line_count="count(*)", first_line="min_by(line, place)")
         .selectExpr(
             *_SPLIT,
-            f"sum(line_count) OVER ({_IN_FILE}) - line_count AS lines_before",
+            f"sum(line_count) OVER ({_IN_FILE}) - line_count AS rows_before",
             f"first(first_line) OVER ({_IN_FILE}) AS header",
         )
         .selectExpr("* EXCEPT (header)", f"{_positions('header', headers)} AS positions")
     )
-    files = with_row_numbers(splits.where("lines_before = 0").select("file_name"), "file_id")
-    numbered = lines.join(splits.join(files, "file_name"), _SPLIT).selectExpr(
-        "*", f"lines_before + row_number() OVER ({_IN_SPLIT} ORDER BY place) - 1 AS row_no"
+    return lines.join(_with_file_ids(splits), _SPLIT).selectExpr(
+        "*", f"rows_before + row_number() OVER ({_IN_SPLIT} ORDER BY place) - 1 AS row_no"
     )
-    return _bind(numbered.where("row_no > 0"), headers)
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join each line to the next while the file's quotes so far are odd in number."""
+def _numbered_records(lines: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    """Join each line to the next while the file's quotes so far are odd in number.
+
+    A split cannot tell whether it begins inside quotes, so it counts its records for both cases.
+    That one summary for each split then settles its case and the number of its first record.
+    """
     quotes = """regexp_count(line, '"')"""
-    quoted = _with_running_total(lines, quotes, "quotes")
-    numbered = _with_running_total(quoted, f"int((quotes - {quotes}) % 2 = 0)", "record_no")
-    parts = "sort_array(collect_list(struct(split_start, place, line)))"
-    return aggregate(numbered, ["file_name", "record_no"], parts=parts).selectExpr(
-        "file_name",
-        "parts[0].split_start AS split_start",
-        "parts[0].place AS place",
-        f"array_join(parts.line, {string('\n')}) AS line",
+    marked = lines.selectExpr(
+        "*",
+        f"{quotes} AS quotes",
+        f"(sum({quotes}) OVER ({_IN_SPLIT} ORDER BY place) - {quotes}) % 2 AS parity",
+        f"line RLIKE {_NOT_BLANK} AS has_text",
     )
-
-
-def _with_running_total(lines: DataFrame, amount: str, name: str) -> DataFrame:
-    """Append the total of ``amount`` from the start of the file, summed split by split."""
-    lines = materialise(lines)
-    earlier = aggregate(lines, _SPLIT, total=f"sum({amount})").selectExpr(
-        *_SPLIT, f"sum(total) OVER ({_IN_FILE}) - total AS earlier"
+    either = "array(count_if(has_text AND parity = 0), count_if(has_text AND parity = 1))"
+    splits = (
+        aggregate(marked, _SPLIT, quotes="sum(quotes)", records=either)
+        .selectExpr("*", f"int((sum(quotes) OVER ({_IN_FILE}) - quotes) % 2) AS outside")
+        .selectExpr("*", f"sum(records[outside]) OVER ({_IN_FILE}) AS rows_through")
+        .where("rows_through > 0")
+        .selectExpr(*_SPLIT, "outside", "rows_through - records[outside] AS rows_before")
+    )
+    begun = f"count_if(parity = outside) OVER ({_IN_SPLIT} ORDER BY place)"
+    numbered = (
+        marked.join(_with_file_ids(splits), _SPLIT)
+        .where("has_text OR parity != outside")
+        .selectExpr("*", f"rows_before + {begun} - 1 AS row_no")
     )
-    return lines.join(earlier, _SPLIT).selectExpr(
-        *lines.columns, f"earlier + sum({amount}) OVER ({_IN_SPLIT} ORDER BY place) AS {name}"
+    parts = "sort_array(collect_list(struct(split_start, place, line))).line"
+    joined = aggregate(
+        numbered, ["file_id", "file_name", "row_no"], line=f"array_join({parts}, {string('\n')})"
     )
+    records = shared(joined).selectExpr("* EXCEPT (line)", f"{_whole('line')} AS line")
+    layouts = records.where("row_no = 0").selectExpr(
+        "file_id", f"{_positions('line', headers)} AS positions"
+    )
+    return lookup(records, layouts, ["file_id"])
+
+
+def _with_file_ids(splits: DataFrame) -> DataFrame:
+    """Number the files that the splits belong to. Only these few rows are checkpointed."""
+    splits = materialise(splits)
+    files = with_row_numbers(splits.select("file_name").distinct(), "file_id")
+    return splits.join(files, "file_name")
 
 
 def _whole(record: str) -> str:
