@@ -28,12 +28,16 @@ from marketlens.plans import (
     valuation,
 )
 from marketlens.session import build_session
-from marketlens.sources.folders import write_counted
+from marketlens.sources.bucketed import read_bucketed, write_bucketed
+from marketlens.sources.editions import KEPT_EDITIONS
+from marketlens.sources.folders import ready_to_replace, write_counted
 from marketlens.sources.paths import read_input, read_optional_input
 from marketlens.streaming.launch import STREAM_NAMES, start_stream
 
 logger = logging.getLogger(__name__)
 
+BUCKETED_BARS = "bars_by_ticker"
+
 _QUERY_MODULES = (
     audits,
     hindsight,
@@ -61,6 +65,9 @@ _OPTIONS = {
     "--start": {"type": date.fromisoformat, "default": DEFAULT_START, "help": "the first day"},
     "--end": {"type": date.fromisoformat, "help": "the last day"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
+    "--editions": {"type": int, "default": KEPT_EDITIONS, "help": "how many to keep of an export"},
+    "--buckets": {"type": int, "help": "their number; by default that of shuffle partitions"},
+    "--bucketed": {"action": "store_true", "help": "the prices are what bucket-prices wrote"},
 }
 
 
@@ -90,14 +97,20 @@ def _load_equities(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the prices file from landed vendor rows."""
     universe = read_input(spark, args.tickers, "universe")
     vendor_rows = read_input(spark, args.vendor, "vendor_bars")
-    load_equities(universe, vendor_rows, args.output, args.start, args.end)
+    load_equities(universe, vendor_rows, args.output, args.start, args.end, args.editions)
 
 
 def _load_indexes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the benchmarks file from landed vendor rows."""
     vendor_rows = read_input(spark, args.vendor_indexes, "vendor_index_bars")
     aliases = dict(args.index or [])
-    load_indexes(vendor_rows, args.output, list(aliases) or None, aliases, args.start, args.end)
+    codes = list(aliases) or None
+    load_indexes(vendor_rows, args.output, codes, aliases, args.start, args.end, args.editions)
+
+
+def _bucket_prices(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store price bars by ticker, so that later runs of the metrics need not shuffle them."""
+    write_bucketed(_bars(spark, args), f"{args.output}/{BUCKETED_BARS}", args.buckets)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -106,9 +119,10 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
         read_optional_input(spark, args.benchmarks, "index_closes"),
         args.benchmark,
         _sector_map(spark, args),
+        by_ticker=args.bucketed,
     )
-    bars = current_bars(read_input(spark, args.prices, "prices")).drop("load_id")
-    publish_metrics(bars, yardsticks, args.output)
+    bars = read_bucketed(spark, args.prices) if args.bucketed else _bars(spark, args)
+    publish_metrics(bars, yardsticks, args.output, editions=args.editions)
 
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -124,6 +138,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
         benchmark,
         args.start,
         args.end,
+        args.editions,
     )
 
 
@@ -144,10 +159,15 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a ready-made query as Parquet."""
     path = f"{args.output}/{args.name}"
-    row_count = write_counted(ready_made_queries()[args.name](spark, args.data), path)
+    rows = ready_made_queries()[args.name](spark, args.data)
+    row_count = write_counted(ready_to_replace(rows, path), path)
     logger.info("wrote %d rows to %s", row_count, path)
 
 
+def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return current_bars(read_input(spark, args.prices, "prices")).drop("load_id")
+
+
 def _sector_map(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return read_input(spark, args.sectors, "sector_map") if args.sectors else None
 
@@ -173,13 +193,16 @@ def _parser() -> argparse.ArgumentParser:
 
     period = ("--start", "--end")
     index = {"type": _code_and_alias, "metavar": "CODE[=ALIAS]"}
-    command("load-equities", _load_equities, "--tickers", "--vendor", *period)
-    command("load-indexes", _load_indexes, "--vendor-indexes", *period).add_argument(
+    load = (*period, "--editions")
+    command("load-equities", _load_equities, "--tickers", "--vendor", *load)
+    command("load-indexes", _load_indexes, "--vendor-indexes", *load).add_argument(
         "--index", action="append", help="an index to load; all by default", **index
     )
-    command("metrics", _metrics, "--prices", "--benchmarks", "--benchmark", "--sectors")
+    command("bucket-prices", _bucket_prices, "--prices", "--buckets")
+    yardsticks = ("--benchmarks", "--benchmark", "--sectors")
+    command("metrics", _metrics, "--prices", "--bucketed", *yardsticks, "--editions")
     command(
-        "daily-run", _daily_run, "--tickers", "--vendor", "--vendor-indexes", "--sectors", *period
+        "daily-run", _daily_run, "--tickers", "--vendor", "--vendor-indexes", "--sectors", *load
     ).add_argument("--index", required=True, help="the benchmark", **index)
     command("screen", _screen, "--reports")
     command("stream", _stream, "--data", "--benchmark", "--interval", *period).add_argument(

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from marketlens.layouts import BENCHMARKS, PRICES
 from marketlens.operators import ingest
 from marketlens.operators.ingest import DEFAULT_START, Period
-from marketlens.sources.exports import write_export
+from marketlens.sources.editions import KEPT_EDITIONS, Publication
+from marketlens.sources.exports import stage_export
 from marketlens.sources.folders import write_table
+from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import small_table
-from marketlens.workspace import materialise
 
 logger = logging.getLogger(__name__)
 
@@ -45,20 +46,23 @@ def load_equities(
     output: str,
     start: date = DEFAULT_START,
     end: date | None = None,
+    editions: int = KEPT_EDITIONS,
 ) -> LoadReport:
-    """Write the bars of all listed tickers from ``start`` to ``end``, by default to today.
+    """Publish the bars of all listed tickers from ``start`` to ``end``, by default to today.
 
-    A failing ticker is skipped and listed in the rejects table. If all fail, nothing is written.
+    A failing ticker is skipped and listed in the rejects, which are published with the bars. If all
+    fail, nothing is written. The vendor rows are read once.
     """
-    period = Period(start, end or date.today())
-    outcomes = materialise(equity_outcomes(universe, vendor_rows, period))
-    reasons = _count_reasons(outcomes)
-    if not reasons.pop(None, 0):
-        raise NothingLoadedError(f"no listed ticker yields bars; rejected: {reasons}")
-    _report_rejects(outcomes, reasons, f"{output}/{EQUITY_REJECTS}")
-    parsed = ingest.parse_vendor_rows(vendor_rows)
-    bars = ingest.equity_bars(ingest.accepted(outcomes), parsed, period)
-    return LoadReport(write_export(bars, output, PRICES), reasons)
+    spark, period = universe.sparkSession, Period(start, end or date.today())
+    with Scratch(spark, "load") as scratch, Publication(spark, output, editions) as publication:
+        loads = scratch.save(ingest.deciding_loads(ingest.parse_vendor_rows(vendor_rows), period))
+        outcomes = scratch.save(ingest.load_outcomes(ingest.listed_tickers(universe), loads, period))
+        reasons = _count_reasons(outcomes)
+        if not reasons.pop(None, 0):
+            raise NothingLoadedError(f"no listed ticker yields bars; rejected: {reasons}")
+        _report_rejects(outcomes, reasons, publication.place(EQUITY_REJECTS))
+        bars = ingest.equity_bars(ingest.accepted(outcomes), loads)
+        return LoadReport(stage_export(publication, bars, PRICES), reasons)
 
 
 def load_indexes(
@@ -68,24 +72,26 @@ def load_indexes(
     aliases: Mapping[str, str] | None = None,
     start: date = DEFAULT_START,
     end: date | None = None,
+    editions: int = KEPT_EDITIONS,
 ) -> LoadReport:
-    """Write the closes of the indexes ``codes``, or of all, each under its alias or its code.
+    """Publish the closes of the indexes ``codes``, or of all, each under its alias or its code.
 
-    A failing index is skipped and listed in the rejects table.
+    A failing index is skipped and listed in the rejects, which are published with the closes.
     """
-    period, aliases = Period(start, end), aliases or {}
+    spark, period, aliases = vendor_rows.sparkSession, Period(start, end), aliases or {}
     parsed = ingest.parse_index_rows(vendor_rows, aliases, codes)
     if codes is None:
         requested = parsed.select("code")
     else:
-        symbols = [(aliases.get(code, code),) for code in codes]
-        requested = small_table(vendor_rows.sparkSession, symbols, "code STRING")
+        requested = small_table(spark, [(aliases.get(code, code),) for code in codes], "code STRING")
     requests = requested.distinct().selectExpr("code AS symbol", "code")
-    outcomes = materialise(ingest.load_outcomes(requests, parsed, period))
-    reasons = _count_reasons(ingest.rejected(outcomes))
-    _report_rejects(outcomes, reasons, f"{output}/{INDEX_REJECTS}")
-    closes = ingest.index_bars(ingest.accepted(outcomes), parsed, period)
-    return LoadReport(write_export(closes, output, BENCHMARKS), reasons)
+    with Scratch(spark, "load") as scratch, Publication(spark, output, editions) as publication:
+        loads = scratch.save(ingest.deciding_loads(parsed, period))
+        outcomes = scratch.save(ingest.load_outcomes(requests, loads, period))
+        reasons = _count_reasons(ingest.rejected(outcomes))
+        _report_rejects(outcomes, reasons, publication.place(INDEX_REJECTS))
+        closes = ingest.index_bars(ingest.accepted(outcomes), loads)
+        return LoadReport(stage_export(publication, closes, BENCHMARKS), reasons)
 
 
 def _count_reasons(outcomes: DataFrame) -> dict[str | None, int]:

@@ -20,6 +20,7 @@ from marketlens.operators.relative import (
     sector_members,
     with_bench_close,
     with_sector_close,
+    with_sector_close_in_place,
 )
 from marketlens.operators.signals import (
     HISTORY_COLUMNS,
@@ -45,11 +46,15 @@ class Yardsticks:
 
     A relative strength is null without its inputs. Without index closes the sector strength is
     null too, even if there is a sector map, and so every bar is AVOID.
+
+    ``by_ticker`` is for bars that are stored by ticker, and changes no result: the sector levels
+    are then brought to the bars, which stay where they are.
     """
 
     index_log: DataFrame | None = None
     benchmark: str | None = None
     sector_map: DataFrame | None = None
+    by_ticker: bool = False
 
     @property
     def levels(self) -> dict[str, str]:
@@ -64,11 +69,20 @@ class Yardsticks:
     def attach(self, bars: DataFrame, means: Mapping[str, str] | None = None) -> DataFrame:
         """Append the sector and index levels of each bar's day."""
         if "reltosector20d" in self.levels:
-            bars = with_sector_close(bars, sector_members(self.sector_map), means)
+            join = with_sector_close_in_place if self.by_ticker else with_sector_close
+            bars = join(bars, sector_members(self.sector_map), means)
         if "reltobenchmark20d" in self.levels:
             bars = with_bench_close(bars, self.index_log, self.benchmark)
         return bars
 
+    def radar_columns(self, bars: DataFrame) -> DataFrame:
+        """Only what the score and the verdict depend on."""
+        return bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
+
+    def already_attached(self) -> "Yardsticks":
+        """The same yardsticks, for bars that have been through :meth:`attach`."""
+        return _Attached(self.index_log, self.benchmark, self.sector_map)
+
     def affected_by(self, changed_bars: DataFrame) -> DataFrame:
         """Each ``ticker`` whose metrics these bars can change, and ``since`` which day.
 
@@ -83,6 +97,14 @@ class Yardsticks:
         return peers.unionByName(changed.join(members, "ticker", "left_anti"))
 
 
+class _Attached(Yardsticks):
+    def attach(self, bars: DataFrame, means: Mapping[str, str] | None = None) -> DataFrame:
+        return bars
+
+    def radar_columns(self, bars: DataFrame) -> DataFrame:
+        return bars.selectExpr(*BAR_KEY, *RADAR_INPUTS, *self.levels.values())
+
+
 def strengths(line: Timeline, levels: Mapping[str, str], close: str = "close_price") -> Formulas:
     """Both relative strengths, each null unless ``levels`` names a column to measure it against."""
     measured = {name: relative_strength(line, level, close) for name, level in levels.items()}
@@ -135,7 +157,7 @@ def radar(
 
     ``extras`` are further indicators of the close and the volume to compute in the same pass.
     """
-    attached = yardsticks.attach(bars.selectExpr(*BAR_KEY, *RADAR_INPUTS))
+    attached = yardsticks.attach(yardsticks.radar_columns(bars))
     inputs = partial(radar_inputs, levels=yardsticks.levels, rules=rules)
     measured = with_indicators(attached, inputs, *extras)
     return with_signals(measured, rules, [*SCORED_FLAGS, *VERDICT_COLUMNS])
@@ -145,7 +167,7 @@ def verdicts_only(
     bars: DataFrame, yardsticks: Yardsticks, rules: RadarRules = STANDARD_RULES
 ) -> DataFrame:
     """Every bar's ``buy_signal`` without the score, which spares the Python step for MACD."""
-    narrow = bars.selectExpr(*BAR_KEY, *RADAR_INPUTS)
+    narrow = yardsticks.radar_columns(bars)
     measured = with_strengths(narrow, yardsticks, partial(confirmation_inputs, rules=rules))
     return with_signals(measured, rules, ["buy_signal"])
 

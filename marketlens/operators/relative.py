@@ -12,6 +12,7 @@ from marketlens.operators.keyed import aggregate, last_per_key, lookup, shared
 STRENGTH_BARS = 20
 SECTOR_DAY = ("sector", "trade_date")
 INDEX_DAY = ("symbol", "trade_date")
+_MEAN_CLOSE = {"sector_close": "close_price"}
 
 
 def resolve_sector_map(sector_map: DataFrame) -> DataFrame:
@@ -57,14 +58,47 @@ def with_sector_close(
     ``means`` maps the names of sector means to the columns they average. The bars feed both the
     means and the result, so drop their unused columns first.
     """
-    means = means or {"sector_close": "close_price"}
+    means = means or _MEAN_CLOSE
     labelled = shared(bars.drop("sector", *means).join(members, "ticker", "left"))
-    index = aggregate(
-        labelled.where("sector IS NOT NULL"),
-        SECTOR_DAY,
-        **{name: f"avg({column})" for name, column in means.items()},
+    return lookup(labelled, _means_by_day(labelled.where("sector IS NOT NULL"), means), SECTOR_DAY)
+
+
+def with_sector_close_in_place(
+    bars: DataFrame, members: DataFrame, means: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like :func:`with_sector_close`, but the bars are joined on nothing but their ticker.
+
+    Each member gets its sector's whole index, which the calendar bounds, as one value. So bars that
+    are partitioned by ticker are never shuffled. A large sector's members are served in lanes.
+    """
+    means = means or _MEAN_CLOSE
+    bars = bars.drop("sector", *means)
+    index = _means_by_day(bars.join(members, "ticker"), means)
+    lanes = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laned = shared(members).selectExpr("*", f"pmod(xxhash64(ticker), {lanes}) AS lane")
+    entries = index.selectExpr("sector", f"(trade_date, struct({', '.join(means)})) AS entry")
+    sectors = aggregate(
+        entries.unionByName(laned, allowMissingColumns=True),
+        ["sector"],
+        entries="collect_list(entry)",
+        years="collect_set(year(entry.trade_date))",
+        lanes="collect_set(lane)",
+    )
+    # Spark searches a map from its start, so a map for each year keeps lookups short.
+    of_year = "map_from_entries(filter(entries, entry -> year(entry.trade_date) = number))"
+    by_year = f"map_from_arrays(years, transform(years, number -> {of_year}))"
+    series = sectors.selectExpr("sector", "lanes", f"{by_year} AS _series")
+    served = laned.repartition(lanes, "sector", "lane").join(
+        series.selectExpr("*", "explode(lanes) AS lane"), ["sector", "lane"]
     )
-    return lookup(labelled, index, SECTOR_DAY)
+    levels = (f"_series[year(trade_date)][trade_date].{name} AS {name}" for name in means)
+    joined = bars.join(served.select("ticker", "sector", "_series").hint("merge"), "ticker", "left")
+    return joined.selectExpr("* EXCEPT (_series)", *levels)
+
+
+def _means_by_day(member_bars: DataFrame, means: Mapping[str, str]) -> DataFrame:
+    averages = {name: f"avg({column})" for name, column in means.items()}
+    return aggregate(member_bars, SECTOR_DAY, **averages)
 
 
 def current_closes(index_log: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """Looking at folders on whichever file system a path names, and replacing a job's own output."""
 
-import posixpath
 import re
 import time
-import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.sources.tables import small_table
+from marketlens.workspace import materialise
 
 SUCCESS_MARKER = "_SUCCESS"
-SUPERSEDED = "_superseded"
-_PENDING = "_pending"
 # What Spark's writers leave in a folder, finished or not, and the checksums of those.
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|spark-staging-|__magic)")
 
@@ -36,6 +35,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _without_checksums(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _without_checksums(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def date_in_name_order(spark: SparkSession, path: str) -> None:
     """Date the files a second apart in name order, so that a file stream reads them that way."""
     file_system, _ = locate(spark, path)
@@ -51,9 +68,23 @@ def name_only_part(spark: SparkSession, path: str, name: str) -> None:
     _move(spark, f"{path}/{part}", f"{path}/{name}")
 
 
+def refuse_other_content(
+    spark: SparkSession, path: str, own: re.Pattern = _WRITTEN_BY_SPARK
+) -> None:
+    """Raise FileExistsError if a folder holds a name that is not the job's ``own``."""
+    for name in entries(spark, path):
+        if not own.match(name):
+            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+
+
+def ready_to_replace(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` first if they are to replace a table, which then survives their failure."""
+    return materialise(rows) if exists(rows.sparkSession, path) else rows
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to ``path`` before, and refuses any other content."""
-    _refuse_other_content(rows.sparkSession, path)
+    refuse_other_content(rows.sparkSession, path)
     return (
         rows.write.mode("overwrite")
         .option("path", path)
@@ -63,7 +94,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
-    _publish(rows, path, "parquet", {})
+    replacing(ready_to_replace(rows, path), path).save(format="parquet")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -73,9 +104,10 @@ def write_rows(spark: SparkSession, rows: Iterable[tuple], schema: str, path: st
 
 
 def write_counted(rows: DataFrame, path: str, file_format: str = "parquet", **options) -> int:
-    """Replace the table at ``path`` and return its number of rows, counted while writing."""
+    """Overwrite the table at ``path`` and return its number of rows, counted while writing."""
     written = Observation()
-    _publish(rows.observe(written, F.expr("count(*) AS row_count")), path, file_format, options)
+    counted = rows.observe(written, F.expr("count(*) AS row_count"))
+    replacing(counted, path).save(format=file_format, **options)
     return written.get["row_count"]
 
 
@@ -85,28 +117,13 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def _publish(rows: DataFrame, path: str, file_format: str, options: dict) -> None:
-    """Write beside an earlier table, which stays readable until the new one is complete.
-
-    The earlier one is not deleted, but kept under ``_superseded`` in the same folder.
-    """
-    spark, path = rows.sparkSession, path.rstrip("/")
-    if not exists(spark, path):
-        replacing(rows, path).format(file_format).options(**options).save()
-        return
-    _refuse_other_content(spark, path)
-    parent, name = posixpath.split(path)
-    edition = f"{name}-{time.strftime('%Y%m%dT%H%M%SZ', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    pending = posixpath.join(parent, _PENDING, edition)
-    replacing(rows, pending).format(file_format).options(**options).save()
-    _move(spark, path, posixpath.join(parent, SUPERSEDED, edition))
-    _move(spark, pending, path)
-
-
-def _refuse_other_content(spark: SparkSession, path: str) -> None:
-    for name in entries(spark, path):
-        if not _WRITTEN_BY_SPARK.match(name):
-            raise FileExistsError(f"{path} holds {name}, which is not output of an earlier run")
+def _without_checksums(spark: SparkSession, path: str):
+    """Like :func:`locate`. A checksum in a file of its own could fall out of step at a stop."""
+    file_system, location = locate(spark, path)
+    checksummed = spark._jvm.org.apache.hadoop.fs.ChecksumFileSystem
+    if is_instance_of(spark.sparkContext._gateway, file_system, checksummed):
+        return file_system.getRawFileSystem(), location
+    return file_system, location
 
 
 def _move(spark: SparkSession, path: str, new_path: str) -> None:

@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.schemas import TABLE_SCHEMAS
 from marketlens.sources import csv_inputs
+from marketlens.sources.editions import current_path
 from marketlens.sources.tables import if_present
 
 
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The input that plays the role of ``table``. Of two CSV lines, the later one is the newer."""
+    """The input that plays the role of ``table``. Of two CSV lines, the later one is the newer.
+
+    The path of a published export stands for its current edition.
+    """
+    path = current_path(spark, path)
     is_parquet = path.rstrip("/").endswith(".parquet")
     match table:
         case "vendor_bars" | "vendor_index_bars" if is_parquet:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import ingest
 from marketlens.operators.ingest import Period
 from marketlens.schemas import BAR_VALUES
+from marketlens.sources.scratch import Scratch
 from marketlens.streaming.bar_store import BarStore
 from marketlens.streaming.base import FeedJob
 
@@ -31,12 +32,14 @@ class VendorIngest(FeedJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_vendor_rows(batch)
-        outcomes = ingest.load_outcomes(self._tickers, parsed, self._period)
-        if self._has_listed_all:
-            outcomes = outcomes.where("reason IS NULL OR reason = 'bad_date'")
-        # Outcomes go first, so that no reader sees bars of a ticker that this batch rejects.
-        self._outcomes.commit(outcomes.selectExpr("*", f"{_STAGE} AS stage"), batch_id)
-        self._bars.commit(ingest.equity_bars(self._tickers, parsed, self._period), batch_id)
+        with Scratch(self.spark, "batch") as scratch:
+            loads = scratch.save(ingest.deciding_loads(parsed, self._period))
+            outcomes = ingest.load_outcomes(self._tickers, loads, self._period)
+            if self._has_listed_all:
+                outcomes = outcomes.where("reason IS NULL OR reason = 'bad_date'")
+            # Outcomes go first, so that no reader sees bars of a ticker that this batch rejects.
+            self._outcomes.commit(outcomes.selectExpr("*", f"{_STAGE} AS stage"), batch_id)
+            self._bars.commit(ingest.equity_bars(self._tickers, loads), batch_id)
         self._has_listed_all = True
 
     def rejects(self) -> DataFrame:

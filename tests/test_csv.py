@@ -12,7 +12,7 @@ from marketlens.operators.relative import sector_members
 from marketlens.session import changed_settings
 from marketlens.sources import csv_inputs
 from marketlens.sources.csv_files import cells_of_folder, cells_of_texts
-from marketlens.sources.exports import export_path, read_export, write_export
+from marketlens.sources.exports import read_export, write_export
 from marketlens.sources.paths import read_optional_input
 from marketlens.sources.tables import if_present, small_table
 from tests.support import day, table, tuples
@@ -93,6 +93,18 @@ def test_quoted_cells_of_a_ticker_list_may_span_lines_and_splits(spark, tmp_path
             assert [row[1:] for row in tuples(lines)] == records
 
 
+def test_lists_in_many_splits_checkpoint_only_a_row_for_each_split(spark, tmp_path, monkeypatch):
+    rows = "".join(f'"{number}\n\n",x,{number}\n\n' for number in range(1, 901))
+    path = write_files(tmp_path, ["\n \n", "\n" * 2500 + f'b,"two\nlines",a\n{rows}', "a\n7"])
+    frame, sizes = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: sizes.append(df.count()) or checkpoint(df))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        cells = tuples(cells_of_folder(spark, path, HEADERS, multiline=True).drop("file_name"))
+    assert cells == [*((1, n, f"{n}", f"{n}\n\n") for n in range(1, 901)), (2, 1, "7", None)]
+    assert max(sizes) < 20
+
+
 def test_a_stray_quote_in_a_ticker_list_is_an_error(spark, tmp_path):
     path = write_files(tmp_path, ['Ticker,Name\n1.SH,5" Disks\n2.SH,Bank\n3.SH,8" Disks\n'])
     with pytest.raises(PySparkException, match="stray quote"):
@@ -147,7 +159,7 @@ def test_an_export_is_sorted_and_reads_back_unchanged(spark, tmp_path):
     assert tuples(read_export(spark, str(tmp_path), BENCHMARKS)) == tuples(closes)
 
     written = []
-    for part in sorted((tmp_path / BENCHMARKS.file_name).glob("part-*")):
+    for part in sorted((tmp_path / BENCHMARKS.file_name).glob("*/part-*")):
         with part.open(newline="", encoding="utf-8") as lines:
             header, *records = csv.reader(lines)
         assert header == ["Symbol", "Date", "Close"]
@@ -155,8 +167,22 @@ def test_an_export_is_sorted_and_reads_back_unchanged(spark, tmp_path):
     assert written == sorted(symbol or "" for symbol in [*symbols, "gap"])
 
 
-def test_an_export_replaces_only_an_earlier_export(spark, tmp_path):
-    output, folder = str(tmp_path), Path(export_path(str(tmp_path), BENCHMARKS))
+def test_a_large_export_comes_in_sorted_files_that_are_read_in_parallel(spark, tmp_path):
+    closes = spark.range(1200, numPartitions=1).selectExpr(
+        "'A' AS symbol", "date('2020') + int(id) AS trade_date", "double(id) AS close_price"
+    )
+    write_export(closes, str(tmp_path), BENCHMARKS, is_sorted=True, cells_per_file=300)
+    files = [part.read_text().splitlines()[1:] for part in sorted(tmp_path.glob("*/*/part-*"))]
+    assert list(map(len, files)) == [100] * 12
+    assert [float(line.split(",")[2]) for lines in files for line in lines] == list(range(1200))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = read_export(spark, str(tmp_path), BENCHMARKS)
+        assert read.selectExpr("spark_partition_id()").distinct().count() == 12
+
+
+@pytest.mark.parametrize("inner", ["", "edition-0"])
+def test_an_export_replaces_only_an_earlier_export(spark, tmp_path, inner):
+    output, folder = str(tmp_path), tmp_path / BENCHMARKS.file_name / inner
     closes = small_table(spark, [("A", day(1), 1.0)], BENCHMARKS.schema)
     write_export(closes, output, BENCHMARKS)
     assert write_export(closes.where("close_price > 5"), output, BENCHMARKS) == 0
@@ -180,8 +206,8 @@ def test_a_failed_rewrite_leaves_the_earlier_export_readable(spark, tmp_path):
 
 
 def test_an_unfinished_export_is_not_read(spark, tmp_path):
-    folder = tmp_path / BENCHMARKS.file_name
-    folder.mkdir()
+    folder = tmp_path / BENCHMARKS.file_name / "edition-0"
+    folder.mkdir(parents=True)
     (folder / "part-00000.csv").write_text("Symbol,Date,Close\nA,2020-01-01,1\n")
     with pytest.raises(FileNotFoundError):
         read_export(spark, str(tmp_path), BENCHMARKS)

@@ -9,7 +9,8 @@ from marketlens.jobs import daily, history, loads, screen
 from marketlens.layouts import BENCHMARKS, DAILY_METRICS, PRICES, SNAPSHOT
 from marketlens.operators.indicators import returns
 from marketlens.operators.ingest import Period, fetch_requests
-from marketlens.sources.exports import read_export
+from marketlens.sources.editions import published_paths
+from marketlens.sources.exports import read_export, read_exports
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.tables import small_table
 from tests.support import (
@@ -49,7 +50,8 @@ def test_the_equity_load_skips_and_reports_failing_tickers(spark, tmp_path):
     assert report == loads.LoadReport(2, {"unsupported": 1, "bad_date": 1, "no_data": 1})
     written = read_export(spark, str(tmp_path), PRICES)["ticker", "trade_date", "adj_close"]
     assert tuples(written) == [("01.SH", day(1), None), ("01.SH", day(2), 8)]
-    assert tuples(spark.read.parquet(f"{tmp_path}/{loads.EQUITY_REJECTS}")) == [
+    rejects = published_paths(spark, str(tmp_path))[loads.EQUITY_REJECTS]
+    assert tuples(spark.read.parquet(rejects)) == [
         ("01.HK", "unsupported", 0),
         ("02.SZ", "bad_date", 1),
         ("03.SZ", "no_data", 0),
@@ -73,7 +75,7 @@ def test_the_daily_run_writes_nothing_if_no_ticker_loads(spark, tmp_path):
 
 def test_the_daily_run_recovers_from_a_stop_and_survives_a_failed_index(spark, tmp_path):
     rows = vendor_rows(spark, [(n, "01", f"{day(n)}", f"{n}") for n in range(1, 30)])
-    stopped = tmp_path / DAILY_METRICS.file_name
+    stopped = tmp_path / DAILY_METRICS.file_name / "edition-0"
     (stopped / "_temporary").mkdir(parents=True)
     (stopped / "part-00007.csv").write_text("Ticker,Da")
 
@@ -81,8 +83,9 @@ def test_the_daily_run_recovers_from_a_stop_and_survives_a_failed_index(spark, t
         listed = universe(spark, "01.SH")
         report = daily.run_daily(listed, rows, rows, None, str(tmp_path), "9", "X")
         assert (report.index.row_count, report.metrics.row_count) == (0, 29)
-        parts = tmp_path.glob("*.csv/part*")
-        return sorted((part.parent.name, part.read_bytes()) for part in parts)
+        paths = published_paths(spark, str(tmp_path)).items()
+        parts = ((name, part) for name, path in paths for part in Path(path).glob("part*.csv"))
+        return sorted((name, part.read_bytes()) for name, part in parts)
 
     first = run()
     assert [name for name, _ in first] == sorted(
@@ -91,6 +94,25 @@ def test_the_daily_run_recovers_from_a_stop_and_survives_a_failed_index(spark, t
     assert run() == first
 
 
+def test_the_daily_run_reads_each_vendor_row_and_each_written_price_once(
+    spark, tmp_path, monkeypatch
+):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        return rows.mapInArrow(lambda parts: (reads.add(len(p)) or p for p in parts), rows.schema)
+
+    def read_counted(*args):
+        prices, closes = read_exports(*args)
+        return counted(prices), closes
+
+    monkeypatch.setattr(daily, "read_exports", read_counted)
+    rows = vendor_rows(spark, [(n, "01", f"{day(n % 20)}", f"{n}") for n in range(30)])
+    sector_map, listed = table(spark, "sector_map", [(1, "01.SH", "s")]), universe(spark, "01.SH")
+    daily.run_daily(listed, counted(rows), rows, sector_map, str(tmp_path), "01", "X")
+    assert reads.value == 30 + 20
+
+
 def test_fetch_requests_start_after_what_is_stored(spark):
     prices = [price_row(1, "1.SH", 5, 1), price_row(2, "2.SH", 9, 1), price_row(3, "3.SH", -999, 1)]
     tickers = universe(spark, "1.SH", "2.SH", "3.SH", "4.SZ", "5.HK")
@@ -160,6 +182,10 @@ def test_commands_from_vendor_files_to_the_snapshot(spark, tmp_path):
         assert cli.main([*command.split(), "--output", out]) == 0
     latest = read_export(spark, out, SNAPSHOT)["ticker", "reltosector20d", "signal_light"]
     assert tuples(latest) == [("001.SZ", 0, "🟡")]
+    assert cli.main(["bucket-prices", "--prices", f"{out}/prices.csv", "--output", out]) == 0
+    from_buckets = commands[2].replace("prices.csv", f"{cli.BUCKETED_BARS} --bucketed")
+    assert cli.main([*from_buckets.split(), "--output", out]) == 0
+    assert tuples(read_export(spark, out, SNAPSHOT)[latest.columns]) == tuples(latest)
     assert cli.main([*commands[0].split(), "--start", "2021-01-01", "--output", out]) == 1
 
 

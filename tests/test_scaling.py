@@ -47,6 +47,18 @@ def test_the_wide_daily_metrics_are_never_shuffled(spark, plan_of):
     assert plan.rindex("Window") < plan.index("Exchange")
 
 
+def test_bars_stored_by_ticker_get_their_metrics_without_being_shuffled(spark, plan_of):
+    def exchanges(query) -> tuple[int, int]:
+        """The shuffles in all, and those between the scan of the bars and the result."""
+        with changed_settings(spark, NO_SIZE_BASED_BROADCAST):
+            plan = plan_of(query(spark, data_folder("sf0.001")), run=True)
+        return plan.count("- Exchange"), plan[: plan.index("FileScan")].count("- Exchange")
+
+    from_log, from_buckets = map(exchanges, (reports.daily_metrics, reports.bucketed_daily_metrics))
+    assert from_buckets[0] < from_log[0]
+    assert (from_log[1], from_buckets[1]) == (4, 0)
+
+
 def test_the_radar_scans_prices_once_and_forces_only_the_benchmark_broadcast(spark, plan_of):
     with changed_settings(spark, NO_SIZE_BASED_BROADCAST):
         plan = plan_of(signals.radar_verdict(spark, data_folder("sf0.001")), run=True)
