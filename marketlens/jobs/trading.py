@@ -1,17 +1,34 @@
-"""Publishing what trading on the verdicts would have earned."""
+"""Publishing what trading on the verdicts would have earned and risked."""
+
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import NULL_DOUBLE
-from marketlens.operators import portfolio
+from marketlens.operators import basket_risk, portfolio
+from marketlens.operators.indicators import daily_return, with_indicators
 from marketlens.operators.metrics import Yardsticks, verdicts_only
 from marketlens.operators.signals import STANDARD_RULES, RadarRules
 from marketlens.schemas import BAR_KEY
-from marketlens.sources.folders import write_table
+from marketlens.sources.folders import write_rows, write_table
 from marketlens.sources.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 TRADES = "trades"
 PORTFOLIO = "portfolio"
+BUY_LIST_RISK = "buy_list_risk"
+BREACHES = "breaches"
+
+
+@dataclass(frozen=True)
+class RiskReport:
+    """The daily estimates, and the share of them that the next day breached; None without any."""
+
+    days: DataFrame
+    breached_share: float | None
+    expected_share: float
 
 
 def publish_backtest(
@@ -25,3 +42,35 @@ def publish_backtest(
         holdings = scratch.save(portfolio.with_holdings(verdicts))
         write_table(portfolio.trades(holdings), f"{output}/{TRADES}")
         return write_table(portfolio.portfolio_series(holdings, verdicts), f"{output}/{PORTFOLIO}")
+
+
+def publish_risk(
+    bars: DataFrame,
+    yardsticks: Yardsticks,
+    output: str,
+    rules: RadarRules = STANDARD_RULES,
+    scenarios: int = 250,
+    tail_percent: int = 5,
+) -> RiskReport:
+    """Replace the value at risk of every day's BUY list, and the count of its breaches.
+
+    The sessions are the days on which the benchmark has a row.
+    """
+    if "reltobenchmark20d" not in yardsticks.levels:
+        raise ValueError("the risk report takes its calendar from a benchmark")
+    calendar = yardsticks.index_log.where(yardsticks.index_log["symbol"] == yardsticks.benchmark)
+    verdicts = with_indicators(verdicts_only(bars, yardsticks, rules), daily_return)
+    narrow = verdicts.select(*BAR_KEY, "buy_signal", "daily_return")
+    with Scratch(bars.sparkSession, "risk") as scratch:
+        sessions = scratch.save(basket_risk.on_sessions(narrow, calendar))
+        risk = basket_risk.buy_list_risk(sessions, scenarios, tail_percent)
+        days = write_table(risk, f"{output}/{BUY_LIST_RISK}")
+    checked, share = days.selectExpr("count(breached)", "avg(int(breached))").first()
+    logger.info("breached share of %d days: %s, expected %d%%", checked, share, tail_percent)
+    write_rows(
+        bars.sparkSession,
+        [(checked, share, tail_percent / 100)],
+        "checked_days BIGINT, breached_share DOUBLE, expected_share DOUBLE",
+        f"{output}/{BREACHES}",
+    )
+    return RiskReport(days, share, tail_percent / 100)

@@ -1,6 +1,6 @@
 """DuckDB statements for the queries that judge the radar."""
 
-from marketlens.plans.inputs_sql import BARS, BENCHMARK_CLOSES, BY_TICKER, bars_by
+from marketlens.plans.inputs_sql import BARS, BENCHMARK_CLOSES, BY_TICKER, DAILY_RETURNS, bars_by
 from marketlens.plans.signals_sql import RADAR, readings_of, verdicts_of
 
 
@@ -92,3 +92,26 @@ WITH orders AS (
   FROM ({BENCHMARK_CLOSES}) SEMI JOIN ({BARS}) USING (trade_date) WHERE bench_close > 0)
 SELECT *, equity / max(equity) OVER (ORDER BY trade_date) - 1 AS drawdown
 FROM days ASOF LEFT JOIN levels USING (trade_date)"""
+
+BUY_LIST_RISK = f"""
+WITH calendar AS (
+  SELECT trade_date, row_number() OVER (ORDER BY trade_date) AS n
+  FROM ({BENCHMARK_CLOSES}) WHERE trade_date IS NOT NULL),
+losses AS (
+  SELECT today.trade_date, other.n > today.n AS is_next, count(*) AS stock_count,
+         -avg(coalesce(moves.r, 0)) AS loss
+  FROM (SELECT ticker, trade_date FROM ({RADAR}) WHERE buy_signal = 'BUY') buys
+  JOIN calendar today ON today.trade_date = buys.trade_date
+  JOIN calendar other ON other.n BETWEEN today.n - 249 AND today.n + 1
+  LEFT JOIN ({DAILY_RETURNS}) moves
+    ON moves.ticker = buys.ticker AND moves.trade_date = other.trade_date
+  GROUP BY today.trade_date, today.n, other.n),
+tails AS (
+  SELECT trade_date, stock_count, count_if(NOT is_next)::INT AS scenario_count,
+         list(loss ORDER BY loss DESC) FILTER (NOT is_next) AS ranked,
+         max(loss) FILTER (is_next) AS next_loss
+  FROM losses GROUP BY ALL)
+SELECT trade_date, stock_count, scenario_count, ranked[(scenario_count + 19) // 20] AS value_at_risk,
+       list_avg(ranked[1:(scenario_count + 19) // 20]) AS expected_shortfall, next_loss,
+       next_loss - value_at_risk > 1e-9 AS breached
+FROM tails"""
