@@ -52,7 +52,7 @@ def write_archives(derived: DataFrame, path: str) -> None:
     values.write.partitionBy("warc_type").text(path, compression="gzip", lineSep="\r\n")
 
 
-def derive_records(records: DataFrame) -> DataFrame:
+def derive_records(records: DataFrame, largest_payload: int | None = None) -> DataFrame:
     """For each response in the binary column ``record``, a metadata and a conversion record.
 
     Both refer to the response's id, address and date, and the conversion to the metadata. Their
@@ -62,12 +62,14 @@ def derive_records(records: DataFrame) -> DataFrame:
 
     Other kinds of record give no rows, and payloads that are not text no conversion. A null or
     damaged record gives one row with only a ``problem``; a payload that cannot be decoded gives its
-    metadata with one. Other columns are kept, unless a result has their name.
+    metadata with one. Other columns are kept, unless a result has their name, and an empty table
+    gives an empty one. Payloads are read whole. To guard against compression bombs, give the
+    ``largest_payload`` in bytes: one that inflates beyond it counts as not decodable.
     """
 
     @F.arrow_udf(from_arrow_type(pa.list_(_DERIVED)))
     def derive(contents: pa.Array) -> pa.Array:
-        derived = (_derive(content.as_py() or b"") for content in contents)
+        derived = (_derive(content.as_py() or b"", largest_payload) for content in contents)
         parts = batched(derived, _RECORDS_PER_BATCH)
         return pa.concat_arrays([pa.array(part, pa.list_(_DERIVED)) for part in parts])
 
@@ -75,7 +77,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     return documents.with_fields(rows, F.explode(derive("record")))
 
 
-def _derive(content: bytes) -> list[dict]:
+def _derive(content: bytes, largest_payload: int | None) -> list[dict]:
     try:
         source = warc_records.parse_record(content)
     except ValueError as error:
@@ -100,7 +102,7 @@ def _derive(content: bytes) -> list[dict]:
         "digest_ok": all(checks) if checks else None,
     }
     try:
-        page = _read_payload(response)
+        page = _read_payload(response, largest_payload)
     except ValueError as error:
         page, origin["problem"] = None, str(error)
 
@@ -112,11 +114,11 @@ def _derive(content: bytes) -> list[dict]:
     return [metadata, _derived_record("conversion", plain_text, page.text, origin, metadata)]
 
 
-def _read_payload(response: Message) -> html_text.Page | None:
+def _read_payload(response: Message, largest: int | None) -> html_text.Page | None:
     content_type = (response.get("Content-Type") or "text/html").lower()
     if "html" not in content_type and not content_type.startswith("text/plain"):
         return None
-    text = html_text.decode(warc_records.decoded_payload(response), content_type)
+    text = html_text.decode(warc_records.decoded_payload(response, largest), content_type)
     return html_text.read_page(text) if "html" in content_type else html_text.Page("", text, [], [])
 
 

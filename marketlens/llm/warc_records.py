@@ -1,45 +1,51 @@
 """Single WARC records (ISO 28500) and the HTTP responses inside them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _LINE_BREAKS = str.maketrans({"\r": "%0D", "\n": "%0A"})
-_GZIP_MAGIC = b"\x1f\x8b"
-_LARGEST_PAYLOAD = 1 << 28
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_OPENING = re.compile(b"WARC/|" + _GZIP_MAGIC)
+_PADDING = re.compile(rb"\0*")
+_PIECE_BYTES = 1 << 16
 
 
 class Message(NamedTuple):
-    """A WARC record or an HTTP response: its first line, its header fields and what follows."""
+    """A WARC record or an HTTP response: its first line, its header fields and what follows.
+
+    A field that is repeated has the list of its values.
+    """
 
     first_line: str
-    fields: dict[str, str]
+    fields: dict[str, str | list[str]]
     body: bytes
 
     def get(self, name: str) -> str | None:
-        """A field by its name in any case."""
-        if name in self.fields:
-            return self.fields[name]
-        return {own.lower(): value for own, value in self.fields.items()}.get(name.lower())
+        """A field by its name in any case, with repeated values joined by commas."""
+        if name not in self.fields:
+            name = {own.lower(): own for own in self.fields}.get(name.lower(), name)
+        value = self.fields.get(name)
+        return ", ".join(value) if isinstance(value, list) else value
 
 
 def parse_message(content: bytes) -> Message:
-    """The values of a repeated field are joined by commas."""
     head, *body = _BLANK_LINE.split(content, maxsplit=1)
     first_line, *lines = _FOLD.sub(" ", head.decode(errors="replace")).split("\n")
-    fields: dict[str, str] = {}
+    values: dict[str, list[str]] = {}
     for line in lines:
         name, colon, value = line.partition(":")
         if colon:
-            fields[name] = f"{fields[name]}, {value.strip()}" if name in fields else value.strip()
+            values.setdefault(name, []).append(value.strip())
+    fields = {name: own if len(own) > 1 else own[0] for name, own in values.items()}
     return Message(first_line.strip(), fields, b"".join(body))
 
 
@@ -66,27 +72,80 @@ def format_record(fields: Mapping[str, str | None], block: bytes) -> bytes:
 
 
 def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a plain or gzipped file. A damaged stretch comes as one item of its own."""
-    stream = io.BytesIO(content)
-    stream = gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream
+    """The records of a plain or gzipped file. A damaged stretch comes as one item of its own.
+
+    After a damaged gzip member, reading resumes with the next one.
+    """
+    opening = _OPENING.search(content)
+    if not opening or opening[0] != _GZIP_MAGIC:
+        yield from (item for item, _ in _items(io.BytesIO(content)))
+        return
+    start, is_whole = 0, True
+    while start >= 0:
+        members = _SoundMembers(content, start)
+        for item, is_whole in _items(io.BufferedReader(members)):
+            yield item
+        if members.damaged_at is None:
+            return
+        if is_whole:
+            yield b""
+        start, is_whole = content.find(_GZIP_MAGIC, members.damaged_at + 1), False
+
+
+def _items(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    """The records and the stretches between them, each with whether it is a whole record."""
     pending: list[bytes] = []
-    try:
-        for line in stream:
-            if pending and line.startswith(b"WARC/"):
-                yield b"".join(pending)
-                pending = []
-            if pending or line.strip():
-                pending.append(line)
-            if pending and pending[0].startswith(b"WARC/") and not line.strip():
-                head = b"".join(pending)
-                length = _block_length(parse_message(head)) or 0
-                block = stream.read(length)
-                yield head + block + b"\r\n\r\n" * (len(block) == length)
-                pending = []
-    except (EOFError, OSError, zlib.error):
-        pending.append(b"")
+    for line in stream:
+        if pending and line.startswith(b"WARC/"):
+            yield b"".join(pending), False
+            pending = []
+        if pending or line.strip():
+            pending.append(line)
+        if pending and pending[0].startswith(b"WARC/") and not line.strip():
+            head = b"".join(pending)
+            length = _block_length(parse_message(head)) or 0
+            block = stream.read(length)
+            yield head + block + b"\r\n\r\n" * (len(block) == length), len(block) == length
+            pending = []
     if pending:
-        yield b"".join(pending)
+        yield b"".join(pending), False
+
+
+class _SoundMembers(io.RawIOBase):
+    """Gzip members from ``start`` on, inflated in pieces, up to the one that is ``damaged_at``.
+
+    A member's last piece is held back until its checksum agrees, so its record never seems whole.
+    """
+
+    def __init__(self, content: bytes, start: int):
+        self.damaged_at: int | None = None
+        self._pieces, self._piece = self._inflate(content, start), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        self._piece = self._piece or memoryview(next(filter(None, self._pieces), b""))
+        size = min(len(buffer), len(self._piece))
+        buffer[:size], self._piece = self._piece[:size], self._piece[size:]
+        return size
+
+    def _inflate(self, content: bytes, start: int) -> Iterator[bytes]:
+        while start < len(content):
+            inflater, held, at = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", start
+            with suppress(zlib.error):
+                while not inflater.eof and at < len(content):
+                    chunk = content[at : at + _PIECE_BYTES]
+                    held += inflater.decompress(chunk)
+                    at += len(chunk) - len(inflater.unused_data)
+                    yield held[:-_PIECE_BYTES]
+                    held = held[-_PIECE_BYTES:]
+                # A member that is merely cut off loses only its last record.
+                yield held if inflater.eof else held.rpartition(b"\r\n\r\nWARC/")[0]
+            if not inflater.eof:
+                self.damaged_at = start
+                return
+            start = _PADDING.match(content, at).end()
 
 
 def digest(content: bytes, algorithm: str = "sha1") -> str:
@@ -103,8 +162,11 @@ def matches_digest(content: bytes, stated: str | None) -> bool | None:
     return value.rstrip("=") in (actual.hex(), in_base32.rstrip("="))
 
 
-def decoded_payload(response: Message) -> bytes:
-    """The body without chunking and compression. Raises ValueError if that cannot be undone."""
+def decoded_payload(response: Message, largest: int | None = None) -> bytes:
+    """The body without chunking and compression.
+
+    Raises ValueError if that cannot be undone, or would inflate it beyond ``largest`` bytes.
+    """
     payload = response.body
     if "chunked" in (response.get("Transfer-Encoding") or "").lower():
         payload = _without_chunking(payload)
@@ -116,7 +178,7 @@ def decoded_payload(response: Message) -> bytes:
     for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window_bits)
         try:
-            inflated = inflater.decompress(payload, _LARGEST_PAYLOAD)
+            inflated = inflater.decompress(payload, largest or 0)
         except zlib.error:
             continue
         if inflater.eof:

@@ -7,6 +7,7 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 
 import pytest
 
@@ -14,7 +15,7 @@ from marketlens.llm.html_text import read_page
 from marketlens.llm.warc import derive_records, read_archives, write_archives
 from marketlens.llm.warc_records import format_record, parse_record, split_archive
 from marketlens.sources.tables import small_table
-from tests.llm.corpora import checked_rows, with_clashes
+from tests.llm.corpora import checked_rows, prose, with_clashes
 
 PAGE = (
     '<html><head><meta name=robots content="a>b"><title>Caf&eacute; menu</title>'
@@ -68,7 +69,7 @@ def test_derived_records_point_to_their_response_and_keep_its_headers(spark):
     envelope = json.loads(metadata.body)["Envelope"]
     http = envelope["Payload-Metadata"]["HTTP-Response-Metadata"]
     assert envelope["WARC-Header-Metadata"] == original.fields
-    assert http["Headers"] == {"Content-Type": "text/html", "Vary": "a, b"}
+    assert http["Headers"] == {"Content-Type": "text/html", "Vary": ["a", "b"]}
     assert http["Entity-Digest"] == rows[0].source_digest == sha1(PAGE.encode())
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café menu", "Metas": [{"name": "robots", "content": "a>b"}]},
@@ -138,6 +139,52 @@ def test_reading_resumes_after_damage():
     assert list(split_archive(gzip.compress(good) + gzip.compress(good)[:12])) == [good, b""]
 
 
+@pytest.mark.parametrize("damaged", [0, 2, 99])
+def test_any_damaged_byte_of_a_member_costs_only_its_own_record(damaged):
+    sources = [response(b"page %d" % number) for number in range(100)]
+    members = list(map(gzip.compress, sources))
+    before, after = b"".join(members[:damaged]), b"".join(members[damaged + 1 :])
+    without = [*sources[:damaged], b"", *sources[damaged + 1 :]]
+    for place in range(len(members[damaged])):
+        member = bytearray(members[damaged])
+        member[place] ^= 0x55
+        assert list(split_archive(before + member + after + b"\0" * 9)) in (without, sources)
+
+
+def test_large_cut_off_and_split_members():
+    good, large = response(b"fine"), response(random.Random(1).randbytes(300_000))
+    spoilt = bytearray(gzip.compress(large))
+    spoilt[1000] ^= 1
+    first, last = split_archive(bytes(spoilt) + gzip.compress(good))
+    assert len(first) < len(large) and last == good
+    assert list(split_archive(gzip.compress(good * 3)[:-9])) == [good, good, b""]
+    assert list(split_archive(gzip.compress(large[:999]) + gzip.compress(large[999:]))) == [large]
+
+
+def test_random_pages_give_back_their_text_links_and_repeated_headers(spark):
+    generator, pages = random.Random(2), []
+    for _ in range(60):
+        lines = [" ".join(prose(generator, 5)) for _ in range(generator.randrange(1, 6))]
+        body = "".join(f'<p><a href="/{line[:3]}">{line}</a><script>x<y</script>' for line in lines)
+        cookies = [f"{word}=1; Expires=Wed, 21 Oct 2015" for word in prose(generator, 3)]
+        headers = ["Content-Encoding: gzip", *(f"Set-Cookie: {cookie}" for cookie in cookies)]
+        pages.append((lines, cookies, response(gzip.compress(body.encode()), *headers)))
+    rows = derive_records(records(spark, [source for *_, source in pages])).collect()
+    bodies = {(row.number, row.warc_type): parse_record(row.record).body for row in rows}
+    for number, (lines, cookies, _) in enumerate(pages):
+        payload = json.loads(bodies[number, "metadata"])["Envelope"]["Payload-Metadata"]
+        http = payload["HTTP-Response-Metadata"]
+        assert bodies[number, "conversion"].decode() == "\n".join(lines)
+        assert http["Headers"]["Set-Cookie"] == cookies
+        assert len(http["HTML-Metadata"]["Links"]) == len(lines)
+
+
+@pytest.mark.parametrize(("largest", "derived"), [(None, 2), (5000, 2), (4999, 1)])
+def test_a_payload_is_refused_only_beyond_a_given_size(spark, largest, derived):
+    source = response(gzip.compress(b"a" * 5000), "Content-Encoding: gzip")
+    assert derive_records(records(spark, [source]), largest).count() == derived
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "<script>", "<", "<title "])
 def test_unclosed_markup_is_read_in_linear_time(opening):
     assert "start" in read_page("start" + opening * 100_000).text
