@@ -15,7 +15,6 @@ Examples = Mapping[str, np.ndarray]
 
 _LEAST_SUPPORT = 3
 _LEAST_PRECISION = 0.8
-_LONGEST_RULE = 4
 
 
 @dataclass(frozen=True)
@@ -65,7 +64,7 @@ def learn_rules(examples: Examples, is_target: np.ndarray) -> list[Rule]:
 def _grow(examples: Examples, is_target: np.ndarray, covered: np.ndarray) -> Rule:
     """Add the threshold with the greatest information gain until only targets are covered."""
     rule: Rule = ()
-    while len(rule) < _LONGEST_RULE and 0 < is_target[covered].sum() < covered.sum():
+    while 0 < is_target[covered].sum() < covered.sum():
         offers = [
             offer
             for feature, values in examples.items()

@@ -76,6 +76,7 @@ def with_quality(
 
     Null and empty texts have no words and fail the base checks. Rows are judged one by one,
     whatever their ids and however long.
+    Columns named like an output are replaced, and an empty table gives an empty one.
     """
     outputs = (*STATISTICS, "base_failed", "rule", "kept")
     return documents.unwrapped(_judged(docs, rules, base), **{name: name for name in outputs})

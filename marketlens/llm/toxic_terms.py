@@ -23,17 +23,13 @@ _TERMS_OF_WORD = (
 
 
 def learn_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    known_terms: Iterable[str] = (),
-    sample_size: int = 20_000,
-    model_size: int = 20_000,
+    docs: DataFrame, labels: DataFrame, known_terms: Iterable[str] = (), sample_size: int = 20_000
 ) -> ToxicityModel:
     """The words and stems that mark what ``labels`` call ``toxic``, added to any ``known_terms``.
 
     The model is fitted on at most ``sample_size`` distinct labelled texts, and a word counts once
-    per label and pair of neighbours, so copies do not change it. It holds at most ``model_size``
-    learned terms and as many harmless words. Without examples of both kinds no term is learned.
+    per label and pair of neighbours, so copies do not change it. The sample's words bound its terms
+    and its harmless look-alikes. Without examples of both kinds no term is learned.
     """
 
     @F.arrow_udf("array<string>")
@@ -47,9 +43,9 @@ def learn_toxicity(
         examples = scratch.save(sample.select("label", words))
         uses = _uses(examples).drop("text").distinct()
         counts = scratch.save(aggregate(uses, ["word"], toxic="count_if(label)", total="count(*)"))
-        rarities = _significant_terms(examples, counts, model_size, scratch)
+        rarities = _significant_terms(examples, counts, scratch)
         rarities |= {term.lower(): Term().rarity for term in known_terms}
-        return _with_misspellings(rarities, counts, model_size)
+        return _with_misspellings(rarities, counts)
 
 
 def _distinct_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
@@ -77,7 +73,7 @@ def _uses(examples: DataFrame) -> DataFrame:
 
 
 def _significant_terms(
-    examples: DataFrame, counts: DataFrame, most: int, scratch: Scratch
+    examples: DataFrame, counts: DataFrame, scratch: Scratch
 ) -> dict[str, float]:
     """The rarities of the terms whose uses are too often toxic for chance.
 
@@ -106,7 +102,7 @@ def _significant_terms(
     supported = precise(candidates).where(
         f"try_divide(support, share) * ({divergence}) >= {double(math.log(terms.count() + 20))}"
     )
-    found = supported.orderBy(F.desc("support"), "term").limit(most).collect()
+    found = supported.collect()
     # Texts are counted by the uses that they add, so a near copy is a fraction of one.
     toxic_texts = toxic_words / examples.where("label").selectExpr("avg(size(words))").first()[0]
     return {
@@ -146,9 +142,7 @@ def _most_specific(found: list[Row]) -> list[Row]:
     return [row for row in found if largest_below[row.term] < 0.9 * row.toxic]
 
 
-def _with_misspellings(
-    rarities: Mapping[str, float], counts: DataFrame, most: int
-) -> ToxicityModel:
+def _with_misspellings(rarities: Mapping[str, float], counts: DataFrame) -> ToxicityModel:
     """Judge each term's misspellings by its near matches: those in clean texts are harmless."""
 
     @F.arrow_udf("string")
@@ -159,9 +153,9 @@ def _with_misspellings(
             terms = [match.term if match and match.errors else None for match in matches]
             yield pa.array(terms, pa.string())
 
-    near = counts.select("word", "total", F.expr("2 * toxic <= total AS is_harmless"))
+    near = counts.select("word", F.expr("2 * toxic <= total AS is_harmless"))
     near = near.withColumn("term", misspelled_term.asNondeterministic()("word")).dropna()
-    rows = near.orderBy(F.desc("total"), "word").limit(most).collect()
+    rows = near.collect()
     seen = Counter(row.term for row in rows)
     abusive = Counter(row.term for row in rows if not row.is_harmless)
     terms = {

@@ -65,6 +65,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     this length. It shrinks in quotation marks, near a reporting cue and after a denial, and
     otherwise grows if someone is addressed. Rows are scored one by one, whatever their ids and
     however long. Null and empty texts have no hits, and so the lowest score.
+    Columns named like an output are replaced, and an empty table gives an empty one.
     """
 
     @F.arrow_udf(from_arrow_type(_RESULT))

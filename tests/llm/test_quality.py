@@ -78,3 +78,10 @@ def test_empty_tables(spark):
     docs = documents(spark, [])
     rules = learn_quality_rules(docs, small_table(spark, [], LABELS))
     assert rules == [] and with_quality(docs, rules).collect() == []
+
+
+def test_a_rule_takes_as_many_thresholds_as_the_labels_need():
+    flags = np.random.default_rng(2).random((6, 6000)) < 0.7
+    examples = {f"f{number}": row.astype(float) for number, row in enumerate(flags)}
+    (rule,) = learn_rules(examples, flags.all(axis=0))
+    assert set(rule) == {Threshold(name, True, 0.5) for name in examples}
