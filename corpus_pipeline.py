@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns that they were given::
+that the stage before it kept. All but the last return the columns that they were given, whatever
+their names, and every stage turns an empty table into an empty one::
 
     spark-submit corpus_pipeline.py --data warehouse --output training/pieces
 """
@@ -39,12 +40,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` anew. Every row stays."""
+    """Replace personal data by placeholders, and count ``n_chars`` anew.
+
+    Every row stays, repeated ones too. Long texts are read whole, and a null one stays null.
+    """
     return redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat whole documents until the sources weigh 1, 2 and 3 in turn.
+    """Drop or repeat whole documents until the sources weigh 1, 2 and 3 in turn, and interleave.
 
     A document comes at most three times, under its own id. Null is a source, the last; texts
     without a word go.
@@ -55,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the token ids of every row, repeats included, in sequences of 2,048.
 
-    A null or empty text is only the closing id.
+    A task packs one stretch of the mix. A null or empty text is only the closing id.
     """
     pieces = pack_documents(docs, queries.tokenizer_path(), queries.END_ID, capacity=2048)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -76,6 +76,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     target to the nearest word. Null is a source like any other; one without a weight gives nothing.
     Null and empty texts have size 0 and are not scheduled, and long ones span several blocks. Every
     row is a document whatever its id. The result depends on neither row order nor partitioning.
+    Other columns are ignored, and an empty table gives an empty mix.
     """
     documents = saved(_sized_rows(docs), "document-sizes")
     sources = saved(_targets(documents, weights, recipe), "mix-sources")
@@ -97,16 +98,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The rows of ``docs``, whole, each as often as the mix takes its words to the nearest time.
+    """The rows of ``docs``, whole and in the order of the mix, once for each epoch that takes them.
 
-    Rows that agree in id, source and text are returned as repeats of one of them.
+    An epoch takes a document if it schedules half of its words. Rows that agree in id, source and
+    text are returned as repeats of one of them. All columns are kept, whatever their names.
     """
-    used = mix_sources(docs, weights, recipe).usage().where("2 * taken >= size AND size > 0")
-    times = used.selectExpr("struct(doc_id, row_key) AS key", "round(taken / size) AS times")
-    by_key = aggregate(times, ["key"], times="int(sum(times))")
+    copy = ["doc_id", "row_key", "twin", "epoch", "size"]
+    schedule = mix_sources(docs, weights, recipe).schedule
+    place = f"min(slot * {recipe.block_words} + offset)"
+    copies = aggregate(schedule, copy, taken="sum(length)", place=place).where("2 * taken >= size")
     rows = docs.selectExpr(f"struct(doc_id, {_ROW_KEY} AS row_key) AS key", "struct(*) AS row")
-    once = aggregate(rows, ["key"], row="any_value(row)").join(by_key, "key")
-    return once.selectExpr("row", "explode(sequence(1, times))").select("row.*")
+    keyed = copies.selectExpr("struct(doc_id, row_key) AS key", "place")
+    placed = aggregate(rows, ["key"], row="any_value(row)").join(keyed, "key").drop("key")
+    return saved(placed, "mixed-documents").orderBy("place").select("row.*")
 
 
 def _sized_rows(docs: DataFrame) -> DataFrame:

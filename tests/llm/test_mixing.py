@@ -1,7 +1,10 @@
 """Targets, blocks and the evenness of the source schedule."""
 
+import math
 import random
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 
@@ -90,6 +93,27 @@ def test_whole_documents_are_dropped_or_repeated(docs, targets):
         assert abs(words - targets[source]) <= 30
 
 
+def test_each_slot_goes_to_the_source_under_its_golden_ratio_point(mix):
+    sources = sorted(mix.sources.collect())
+    blocks = [math.ceil(round(source.target) / RECIPE.block_words) for source in sources]
+    ends, expected = list(accumulate(blocks)), {}
+    for slot in range(ends[-1]):
+        owner = bisect_right(ends, slot * (math.sqrt(5) - 1) / 2 % 1 * ends[-1])
+        if blocks[owner]:
+            expected[slot] = owner
+            blocks[owner] -= 1
+    regular = mix.schedule.where(f"slot < {ends[-1]}")
+    assert dict(regular.select("slot", "source_no").collect()) == expected
+
+
+def test_whole_documents_come_in_the_order_of_the_schedule(docs, mix):
+    taken = Counter()
+    for piece in sorted(mix.schedule.collect(), key=lambda row: (row.slot, row.offset)):
+        taken[piece.doc_id, piece.twin, piece.epoch, piece.size] += piece.length
+    rows = mixed_documents(docs, cyclic_weights(docs, (1, 2, 3)), RECIPE).collect()
+    assert [row.doc_id for row in rows] == [key[0] for key in taken if 2 * taken[key] >= key[-1]]
+
+
 def test_a_source_without_a_weight_gives_nothing(spark):
     docs = small_table(spark, [(1, "a", "x y"), (2, "b", "x y")], SCHEMA)
     weights = small_table(spark, [("a", 1.0), ("absent", 5.0)], "source string, weight double")

@@ -9,6 +9,7 @@ from marketlens.sources.scratch import saved
 from marketlens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import checked_rows, odd_corpus, with_clashes
+from tests.support import data_folder
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 # A made-up address, in a text that is long enough to be kept.
@@ -55,6 +56,16 @@ def test_each_stage_takes_effect_and_the_run_equals_their_chain(spark, folder):
     assert Counter(row.doc_id for row in first_pieces) == Counter(doc_id for doc_id, _ in mixed)
 
 
+def test_rules_learned_from_real_labels_reject_more_than_the_base_checks(spark):
+    folder = data_folder("sf0.01")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = {row.doc_id for row in corpus_pipeline.filter_quality(spark, docs, folder).collect()}
+    sound = {row.doc_id for row in docs.collect() if not brute_force.quality_counts(row.text)[-1]}
+    labels = spark.read.parquet(f"{folder}/labels.parquet").collect()
+    agreements = [(row.doc_id in kept) == row.quality for row in labels if row.doc_id in sound]
+    assert kept < sound and sum(agreements) >= 0.97 * len(agreements)
+
+
 @pytest.mark.parametrize(
     "stage", [pytest.param(stage, id=name) for name, stage in corpus_pipeline.STAGES]
 )
