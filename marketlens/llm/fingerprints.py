@@ -61,7 +61,9 @@ def with_fingerprints(docs: DataFrame, winnowing: Winnowing = Winnowing()) -> Da
     """Append each text's ``fingerprint``.
 
     Rows are handled one by one, whatever their ids and however long. A text without a token, null
-    and empty ones included, has an empty fingerprint; any other has at least one gram.
+    and empty ones included, has an empty fingerprint; any other has at least one gram. Of equal
+    hashes in a window the rightmost is kept. A column named ``fingerprint`` is replaced, and an
+    empty table gives an empty one.
     """
     return docs.withColumn("fingerprint", F.expr(winnowing.fingerprint("text")))
 

@@ -81,7 +81,8 @@ def pack_documents(
     in runs of twice ``open_bins``, each run's longest first. The tokenizer travels with the job.
 
     A null or empty text is the single ``end_id``. Every row is packed whatever its id, repeated
-    rows once each. Other columns are left out.
+    rows once each. Pieces of equal length keep their order, and of sequences with equal room the
+    one filled last is taken. Other columns are left out, and an empty table gives no pieces.
     """
     if capacity < 1 or open_bins < 1:
         raise ValueError("sequences need room for a token, and one must be open")
