@@ -7,9 +7,11 @@ one pass vouch for new patterns in the next, until no more can be gained.
 """
 
 from dataclasses import dataclass
-from itertools import count, islice
+from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.functions.literals import double, string
 from marketlens.llm import array_sql, documents, pii_rules
@@ -40,13 +42,23 @@ class Bootstrap:
     more value with none, and it is trusted from ``pattern_confidence`` up. A value is accepted if
     the chance that its best pattern on either side is right reaches ``value_confidence``. Tokens of
     fewer than ``shortest`` characters are never identifiers. The seeds are followed to the end,
-    unless a number of ``passes`` is given to stop sooner.
+    unless a number of ``passes`` is given to stop sooner. A value's confidence is counted in whole
+    ``steps``, so that sums are exact whatever their order.
+
+    An accepted value is an identifier in the texts where it has a trusted pattern, and everywhere
+    once ``witnesses`` different texts do. So one odd context cannot redact a date in all texts.
     """
 
     passes: int | None = None
     pattern_confidence: float = 0.7
     value_confidence: float = 0.8
     shortest: int = 6
+    steps: int = 1000
+    witnesses: int = 3
+
+    def __post_init__(self):
+        if self.steps < 1 or (self.passes is not None and self.passes < 1):
+            raise ValueError("bootstrapping needs a step of confidence and a pass")
 
 
 def with_pii_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
@@ -55,6 +67,7 @@ def with_pii_spans(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataF
     The spans of the fixed rules come first, kind by kind. Discovered ones follow with the kind
     ``identifier``, and overlap none of those. Null and empty texts have no spans, and long ones are
     read whole. Ids play no part, and repeated rows lend a pattern no more support than one does.
+    A column named ``spans`` is replaced, and an empty table gives an empty one.
     """
     return documents.unwrapped(_with_spans(docs, bootstrap), spans="spans")
 
@@ -77,59 +90,106 @@ def redact_pii(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame
     return documents.unwrapped(_with_spans(docs, bootstrap), text=text)
 
 
-def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
-    """Each accepted ``value``'s ``confidence``, from ``pattern``, ``value`` and ``is_seed``.
+class Scores(NamedTuple):
+    """The accepted ``value``s that are no seeds, and the trusted ``pattern``s around any such."""
 
-    A pass that accepts no new value may still raise a confidence, and so let the next accept one.
-    It is the last only if even full confidence in the accepted values would add none, or if no
-    confidence rose in nine digits. Confidences never fall and are at most 1, so that time comes.
-    """
+    values: DataFrame
+    patterns: DataFrame
 
-    def progress(rows: DataFrame) -> tuple:
-        total = "coalesce(sum(CAST(confidence AS DECIMAL(20, 9))), 0)"
-        return tuple(rows.selectExpr("count(*)", total).first())
 
-    def reaching(rows: DataFrame, least: float) -> DataFrame:
-        return rows.where(f"round(confidence, 9) >= {double(least)}")
+def score_graph(edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> Scores:
+    """The least fixed point of the ``confidence``s, from ``pattern``, ``value`` and ``is_seed``.
 
-    def doubt(side: str) -> str:
-        return f"(1 - coalesce(max(confidence) FILTER (WHERE {side}(pattern, '{_SLOT}')), 0))"
+    A pass follows only the edges of the values whose confidence rose in the one before, and those
+    of their patterns. Confidences never fall and have finitely many steps, so the passes end.
+    """
 
-    def followed(accepted: DataFrame) -> DataFrame:
-        patterns = aggregate(
-            lookup(graph, accepted, ["value"]),
-            ["pattern"],
-            confidence="sum(confidence) / (count(*) + 1)",
+    def reaches(confidence: str, least: float) -> str:
+        return f"round({confidence}, 9) >= {double(least)}"
+
+    full = bootstrap.steps
+    confidence = f"support / ({full} * (size + 1))"
+    is_trusted = reaches(confidence, bootstrap.pattern_confidence)
+    graph, patterns = _open_graph(edges, bootstrap, scratch)
+    chance = "1 - (1 - coalesce(max(before), 0)) * (1 - coalesce(max(after), 0))"
+    level = f"IF({reaches(chance, bootstrap.value_confidence)}, round(({chance}) * {full}, 6), 0)"
+    values = None
+    for done in count(1):
+        raised = patterns.where(f"is_raised AND {is_trusted}")
+        offers = lookup(graph, raised, ["pattern"], "inner").selectExpr(
+            "value",
+            f"IF(endswith(pattern, '{_SLOT}'), {confidence}, NULL) AS before",
+            f"IF(startswith(pattern, '{_SLOT}'), {confidence}, NULL) AS after",
+            "0L AS level",
         )
-        values = aggregate(
-            lookup(graph, reaching(patterns, bootstrap.pattern_confidence), ["pattern"], "inner"),
+        merged = aggregate(
+            offers if values is None else offers.union(values.select(offers.columns)),
             ["value"],
-            confidence=f"1 - {doubt('startswith')} * {doubt('endswith')}",
+            before="max(before)",
+            after="max(after)",
+            level=f"floor({level})",
+            gain=f"floor({level}) - max(level)",
         )
-        known = seeds.union(reaching(values, bootstrap.value_confidence))
-        return aggregate(known, ["value"], confidence="max(confidence)")
-
-    accepted = seeds = scratch.save(aggregate(edges.where("is_seed"), ["value"], confidence="1D"))
-    graph = scratch.save(edges.where("pattern IS NOT NULL").select("pattern", "value").distinct())
-    size, total = progress(accepted)
-    for _ in islice(count(), bootstrap.passes):
-        earlier, earlier_size, earlier_total = accepted, size, total
-        accepted = scratch.save(followed(earlier))
-        if earlier is not seeds:
+        earlier, values = values, scratch.save(merged)
+        if earlier is not None:
             scratch.drop(earlier)
-        size, total = progress(accepted)
-        certain = accepted.selectExpr("value", "1D AS confidence")
-        if size <= earlier_size and (total <= earlier_total or followed(certain).count() == size):
+        risen = values.where("gain > 0").select("value", "gain")
+        if done == bootstrap.passes or risen.isEmpty():
             break
-    return accepted
+        gains = lookup(graph, risen, ["value"], "inner").selectExpr("pattern", "0L", "gain", "true")
+        merged = aggregate(
+            patterns.withColumn("is_raised", F.lit(False)).union(gains),
+            ["pattern"],
+            size="sum(size)",
+            support="sum(support)",
+            is_raised="any(is_raised)",
+        )
+        earlier, patterns = patterns, scratch.save(merged)
+        scratch.drop(earlier)
+    return Scores(
+        values.where("level > 0").selectExpr("value", f"level / {full} AS confidence"),
+        patterns.where(is_trusted).selectExpr("pattern", f"{confidence} AS confidence"),
+    )
+
+
+def _open_graph(
+    edges: DataFrame, bootstrap: Bootstrap, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The edges that can still matter, and their patterns' ``size`` and ``support`` from seeds.
+
+    Seeds never change, and a pattern with n values never exceeds n / (n + 1).
+    """
+    seeds = aggregate(edges.where("is_seed"), ["value"], level=f"{bootstrap.steps}L")
+    distinct = edges.where("pattern IS NOT NULL").select("pattern", "value").distinct()
+    marked = scratch.save(lookup(distinct, seeds, ["value"]))
+    totals = aggregate(marked, ["pattern"], size="count(*)", support="coalesce(sum(level), 0)")
+    may_be_trusted = f"round(size / (size + 1), 9) >= {double(bootstrap.pattern_confidence)}"
+    is_open = f"support < size * {bootstrap.steps} AND {may_be_trusted}"
+    patterns = scratch.save(totals.where(is_open).withColumn("is_raised", F.lit(True)))
+    candidates = marked.where("level IS NULL").drop("level")
+    graph = scratch.save(lookup(candidates, patterns.select("pattern"), ["pattern"], "semi"))
+    scratch.drop(marked)
+    return graph, patterns
+
+
+def _identifiers(mentions: DataFrame, bootstrap: Bootstrap, scratch: Scratch) -> DataFrame:
+    """The mentions of accepted values that their own text, or enough other texts, vouch for."""
+    edges = mentions.selectExpr("digest", "explode(patterns) AS pattern", "value", "is_seed")
+    scores = score_graph(edges, bootstrap, scratch)
+    in_context = lookup(edges, scores.patterns.select("pattern"), ["pattern"], "semi")
+    accepted = lookup(in_context, scores.values.select("value"), ["value"], "semi")
+    vouched = scratch.save(accepted.select("digest", "value").distinct())
+    witnessed = aggregate(vouched, ["value"], n="count(*)").where(f"n >= {bootstrap.witnesses}")
+    anywhere = witnessed.drop("n").union(mentions.where("is_seed").select("value")).distinct()
+    candidates = mentions.where(f"kind = '{DISCOVERED}'")
+    return lookup(candidates, vouched, vouched.columns, "semi").unionByName(
+        lookup(candidates, anywhere, ["value"], "semi")
+    )
 
 
 def _with_spans(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     with Scratch(docs.sparkSession, "pii") as scratch:
-        mentions = scratch.save(_mentions(docs, bootstrap.shortest))
-        edges = mentions.selectExpr("explode(patterns) AS pattern", "value", "is_seed")
-        trusted = score_graph(edges, bootstrap, scratch)
-        found = lookup(mentions.where(f"kind = '{DISCOVERED}'"), trusted, ["value"], "semi")
+        found = _identifiers(scratch.save(_mentions(docs, bootstrap.shortest)), bootstrap, scratch)
         discovered = saved(
             aggregate(found, ["digest"], added="sort_array(collect_set(struct(kind, start, end)))"),
             "identifiers",

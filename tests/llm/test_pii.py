@@ -3,9 +3,14 @@
 All addresses, numbers and account names here are made up for the tests.
 """
 
+import math
 import random
+from collections import defaultdict
+from fractions import Fraction
 
-from marketlens.llm.pii import Bootstrap, redact_pii, with_pii_spans
+from marketlens.llm.pii import Bootstrap, redact_pii, score_graph, with_pii_spans
+from marketlens.sources.scratch import Scratch
+from marketlens.sources.tables import small_table
 from tests.llm import brute_force
 from tests.llm.corpora import checked_rows, documents, in_order, numbered, with_clashes
 
@@ -97,6 +102,53 @@ def test_patterns_that_are_too_weak_alone_vouch_for_a_value_together(spark):
     assert found_values(with_pii_spans(docs, Bootstrap(passes=1))) == {"both_1"}
 
 
+def plain_fixed_point(edges: set[tuple[str, str]], seeds: set[str]) -> dict[str, Fraction]:
+    """Rescore the whole graph in exact fractions until nothing changes."""
+    scores, earlier = dict.fromkeys(seeds, Fraction(1)), None
+    while scores != earlier:
+        earlier, best = dict(scores), defaultdict(Fraction)
+        for pattern in {pattern for pattern, _ in edges}:
+            values = [value for own, value in edges if own == pattern]
+            confidence = Fraction(sum(earlier.get(value, 0) for value in values), len(values) + 1)
+            for side in [(value, pattern[0] == "X") for value in values] * (10 * confidence >= 7):
+                best[side] = max(best[side], confidence)
+        for value in {value for _, value in edges} - seeds:
+            chance = 1 - (1 - best[value, True]) * (1 - best[value, False])
+            if 10 * chance >= 8:
+                scores[value] = Fraction(math.floor(1000 * chance), 1000)
+    return {value: score for value, score in scores.items() if value not in seeds}
+
+
+def test_the_scores_are_the_fixed_point_of_rescoring_everything(spark):
+    generator, seeds = random.Random(3), {f"v{number}" for number in range(25)}
+    edges = {
+        (f"p{number} X" if number % 2 else f"X p{number}", f"v{generator.randrange(20 + number)}")
+        for number in range(100)
+        for _ in range(generator.randrange(1, 16))
+    }
+    rows = [(*edge, edge[1] in seeds) for edge in edges] * 2
+    table = small_table(spark, rows, "pattern string, value string, is_seed boolean")
+    with Scratch(spark, "test") as scratch:
+        found = dict(score_graph(table, Bootstrap(), scratch).values.collect())
+    expected = plain_fixed_point(edges, seeds)
+    assert 2 < len(expected) < len({value for _, value in edges} - seeds)
+    assert found == {value: float(score) for value, score in expected.items()}
+
+
+def test_a_value_is_redacted_out_of_context_only_if_several_texts_vouch_for_it(spark):
+    texts = [f"server at 10.0.0.{number} is down" for number in range(20)]
+    texts += ["server at 2024-01-15 is down"] * 5
+    texts += [f"{word}: server at node_0042 is down" for word in ("Mon", "Tue", "Wed")]
+    texts += ["server at node_0077 is down, so reboot node_0077"]
+    texts += ["The treaty was signed 2024-01-15 in Rome", "please reboot node_0042"]
+    redacted = [row.text for row in redact_pii(numbered(spark, texts)).orderBy("doc_id").collect()]
+    assert redacted[-3:] == [
+        "server at [IDENTIFIER] is down, so reboot [IDENTIFIER]",
+        texts[-2],
+        "please reboot [IDENTIFIER]",
+    ]
+
+
 def test_redaction_joins_overlapping_spans_and_leaves_clean_texts_alone(spark):
     filler = "😀 clean\n" * 400
     texts = [
