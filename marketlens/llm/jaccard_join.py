@@ -4,11 +4,15 @@ Shingles are ordered by their frequency in the whole corpus, and a set with too
 leaves at once. The others are dealt into cells of bounded size, like sets together. A set is
 compared within its cell, and with each other cell where an index block is within its reach. Such a
 tile returns only each set's number of links and a spanning forest.
+
+Where only components are wanted, the sets of a crowded family are first verified against a pivot.
+Those that are similar to it are connected already: they form a core, whose pairs are never tried.
 """
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -21,32 +25,38 @@ from marketlens.llm import arrays, documents
 from marketlens.llm.bundles import Records, repeated_records, unbundle
 from marketlens.llm.set_relations import TokenSet, least_overlap, similar_sets
 from marketlens.operators.components import component_roots
-from marketlens.operators.keyed import aggregate, lookup
+from marketlens.operators.keyed import aggregate, fenced, lookup
 from marketlens.sources.scratch import Scratch, saved
 
-# A set takes one place in a cell for every so many shingles.
-_SHINGLES_PER_PLACE = 512
+# The places that a set takes in a cell, and the share of a cell from which a family is crowded.
+_PLACES = "ceil(size / 512)"
+_CROWDED_SHARE = 1 / 8
+_FAIR_SHARE = 1 / 8
 
 
 def with_similar_groups(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, cell_size: int = 2048
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    cell_size: int = 2048,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     A shingle is a run of ``words`` words with A to Z in lower case, compared by a 64-bit hash; a
     shorter text is one shingle. Appends ``n_shingles``, ``n_links`` and ``component_id``, the least
     id that links lead to. ``cell_size`` bounds a task's memory and does not affect the result.
+    Counting takes time quadratic in a group of different near copies. Without ``count_links`` there
+    is no ``n_links``, and the same components come in about linear time.
 
     A null, empty or blank text links with nothing; long ones are read whole. Every row is a
     document, so repeated rows link. ``component_id`` is null if the component has only null ids.
+    Columns named like an output are replaced, and an empty table gives an empty one.
     """
-    rows = documents.wrapped(docs, _text_groups(docs, words, threshold, cell_size))
-    return documents.unwrapped(
-        rows,
-        n_shingles="size",
-        n_links="IF(size > 0, links, 0)",
-        component_id="IF(size > 0, component_id, doc_id)",
-    )
+    rows = documents.wrapped(docs, _text_groups(docs, words, threshold, cell_size, count_links))
+    links = {"n_links": "IF(size > 0, links, 0)"} if count_links else {}
+    component = "IF(size > 0, component_id, doc_id)"
+    return documents.unwrapped(rows, n_shingles="size", **links, component_id=component)
 
 
 def drop_near_duplicates(
@@ -57,20 +67,24 @@ def drop_near_duplicates(
     keyed = docs.where(has_words).selectExpr(
         "struct(*) AS row", f"{documents.TEXT_DIGEST} AS digest", f"{documents.ID_ORDER} AS place"
     )
-    leaders = _text_groups(docs, words, threshold, cell_size).where("is_leader")
+    leaders = _text_groups(docs, words, threshold, cell_size, count_links=False).where("is_leader")
     kept = aggregate(keyed, ["digest"], row="min_by(row, place)").join(leaders, "digest", "semi")
     return kept.select("row.*").union(docs.where(f"NOT {has_words}"))
 
 
-def _text_groups(docs: DataFrame, words: int, threshold: float, cell_size: int) -> DataFrame:
+def _text_groups(
+    docs: DataFrame, words: int, threshold: float, cell_size: int, count_links: bool
+) -> DataFrame:
     """For each text's ``digest``: ``size``, ``links``, ``component_id`` and ``is_leader``."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must lie above 0 and up to 1")
     exact = Fraction(threshold).limit_denominator(10**6)
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         texts, sets = _shingle_sets(docs, words, exact, scratch)
-        placed = _with_parts(sets, "family", cell_size, scratch)
-        celled = placed.withColumn("cell", F.xxhash64("family", "part")).drop("part")
+        sets = sets.withColumn("pivot", F.lit(None).cast("long"))
+        if not count_links:
+            sets = _with_pivots(sets, exact, cell_size, scratch)
+        celled = _in_cells(sets, cell_size, scratch)
         tiles = _tiles(celled, scratch.save(_visits(celled, exact)), cell_size, scratch)
 
         def link(tile: pa.Table) -> pa.Table:
@@ -79,7 +93,8 @@ def _text_groups(docs: DataFrame, words: int, threshold: float, cell_size: int)
         found = scratch.save(
             tiles.groupBy("cell", "part").applyInArrow(link, "id long, root long, links long")
         )
-        roots = component_roots(found.select("id", "root")).withColumnRenamed("node", "id")
+        edges = found.select("id", "root").union(sets.select("id", "pivot").dropna())
+        roots = component_roots(edges).withColumnRenamed("node", "id")
         members = scratch.save(
             texts.join(aggregate(found, ["id"], links="sum(links)"), "id", "left")
             .join(roots, "id", "left")
@@ -126,7 +141,7 @@ def _shingle_sets(
             keys.select("id", "size", "copies"),
             steps,
         )
-        schema = "id long, size long, copies long, shared array<long>, family long"
+        schema = "id long, size long, copies long, shared array<long>, family long, centrality long"
         return keys, scratch.save(shared.applyInArrow(order, schema))
 
 
@@ -153,7 +168,8 @@ def _ordered_sets(records: Records, owners: pa.Table, threshold: Fraction) -> pa
     """The sets with enough ``shared`` shingles, the rarest first, and their ``family``.
 
     The family is the least shingle among those of about the set's median frequency. That passes
-    over both a copy's own edits and stock phrases, so near copies tend to agree on it.
+    over both a copy's own edits and stock phrases, so near copies tend to agree on it. The copy
+    with most such shingles and fewest others has the greatest ``centrality``.
     """
     row = pc.index_in(records["owner"], owners["id"]).to_numpy()
     lengths = np.bincount(row, minlength=len(owners))
@@ -167,33 +183,87 @@ def _ordered_sets(records: Records, owners: pa.Table, threshold: Fraction) -> pa
     typical = (2 * counts >= median) & (counts <= 2 * median)
     family = np.minimum.reduceat(np.where(typical, tokens, np.iinfo(np.int64).max), starts)
     sets = owners.drop_columns("bucket").filter(viable)
-    shared = arrays.lists(starts, tokens)
-    return sets.append_column("shared", shared).append_column("family", [family])
+    centrality = 2 * np.add.reduceat(typical.astype(np.int64), starts) - sets["size"].to_numpy()
+    sets = sets.append_column("shared", arrays.lists(starts, tokens))
+    return sets.append_column("family", [family]).append_column("centrality", [centrality])
+
+
+def _with_pivots(
+    sets: DataFrame, threshold: Fraction, cell_size: int, scratch: Scratch
+) -> DataFrame:
+    """Fill in the ``pivot`` of the sets that prove similar to the central one of a crowded family.
+
+    A copy that lost its family's shingle is named for another of the pivot's, and so finds it too.
+    The remaining sets get further passes for as long as those settle a fair share of the crowds.
+    """
+    top, bottom = threshold.as_integer_ratio()
+    overlap = "size(array_intersect(shared, centre.shared))"
+    is_similar = f"{overlap} * {top + bottom}L >= (size + centre.size) * {top}"
+    unsettled, claims, earlier_crowd = sets.drop("pivot"), [], math.inf
+    while True:
+        families = aggregate(
+            unsettled, ["family"], crowd=f"sum({_PLACES})", id="max(struct(centrality, id)).id"
+        )
+        crowds = scratch.save(families.where(f"crowd > {math.ceil(cell_size * _CROWDED_SHARE)}"))
+        crowd = crowds.selectExpr("sum(crowd)").first()[0]
+        if not crowd or crowd > (1 - _FAIR_SHARE) * earlier_crowd:
+            break
+        pivots = scratch.save(lookup(unsettled, crowds.drop("family"), ["id"], "inner"))
+        patrons = aggregate(
+            pivots.selectExpr("id", "crowd", "explode(shared) AS family"),
+            ["family"],
+            pivot="max(struct(crowd, id)).id",
+        )
+        centres = pivots.selectExpr("id AS pivot", "struct(size, shared) AS centre")
+        tried = lookup(lookup(unsettled, patrons, ["family"], "inner"), centres, ["pivot"], "inner")
+        claims.append(scratch.save(tried.where(f"id = pivot OR {is_similar}").select("id", "pivot")))
+        unsettled, earlier_crowd = unsettled.join(claims[-1], "id", "anti"), crowd
+    if not claims:
+        return sets
+    return sets.drop("pivot").join(reduce(DataFrame.union, claims), "id", "left")
+
+
+def _in_cells(sets: DataFrame, cell_size: int, scratch: Scratch) -> DataFrame:
+    """Append each set's ``cell`` and ``team``: its core, numbered below 0, or else its cell."""
+    grouped = sets.selectExpr("*", "coalesce(pivot, family) AS kin")
+    cell = "shiftrightunsigned(xxhash64(kin, part, pivot IS NULL), 1)"
+    return _with_parts(grouped, "kin", cell_size, scratch).selectExpr(
+        *("id", "size", "copies", "shared", "family"),
+        f"{cell} AS cell",
+        f"coalesce(-1 - pivot, {cell}) AS team",
+    )
 
 
 def _with_parts(sets: DataFrame, key: str, cell_size: int, scratch: Scratch) -> DataFrame:
     """Append a ``part``, so that the sets with the same ``key`` and part about fill a cell."""
-    parts = f"ceil(sum(ceil(size / {_SHINGLES_PER_PLACE})) / {cell_size})"
+    parts = f"ceil(sum({_PLACES}) / {cell_size})"
     crowded = scratch.save(aggregate(sets, [key], parts=parts).where("parts > 1"))
     part = F.expr("pmod(xxhash64(id), coalesce(parts, 1))")
     return lookup(sets, crowded, [key]).withColumn("part", part).drop("parts")
 
 
 def _visits(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set with the earlier cells in which the first entry of an index block is in reach."""
+    """Each set with the cells of earlier teams where the first entry of an index block is in reach.
+
+    Tokens find the other teams before their cells, so a large core is never joined with itself.
+    """
     top, bottom = threshold.as_integer_ratio()
     prefix = f"slice(shared, 1, int(size(shared) - (size * {top} + {bottom - 1}) DIV {bottom} + 1))"
     entries = sets.selectExpr(
-        "id", "cell", "size", "size(shared) AS length", f"posexplode({prefix}) AS (place, token)"
-    ).selectExpr("id", "cell", "size", "token", "length - place AS remaining")
-    heads = aggregate(entries, ["token", "cell", "size"], remaining="max(remaining)")
-    index = aggregate(heads, ["token", "cell"], blocks="collect_list(struct(size, remaining))")
+        "* EXCEPT (shared)", "size(shared) AS length", f"posexplode({prefix}) AS (place, token)"
+    ).selectExpr("id", "team", "cell", "size", "token", "length - place AS remaining")
+    place = ["token", "team", "cell"]
+    heads = aggregate(entries, [*place, "size"], remaining="max(remaining)")
+    index = fenced(aggregate(heads, place, blocks="collect_list(struct(size, remaining))"))
+    teams = index.select("token", "team").distinct()
+    probes = entries.drop("cell").withColumnRenamed("team", "home")
     in_reach = (
         f"least(remaining, block.remaining) * {top + bottom}L >= (size + block.size) * {top}"
     )
+    abroad = lookup(probes, teams, ["token"], "inner").where("team < home")
     return (
-        lookup(entries.withColumnRenamed("cell", "home"), index, ["token"], "inner")
-        .where(f"cell < home AND exists(blocks, block -> {in_reach})")
+        lookup(abroad, index, ["token", "team"], "inner")
+        .where(f"exists(blocks, block -> {in_reach})")
         .select("id", "size", "cell")
         .distinct()
     )
@@ -203,8 +273,9 @@ def _tiles(sets: DataFrame, visits: DataFrame, cell_size: int, scratch: Scratch)
     """For each cell and part of its visitors: those visitors and the cell's own sets."""
     visits = _with_parts(visits, "cell", cell_size, scratch)
     visitors = lookup(visits.drop("size"), sets.drop("cell"), ["id"], "inner")
-    last_parts = scratch.save(aggregate(visits.where("part > 0"), ["cell"], last_part="max(part)"))
-    residents = lookup(sets, last_parts, ["cell"]).selectExpr(
+    last_parts = scratch.save(aggregate(visits, ["cell"], last_part="max(part)"))
+    wanted = lookup(sets, last_parts, ["cell"]).where("team >= 0 OR last_part IS NOT NULL")
+    residents = wanted.selectExpr(
         *sets.columns, "explode(sequence(0, coalesce(last_part, 0))) AS part"
     )
     return residents.withColumn("is_visitor", F.lit(False)).unionByName(
@@ -218,8 +289,8 @@ def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     sets = list(map(TokenSet, tile["size"].to_pylist(), tile["shared"].to_numpy()))
     residents = len(sets) - int(tile["is_visitor"].to_numpy().sum())
-    # A cell's own pairs are counted with the first part of its visitors.
-    first_probe = 1 if tile["part"][0].as_py() == 0 else residents
+    # A cell's own pairs are counted with the first part of its visitors, unless it is of a core.
+    first_probe = 1 if tile["part"][0].as_py() == 0 <= tile["team"][0].as_py() else residents
 
     links, roots = np.zeros(len(sets), np.int64), ids.copy()
     for probe, similar in similar_sets(sets, residents, first_probe, threshold):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.literals import string
 from marketlens.llm.centroids import cluster_vectors
 from marketlens.llm.documents import TEXT, WORD
+from marketlens.llm.fingerprints import as_text, likeness, with_fingerprints
 from marketlens.llm.jaccard_join import with_similar_groups
 from marketlens.llm.mixing import cyclic_weights, mix_sources
 from marketlens.llm.packing import pack_documents
@@ -94,9 +95,10 @@ def pii(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's links and component, where a link shares 90% of the 3-word shingles."""
-    groups = with_similar_groups(read_documents(spark, data_dir), words=3, threshold=0.9)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Each document's component, where a link shares 90% of the 3-word shingles."""
+    docs = read_documents(spark, data_dir)
+    groups = with_similar_groups(docs, words=3, threshold=0.9, count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,22 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_edits(pairs: DataFrame) -> DataFrame:
+    """How much of a document an edited ``text`` keeps, beside its likeness to another document.
+
+    ``pairs`` holds the two documents, with their fingerprints, as the structs ``own`` and ``next``.
+    """
+    return with_fingerprints(pairs).selectExpr(
+        "own.doc_id",
+        "bigint(length(own.text)) AS n_chars",
+        "sha2(text, 256) AS edited_sha256",
+        f"{as_text('own.fingerprint')} AS fingerprint",
+        f"{as_text('fingerprint')} AS edited_fingerprint",
+        f"{likeness('own.fingerprint', 'fingerprint')} AS near_edited",
+        f"{likeness('own.fingerprint', 'next.fingerprint')} AS near_next",
+    )
+
+
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = read_piece_model(tokenizer_path(name=PIECE_MODEL_FILE))

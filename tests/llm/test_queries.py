@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketlens.llm import queries
+from marketlens.llm.jaccard_join import with_similar_groups
 from marketlens.sources.tables import small_table
 from tests.llm import brute_force, embeddings
 from tests.support import data_folder, tuples
@@ -49,10 +50,10 @@ def test_suffix_dedup(spark, folder, rows):
 
 
 def test_jaccard_join(spark, folder, rows):
-    result = queries.jaccard_join(spark, folder).select(
-        "doc_id", "n_shingles", "n_links", "component_id"
-    )
-    assert tuples(result) == [row[:4] for row in brute_force.similar_groups(rows, 3, 0.9)]
+    expected = [row[:4] for row in brute_force.similar_groups(rows, 3, 0.9)]
+    assert tuples(queries.jaccard_join(spark, folder)) == [(*row[:2], row[3]) for row in expected]
+    counted = with_similar_groups(queries.read_documents(spark, folder), 3, 0.9)
+    assert tuples(counted["doc_id", "n_shingles", "n_links", "component_id"]) == expected
 
 
 def test_pii(spark, folder, rows):
