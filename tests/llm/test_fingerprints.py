@@ -1,10 +1,15 @@
 """Winnowing against its definition, and its guarantee."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
+import xxhash
 
 from marketlens.llm.fingerprints import Winnowing, as_text, likeness, with_fingerprints
+from marketlens.llm.queries import compare_edits
+from marketlens.llm.successors import with_successors
 from marketlens.sources.tables import small_table
 from tests.llm.corpora import (
     checked_rows,
@@ -58,5 +63,51 @@ def test_likeness_ignores_case_and_punctuation(spark):
     assert list(map(tuple, rows)) == [(1, True), (0, False), (1, True), (0, False), (1, True)]
 
 
+def plain_fingerprint(text: str) -> dict[int, int]:
+    """The kept hash at each position, with every gram hashed afresh from its three tokens."""
+
+    def rotated(token: str, bits: int) -> int:
+        value = xxhash.xxh64_intdigest(token.encode(), seed=42)
+        return (value << bits | value >> 64 - bits) % 2**64
+
+    tokens = re.findall(r"\w+", text.lower())
+    trios = zip(tokens, tokens[1:], tokens[2:])
+    unsigned = [rotated(one, 2) ^ rotated(two, 1) ^ rotated(three, 0) for one, two, three in trios]
+    grams = [(value + 2**63) % 2**64 - 2**63 for value in unsigned]
+    windows = (range(start, start + 6) for start in range(len(grams) - 5))
+    return {at: grams[at] for at in (min(own[::-1], key=grams.__getitem__) for own in windows)}
+
+
+def test_the_comparison_with_edits_and_successors_equals_a_plain_one(spark):
+    def plain_likeness(one: str, other: str) -> float:
+        ones, others = set(plain_fingerprint(one).values()), set(plain_fingerprint(other).values())
+        return len(ones & others) / len(ones | others)
+
+    generator = random.Random(15)
+    texts = [" ".join(prose(generator, 60, vocabulary=6)) for _ in range(50)]
+    pairs = with_successors(numbered(spark, texts), with_fingerprints)
+    rows = sorted(compare_edits(pairs.selectExpr("*", "left(own.text, 120) AS text")).collect())
+    for row, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
+        marks = plain_fingerprint(text).items()
+        assert row.fingerprint == ",".join(f"{at:X}:{value % 2**64:X}" for at, value in marks)
+        assert row.near_edited == plain_likeness(text, text[:120])
+        assert row.near_next == plain_likeness(text, following)
+
+
+def test_successors_of_hashed_ids_are_exact_and_spread_over_all_tasks(spark):
+    docs = spark.range(20_000).selectExpr("xxhash64(id) AS doc_id", "'' AS text", "id AS seat")
+    pairs = with_successors(docs).selectExpr("own.doc_id", "next.doc_id", "spark_partition_id()")
+    ids, successors, tasks = zip(*sorted(pairs.collect()))
+    assert successors == ids[1:] + ids[:1]
+    assert max(Counter(tasks).values()) < 2 * 20_000 / 8
+
+
+def test_successors_of_null_and_repeated_ids(spark):
+    rows = [(1, "a"), (1, "b"), (2, None), (None, "c"), (None, "c")]
+    pairs = with_successors(documents(spark, rows)).collect()
+    assert Counter(pairs) == Counter(zip(rows, rows[1:] + rows[:1]))
+    assert with_successors(documents(spark, [])).collect() == []
+
+
 def test_an_empty_table(spark):
     assert with_fingerprints(documents(spark, [])).collect() == []
