@@ -107,7 +107,7 @@ class Move:
         return cls(new, *figures)
 
     def assign(self, points: np.ndarray, cluster: np.ndarray, bound: np.ndarray) -> dict:
-        """Each point's new ``cluster``, ``distance`` and ``bound``, and whether it ``is_scanned``."""
+        """Each point's new ``cluster``, ``distance`` and ``bound``, and if it ``is_scanned``."""
         distance = squared_lengths(points - self.centroids[cluster])
         reach = np.sqrt(distance) * (1 + _MARGIN)
         bound = (1 - _MARGIN) * np.maximum.reduce(

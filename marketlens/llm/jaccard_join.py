@@ -216,7 +216,8 @@ def _with_pivots(
         )
         centres = pivots.selectExpr("id AS pivot", "struct(size, shared) AS centre")
         tried = lookup(lookup(unsettled, patrons, ["family"], "inner"), centres, ["pivot"], "inner")
-        claims.append(scratch.save(tried.where(f"id = pivot OR {is_similar}").select("id", "pivot")))
+        settled = tried.where(f"id = pivot OR {is_similar}")
+        claims.append(scratch.save(settled.select("id", "pivot")))
         unsettled, earlier_crowd = unsettled.join(claims[-1], "id", "anti"), crowd
     if not claims:
         return sets

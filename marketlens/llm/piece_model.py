@@ -71,9 +71,8 @@ def read_piece_model(path: str) -> PieceModel:
     Any other model is refused, since its ids would come out wrong.
     """
     fields = list(_fields(Path(path).read_bytes()))
-    trainer, normalizer, denormalizer = (
-        dict(_fields(dict(fields).get(part, b""))) for part in (_TRAINER, _NORMALIZER, _DENORMALIZER)
-    )
+    sections = (dict(fields).get(number, b"") for number in (_TRAINER, _NORMALIZER, _DENORMALIZER))
+    trainer, normalizer, denormalizer = (dict(_fields(section)) for section in sections)
     pieces = tuple(_piece(value) for number, value in fields if number == _PIECE)
     obstacles = {
         "is not of the merge type": trainer.get(_MODEL_TYPE) != _MERGE_TYPE,

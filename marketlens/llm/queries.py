@@ -165,7 +165,7 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each embedding's 16-byte code and its error, with its label's error and the model's digest."""
+    """Each embedding's 16-byte code and error, with its label's error and the model's digest."""
     vectors = read_embeddings(spark, data_dir)
     books = train_codebooks(vectors, parts=16, size=64, iterations=2, scale=256)
     # As a struct, the null label is a key like any other.

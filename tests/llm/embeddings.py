@@ -36,7 +36,7 @@ def integer_points(rows: list[Vector], dimension: int) -> tuple[list[int | None]
     kept = [
         (vec_id, [math.floor(256 * x) for x in vector])
         for vec_id, vector in rows
-        if len(vector or ()) == dimension and all(x is not None and math.isfinite(x) for x in vector)
+        if len(vector or ()) == dimension and None not in vector and np.isfinite(vector).all()
     ]
     return [vec_id for vec_id, _ in kept], np.array([point for _, point in kept])
 

@@ -149,8 +149,9 @@ def test_centroid_clusters(spark, labelled_vectors):
     inertia = Counter()
     for _, cluster, distance in members:
         inertia[cluster] += distance
+    digests = list(map(digest_of, centroids))
     assert tuples(queries.centroid_clusters(spark, path)) == [
-        (vec_id, cluster, distance, inertia[cluster], inertia.total(), digest_of(centroids[cluster]))
+        (vec_id, cluster, distance, inertia[cluster], inertia.total(), digests[cluster])
         for vec_id, cluster, distance in members
     ]
 
