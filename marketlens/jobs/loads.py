@@ -54,9 +54,10 @@ def load_equities(
     fail, nothing is written. The vendor rows are read once.
     """
     spark, period = universe.sparkSession, Period(start, end or date.today())
+    listed = ingest.listed_tickers(universe)
     with Scratch(spark, "load") as scratch, Publication(spark, output, editions) as publication:
         loads = scratch.save(ingest.deciding_loads(ingest.parse_vendor_rows(vendor_rows), period))
-        outcomes = scratch.save(ingest.load_outcomes(ingest.listed_tickers(universe), loads, period))
+        outcomes = scratch.save(ingest.load_outcomes(listed, loads, period))
         reasons = _count_reasons(outcomes)
         if not reasons.pop(None, 0):
             raise NothingLoadedError(f"no listed ticker yields bars; rejected: {reasons}")
@@ -83,7 +84,8 @@ def load_indexes(
     if codes is None:
         requested = parsed.select("code")
     else:
-        requested = small_table(spark, [(aliases.get(code, code),) for code in codes], "code STRING")
+        symbols = [(aliases.get(code, code),) for code in codes]
+        requested = small_table(spark, symbols, "code STRING")
     requests = requested.distinct().selectExpr("code AS symbol", "code")
     with Scratch(spark, "load") as scratch, Publication(spark, output, editions) as publication:
         loads = scratch.save(ingest.deciding_loads(parsed, period))

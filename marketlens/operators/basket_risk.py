@@ -29,7 +29,8 @@ def buy_list_risk(bars: DataFrame, scenarios: int = 250, tail_percent: int = 5)
     """
     buys, width = bars.where("buy_signal = 'BUY'"), scenarios + 1
     # A BUY meets only its own ticker's returns in the two blocks of sessions that it can reach.
-    blocks = f"sequence(greatest(session - {scenarios - 1}, 0) DIV {width}, (session + 1) DIV {width})"
+    first, last = f"greatest(session - {scenarios - 1}, 1)", "(session + 1)"
+    blocks = f"sequence({first} DIV {width}, {last} DIV {width})"
     returns = bars.where("daily_return != 0").selectExpr(
         "ticker", f"session DIV {width} AS block", "session AS scenario", "daily_return"
     )
@@ -37,7 +38,7 @@ def buy_list_risk(bars: DataFrame, scenarios: int = 250, tail_percent: int = 5)
         returns, ["ticker", "block"]
     )
     totals = aggregate(
-        met.where(f"scenario BETWEEN session - {scenarios - 1} AND session + 1"),
+        met.where(f"scenario BETWEEN {first} AND {last}"),
         ["session", "scenario"],
         loss="-sum(daily_return)",
     )
@@ -49,11 +50,11 @@ def buy_list_risk(bars: DataFrame, scenarios: int = 250, tail_percent: int = 5)
     )
     baskets = aggregate(buys, ["trade_date", "session", "has_next"], stock_count="count(*)")
     padded = "transform(sequence(0, scenario_count - 1), place -> coalesce(get(past, place), 0D))"
-    tail = f"slice(sort_array({padded}, false), 1, int(ceil(scenario_count * {tail_percent} / 100)))"
+    tail_size = f"int(ceil(scenario_count * {tail_percent} / 100))"
     return (
         baskets.join(losses, "session", "left")
         .selectExpr("*", f"least(session, {scenarios}) AS scenario_count")
-        .selectExpr("*", f"{tail} AS tail")
+        .selectExpr("*", f"slice(sort_array({padded}, false), 1, {tail_size}) AS tail")
         .selectExpr(
             "trade_date",
             "stock_count",

@@ -111,7 +111,8 @@ tails AS (
          list(loss ORDER BY loss DESC) FILTER (NOT is_next) AS ranked,
          max(loss) FILTER (is_next) AS next_loss
   FROM losses GROUP BY ALL)
-SELECT trade_date, stock_count, scenario_count, ranked[(scenario_count + 19) // 20] AS value_at_risk,
+SELECT trade_date, stock_count, scenario_count,
+       ranked[(scenario_count + 19) // 20] AS value_at_risk,
        list_avg(ranked[1:(scenario_count + 19) // 20]) AS expected_shortfall, next_loss,
        next_loss - value_at_risk > 1e-9 AS breached
 FROM tails"""

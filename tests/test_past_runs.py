@@ -59,7 +59,8 @@ def test_a_market_in_which_most_rows_are_late_corrected_or_null(spark, tmp_path)
         return datetime.combine(day(number + draw.choice([0, 0, 0, 1, 9, 30])), time(23, 59))
 
     def close() -> float | None:
-        return draw.choice([None, None, math.nan, 0.0, 1e13, *(draw.uniform(5, 9) for _ in "abcde")])
+        ordinary = [draw.uniform(5, 9) for _ in range(5)]
+        return draw.choice([None, None, math.nan, 0.0, 1e13, *ordinary])
 
     days = [draw.randint(1, 50) for _ in range(400)]
     tables = {
