@@ -36,7 +36,8 @@ def with_successors(
     rows = prepare(dealt.repartitionById(tasks, F.expr(f"{tag}.id_range % {tasks}")))
     own = f"struct({', '.join(map(identifier, rows.drop(tag).columns))})"
     in_order = f"{tag}.id_range % {tasks} ORDER BY {tag}.id_range, {tag}.is_guest, {ID_ORDER}, text"
-    paired = rows.selectExpr(tag, f"{own} AS own", f"lead({own}) OVER (PARTITION BY {in_order}) next")
+    following = f"lead({own}) OVER (PARTITION BY {in_order})"
+    paired = rows.selectExpr(tag, f"{own} AS own", f"{following} AS next")
     return paired.where(f"NOT {tag}.is_guest").drop(tag)
 
 
