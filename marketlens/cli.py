@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.jobs.daily import publish_metrics, run_daily
 from marketlens.jobs.loads import NothingLoadedError, load_equities, load_indexes
+from marketlens.jobs.metrics_history import MetricsHistory
 from marketlens.jobs.screen import publish_screen
 from marketlens.operators.bars import current_bars
 from marketlens.operators.ingest import DEFAULT_START, Period
@@ -115,16 +116,17 @@ def _bucket_prices(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the daily metrics and the snapshot from price bars."""
-    yardsticks = Yardsticks(
-        read_optional_input(spark, args.benchmarks, "index_closes"),
-        args.benchmark,
-        _sector_map(spark, args),
-        by_ticker=args.bucketed,
-    )
+    yardsticks = _yardsticks(spark, args, by_ticker=args.bucketed)
     bars = read_bucketed(spark, args.prices) if args.bucketed else _bars(spark, args)
     publish_metrics(bars, yardsticks, args.output, editions=args.editions)
 
 
+def _update_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge price bars into a stored history, and renew the metrics that any input has changed."""
+    report = MetricsHistory(spark, args.output).update(_bars(spark, args), _yardsticks(spark, args))
+    logger.info("wrote %d rows of metrics as version %d", report.row_count, report.version)
+
+
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load equities and the benchmark, then write the daily metrics and the snapshot."""
     index_code, benchmark = args.index
@@ -168,6 +170,13 @@ def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return current_bars(read_input(spark, args.prices, "prices")).drop("load_id")
 
 
+def _yardsticks(
+    spark: SparkSession, args: argparse.Namespace, by_ticker: bool = False
+) -> Yardsticks:
+    closes = read_optional_input(spark, args.benchmarks, "index_closes")
+    return Yardsticks(closes, args.benchmark, _sector_map(spark, args), by_ticker)
+
+
 def _sector_map(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return read_input(spark, args.sectors, "sector_map") if args.sectors else None
 
@@ -201,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command("bucket-prices", _bucket_prices, "--prices", "--buckets")
     yardsticks = ("--benchmarks", "--benchmark", "--sectors")
     command("metrics", _metrics, "--prices", "--bucketed", *yardsticks, "--editions")
+    command("update-history", _update_history, "--prices", *yardsticks)
     command(
         "daily-run", _daily_run, "--tickers", "--vendor", "--vendor-indexes", "--sectors", *load
     ).add_argument("--index", required=True, help="the benchmark", **index)
