@@ -43,6 +43,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(fenced(table), list(keys), how)
 
 
+def differences(
+    fresh: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """The ``fresh`` rows that are new or changed, with their old values as the struct ``stored``.
+
+    With ``how="full"``, a stored key that ``fresh`` lacks counts as changed to null values.
+    """
+    values = f"struct({', '.join(identifier(name) for name in fresh.columns if name not in keys)})"
+    before = stored.selectExpr(*map(identifier, keys), f"{values} AS stored")
+    return fresh.join(before, list(keys), how).where(f"stored IS DISTINCT FROM {values}")
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Let several branches of one query read ``rows`` from the same shuffle.
 
