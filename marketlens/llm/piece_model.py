@@ -48,6 +48,14 @@ class PieceModel:
             if piece.kind == Kind.NORMAL and " " not in piece.text
         }
 
+    def user_defined(self) -> dict[str, int]:
+        """The id of each piece that is taken whole wherever its text stands, and never merged."""
+        return {
+            piece.text.replace(SPACE_MARK, " "): number
+            for number, piece in enumerate(self.pieces)
+            if piece.kind == Kind.USER_DEFINED and " " not in piece.text
+        }
+
     def byte_ids(self) -> dict[int, int]:
         """The id that stands for each value of a byte."""
         pieces = enumerate(self.pieces)
@@ -81,9 +89,7 @@ def read_piece_model(path: str) -> PieceModel:
         "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
         "squeezes white space": normalizer.get(_SQUEEZE_SPACES, True),
         "does not mark spaces": not normalizer.get(_ESCAPE_SPACES, True),
-        "has user-defined or unused pieces": any(
-            piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces
-        ),
+        "has unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
     }
     if found := [obstacle for obstacle, holds in obstacles.items() if holds]:
         raise ValueError(f"the model {path} {' and '.join(found)}")

@@ -2,10 +2,12 @@
 
 No merge can join two characters that no piece has side by side. Texts are cut at all such places,
 and a task encodes each distinct stretch once, by a prefix table. Nothing is shuffled.
+User-defined pieces, such as the markers of a chat format, are cut out first, leftmost and longest.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,9 @@ class PieceEncoder:
         self._table = PrefixTable({text: score for text, (_, score) in pieces.items()})
         self._piece_ids = {text: _packed(number) for text, (number, _) in pieces.items()}
         self._byte_ids = {value: _packed(number) for value, number in model.byte_ids().items()}
+        self._defined_ids = {text: _packed(number) for text, number in model.user_defined().items()}
+        longest_first = sorted(self._defined_ids, key=len, reverse=True)
+        self._defined = re.compile("|".join(map(re.escape, longest_first)))
         self._lead = " " * model.leading_space
         self._is_piece = np.zeros(0x110000, bool)
         self._is_piece[_code_points("".join(pieces))] = True
@@ -104,13 +109,24 @@ class PieceEncoder:
         continues[1:-1] = self._may_join[_pair_slots(points[:-1], points[1:])]
         continues[1:-1] &= is_piece[:-1] & is_piece[1:]
         continues[text_starts] = False
+        for start, end in self._defined_spans(joined, text_starts):
+            continues[start:end] = True
+            continues[start] = continues[end] = False
         starts = np.flatnonzero(~continues[:-1])
         byte_of_character = np.flatnonzero(data & 0xC0 != 0x80)
         stretches = arrays.byte_strings(byte_of_character[starts], data, np.uint8)
         return stretches.view(pa.string()), np.searchsorted(starts, text_starts)
 
+    def _defined_spans(self, joined: str, text_starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Where user-defined pieces stand, each within one of the joined texts."""
+        if self._defined_ids:
+            for start, end in pairwise([*text_starts.tolist(), len(joined)]):
+                yield from map(re.Match.span, self._defined.finditer(joined, start, end))
+
     def _learn(self, stretch: str) -> bytes:
-        if stretch[0] in self._piece_ids:
+        if stretch in self._defined_ids:
+            ids = [self._defined_ids[stretch]]
+        elif stretch[0] in self._piece_ids:
             ids = [self._piece_ids[token] for token in self._table.tokens(stretch)]
         else:
             ids = [self._byte_ids[value] for value in stretch.encode()]
@@ -126,8 +142,9 @@ class PieceDecoder:
     def __init__(self, model: PieceModel):
         kinds = np.array([piece.kind for piece in model.pieces])
         surfaces = [model.surface(piece) for piece in model.pieces]
+        trimmed = (Kind.NORMAL, Kind.USER_DEFINED) if model.leading_space else ()
         at_start = [
-            surface.removeprefix(b" ") if model.leading_space and kind == Kind.NORMAL else surface
+            surface.removeprefix(b" ") if kind in trimmed else surface
             for surface, kind in zip(surfaces, kinds.tolist())
         ]
         self._surfaces = pa.array(surfaces + at_start, pa.large_binary())

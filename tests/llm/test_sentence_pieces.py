@@ -113,6 +113,26 @@ def test_no_rows_and_no_text(spark, model):
         assert result.collect() == [(*row, [], "") for row in rows]
 
 
+def test_user_defined_pieces_are_taken_whole_as_in_the_library(tmp_path):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([8 * number + 2, len(content)]) + content
+
+    defined = ["<turn>", "<turn>>", "n><t", "▁<mid>", "e▁t", "\n\n", "\U0010ffff"]
+    # Further pieces, each with its text and the user-defined kind.
+    added = b"".join(field(1, field(1, text.encode()) + b"\x18\x04") for text in defined)
+    path = tmp_path / "defined.model"
+    path.write_bytes(Path(tokenizer_path(name=PIECE_MODEL_FILE)).read_bytes() + added)
+    model, library = read_piece_model(str(path)), SentencePieceProcessor(model_file=str(path))
+
+    generator, parts = random.Random(3), [*defined, "<mid>", "<tur", "the", "n>", *" ▁\n<>te😀"]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(9))) for _ in range(5000)]
+    ids = PieceEncoder(model).encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(ids.flatten().to_pylist()) >= set(model.user_defined().values())
+    decoded = PieceDecoder(model).decode(ids)
+    assert decoded.to_pylist() == [library.decode(own) or "" for own in ids.to_pylist()]
+
+
 def test_a_model_of_another_type_is_refused(tmp_path):
     content = Path(tokenizer_path(name=PIECE_MODEL_FILE)).read_bytes()
     # A later trainer section that names the unigram type.
