@@ -78,6 +78,20 @@ def cluster_vectors(
         return Clustering(move.centroids, saved(members, "clusters"), scanned)
 
 
+def with_clusters(vectors: DataFrame, centroids: np.ndarray, scale: float = 256) -> DataFrame:
+    """Append each vector's nearest ``cluster`` among given centroids, and its squared ``distance``.
+
+    This places new vectors in an earlier clustering of the same ``scale``, in one pass. Unsound
+    vectors, ties, repeated rows, namesakes and empty tables fare as in :func:`cluster_vectors`.
+    """
+    if not centroids.size:
+        raise ValueError("there is no centroid to assign the vectors to")
+    points = sound_points(vectors, centroids.shape[1], scale)
+    unassigned = points.selectExpr("*", "0 AS cluster", "0D AS bound")
+    assigned = _reassigned(unassigned, Move.to_start(centroids))
+    return documents.unwrapped(assigned, cluster="cluster", distance="distance")
+
+
 @dataclass(frozen=True, eq=False)
 class Move:
     """New ``centroids``, and what their move means for the members of each cluster.

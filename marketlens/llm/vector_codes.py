@@ -89,6 +89,28 @@ def with_codes(vectors: DataFrame, books: Codebooks) -> DataFrame:
     return documents.with_fields(points, encode.asNondeterministic()("point"))
 
 
+def with_decoded_vectors(rows: DataFrame, books: Codebooks) -> DataFrame:
+    """Append the embedding that each ``code`` approximates as ``decoded``, replacing any namesake.
+
+    It is null if the code is null, has another length, or names an entry that the codebooks lack.
+    Rows are decoded one by one, and an empty table gives an empty one.
+    """
+    parts, size, _ = books.entries.shape
+
+    @F.arrow_udf("array<double>")
+    def decode(codes: pa.Array) -> pa.Array:
+        data, offsets = arrays.text_bytes(codes)
+        fitting = np.flatnonzero(np.diff(offsets) == parts)
+        indexes = data[offsets[fitting, None] + np.arange(parts)].astype(int)
+        is_known = (indexes < size).all(axis=1)
+        values = (books.entries[np.arange(parts), indexes[is_known]].ravel() + 0.5) / books.scale
+        vectors = arrays.lists(np.arange(0, len(values), books.dimension), values)
+        return vectors.take(pc.index_in(np.arange(len(codes)), pa.array(fitting[is_known])))
+
+    decoded = rows.select(F.expr("struct(*) AS row"), decode("code").alias("decoded"))
+    return documents.unwrapped(decoded, decoded="decoded")
+
+
 class GridSearch:
     """Finds the nearest of some integer ``entries``, remembering about ``most_cells`` cells.
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from marketlens.llm.centroids import Move, approaches, cluster_vectors
+from marketlens.llm.centroids import Move, approaches, cluster_vectors, with_clusters
 from tests.llm.corpora import checked_rows, in_order, with_clashes
 from tests.llm.embeddings import odd_vectors, plain_clusters, vector_table
 from tests.support import tuples
@@ -19,6 +19,15 @@ def test_odd_rows_get_the_clusters_of_full_scans(spark, count, clusters):
     assert checked_rows(found.members, "vec_id", "cluster", "distance") == in_order(members)
 
 
+def test_vectors_are_placed_among_given_centroids(spark):
+    rows = odd_vectors(200, 3)
+    centroids, members = plain_clusters(rows, 3, 12, iterations=2, seed=4)
+    vectors = with_clashes(vector_table(spark, rows), "cluster", "distance", "point", "bound")
+    placed = with_clusters(vectors, np.array(centroids))
+    assert checked_rows(placed, "vec_id", "cluster", "distance") == in_order(members)
+    assert with_clusters(vector_table(spark, []), np.array(centroids)).collect() == []
+
+
 def test_bounds_settle_most_vectors_of_separate_groups(spark):
     draw = np.random.default_rng(5)
     grouped = np.repeat(draw.normal(size=(30, 16)), 40, axis=0) + draw.normal(0, 0.03, (1200, 16))

@@ -3,7 +3,14 @@
 import numpy as np
 import pytest
 
-from marketlens.llm.vector_codes import GridSearch, train_codebooks, with_codes
+from marketlens.llm.vector_codes import (
+    Codebooks,
+    GridSearch,
+    train_codebooks,
+    with_codes,
+    with_decoded_vectors,
+)
+from marketlens.sources.tables import small_table
 from tests.llm.corpora import checked_rows, in_order, with_clashes
 from tests.llm.embeddings import lloyd, odd_vectors, plain_codes, vector_table
 
@@ -52,3 +59,13 @@ def test_no_usable_vector(spark, rows):
 def test_distances_beyond_64_bits_are_refused(spark):
     with pytest.raises(OverflowError, match="smaller scale"):
         train_codebooks(vector_table(spark, [(1, [1e30]), (2, [0.0])]), parts=1)
+
+
+def test_codes_decode_to_their_entries_and_unknown_ones_to_null(spark):
+    books = Codebooks(np.array([[[0, 1], [8, 9]], [[-4, -3], [2, 3]]]), scale=2)
+    decoded = {b"\1\0": [4.25, 4.75, -1.75, -1.25], b"\0\1": [0.25, 0.75, 1.25, 1.75]}
+    codes = [None, b"\1\0", b"", b"\0\2", b"\0\1", b"\0\0\0", b"\1\0"]
+    for given in (codes, codes[:1], []):
+        rows = small_table(spark, [(code, 0) for code in given], "code binary, decoded int")
+        found = with_decoded_vectors(rows, books).collect()
+        assert found == [(code, decoded.get(code)) for code in given]
