@@ -3,6 +3,7 @@
 The insults here are made up for the tests, and misspelled on purpose.
 """
 
+import math
 import random
 from functools import cache
 
@@ -143,3 +144,25 @@ def test_near_copies_neither_remove_a_term_nor_add_their_other_words(spark, plac
 def test_empty_tables(spark):
     model = learn_toxicity(documents(spark, []), small_table(spark, [], LABELS))
     assert scores(spark, ["nitwit"], model)[0] < 0.01 and scores(spark, []) == []
+
+
+def test_scores_equal_a_plain_reading_word_by_word(spark):
+    def plain_score(words: list[str]) -> float:
+        bare, log_odds = [word.strip('"') for word in words], MODEL.bias
+        for at, word in enumerate(bare):
+            errors = min(distance(word, term) for term in MODEL.terms)
+            if errors > 1 or word in MODEL.harmless:
+                continue
+            around, before = bare[max(at - 4, 0) : at + 5], bare[max(at - 3, 0) : at]
+            weight = 0.3 ** (word != words[at]) * 0.5 ** (("said" in around) + ("not" in before))
+            if weight == 1 and "you" in around:
+                weight = 1.25
+            log_odds += math.log(1 + Term().rarity / (len(words) + 50)) * 0.75**errors * weight
+        return 1 / (1 + math.exp(-log_odds))
+
+    generator = random.Random(8)
+    marked = ["nitwit", '"nitwit"', "nitwti", '"dulard"', "dullard", "dollard", "dullness"]
+    choices = marked + ["you", "said", "not"] * 3 + ["rain", "gate", "open"] * 12
+    texts = [generator.choices(choices, k=generator.randrange(16)) for _ in range(600)]
+    found = scores(spark, [" ".join(words) for words in texts])
+    assert found == pytest.approx([plain_score(words) for words in texts], rel=1e-12)
