@@ -47,7 +47,11 @@ def first_match(rules: Sequence[Rule]) -> str:
 
 
 def learn_rules(examples: Examples, is_target: np.ndarray) -> list[Rule]:
-    """Rules that cover the target examples, until no precise one with enough support is left."""
+    """Rules that cover the target examples, until no precise one with enough support is left.
+
+    Give it several hundred examples. With fewer, pruning can cut a good rule back to an imprecise
+    one, which ends the list early.
+    """
     rules: list[Rule] = []
     uncovered = np.ones(len(is_target), bool)
     for_pruning = np.arange(len(is_target)) % 3 == 2

@@ -1,6 +1,8 @@
 """Text statistics against plain Python, and the learning of decision lists."""
 
+import math
 import random
+from itertools import pairwise
 
 import numpy as np
 
@@ -85,3 +87,52 @@ def test_a_rule_takes_as_many_thresholds_as_the_labels_need():
     examples = {f"f{number}": row.astype(float) for number, row in enumerate(flags)}
     (rule,) = learn_rules(examples, flags.all(axis=0))
     assert set(rule) == {Threshold(name, True, 0.5) for name in examples}
+
+
+def plain_rules(rows: list[dict]) -> list[tuple[Threshold, ...]]:
+    """Sequential covering that tries every threshold on every row."""
+
+    def covered(rule, among: list[dict]) -> list[dict]:
+        return [row for row in among if all(part.holds(row) for part in rule)]
+
+    def targets(among: list[dict]) -> int:
+        return sum(row["is_target"] for row in among)
+
+    def offers(among: list[dict]):
+        for feature in "xy":
+            values = [row[feature] for row in among]
+            for low, high in pairwise(sorted(set(values))):
+                for part in (Threshold(feature, side, (low + high) / 2) for side in (False, True)):
+                    if hits := targets(kept := covered([part], among)):
+                        gain = hits * math.log2(hits / len(kept) / (targets(among) / len(among)))
+                        yield (gain, (high - low) / np.std(values)), part
+
+    def worth(rule) -> int:
+        held = covered(rule, [row for row in rows if row["is_held"]])
+        return 2 * targets(held) - len(held)
+
+    rule, growing = (), [row for row in rows if not row["is_held"]]
+    while 0 < targets(growing) < len(growing):
+        rule += (max(offers(growing), key=lambda offer: offer[0])[1],)
+        growing = covered(rule, growing)
+    if not rule:
+        return []
+    rule = max((rule[:length] for length in range(len(rule), 0, -1)), key=worth)
+    found = covered(rule, rows)
+    if targets(found) < max(3, 0.8 * len(found)):
+        return []
+    return [rule, *plain_rules([row for row in rows if row not in found])]
+
+
+def test_the_learner_equals_trying_every_threshold():
+    learned = []
+    for seed in range(5):
+        x, y, noise = np.random.default_rng(seed).random((3, 150))
+        is_target = ((x > 0.6) & (y > 0.5) | (y < 0.15)) ^ (noise < 0.04)
+        rows = [
+            {"x": x[at], "y": y[at], "is_target": bool(is_target[at]), "is_held": at % 3 == 2}
+            for at in range(len(x))
+        ]
+        learned.append(learn_rules({"x": x, "y": y}, is_target))
+        assert learned[-1] == plain_rules(rows)
+    assert any(learned)
