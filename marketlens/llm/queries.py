@@ -22,7 +22,7 @@ from marketlens.llm.piece_model import read_piece_model
 from marketlens.llm.pii import DISCOVERED, with_pii_spans
 from marketlens.llm.pii_rules import RULES
 from marketlens.llm.quality import learn_quality_rules, with_quality
-from marketlens.llm.sentence_pieces import with_decoded_text, with_piece_ids
+from marketlens.llm.sentence_pieces import with_round_trip
 from marketlens.llm.substring_dedup import remove_repeated_passages
 from marketlens.llm.suffix_dedup import remove_seen_strings
 from marketlens.llm.toxic_terms import learn_toxicity
@@ -155,8 +155,8 @@ def compare_edits(pairs: DataFrame) -> DataFrame:
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of them and of their decoding."""
     model = read_piece_model(tokenizer_path(name=PIECE_MODEL_FILE))
-    encoded = with_piece_ids(read_documents(spark, data_dir).select("doc_id", "text"), model)
-    return with_decoded_text(encoded.drop("text"), model).selectExpr(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return with_round_trip(docs, model).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(ids, ','), 256) AS ids_sha256",

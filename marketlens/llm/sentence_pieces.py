@@ -66,6 +66,24 @@ def with_decoded_text(rows: DataFrame, model: PieceModel) -> DataFrame:
     return documents.unwrapped(decoded, decoded="decoded")
 
 
+def with_round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`with_piece_ids` and then :func:`with_decoded_text`, with the same result for any row.
+
+    A task needs one Python worker instead of two, and its ids are not sent back to be decoded.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+        for texts in batches:
+            for part in arrays.portions(texts, _PORTION_BYTES):
+                ids = encoder.encode(texts[part])
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    both = encode_and_decode.asNondeterministic()(F.make_valid_utf8("text"))
+    return documents.with_fields(documents.wrapped(docs), both)
+
+
 class PieceEncoder:
     """Encodes batches of texts, and keeps the ids of about ``remembered`` characters' stretches."""
 

@@ -21,6 +21,7 @@ from marketlens.llm.sentence_pieces import (
     PieceEncoder,
     with_decoded_text,
     with_piece_ids,
+    with_round_trip,
 )
 from marketlens.sources.tables import small_table
 from tests.llm.corpora import checked_rows, documents, in_order, odd_corpus, with_clashes
@@ -36,6 +37,10 @@ def library():
     return SentencePieceProcessor(model_file=tokenizer_path(name=PIECE_MODEL_FILE))
 
 
+def in_two_steps(docs, model):
+    return with_decoded_text(with_piece_ids(docs, model), model)
+
+
 def merged(text: str, scores: dict[str, float]) -> list[str]:
     parts = list(text)
     while offers := [
@@ -92,10 +97,11 @@ def test_any_ids_decode_as_in_the_library(model, library):
     assert decoded.to_pylist() == [library.decode(ids) or "" for ids in id_lists]
 
 
-def test_odd_rows_and_very_long_words_make_the_round_trip(spark, model, library):
+@pytest.mark.parametrize("round_trip", [in_two_steps, with_round_trip])
+def test_odd_rows_and_very_long_words_make_the_round_trip(spark, model, library, round_trip):
     rows = [*odd_corpus(), (1, "a" * 300_000), (2, " " * 50_001), (3, "ACGT" * 50_000)]
     docs = with_clashes(documents(spark, rows), "ids", "decoded")
-    result = with_decoded_text(with_piece_ids(docs, model), model)
+    result = round_trip(docs, model)
     assert checked_rows(result, "doc_id", "text", "ids", "decoded") == in_order(
         (doc_id, text, library.encode(text or ""), text or "") for doc_id, text in rows
     )
@@ -107,9 +113,10 @@ def test_null_lists_and_ids_that_the_model_lacks(spark, model):
     assert decoded == ["", "", "a" + " ⁇ " * 3]
 
 
-def test_no_rows_and_no_text(spark, model):
+@pytest.mark.parametrize("round_trip", [in_two_steps, with_round_trip])
+def test_no_rows_and_no_text(spark, model, round_trip):
     for rows in ([], [(None, None)]):
-        result = with_decoded_text(with_piece_ids(documents(spark, rows), model), model)
+        result = round_trip(documents(spark, rows), model)
         assert result.collect() == [(*row, [], "") for row in rows]
 
 
