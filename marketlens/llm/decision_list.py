@@ -1,7 +1,7 @@
 """Decision lists learned by sequential covering with reduced-error pruning (Cohen, ICML 1995).
 
 Each rule is grown on two thirds of the examples that no earlier rule covers, one threshold at a
-time, and then cut back to the form that does best on the other third.
+time, and then cut back to the precise form that does best on the other third.
 """
 
 from collections.abc import Mapping, Sequence
@@ -47,21 +47,17 @@ def first_match(rules: Sequence[Rule]) -> str:
 
 
 def learn_rules(examples: Examples, is_target: np.ndarray) -> list[Rule]:
-    """Rules that cover the target examples, until no precise one with enough support is left.
-
-    Give it several hundred examples. With fewer, pruning can cut a good rule back to an imprecise
-    one, which ends the list early.
-    """
+    """Rules that cover the target examples, until no precise one with enough support is left."""
     rules: list[Rule] = []
     uncovered = np.ones(len(is_target), bool)
     for_pruning = np.arange(len(is_target)) % 3 == 2
-    while rule := _grow(examples, is_target, uncovered & ~for_pruning):
-        rule = _prune(rule, examples, is_target, uncovered & for_pruning)
-        covered = uncovered & _covers(rule, examples)
-        if is_target[covered].sum() < max(_LEAST_SUPPORT, _LEAST_PRECISION * covered.sum()):
+    while grown := _grow(examples, is_target, uncovered & ~for_pruning):
+        forms = (grown[:length] for length in range(len(grown), 0, -1))
+        sound = [form for form in forms if _is_sound(form, examples, is_target, uncovered)]
+        if not sound:
             break
-        rules.append(rule)
-        uncovered &= ~covered
+        rules.append(_best_form(sound, examples, is_target, uncovered & for_pruning))
+        uncovered &= ~_covers(rules[-1], examples)
     return rules
 
 
@@ -99,14 +95,21 @@ def _best_thresholds(feature: str, values: np.ndarray, is_target: np.ndarray):
             yield merit, Threshold(feature, is_lower_bound, float(low + high) / 2)
 
 
-def _prune(rule: Rule, examples: Examples, is_target: np.ndarray, held: np.ndarray) -> Rule:
-    """Drop final thresholds where that wins more targets than others among the held examples."""
+def _is_sound(rule: Rule, examples: Examples, is_target: np.ndarray, among: np.ndarray) -> bool:
+    covered = among & _covers(rule, examples)
+    return is_target[covered].sum() >= max(_LEAST_SUPPORT, _LEAST_PRECISION * covered.sum())
+
+
+def _best_form(
+    forms: Sequence[Rule], examples: Examples, is_target: np.ndarray, held: np.ndarray
+) -> Rule:
+    """The first form whose targets outnumber the other held examples that it covers by the most."""
 
-    def worth(part: Rule) -> int:
-        covered = held & _covers(part, examples)
+    def worth(form: Rule) -> int:
+        covered = held & _covers(form, examples)
         return 2 * is_target[covered].sum() - covered.sum()
 
-    return max((rule[:length] for length in range(len(rule), 0, -1)), key=worth)
+    return max(forms, key=worth)
 
 
 def _covers(rule: Rule, examples: Examples) -> np.ndarray:

@@ -115,13 +115,12 @@ def plain_rules(rows: list[dict]) -> list[tuple[Threshold, ...]]:
     while 0 < targets(growing) < len(growing):
         rule += (max(offers(growing), key=lambda offer: offer[0])[1],)
         growing = covered(rule, growing)
-    if not rule:
+    forms = {rule[:length]: covered(rule[:length], rows) for length in range(len(rule), 0, -1)}
+    sound = [form for form, found in forms.items() if targets(found) >= max(3, 0.8 * len(found))]
+    if not sound:
         return []
-    rule = max((rule[:length] for length in range(len(rule), 0, -1)), key=worth)
-    found = covered(rule, rows)
-    if targets(found) < max(3, 0.8 * len(found)):
-        return []
-    return [rule, *plain_rules([row for row in rows if row not in found])]
+    rule = max(sound, key=worth)
+    return [rule, *plain_rules([row for row in rows if row not in forms[rule]])]
 
 
 def test_the_learner_equals_trying_every_threshold():
@@ -136,3 +135,13 @@ def test_the_learner_equals_trying_every_threshold():
         learned.append(learn_rules({"x": x, "y": y}, is_target))
         assert learned[-1] == plain_rules(rows)
     assert any(learned)
+
+
+def test_pruning_does_not_cost_a_good_rule_when_labels_are_few():
+    grid = dict(zip("xy", np.random.default_rng(99).random((2, 4000))))
+    truth = (grid["x"] > 0.6) & (grid["y"] > 0.5) | (grid["y"] < 0.15)
+    for seed in range(60):
+        x, y, noise = np.random.default_rng(seed).random((3, 150))
+        rules = learn_rules({"x": x, "y": y}, ((x > 0.6) & (y > 0.5) | (y < 0.15)) ^ (noise < 0.04))
+        matches = [np.all([part.holds(grid) for part in rule], axis=0) for rule in rules]
+        assert rules and (np.any(matches, axis=0) == truth).mean() > 0.75
