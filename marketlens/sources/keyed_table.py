@@ -11,6 +11,7 @@ discovers the partitions, and skips data by the filters of :mod:`marketlens.sour
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from marketlens.functions.literals import identifier
@@ -125,10 +126,11 @@ class KeyedTable:
             return selected()
         if self._newest_by != VERSION:
             return self._as_stored(last_per_key(selected(), self.keys, self._newest_by))
-        # The first commit is usually the bulk. It is not shuffled if the rest is small.
-        later = last_per_key(selected(f"{_COMMIT} > {min(commits)}"), self.keys, VERSION)
-        untouched = selected(f"{_COMMIT} = {min(commits)}").join(later, self.keys, "left_anti")
-        return self._as_stored(untouched.unionByName(later))
+        # Only keys and versions decide, so no whole row is shuffled if the later commits are small.
+        later = selected(f"{_COMMIT} > {min(commits)}").select(*self.keys, VERSION)
+        same_key = [f"own.{key} = later.{key}" for key in map(identifier, self.keys)]
+        is_replaced = F.expr(" AND ".join([*same_key, f"own.{VERSION} < later.{VERSION}"]))
+        return selected().alias("own").join(later.alias("later"), is_replaced, "left_anti")
 
     def _commits(self, as_of: int | None, after: int = -1) -> dict[int, str]:
         """The fewest complete folders that hold the commits from ``after`` on through ``as_of``."""
