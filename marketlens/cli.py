@@ -67,6 +67,7 @@ _OPTIONS = {
     "--end": {"type": date.fromisoformat, "help": "the last day"},
     "--interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
     "--editions": {"type": int, "default": KEPT_EDITIONS, "help": "how many to keep of an export"},
+    "--plain-csv": {"action": "store_true", "help": "do not gzip the daily metrics"},
     "--buckets": {"type": int, "help": "their number; by default that of shuffle partitions"},
     "--bucketed": {"action": "store_true", "help": "the prices are what bucket-prices wrote"},
 }
@@ -118,7 +119,8 @@ def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the daily metrics and the snapshot from price bars."""
     yardsticks = _yardsticks(spark, args, by_ticker=args.bucketed)
     bars = read_bucketed(spark, args.prices) if args.bucketed else _bars(spark, args)
-    publish_metrics(bars, yardsticks, args.output, editions=args.editions)
+    compressed = not args.plain_csv
+    publish_metrics(bars, yardsticks, args.output, editions=args.editions, compressed=compressed)
 
 
 def _update_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,6 +143,7 @@ def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
         args.start,
         args.end,
         args.editions,
+        compressed=not args.plain_csv,
     )
 
 
@@ -209,11 +212,12 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("bucket-prices", _bucket_prices, "--prices", "--buckets")
     yardsticks = ("--benchmarks", "--benchmark", "--sectors")
-    command("metrics", _metrics, "--prices", "--bucketed", *yardsticks, "--editions")
+    command("metrics", _metrics, "--prices", "--bucketed", *yardsticks, "--editions", "--plain-csv")
     command("update-history", _update_history, "--prices", *yardsticks)
-    command(
-        "daily-run", _daily_run, "--tickers", "--vendor", "--vendor-indexes", "--sectors", *load
-    ).add_argument("--index", required=True, help="the benchmark", **index)
+    inputs = ("--tickers", "--vendor", "--vendor-indexes", "--sectors")
+    command("daily-run", _daily_run, *inputs, *load, "--plain-csv").add_argument(
+        "--index", required=True, help="the benchmark", **index
+    )
     command("screen", _screen, "--reports")
     command("stream", _stream, "--data", "--benchmark", "--interval", *period).add_argument(
         "name", choices=STREAM_NAMES

@@ -84,7 +84,8 @@ def test_the_daily_run_recovers_from_a_stop_and_survives_a_failed_index(spark, t
         report = daily.run_daily(listed, rows, rows, None, str(tmp_path), "9", "X")
         assert (report.index.row_count, report.metrics.row_count) == (0, 29)
         paths = published_paths(spark, str(tmp_path)).items()
-        parts = ((name, part) for name, path in paths for part in Path(path).glob("part*.csv"))
+        files = {name: "part*.csv" for name, _ in paths} | {DAILY_METRICS.file_name: "part*.csv.gz"}
+        parts = ((name, part) for name, path in paths for part in Path(path).glob(files[name]))
         return sorted((name, part.read_bytes()) for name, part in parts)
 
     first = run()
