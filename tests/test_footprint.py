@@ -2,13 +2,26 @@
 
 import gzip
 
+import pyarrow.parquet as pq
+
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.metrics import Yardsticks
+from marketlens.schemas import BAR_KEY
 from marketlens.sources.exports import read_export
+from marketlens.sources.keyed_table import KeyedTable
 from tests.support import bars_of
 
 
+def numbered_bars(spark, columns: int, version: int = 0):
+    """Sixty days of 300 tickers in two partitions, with ``version`` in every value column."""
+    return spark.range(0, 18_000, numPartitions=2).selectExpr(
+        "'t' || (id DIV 60) AS ticker",
+        "date('2020') + int(id % 60) AS trade_date",
+        *(f"{version} AS value{number}" for number in range(columns)),
+    )
+
+
 def test_the_daily_export_is_gzipped_and_reads_back(spark, tmp_path):
     publish_metrics(bars_of(spark, A=[5 + n / 7 for n in range(60)]), Yardsticks(), str(tmp_path))
     (part,) = tmp_path.glob(f"{DAILY_METRICS.file_name}/*/part-*")
@@ -16,3 +29,12 @@ def test_the_daily_export_is_gzipped_and_reads_back(spark, tmp_path):
     assert text.decode().splitlines()[0] == ",".join(DAILY_METRICS.headers)
     assert part.stat().st_size < len(text) / 2
     assert read_export(spark, str(tmp_path), DAILY_METRICS).count() == 60
+
+
+def test_wide_rows_are_written_compressed_by_the_tasks_that_made_them(spark, tmp_path):
+    rows = numbered_bars(spark, 40).selectExpr("*", "spark_partition_id() AS maker")
+    KeyedTable(spark, str(tmp_path), rows.schema, BAR_KEY).commit(rows)
+    files = [pq.ParquetFile(path) for path in tmp_path.rglob("part-*.parquet")]
+    makers = [file.read()["maker"].unique().to_pylist() for file in files]
+    assert sorted(makers) == [[0], [0], [1], [1]]
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
