@@ -1,16 +1,22 @@
 """How much disk and memory the jobs hold while they run."""
 
 import gzip
+import re
 
 import pyarrow.parquet as pq
+import pytest
 
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.metrics import Yardsticks
 from marketlens.schemas import BAR_KEY
+from marketlens.session import changed_settings
+from marketlens.sources import keyed_table
 from marketlens.sources.exports import read_export
-from marketlens.sources.keyed_table import KeyedTable
-from tests.support import bars_of
+from marketlens.sources.keyed_table import REMOVED, KeyedTable
+from tests.support import assert_same_rows, bars_of
+
+NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def numbered_bars(spark, columns: int, version: int = 0):
@@ -38,3 +44,24 @@ def test_wide_rows_are_written_compressed_by_the_tasks_that_made_them(spark, tmp
     makers = [file.read()["maker"].unique().to_pylist() for file in files]
     assert sorted(makers) == [[0], [0], [1], [1]]
     assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("is_too_long_to_mark", [False, True])
+def test_a_large_commit_replaces_wide_rows_where_they_lie(
+    spark, tmp_path, capsys, monkeypatch, is_too_long_to_mark
+):
+    if is_too_long_to_mark:
+        monkeypatch.setattr(keyed_table, "MOST_MARKED_ROWS", 100)
+    first, second, third = (numbered_bars(spark, 40, version) for version in range(3))
+    lot = "pmod(xxhash64(ticker, trade_date), 5)"
+    table = KeyedTable(spark, str(tmp_path), first.schema, BAR_KEY)
+    table.commit(first)
+    table.commit(second.where(f"{lot} > 0"))
+    table.commit(third.where(f"{lot} > 2").selectExpr("*", f"{lot} = 4 AS {REMOVED}"))
+    expected = first.where(f"{lot} = 0").union(second.where(f"{lot} IN (1, 2)"))
+    with changed_settings(spark, NO_SIZE_BASED_BROADCAST):
+        rows = table.read()
+        rows.explain("formatted")
+        assert_same_rows(rows, expected.union(third.where(f"{lot} = 3")))
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert any("value0" in columns for columns in shuffled) == is_too_long_to_mark
