@@ -14,7 +14,7 @@ from marketlens.session import changed_settings
 from marketlens.sources import keyed_table
 from marketlens.sources.exports import read_export
 from marketlens.sources.keyed_table import REMOVED, KeyedTable
-from tests.support import assert_same_rows, bars_of
+from tests.support import assert_same_rows, bars_of, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -65,3 +65,14 @@ def test_a_large_commit_replaces_wide_rows_where_they_lie(
         assert_same_rows(rows, expected.union(third.where(f"{lot} = 3")))
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert any("value0" in columns for columns in shuffled) == is_too_long_to_mark
+
+
+def test_only_the_rewritten_months_of_wide_rows_are_searched_for_replaced_keys(spark, tmp_path):
+    stored = numbered_bars(spark, 40)
+    table = KeyedTable(spark, str(tmp_path), stored.schema, BAR_KEY)
+    table.commit(stored)
+    table.commit(numbered_bars(spark, 40, version=1).where("trade_date = '2020-02-29'"))
+    values = table.read().select("value0")
+    assert dict(values.groupBy("value0").count().collect()) == {0: 17_700, 1: 300}
+    all_rows, keys_of_february = 18_000 + 300, 29 * 300 + 300
+    assert scanned(values, "numOutputRows") == all_rows + keys_of_february
