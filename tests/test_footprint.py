@@ -9,11 +9,15 @@ import pytest
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators.metrics import Yardsticks
+from marketlens.operators.point_in_time import published_history
+from marketlens.operators.signals import STANDARD_RULES
+from marketlens.plans.inputs import Market
 from marketlens.schemas import BAR_KEY
 from marketlens.session import changed_settings
 from marketlens.sources import keyed_table
 from marketlens.sources.exports import read_export
 from marketlens.sources.keyed_table import REMOVED, KeyedTable
+from marketlens.sources.scratch import Scratch
 from tests.support import assert_same_rows, bars_of, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -76,3 +80,13 @@ def test_only_the_rewritten_months_of_wide_rows_are_searched_for_replaced_keys(s
     assert dict(values.groupBy("value0").count().collect()) == {0: 17_700, 1: 300}
     all_rows, keys_of_february = 18_000 + 300, 29 * 300 + 300
     assert scanned(values, "numOutputRows") == all_rows + keys_of_february
+
+
+def test_the_rows_of_past_runs_are_shuffled_once_and_without_their_figures(spark, data_dir, capsys):
+    market = Market(spark, data_dir)
+    with Scratch(spark, "test") as scratch, changed_settings(spark, NO_SIZE_BASED_BROADCAST):
+        prices, yardsticks = market.table("prices"), market.yardsticks()
+        published_history(prices, yardsticks, STANDARD_RULES, scratch).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    (columns,) = (each for each in shuffled if "bar_count" in each)
+    assert not re.search("macd_line|mean|volume", columns)
