@@ -19,7 +19,7 @@ from marketlens.sources.keyed_table import REMOVED, VERSION
 from marketlens.sources.scratch import Scratch
 from marketlens.streaming.base import FeedJob
 from marketlens.streaming.running_bars import PEER_GROUP, RunningBars
-from marketlens.streaming.running_state import with_resumed_indicators
+from marketlens.streaming.running_state import RADAR_FIELDS, with_resumed_indicators
 
 _DETAILS = "previous_signal, close_price, radar_score"
 _PLACE = [*BAR_KEY, PEER_GROUP]
@@ -45,7 +45,8 @@ class BuyAlerts(FeedJob):
         super().__init__(spark, folder)
         self._rules = rules
         self._inputs = partial(radar_inputs, levels=yardsticks.levels, rules=rules)
-        self._bars = RunningBars(spark, folder, RADAR_INPUTS, yardsticks, look_back(rules) + 1)
+        lead_in = look_back(rules) + 1
+        self._bars = RunningBars(spark, folder, RADAR_INPUTS, yardsticks, lead_in, RADAR_FIELDS)
         self._alerts = self._table("alerts", _SCHEMA, BAR_KEY, cluster_by=PEER_GROUP)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -18,6 +18,8 @@ from marketlens.sources import keyed_table
 from marketlens.sources.exports import read_export
 from marketlens.sources.keyed_table import REMOVED, KeyedTable
 from marketlens.sources.scratch import Scratch
+from marketlens.sources.tables import small_table
+from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, with_states
 from tests.support import assert_same_rows, bars_of, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -90,3 +92,13 @@ def test_the_rows_of_past_runs_are_shuffled_once_and_without_their_figures(spark
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     (columns,) = (each for each in shuffled if "bar_count" in each)
     assert not re.search("macd_line|mean|volume", columns)
+
+
+def test_the_state_of_the_radar_holds_nothing_else(spark):
+    bars = bars_of(spark, A=[5, 7])
+    seeds = small_table(spark, [], f"ticker STRING, state {STATE_TYPE}")
+    whole = with_states(seeds, bars).tail(1)[0].state
+    slim = with_states(seeds, bars, RADAR_FIELDS).tail(1)[0].state.asDict()
+    held = {name: value for name, value in slim.items() if value is not None}
+    needed = ("filled_close_price", "fast", "fast_weight", "slow", "slow_weight")
+    assert held == {name: whole[name] for name in needed}
