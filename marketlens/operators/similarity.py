@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from marketlens.operators.keyed import lookup
-from marketlens.operators.tiles import Tile, compare_in_tiles, return_series, to_matrix
+from marketlens.operators.tiles import Tile, compare_in_tiles, in_slices, return_series, to_matrix
 from marketlens.sources.scratch import saved
 
 _SIGNATURE_BITS = 512
@@ -129,7 +129,7 @@ def _sides(returns: np.ndarray, draws: list[np.random.Generator], planes: int) -
 
 
 def _cosines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         both = {
             name: pa.chunked_array([batch[f"{name}_a"], batch[f"{name}_b"]])
             for name in ("days", "returns")

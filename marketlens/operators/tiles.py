@@ -29,6 +29,8 @@ _SPLIT_LARGE_GROUPS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
+# Rows that hold whole series or blocks go to Python this many bytes at a time.
+_SHORT_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
@@ -45,6 +47,12 @@ def return_series(bars: DataFrame, min_returns: int) -> DataFrame:
     )
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Batches of series cut short, since the arrays made from one are several times its size."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def to_matrix(series: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The days that occur in ``series``, and one row per ticker with NaN where it has no return."""
     point_days = pc.list_flatten(series["days"])
@@ -95,7 +103,7 @@ def compare_in_tiles(
             found = [compare(_tile(*blocks)) for blocks in zip(*batch.columns)]
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-    with changed_settings(members.sparkSession, _SPLIT_LARGE_GROUPS):
+    with changed_settings(members.sparkSession, _SPLIT_LARGE_GROUPS | _SHORT_BATCHES):
         tiles = block_pairs(members, width, block_size)
         return saved(tiles.mapInArrow(compare_all, schema), "tiles")
 

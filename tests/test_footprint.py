@@ -2,12 +2,16 @@
 
 import gzip
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
+from marketlens.operators import similarity
 from marketlens.operators.metrics import Yardsticks
 from marketlens.operators.point_in_time import published_history
 from marketlens.operators.signals import STANDARD_RULES
@@ -34,6 +38,26 @@ def numbered_bars(spark, columns: int, version: int = 0):
     )
 
 
+def long_series(count: int = 5000, days: int = 400) -> dict[str, pa.Array]:
+    """The columns of many tickers' return series."""
+    starts = np.arange(0, (count + 1) * days, days, np.int32)
+    returns = np.random.default_rng(0).standard_normal(count * days)
+    return {
+        "ticker": pa.array(map(str, range(count))),
+        "days": pa.ListArray.from_arrays(starts, np.tile(np.arange(days, dtype=np.int32), count)),
+        "returns": pa.ListArray.from_arrays(starts, returns),
+    }
+
+
+def traced(batches) -> tuple[pa.Table, int]:
+    """All rows that a generator gives, and the most bytes that its arrays took meanwhile."""
+    tracemalloc.start()
+    try:
+        return pa.Table.from_batches(list(batches)), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_daily_export_is_gzipped_and_reads_back(spark, tmp_path):
     publish_metrics(bars_of(spark, A=[5 + n / 7 for n in range(60)]), Yardsticks(), str(tmp_path))
     (part,) = tmp_path.glob(f"{DAILY_METRICS.file_name}/*/part-*")
@@ -102,3 +126,12 @@ def test_the_state_of_the_radar_holds_nothing_else(spark):
     held = {name: value for name, value in slim.items() if value is not None}
     needed = ("filled_close_price", "fast", "fast_weight", "slow", "slow_weight")
     assert held == {name: whole[name] for name in needed}
+
+
+def test_cosines_take_a_fraction_of_the_memory_of_their_batch():
+    series = long_series()
+    pairs = pa.record_batch({f"{name}_{end}": series[name] for name in series for end in "ab"})
+    found, peak = traced(similarity._cosines(iter([pairs])))
+    assert found["ticker_a"].to_pylist() == series["ticker"].to_pylist()
+    assert np.allclose(found["cosine"], 1)
+    assert peak < pairs.nbytes / 3
