@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from marketlens import session
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
 from marketlens.operators import similarity
@@ -23,6 +24,8 @@ from marketlens.sources.exports import read_export
 from marketlens.sources.keyed_table import REMOVED, KeyedTable
 from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import small_table
+from marketlens.streaming.feeds import replay
+from marketlens.streaming.load_monitor import LoadMonitor
 from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, with_states
 from tests.support import assert_same_rows, bars_of, scanned
 
@@ -135,3 +138,25 @@ def test_cosines_take_a_fraction_of_the_memory_of_their_batch():
     assert found["ticker_a"].to_pylist() == series["ticker"].to_pylist()
     assert np.allclose(found["cosine"], 1)
     assert peak < pairs.nbytes / 3
+
+
+def assert_tasks_follow_the_data(job, data_dir, monkeypatch) -> None:
+    """Both sessions of a batch shuffle into ever more partitions, and only while it runs."""
+    monkeypatch.setattr(session, "_STORED_BYTES_PER_PARTITION", 8000)
+    spark, apply, counts = job.spark, job.apply, []
+    before = spark.conf.getAll
+
+    def watched(batch, batch_id):
+        setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+        (count,) = {each.conf.get(setting) for each in (spark, batch.sparkSession)}
+        counts.append(int(count))
+        apply(batch, batch_id)
+
+    monkeypatch.setattr(job, "apply", watched)
+    assert not job.catch_up(replay(spark, data_dir, "prices", batches=2)).isEmpty()
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) < counts[0] < counts[1]
+    assert spark.conf.getAll == before
+
+
+def test_the_load_monitor_gets_more_tasks_for_more_data(spark, data_dir, tmp_path, monkeypatch):
+    assert_tasks_follow_the_data(LoadMonitor(spark, str(tmp_path)), data_dir, monkeypatch)
