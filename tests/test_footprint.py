@@ -26,7 +26,8 @@ from marketlens.sources.scratch import Scratch
 from marketlens.sources.tables import small_table
 from marketlens.streaming.feeds import replay
 from marketlens.streaming.load_monitor import LoadMonitor
-from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, with_states
+from marketlens.streaming.running_indicators import RunningIndicators
+from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, final_states, with_states
 from tests.support import assert_same_rows, bars_of, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -160,3 +161,16 @@ def assert_tasks_follow_the_data(job, data_dir, monkeypatch) -> None:
 
 def test_the_load_monitor_gets_more_tasks_for_more_data(spark, data_dir, tmp_path, monkeypatch):
     assert_tasks_follow_the_data(LoadMonitor(spark, str(tmp_path)), data_dir, monkeypatch)
+
+
+def test_running_indicators_get_more_tasks_for_more_data(spark, data_dir, tmp_path, monkeypatch):
+    assert_tasks_follow_the_data(RunningIndicators(spark, str(tmp_path)), data_dir, monkeypatch)
+
+
+def test_the_final_state_is_picked_without_sorting_all_states(spark, capsys):
+    bars = bars_of(spark, A=[5, 7, 6])
+    seeds = small_table(spark, [], f"ticker STRING, state {STATE_TYPE}")
+    final = final_states(seeds, bars)
+    final.explain()
+    assert len(re.findall(r"- Sort ", capsys.readouterr().out)) == 1
+    assert [row.state for row in final.collect()] == [with_states(seeds, bars).tail(1)[0].state]
