@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import day
 from marketlens.sources.folders import write_rows
-from marketlens.workspace import materialise
+from marketlens.sources.scratch import saved
 
 logger = logging.getLogger(__name__)
 
@@ -34,10 +34,11 @@ def split_examples(
     """The rows whose label was known before ``split``, and the rows dated from it on.
 
     ``outcome_date`` says when a label became known. Both parts get a ``features`` vector.
+    They are read many times over, mostly for a few columns, and so come from a saved table.
     """
     known = f"outcome_date < {day(split)} AND {label} IS NOT NULL"
     held_out = f"trade_date >= {day(split)}"
-    used = materialise(examples.where(f"{known} OR {held_out}"))
+    used = saved(examples.where(f"{known} OR {held_out}"), "examples")
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(used)
     return vectors.where(known), vectors.where(held_out)
 

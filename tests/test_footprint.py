@@ -12,6 +12,7 @@ import pytest
 from marketlens import session
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
+from marketlens.models.holdout import split_examples
 from marketlens.operators import similarity
 from marketlens.operators.metrics import Yardsticks
 from marketlens.operators.point_in_time import published_history
@@ -28,7 +29,7 @@ from marketlens.streaming.feeds import replay
 from marketlens.streaming.load_monitor import LoadMonitor
 from marketlens.streaming.running_indicators import RunningIndicators
 from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, final_states, with_states
-from tests.support import assert_same_rows, bars_of, scanned
+from tests.support import assert_same_rows, bars_of, day, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -174,3 +175,11 @@ def test_the_final_state_is_picked_without_sorting_all_states(spark, capsys):
     final.explain()
     assert len(re.findall(r"- Sort ", capsys.readouterr().out)) == 1
     assert [row.state for row in final.collect()] == [with_states(seeds, bars).tail(1)[0].state]
+
+
+def test_a_pass_over_the_examples_reads_only_its_own_columns(spark, capsys):
+    examples = numbered_bars(spark, 3).selectExpr("*", "trade_date + 5 AS outcome_date")
+    training, held_out = split_examples(examples, ["value1", "value2"], "value0", day(31))
+    assert (training.count(), held_out.count()) == (25 * 300, 30 * 300)
+    training.select("value0").explain()
+    assert "ReadSchema: struct<value0:int,outcome_date:date>" in capsys.readouterr().out
