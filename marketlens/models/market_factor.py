@@ -14,7 +14,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from marketlens.functions.literals import double
-from marketlens.operators.tiles import return_series, to_matrix
+from marketlens.operators.tiles import in_slices, return_series, to_matrix
 from marketlens.sources.folders import write_rows
 from marketlens.sources.tables import small_table
 from marketlens.workspace import materialise
@@ -87,7 +87,7 @@ def _times_gram(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = np.zeros(vectors.shape)
-        for batch in batches:
+        for batch in in_slices(batches):
             places, scores = _standardised(batch, days)
             share[places] += scores.T @ (scores @ vectors[places])
         if share.any():
@@ -104,7 +104,7 @@ def _times_gram(series: DataFrame, days: np.ndarray, vectors: np.ndarray) -> np.
 
 def _loadings(series: DataFrame, days: np.ndarray, weights: np.ndarray) -> DataFrame:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             places, scores = _standardised(batch, days)
             named = batch.select(["ticker", "return_count"])
             yield named.append_column("loading", scores @ weights[places])

@@ -3,6 +3,7 @@
 import gzip
 import re
 import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 from marketlens import session
 from marketlens.jobs.daily import publish_metrics
 from marketlens.layouts import DAILY_METRICS
+from marketlens.models import market_factor
 from marketlens.models.holdout import split_examples
 from marketlens.operators import similarity
 from marketlens.operators.metrics import Yardsticks
@@ -183,3 +185,13 @@ def test_a_pass_over_the_examples_reads_only_its_own_columns(spark, capsys):
     assert (training.count(), held_out.count()) == (25 * 300, 30 * 300)
     training.select("value0").explain()
     assert "ReadSchema: struct<value0:int,outcome_date:date>" in capsys.readouterr().out
+
+
+def test_loadings_take_a_fraction_of_the_memory_of_their_batch():
+    batch, series = pa.record_batch(long_series() | {"return_count": [400] * 5000}), Mock()
+    series.selectExpr().mapInArrow = lambda project, _: project(iter([batch]))
+    found, peak = traced(market_factor._loadings(series, np.arange(400), np.eye(400)[0]))
+    returns = np.stack(batch["returns"].to_numpy(zero_copy_only=False))
+    first_scores = (returns[:, 0] - returns.mean(axis=1)) / returns.std(axis=1, ddof=1)
+    assert np.allclose(found["loading"], first_scores)
+    assert peak < batch.nbytes / 3
