@@ -31,6 +31,7 @@ from marketlens.streaming.feeds import replay
 from marketlens.streaming.load_monitor import LoadMonitor
 from marketlens.streaming.running_indicators import RunningIndicators
 from marketlens.streaming.running_state import RADAR_FIELDS, STATE_TYPE, final_states, with_states
+from marketlens.streaming.sector_index import LiveSectorIndex
 from tests.support import assert_same_rows, bars_of, day, scanned
 
 NO_SIZE_BASED_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -195,3 +196,8 @@ def test_loadings_take_a_fraction_of_the_memory_of_their_batch():
     first_scores = (returns[:, 0] - returns.mean(axis=1)) / returns.std(axis=1, ddof=1)
     assert np.allclose(found["loading"], first_scores)
     assert peak < batch.nbytes / 3
+
+
+def test_the_sector_index_gets_more_tasks_for_more_data(spark, data_dir, tmp_path, monkeypatch):
+    job = LiveSectorIndex(spark, str(tmp_path), Market(spark, data_dir).table("sector_map"))
+    assert_tasks_follow_the_data(job, data_dir, monkeypatch)
