@@ -12,6 +12,7 @@ import pytest
 
 from marketlens import session
 from marketlens.jobs.daily import publish_metrics
+from marketlens.jobs.history import merge_history
 from marketlens.layouts import DAILY_METRICS
 from marketlens.models import market_factor
 from marketlens.models.holdout import split_examples
@@ -201,3 +202,17 @@ def test_loadings_take_a_fraction_of_the_memory_of_their_batch():
 def test_the_sector_index_gets_more_tasks_for_more_data(spark, data_dir, tmp_path, monkeypatch):
     job = LiveSectorIndex(spark, str(tmp_path), Market(spark, data_dir).table("sector_map"))
     assert_tasks_follow_the_data(job, data_dir, monkeypatch)
+
+
+def test_a_merge_that_spans_all_days_shuffles_no_stored_values_to_read_them(
+    spark, tmp_path, capsys, monkeypatch
+):
+    monkeypatch.setattr(keyed_table, "_SMALL_COMMIT_BYTES", 0)
+    merge_history(numbered_bars(spark, 7).where("ticker != 't0'"), str(tmp_path))
+    fresh = numbered_bars(spark, 7, version=1).where("ticker = 't0' OR trade_date = '2020-02-29'")
+    with changed_settings(spark, NO_SIZE_BASED_BROADCAST):
+        merged = merge_history(fresh, str(tmp_path))
+        merged.explain("formatted")
+    assert not re.search(r"\) Exchange\nInput.*value0", capsys.readouterr().out)
+    counts = sorted(map(tuple, merged.groupBy("merge_action", "value0").count().collect()))
+    assert counts == [("inserted", 1, 60), ("kept", 0, 299 * 59), ("updated", 1, 299)]
