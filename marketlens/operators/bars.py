@@ -1,13 +1,17 @@
 """From the price load log to one bar per ticker and day, and basic views of those bars."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from marketlens.functions.numeric import finite
-from marketlens.operators.keyed import aggregate, last_per_key
+from marketlens.operators.keyed import aggregate, last_per_key, with_keys
 from marketlens.schemas import BAR_KEY, BAR_VALUES
 
+_POOL_ROWS = 250_000
+
 
 def current_bars(prices: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
     """The latest load of each ticker and day: the key, ``load_id`` and the ``values`` columns.
@@ -16,10 +20,51 @@ def current_bars(prices: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataF
     ticker or date are left out.
     """
     latest = last_per_key(prices.selectExpr(*BAR_KEY, "load_id", *values), BAR_KEY, "load_id")
+    return _cleaned(latest, values)
+
+
+def current_bars_by_ticker(
+    prices: DataFrame, values: Sequence[str] = BAR_VALUES, partitions: int | None = None
+) -> DataFrame:
+    """The :func:`current_bars`, from one shuffle that also serves joins and windows on the ticker.
+
+    Tasks first drop the loads that nearby rows replace, which shrinks a ticker that is polled all
+    day. The rest are settled in the sort that windows need anyway.
+    """
+    loads = with_keys(prices.selectExpr(*BAR_KEY, "load_id", *values), BAR_KEY)
+    # The second filter and the struct make all readers of the bars ask for the same shuffle.
+    thinned = with_keys(loads.mapInArrow(_thin_out, loads.schema), BAR_KEY)
+    dealt = thinned.repartition(*([partitions] if partitions else []), "ticker")
+    whole = f"struct({', '.join(['load_id', *values])})"
+    latest = aggregate(dealt, BAR_KEY, bar=f"max_by({whole}, load_id)")
+    return _cleaned(latest.select(*BAR_KEY, "bar.*"), values)
+
+
+def _cleaned(latest: DataFrame, values: Sequence[str]) -> DataFrame:
     cleaned = [f"{finite(name)} AS {name}" for name in values]
     return latest.selectExpr(*BAR_KEY, "load_id", *cleaned)
 
 
+def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pool, size = [], 0
+    for batch in batches:
+        pool.append(batch)
+        size += len(batch)
+        if size >= _POOL_ROWS:
+            yield _latest_loads(pa.concat_batches(pool))
+            pool, size = [], 0
+    if size:
+        yield _latest_loads(pa.concat_batches(pool))
+
+
+def _latest_loads(loads: pa.RecordBatch) -> pa.RecordBatch:
+    """The last load of each bar among these. A ticker's bars lie together, which packs well."""
+    tickers = loads["ticker"].dictionary_encode().indices.to_numpy().astype(np.int64)
+    keys = (tickers << 32) + loads["trade_date"].cast(pa.int32()).to_numpy()
+    order = np.lexsort((loads["load_id"].fill_null(np.iinfo(np.int64).min).to_numpy(), keys))
+    return loads.take(order[np.append(np.diff(keys[order]) != 0, True)])
+
+
 def latest_bars(bars: DataFrame) -> DataFrame:
     """Each ticker's last bar, however old, with the length of its history as ``bar_count``."""
     return last_per_key(bars, ["ticker"], "trade_date", bar_count="count(*)")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.jobs.history import republish_range
 from marketlens.layouts import INDICATOR_COLUMNS
 from marketlens.operators import indicators, optional_indicators, series
-from marketlens.operators.bars import current_bars
+from marketlens.operators.bars import current_bars_by_ticker
 from marketlens.operators.indicators import only, with_indicators
 from marketlens.operators.ingest import Period
 from marketlens.plans.inputs import CLOSE, RANGE, Market
@@ -80,7 +80,7 @@ def volume_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with all 37 indicator columns."""
-    bars = current_bars(Market(spark, data_dir).table("prices"))
+    bars = current_bars_by_ticker(Market(spark, data_dir).table("prices"))
     return with_indicators(bars).selectExpr(*bars.columns, *INDICATOR_COLUMNS)
 
 

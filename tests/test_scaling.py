@@ -39,7 +39,7 @@ def test_an_indicator_reads_only_its_columns_and_shrinks_the_log_before_shufflin
 def test_all_indicators_share_one_shuffle_and_sort_by_ticker(spark, plan_of):
     plan = plan_of(indicators.all_indicators(spark, data_folder("sf0.001")))
     steps = re.findall(r"- (Exchange|Sort|Window|\w*Arrow\w*|\w*Python)\b", plan)
-    assert steps == ["ArrowEvalPython", *["Window"] * 3, "Sort", "Exchange", "Exchange"]
+    assert steps == ["ArrowEvalPython", *["Window"] * 3, "Sort", "Exchange", "MapInArrow"]
 
 
 def test_the_wide_daily_metrics_are_never_shuffled(spark, plan_of):
