@@ -56,7 +56,7 @@ def test_bars_stored_by_ticker_get_their_metrics_without_being_shuffled(spark, p
 
     from_log, from_buckets = map(exchanges, (reports.daily_metrics, reports.bucketed_daily_metrics))
     assert from_buckets[0] < from_log[0]
-    assert (from_log[1], from_buckets[1]) == (4, 0)
+    assert (from_log[1], from_buckets[1]) == (1, 0)
 
 
 def test_the_radar_scans_prices_once_and_forces_only_the_benchmark_broadcast(spark, plan_of):

@@ -37,3 +37,7 @@ def test_a_polled_ticker_shrinks_to_one_load_for_each_pool_before_the_shuffle(mo
     polls = pa.Table.from_pylist([price_row(n, "A", 1, 5.0) for n in range(1000)])
     thinned = pa.Table.from_batches(bars._thin_out(iter(polls.to_batches(100))))
     assert thinned["load_id"].to_pylist() == [399, 799, 999]
+
+
+def test_the_daily_metrics_move_their_bars_once(spark, data_dir, capsys):
+    assert shuffles_of_bars(reports.daily_metrics(spark, data_dir), capsys) == 1
