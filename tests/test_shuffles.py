@@ -41,3 +41,16 @@ def test_a_polled_ticker_shrinks_to_one_load_for_each_pool_before_the_shuffle(mo
 
 def test_the_daily_metrics_move_their_bars_once(spark, data_dir, capsys):
     assert shuffles_of_bars(reports.daily_metrics(spark, data_dir), capsys) == 1
+
+
+def test_the_extended_metrics_move_their_bars_once(spark, data_dir, capsys):
+    assert shuffles_of_bars(reports.extended_metrics(spark, data_dir), capsys) == 1
+
+
+def test_directional_movement_skips_the_gaps_that_other_averages_count(spark):
+    closes = [None if n % 9 == 4 else 20 + n * 7 % 11 for n in range(70)]
+    gapped = bars_of(spark, A=closes, B=[None] * 3, C=closes[::-1])
+    moves = with_indicators(gapped.dropna(), optional_indicators.directional_movement)
+    averages = metrics.daily_metrics(gapped).select(*BAR_KEY, "ema20", "macd_line")
+    expected = averages.join(moves.select(*BAR_KEY, "di_plus", "adx"), list(BAR_KEY), "left")
+    assert_same_rows(metrics.extended_metrics(gapped).select(*expected.columns), expected)
