@@ -17,14 +17,22 @@ from marketlens.sources.folders import absolute, is_complete, ready_to_replace,
 _BUCKETS = "buckets"
 
 
-def write_bucketed(bars: DataFrame, path: str, buckets: int | None = None) -> None:
-    """Replace the bars at ``path``: one sorted file a bucket, by default a shuffle partition."""
+def write_bucketed(
+    bars: DataFrame, path: str, buckets: int | None = None, is_dealt: bool = False
+) -> None:
+    """Replace the bars at ``path``: one sorted file a bucket, by default a shuffle partition.
+
+    ``is_dealt`` spares the shuffle of bars that are in that many partitions by ticker already. If
+    they are not, the table is still right, but a bucket has several files.
+    """
     spark = bars.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    dealt = ready_to_replace(bars, path).repartition(buckets, "ticker")
+    bars = ready_to_replace(bars, path)
+    dealt = bars if is_dealt else bars.repartition(buckets, "ticker")
     writer = replacing(dealt.withMetadata("ticker", {_BUCKETS: buckets}), absolute(spark, path))
     with _external_table(spark) as name:
-        writer.bucketBy(buckets, "ticker").sortBy(*BAR_KEY).saveAsTable(name, "parquet")
+        in_buckets = writer.bucketBy(buckets, "ticker").sortBy(*BAR_KEY)
+        in_buckets.saveAsTable(name, "parquet", compression="zstd")
 
 
 def read_bucketed(spark: SparkSession, path: str) -> DataFrame:

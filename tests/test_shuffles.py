@@ -54,3 +54,17 @@ def test_directional_movement_skips_the_gaps_that_other_averages_count(spark):
     averages = metrics.daily_metrics(gapped).select(*BAR_KEY, "ema20", "macd_line")
     expected = averages.join(moves.select(*BAR_KEY, "di_plus", "adx"), list(BAR_KEY), "left")
     assert_same_rows(metrics.extended_metrics(gapped).select(*expected.columns), expected)
+
+
+def test_bars_reach_their_buckets_in_one_shuffle(spark, data_dir, capsys, monkeypatch):
+    replacing, shuffles = bucketed.replacing, []
+
+    def watched(rows, path):
+        shuffles.append(shuffles_of_bars(rows, capsys))
+        return replacing(rows, path)
+
+    monkeypatch.setattr(bucketed, "replacing", watched)
+    files = " ".join(reports.bucketed_daily_metrics(spark, data_dir).inputFiles())
+    buckets = re.findall(r"_(\d{5})\.c000", files)
+    assert shuffles == [1]
+    assert len(buckets) == len(set(buckets)) > 1
