@@ -68,3 +68,7 @@ def test_bars_reach_their_buckets_in_one_shuffle(spark, data_dir, capsys, monkey
     buckets = re.findall(r"_(\d{5})\.c000", files)
     assert shuffles == [1]
     assert len(buckets) == len(set(buckets)) > 1
+
+
+def test_the_radar_moves_its_bars_once(spark, data_dir, capsys):
+    assert shuffles_of_bars(signals.radar_verdict(spark, data_dir), capsys) == 1
