@@ -14,9 +14,10 @@ from marketlens.operators.relative import (
     with_bench_close,
 )
 from marketlens.schemas import BAR_KEY
+from marketlens.sources.keyed_table import VERSION
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.selections import on_days_of
-from marketlens.streaming.bar_store import BarStore, TradedDays
+from marketlens.sources.selections import MONTH, on_days_of
+from marketlens.streaming.bar_store import BarStore, Reach, TradedDays
 from marketlens.streaming.base import FeedJob
 
 _FILLED = {"filled_close": "close_price", "filled_bench_close": "bench_close"}
@@ -58,18 +59,26 @@ class LiveBenchmarkStrength(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch(self.spark, "batch") as scratch:
             reach = self._days.reach(self._store(batch, batch_id), batch_id, scratch)
-            bars = self._bars.table.read(batch_id, reach.revised)
-            revised = with_bench_close(bars, self._index.read(batch_id), self._benchmark)
-            lead_in = self.strength.read(batch_id - 1, reach.lead_in).selectExpr(
-                *BAR_KEY, *(f"{name} AS {close}" for name, close in _FILLED.items())
-            )
-            stretch = revised.unionByName(lead_in, allowMissingColumns=True)
-            measured = with_indicators(stretch, benchmark_strength, _filled)
-            self.strength.commit(measured.where("load_id IS NOT NULL"), batch_id)
+            measured = with_indicators(self._stretch(reach, batch_id), benchmark_strength, _filled)
+            self.strength.commit(measured.where("is_revised"), batch_id)
 
     def result(self) -> DataFrame:
         return self.strength.read().drop(*_FILLED)
 
+    def _stretch(self, reach: Reach, batch_id: int) -> DataFrame:
+        """The closes of the revised bars and of their lead-in, from one shuffle by ticker."""
+        bars = self._bars.table.unmerged(batch_id)
+        fresh = with_bench_close(bars, self._index.read(batch_id), self._benchmark).selectExpr(
+            *BAR_KEY, MONTH, *_FILLED.values(), "load_id AS recency", "true AS is_revised"
+        )
+        published = self.strength.unmerged(batch_id - 1).selectExpr(
+            *BAR_KEY, MONTH, *_FILLED, VERSION, "false"
+        )
+        wanted = reach.both(fresh.union(published)).where("is_revised = (trade_date >= since)")
+        before = "lag(trade_date) OVER (PARTITION BY ticker ORDER BY trade_date, recency DESC)"
+        marked = wanted.selectExpr("*", f"trade_date IS DISTINCT FROM {before} AS is_newest")
+        return marked.where("is_newest").drop("is_newest")
+
     def _store(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store both sides of a batch, and return since when each ticker is affected."""
         closes = current_closes(batch.where(F.col("symbol") == self._benchmark))
