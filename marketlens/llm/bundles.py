@@ -31,7 +31,8 @@ _SPARE = -COMMON
 _COMMON_IN_POOL = 16
 _POOL_RECORDS = 500_000
 _BUCKET_RECORDS = 450_000
-_BUNDLES_PER_POOL = 1024
+_BUNDLES_PER_POOL = 8192
+_BUCKETS_PER_TASK = 6
 _MOST_TASKS = 200_000
 _NUMPY_TYPES = {"long": np.int64, "int": np.int32, "short": np.int16}
 
@@ -118,8 +119,10 @@ class _Route:
         return pa.record_batch({"bucket": bucket, **arrays})
 
     def grouped(self, rows: DataFrame) -> GroupedData:
-        """A task for each bucket: all are of one size, and read all they get before they write."""
-        return rows.repartitionById(min(self.buckets, _MOST_TASKS), "bucket").groupBy("bucket")
+        """A task takes a few buckets in turn, as a shuffle has a block for each pair of tasks."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(self.buckets / (_BUCKETS_PER_TASK * cores))
+        return rows.repartitionById(min(waves * cores, _MOST_TASKS), "bucket").groupBy("bucket")
 
     def delivered(self, bundles: DataFrame, relayed: int = 0) -> GroupedData:
         def relay(bucket: tuple[pa.Scalar, ...], batches: _Batches) -> _Batches:

@@ -1,6 +1,8 @@
 """Counting keys in bundles."""
 
+import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -35,3 +37,14 @@ def test_rare_keys_are_counted_and_hot_ones_lose_no_record(spark, monkeypatch, b
         (key, owner, counts[key]) for owner, key in enumerate(keys.tolist()) if counts[key] > 1
     ]
     assert sorted(map(tuple, rows)) == sorted(expected)
+
+
+def test_gigabytes_of_records_take_one_shuffle_with_far_fewer_tasks_than_buckets(spark, capsys):
+    unsaved = SimpleNamespace(save=lambda rows: rows)
+    expected = 1540 * bundles._BUCKET_RECORDS
+    grouped = bundles.repeated_records(spark.range(1), list, {}, expected, spark.range(1), unsaved)
+    grouped.applyInArrow(lambda found, _: found, "bucket int").explain()
+    tasks = re.findall(r"Exchange \w+\(.*, (\d+)\)", capsys.readouterr().out)
+    # The records go to their keys and to their owners, and the owners come to meet them.
+    assert len(tasks) == 3
+    assert max(map(int, tasks)) < 1540 / 4
