@@ -17,7 +17,7 @@ from marketlens.operators.signals import STANDARD_RULES, RadarRules, with_signal
 from marketlens.schemas import BAR_KEY
 from marketlens.sources.keyed_table import REMOVED, VERSION
 from marketlens.sources.scratch import Scratch
-from marketlens.streaming.base import FeedJob
+from marketlens.streaming.base import WholeRowFeedJob
 from marketlens.streaming.running_bars import PEER_GROUP, RunningBars
 from marketlens.streaming.running_state import RADAR_FIELDS, with_resumed_indicators
 
@@ -28,7 +28,7 @@ _SCHEMA = f"""
     previous_signal STRING, close_price DOUBLE, radar_score INT, event STRING"""
 
 
-class BuyAlerts(FeedJob):
+class BuyAlerts(WholeRowFeedJob):
     """Runs the radar on the days that a batch changes in each sector, and commits what differs.
 
     The standing alerts and their log are one table: the log is its history of commits. They
