rel_to_every_index: shuffle the bars before pairing them with the indexes

Symptom: Every bar was copied once for each index and only then shuffled, so the query moved over seven times its input and ran out of disk on 0.11 GB.
Evidence: On 0.11 GB the profiler gave 791 MB of shuffle written, 709 MB of it for 32 million pairs made from 4 million bars, and stopped the run. On 0.01 GB it gave 84 MB written and 92 MB read.
Fix: Shuffle the bars by ticker first, into a number of tasks that follows the bars times the indexes, so the pairs reach their windows in place. No broadcast is forced; if Spark finds the indexes too large for one, the pairs are shuffled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1673 -> 1214 s, shuffle 10.49 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 403 -> 604 MB; at 6 GB of input CPU 10936 -> 6433 s, shuffle 63.27 -> 9.18 GB, spill 24.26 -> 0.00 GB, read 1.77 -> 1.77 GB, longest task 51 -> 9 s, peak JVM execution memory of a task 1008 -> 570 MB; with hot keys, at 1 GB of input CPU 1518 -> 1157 s, shuffle 8.80 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 403 -> 604 MB.

@@ -7,12 +7,17 @@ from marketlens.functions.timeline import Timeline
 from marketlens.operators.keyed import aggregate, lookup, shared
 from marketlens.operators.relative import INDEX_DAY, current_closes, relative_strength
 from marketlens.schemas import BAR_KEY
+from marketlens.session import task_count
+from marketlens.sources.folders import planned_bytes
 
 
 def strength_by_index(bars: DataFrame, index_log: DataFrame) -> DataFrame:
     """Each ticker's latest strength against every index, and how often it was measured and ahead.
 
     Laid out over all days that have a bar, an index meets even tickers that it never overlaps.
+
+    The bars are shuffled by ticker before each is paired with every index. Spark broadcasts the
+    index days if it finds them small, and then the pairs reach their windows without a shuffle.
     """
     bars = shared(bars.selectExpr(*BAR_KEY, "close_price"))
     closes = current_closes(index_log).selectExpr(*INDEX_DAY, "close_price AS bench_close")
@@ -22,7 +27,11 @@ def strength_by_index(bars: DataFrame, index_log: DataFrame) -> DataFrame:
         .selectExpr("symbol", "explode(days) AS trade_date")
         .join(closes, list(INDEX_DAY), "left")
     )
-    line = Timeline(lookup(bars, index_days, ["trade_date"], "inner"), ["ticker", "symbol"])
+    # Adaptive execution would size the tasks by the bars, but they have to sort the pairs.
+    # Whole tickers fill tasks unevenly, and twice the number leaves room for that.
+    tasks = 2 * task_count(bars.sparkSession, (planned_bytes(bars) or 0) * symbols.count())
+    pairs = lookup(bars.repartition(tasks, "ticker"), index_days, ["trade_date"], "inner")
+    line = Timeline(pairs, ["ticker", "symbol"])
     return aggregate(
         line.with_columns({"strength": relative_strength(line, "bench_close")}),
         ["ticker", "symbol"],

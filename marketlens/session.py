@@ -26,6 +26,7 @@ _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _TASK_SIZE = "8m"
 _STORED_BYTES_PER_PARTITION = 2 << 20
+_STORED_BYTES_PER_TASK = 8 << 20
 _MOST_PARTITIONS = 20_000
 
 
@@ -69,3 +70,9 @@ def small_tasks(spark: SparkSession, stored_bytes: int) -> dict[str, str]:
         **small_scans(),
         _INITIAL_PARTITIONS: str(max(usual, needed)),
     }
+
+
+def task_count(spark: SparkSession, stored_bytes: int) -> int:
+    """Enough tasks for so many bytes of Parquet, and no fewer than a shuffle starts with."""
+    usual = int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
+    return max(usual, min(stored_bytes // _STORED_BYTES_PER_TASK, _MOST_PARTITIONS))
