@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.bars import current_bars, earliest_changes
 from marketlens.sources.scratch import Scratch
-from marketlens.sources.selections import of_tickers
+from marketlens.sources.selections import MONTH, Selection, month_of, of_tickers
 from marketlens.streaming.bar_store import BarStore
-from marketlens.streaming.base import FeedJob
+from marketlens.streaming.base import WholeRowFeedJob
 from marketlens.streaming.running_state import READINGS, STATE_TYPE, final_states
 
 _INPUTS = ("high_price", "low_price", "close_price", "volume")
 
 
-class RunningIndicators(FeedJob):
+class RunningIndicators(WholeRowFeedJob):
     """Publishes the tickers that a batch touches.
 
     Later bars advance a ticker's state without reading the earlier ones. Only a ticker with a late
@@ -27,12 +27,15 @@ class RunningIndicators(FeedJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._bars.add(current_bars(batch, _INPUTS), batch_id)
         states = self._states.read(batch_id - 1)
-        known = earliest_changes(arrived).join(states, "ticker")
         with Scratch(self.spark, "batch") as scratch:
-            revised = scratch.save(known.where("since <= state.trade_date").select("ticker"))
-            histories = self._bars.table.read(batch_id, of_tickers(revised)).drop("load_id")
-            bars = arrived.join(revised, "ticker", "left_anti").unionByName(histories)
-            intact = states.join(revised, "ticker", "left_anti")
+            known = scratch.save(earliest_changes(arrived).join(states, "ticker"))
+            intact = known.where("since > state.trade_date")
+            outdated = known.where("since <= state.trade_date")
+            # Saved apart, their size is known, and a few tickers filter the bars without a shuffle.
+            revised = scratch.save(outdated.selectExpr("ticker", "state.trade_date AS last_day"))
+            histories = self._bars.table.read(batch_id, _through_last_day(revised)).drop("load_id")
+            is_late = [arrived.ticker == revised.ticker, arrived.trade_date <= revised.last_day]
+            bars = arrived.join(revised, is_late, "left_anti").unionByName(histories)
             self._states.commit(final_states(intact, bars), batch_id)
 
     def result(self) -> DataFrame:
@@ -43,6 +46,15 @@ class RunningIndicators(FeedJob):
         return _readings(self._states.changes(batch_id))
 
 
+def _through_last_day(tickers: DataFrame) -> Selection:
+    """Each ticker's bars through its ``last_day``. The files of later months are not opened."""
+    days = tickers.selectExpr("unix_date(last_day) AS number")
+    latest = days.orderBy("number", ascending=False).first()
+    end = f"date_from_unix_date({latest.number if latest else 'NULL'})"
+    nearby, select = f"{MONTH} <= {month_of(end)} AND trade_date <= {end}", of_tickers(tickers)
+    return lambda rows: select(rows.where(nearby)).where("trade_date <= last_day")
+
+
 def _readings(states: DataFrame) -> DataFrame:
     latest = ("state.trade_date", "state.bar_count", "state.close_price")
     readings = (f"{value} AS {name}" for name, value in READINGS.items())

@@ -2,6 +2,8 @@
 
 import pytest
 
+from marketlens.operators.bars import current_bars, latest_bars
+from marketlens.operators.indicators import exponential_averages, macd, vwap, with_indicators
 from marketlens.operators.metrics import Yardsticks
 from marketlens.plans.inputs import Market
 from marketlens.sources.folders import planned_bytes
@@ -11,7 +13,8 @@ from marketlens.sources.tables import small_table
 from marketlens.streaming.bar_store import TradedDays
 from marketlens.streaming.buy_alerts import BuyAlerts
 from marketlens.streaming.feeds import read_feed
-from tests.support import day, price_row, price_rows, table, tuples
+from marketlens.streaming.running_indicators import RunningIndicators
+from tests.support import assert_same_rows, day, price_row, price_rows, table, tuples
 from tests.test_footprint import assert_tasks_follow_the_data
 
 
@@ -21,15 +24,24 @@ def alerts_job(spark, folder) -> BuyAlerts:
     return BuyAlerts(spark, str(folder), Yardsticks(index_log, None, sector_map))
 
 
-def scans_of(rows, folder: str) -> int:
+def indicators_job(spark, folder) -> RunningIndicators:
+    return RunningIndicators(spark, str(folder))
+
+
+def file_scans(rows, folder: str) -> list:
     """The scans in a plan that open files whose path holds ``folder``."""
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = (leaves.apply(n) for n in range(leaves.size()))
-    return sum(
-        folder in scan.relation().location().rootPaths().toString()
+    return [
+        scan
         for scan in scans
         if scan.getClass().getSimpleName() == "FileSourceScanExec"
-    )
+        and folder in scan.relation().location().rootPaths().toString()
+    ]
+
+
+def scans_of(rows, folder: str) -> int:
+    return len(file_scans(rows, folder))
 
 
 @pytest.fixture
@@ -45,7 +57,7 @@ def saved_plans(monkeypatch):
     return plans
 
 
-@pytest.mark.parametrize("make_job", [alerts_job])
+@pytest.mark.parametrize("make_job", [alerts_job, indicators_job])
 def test_a_batch_is_read_once(spark, tmp_path, make_job):
     landing = str(tmp_path / "landing")
     table(spark, "prices", price_rows("A", range(10, 40))).write.parquet(landing)
@@ -76,6 +88,48 @@ def test_alerts_find_their_reach_without_the_bars_and_scan_each_state_once(
     assert scans_of(lead_in, "/states/") == 1
 
 
+def test_indicators_reread_only_known_months_and_merge_the_states_once(
+    spark, tmp_path, monkeypatch
+):
+    job, committed, commit = indicators_job(spark, tmp_path), [], KeyedTable.commit
+
+    def watched(target, rows, version):
+        committed.append(rows)
+        return commit(target, rows, version)
+
+    monkeypatch.setattr(KeyedTable, "commit", watched)
+    for batch_id in range(2):
+        rows = [price_row(batch_id, "A", 1, 10), price_row(5 + batch_id, "A", 2 + 99 * batch_id, 9)]
+        job.apply(table(spark, "prices", rows), batch_id)
+    opened = [
+        scan.selectedPartitions().partitionCount() for scan in file_scans(committed[-1], "/bars/")
+    ]
+    # The batch's two months, and then the corrected month of both batches.
+    assert opened == [2, 2]
+    assert scans_of(committed[-1], "/states/") == 0
+
+
+def test_indicators_follow_stale_repeated_keyless_and_empty_batches(spark, tmp_path):
+    # Made-up loads: load_id, ticker, day and close.
+    batches = [
+        [(10, "A", 1, 10), (11, "A", 3, 12), (12, "", 1, 5), (13, "B", 1, 7), (14, None, 1, 1)],
+        [(1, "A", 3, 99), (20, "A", 2, 11), (20, "A", 2, 11), (21, "", 2, 6), (13, "B", 1, 7)],
+        [],
+        [(30, "A", 1, None), (31, "A", 4, 13), (32, "", 2, float("nan")), (33, "C", 1, 3)],
+    ]
+    job, log = indicators_job(spark, tmp_path), []
+    undated = price_row(40, "B", 1, 8) | {"trade_date": None}
+    for batch_id, loads in enumerate(batches):
+        rows = [*(price_row(*load) for load in loads), undated] if loads else []
+        job.apply(table(spark, "prices", rows), batch_id)
+        log += rows
+        published = sorted(row.ticker for row in job.published(batch_id).collect())
+        assert published == sorted({ticker for _, ticker, *_ in loads} - {None})
+    bars, live = current_bars(table(spark, "prices", log)), job.result()
+    whole = latest_bars(with_indicators(bars, exponential_averages, macd, vwap))
+    assert_same_rows(live, whole.select(live.columns))
+
+
 def test_first_added_days_follow_late_repeated_and_empty_batches(spark, tmp_path):
     days = TradedDays(spark, str(tmp_path), 5)
     batches = [[("A", 70), ("A", 200), ("", 3)], [("A", 201), ("A", 9), ("A", 9)], [], [("A", 70)]]
